@@ -66,6 +66,10 @@ class Snapshot:
         """The rows of a table. Columns that are newer than a folder are null in its rows."""
         return self._rows(self.tables[name])
 
+    def is_unwritten(self, name: str) -> bool:
+        """Whether a table was declared and has had no write since."""
+        return not self.tables[name].folders
+
     def next_draft(self) -> Draft:
         """Start the commit that follows this one, unless a newer program made this one."""
         if _release(self.version) > _release(__version__):
@@ -121,7 +125,7 @@ class Draft(Snapshot):
     def patch(self, name: str, rows: DataFrame, retired: DataFrame) -> None:
         """Remove the rows that match ``retired`` in all its columns, then add ``rows``."""
         change = rows
-        if self.tables[name].folders:
+        if not self.is_unwritten(name):
             change = union_all([rows, retired.withColumn(_REMOVED, F.lit(True))])
         self._change(name, schema_of(rows), retired.columns, change)
 
