@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biblake.functions.items import is_work
 from biblake.functions.payloads import readable
-from biblake.functions.times import MICROS_PER_SECOND, api_time, each_day, epoch_micros
+from biblake.functions.times import MICROS_PER_SECOND, api_time, epoch_micros
 from biblake.operators.changes import union_all
 from biblake.plans.summary import ALL_LIBRARIES
 from biblake.plans.views import key_events
@@ -80,7 +80,8 @@ def active_items(history: DataFrame) -> DataFrame:
             _estimate(F.hll_union_agg("libraries")).alias("window_libraries"),
         )
     )
-    calendar = dated.agg(each_day("synced").alias("days")).selectExpr("explode(days) AS sync_day")
+    span = dated.selectExpr("sequence(to_date(min(synced)), to_date(max(synced))) AS days")
+    calendar = span.selectExpr("explode(days) AS sync_day")
     return calendar.join(windows, "sync_day", "left").fillna(0)
 
 

@@ -25,8 +25,3 @@ def hour_start(time: Column | str) -> Column:
     """The first instant of the clock hour."""
     midnight = F.to_date(time).cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(time))
-
-
-def each_day(time: Column | str) -> Column:
-    """An aggregate: the list of all calendar days from the earliest time to the latest."""
-    return F.sequence(F.to_date(F.min(time)), F.to_date(F.max(time)))

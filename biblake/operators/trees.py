@@ -50,6 +50,14 @@ def lineages(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return _climb(walks, scope, {"parent": parent, "lineage": lineage}).drop("parent")
 
 
+def tops(nodes: DataFrame) -> DataFrame:
+    """Each node with its ``top``: the first ancestor that has no row. There must be no cycles."""
+    walks = _with_parent_found(nodes, ()).selectExpr(
+        "node", "parent AS top", "IF(parent_found, parent, NULL) AS parent"
+    )
+    return _climb(walks, (), {"parent": "upper.parent", "top": "upper.top"}).drop("parent")
+
+
 def unrooted(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The nodes whose ancestors within ``scope`` never end at a root.
 
