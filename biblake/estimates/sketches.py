@@ -109,7 +109,12 @@ def frequent_tags(items: DataFrame, min_share: float = 0.0015) -> DataFrame:
     )
     merged = (
         uses.groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(tag, {TAG_COUNTERS}) sketch"), F.expr("count(*) uses"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(tag, {TAG_COUNTERS}) AS sketch"),
+            F.count("*").alias("uses"),
+        )
+        # Spark cannot combine no sketches at all; with a constant key it never has to.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TAG_COUNTERS}) AS sketch"),
             F.sum("uses").alias("total_uses"),

@@ -12,13 +12,20 @@ from biblake.schemas import CHILD_TYPES, ITEM_STRUCTURE
 AUTOMATIC_TAG_TYPE = 1
 
 
-def tag_texts(tags: Column, automatic: bool) -> Column:
-    """The sorted texts of a payload's automatic or manual tags, with repeats, nulls last."""
-    chosen = F.filter(
+def typed_tags(tags: Column) -> Column:
+    """A payload's tags, each as its ``text`` and whether it is ``automatic``."""
+    return F.transform(
         elements(tags, "struct<tag: string, type: variant>"),
-        lambda tag: whole_number(tag["type"]).eqNullSafe(AUTOMATIC_TAG_TYPE) == automatic,
+        lambda tag: F.struct(
+            tag["tag"].alias("text"),
+            whole_number(tag["type"]).eqNullSafe(AUTOMATIC_TAG_TYPE).alias("automatic"),
+        ),
     )
-    return F.array_sort(chosen["tag"])
+
+
+def tag_texts(tags: Column | str, automatic: bool) -> Column:
+    """The sorted texts of the automatic or manual ``typed_tags``, with repeats, nulls last."""
+    return F.array_sort(F.filter(tags, lambda tag: tag["automatic"] == automatic)["text"])
 
 
 def creator_names(creators: Column) -> Column:

@@ -1,7 +1,8 @@
 """Read JSON payloads strictly, and their members by the API's loose typing.
 
-Members are read as variants, because the API's notion of a blank value depends on the JSON type:
-the number ``0`` and ``false`` are blank, while the texts ``"0"`` and ``"false"`` are not.
+Whether a value is blank depends on its JSON type: the number ``0`` and ``false`` are blank, while
+the texts ``"0"`` and ``"false"`` are not. Members are therefore read as variants, or, where there
+are many, as plain text whose type is looked up in the rare case that it matters.
 """
 
 from __future__ import annotations
@@ -12,25 +13,32 @@ from pyspark.sql import functions as F
 ALL_MEMBERS = "map<string, variant>"
 NO_MEMBERS = "struct<>"
 
-_END_MARK = "end of payload"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
-# How the empty text, false and the forms of zero read when cast to text.
+# How the empty text, false and the forms of zero read as text.
 _BLANK_TEXTS = ("", "false", "0", "0.0", "-0.0")
 
 
 def parse_object(payload: Column | str, shape: str) -> Column:
-    """The payload as the map or struct type ``shape``; null unless it is one whole JSON object.
+    """The payload as ``shape``; null unless it is one whole JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows. The payload is therefore
-    parsed as the head of a list, in which the end mark must come next.
+    ``shape`` is a map or struct of strings and variants, which can hold any JSON value. Spark's
+    parser stops after the first value and ignores what follows, so the payload is parsed as the
+    head of a list, which must then go on and end as it was written here.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    enclosed = F.concat(F.lit('{"list":['), payload, F.lit(",null]}"))
+    parsed = F.from_json(enclosed, f"list array<{shape}>, damage string", _STRICT_JSON)
 
-    def head(values: Column) -> Column:
-        is_complete = F.try_variant_get(values, "$[1]", "string") == _END_MARK
-        return F.when(is_complete, F.try_variant_get(values, "$[0]", shape))
+    def head(result: Column) -> Column:
+        values = result["list"]
+        return F.when(F.isnull(result["damage"]) & (F.size(values) == 2), F.get(values, 0))
 
-    return F.transform(F.array(enclosed), head)[0]
+    # Passing the result through a lambda is what keeps it from being parsed once per use.
+    return F.get(F.transform(F.array(parsed), head), 0)
 
 
 def is_readable(payload: Column | str) -> Column:
@@ -48,20 +56,29 @@ def readable(records: DataFrame, shape: str) -> DataFrame:
 
 
 def filled_text(member: Column) -> Column:
-    """A member as text; null if it is blank (missing, null, ``""``, false or zero)."""
+    """A variant member as text; null if it is blank (missing, null, ``""``, false or zero)."""
     text = member.cast("string")
-    return F.when(~text.isin(*_BLANK_TEXTS) | ((text != "") & _is_text(member)), text)
+    return F.when(_is_filled(text, member), text)
+
+
+def filled_member(name: Column, text: Column) -> Column:
+    """``filled_text`` for the member ``name`` of the row's ``payload``, already read as text."""
+    return F.when(_is_filled(text, F.from_json("payload", ALL_MEMBERS)[name]), text)
 
 
 def whole_number(member: Column) -> Column:
-    """A member as bigint; null unless it is a JSON number without a fraction."""
+    """A variant member as bigint; null unless it is a JSON number without a fraction."""
     return F.when(~_is_text(member), member.cast("string").try_cast("bigint"))
 
 
 def elements(member: Column, element_type: str) -> Column:
-    """A member as an array of ``element_type``; empty unless it is a list."""
+    """A variant member as an array of ``element_type``; empty unless it is a list."""
     return F.coalesce(F.try_variant_get(member, "$", f"array<{element_type}>"), F.array())
 
 
+def _is_filled(text: Column, member: Column) -> Column:
+    return F.when(text.isin(*_BLANK_TEXTS), (text != "") & _is_text(member)).otherwise(True)
+
+
 def _is_text(member: Column) -> Column:
     return F.schema_of_variant(member) == "STRING"

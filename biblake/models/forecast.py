@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.schemas import LIBRARY
@@ -10,6 +10,9 @@ from biblake.schemas import LIBRARY
 # Half a year of whole weeks: enough to even out noise, short enough for growth to be straight.
 FITTED_DAYS = 26 * 7
 
+# A shorter history than this gives only a level; its slope would be noise.
+MIN_DAYS_FOR_TREND = 8 * 7
+
 # Imagined syncs on every weekday, which pull the pattern of a sparse history towards flat.
 WEEKDAY_DOUBT = 5
 
@@ -39,12 +42,13 @@ def forecast_syncs(history: DataFrame, days: int = 28, backtest: bool = False) -
     # From here on there is one row per day of a fixed span, so the windows are tiny.
     weekday = "PARTITION BY weekday(sync_day)"
     line = "regr_intercept(seen, ahead) OVER () + regr_slope(seen, ahead) OVER () * ahead"
+    trend = f"IF(count(seen) OVER () >= {MIN_DAYS_FOR_TREND}, {line}, avg(seen) OVER ())"
     pattern = (
         f"(coalesce(sum(seen) OVER ({weekday}), 0) + {WEEKDAY_DOUBT})"
         f" / (sum(IF(seen IS NULL, 0, trend)) OVER ({weekday}) + {WEEKDAY_DOUBT})"
     )
     forecast = (
-        series.withColumn("trend", F.expr(f"greatest(coalesce({line}, avg(seen) OVER ()), 0)"))
+        series.withColumn("trend", F.expr(f"greatest({trend}, 0)"))
         .withColumn("forecast_syncs", F.expr(f"trend * {pattern}"))
         .where("ahead > 0")
     )

@@ -13,15 +13,12 @@ from biblake.sources.tables import State
 
 PERSONAL_LIBRARY_NAME = "My Library"
 
-_ACCOUNT = "struct<userID: variant, access: struct<user: struct<library: variant>>>"
-_GROUP = "struct<id: variant, data: struct<name: string>>"
-
 
 def accessible_libraries(accounts: DataFrame, groups: DataFrame) -> DataFrame:
     """Each readable library, under its most recently seen name, with its number of accounts."""
     personal = (
-        readable(accounts, _ACCOUNT)
-        .where("to_json(body.access.user.library) = 'true'")
+        readable(accounts, "struct<userID: variant, access: variant>")
+        .where("to_json(variant_get(body.access, '$.user.library')) = 'true'")
         .select(
             "account_id",
             "fetched_at",
@@ -29,11 +26,11 @@ def accessible_libraries(accounts: DataFrame, groups: DataFrame) -> DataFrame:
             F.lit(PERSONAL_LIBRARY_NAME).alias("library_name"),
         )
     )
-    shared = readable(groups, _GROUP).select(
+    shared = readable(groups, "struct<id: variant, data: variant>").select(
         "account_id",
         "fetched_at",
         F.concat(F.lit("/groups/"), whole_number(F.col("body.id"))).alias(LIBRARY),
-        F.expr("coalesce(body.data.name, '') AS library_name"),
+        F.expr("coalesce(variant_get(body.data, '$.name', 'string'), '') AS library_name"),
     )
     newest_first = F.struct((-epoch_micros(F.col("fetched_at"))).alias("age"), "library_name")
     return (

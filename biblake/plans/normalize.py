@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblake.functions.identifiers import completed_url, identifiers, url_source
-from biblake.functions.items import creator_names, tag_texts
-from biblake.functions.payloads import ALL_MEMBERS, elements, filled_text, readable
+from biblake.functions.items import creator_names, tag_texts, typed_tags
+from biblake.functions.payloads import elements, filled_member, filled_text, readable
 from biblake.operators.changes import latest
 from biblake.schemas import CHILD_TYPES, LIBRARY
 from biblake.sources.fields import Field
@@ -22,7 +22,11 @@ CHILD_MEMBERS = {
     "type": "contentType",
 }
 
-_LIST_MEMBERS = ("creators", "collections", "tags")
+_TEXT_MEMBERS = ("itemType", "parentItem", *CHILD_MEMBERS.values())
+_TYPED_MEMBERS = ("deleted", "creators", "collections", "tags")
+
+# Payload members that the sync knows although they are not bibliographic fields.
+STRUCTURE_MEMBERS = ("key", *_TEXT_MEMBERS, *_TYPED_MEMBERS)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -37,25 +41,33 @@ def normalize_items(
 
     Each payload is parsed once, and nothing is shuffled, so this also works on a stream.
     """
-    body, texts, is_child = F.col("body"), F.col("texts"), F.col("is_child")
-    scalars = F.map_filter(body, lambda name, _: ~name.isin(*_LIST_MEMBERS))
-    rows = (
-        readable(records, ALL_MEMBERS)
-        .withColumn("texts", F.transform_values(scalars, lambda _, value: filled_text(value)))
-        .withColumn("is_child", texts["itemType"].isin(*CHILD_TYPES).eqNullSafe(True))
-        .select(
-            *keep,
-            "item_key",
-            F.when(is_child, texts["parentItem"]).alias("parent_item"),
-            LIBRARY,
-            texts["deleted"].isNotNull().alias("deleted"),
-            texts["itemType"].alias("item_type"),
-            F.when(~is_child, creator_names(body["creators"])).alias("creators"),
-            elements(body["collections"], "string").alias("collections"),
-            tag_texts(body["tags"], automatic=False).alias("tags"),
-            tag_texts(body["tags"], automatic=True).alias("automatic_tags"),
-            *(_field_value(field, texts, is_child) for field in fields),
-        )
+    listed = (name for field in fields for name in (field.name, *field.aliases))
+    names = list(dict.fromkeys([*_TEXT_MEMBERS, *listed]))
+    shape = [f"`{name}`: string" for name in names] + [f"{name}: variant" for name in _TYPED_MEMBERS]
+    quoted, values = (", ".join(map(form.format, names)) for form in ("{!r}", "body.`{}`"))
+    texts = F.zip_with(F.expr(f"array({quoted})"), F.expr(f"array({values})"), filled_member)
+    text_of = {name: f"texts[{place}]" for place, name in enumerate(names)}
+
+    is_child = F.col("is_child")
+    parsed = readable(records, f"struct<{', '.join(shape)}>").withColumns(
+        {
+            "texts": texts,
+            "is_child": F.expr(f"(body.itemType IN {CHILD_TYPES}) IS true"),
+            "typed_tags": typed_tags(F.col("body.tags")),
+        }
+    )
+    rows = parsed.select(
+        *keep,
+        "item_key",
+        F.when(is_child, F.expr(text_of["parentItem"])).alias("parent_item"),
+        LIBRARY,
+        filled_text(F.col("body.deleted")).isNotNull().alias("deleted"),
+        F.expr(text_of["itemType"]).alias("item_type"),
+        F.when(~is_child, creator_names(F.col("body.creators"))).alias("creators"),
+        elements(F.col("body.collections"), "string").alias("collections"),
+        tag_texts("typed_tags", automatic=False).alias("tags"),
+        tag_texts("typed_tags", automatic=True).alias("automatic_tags"),
+        *(_field_value(field, text_of) for field in fields),
     )
     return rows.withColumn("url", completed_url(F.col("url"), identifiers(F.col("doi"), "extra")))
 
@@ -90,9 +102,8 @@ def item_links(records: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-def _field_value(field: Field, texts: Column, is_child: Column) -> Column:
+def _field_value(field: Field, text_of: Mapping[str, str]) -> Column:
     """Works take a field from its strongest filled alias; children know no aliases."""
-    value = F.coalesce(*(texts[name] for name in (*field.aliases, field.name)))
-    if field.aliases or field.name in CHILD_MEMBERS:
-        value = F.when(is_child, texts[CHILD_MEMBERS.get(field.name, field.name)]).otherwise(value)
-    return value.alias(field.column)
+    of_work = ", ".join(text_of[name] for name in (*field.aliases, field.name))
+    of_child = text_of[CHILD_MEMBERS.get(field.name, field.name)]
+    return F.expr(f"IF(is_child, {of_child}, coalesce({of_work}))").alias(field.column)

@@ -5,27 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblake.functions.payloads import ALL_MEMBERS, filled_text, is_readable, readable
+from biblake.functions.payloads import filled_member, is_readable, readable
 from biblake.functions.text import version_number
 from biblake.operators.changes import union_all
 from biblake.operators.joins import skew_join
 from biblake.plans.listings import listed_keys
-from biblake.plans.normalize import CHILD_MEMBERS, distinct_records
+from biblake.plans.normalize import STRUCTURE_MEMBERS, distinct_records
 from biblake.schemas import LIBRARY
 from biblake.sources.tables import Landed, State
 
-# Payload members that the sync reads although they are not bibliographic fields.
-STRUCTURE_MEMBERS = (
-    "key",
-    "itemType",
-    "parentItem",
-    "deleted",
-    "tags",
-    "collections",
-    "creators",
-    *CHILD_MEMBERS.values(),
-)
-
 _FETCH_PROBLEM = """
     CASE WHEN fetched_version IS NULL THEN 'not_fetched'
          WHEN listed IS NULL THEN 'not_listed'
@@ -67,13 +55,13 @@ def fetch_problems(landed: Landed) -> DataFrame:
 
 def member_profile(records: DataFrame, field_list: DataFrame) -> DataFrame:
     """Per item type and payload member: how often it occurs and is filled, and if it is synced."""
-    members = readable(distinct_records(records), ALL_MEMBERS).selectExpr(
-        "coalesce(CAST(body['itemType'] AS string), '') AS item_type", "body"
-    )
+    filled = filled_member(F.col("member_name"), F.col("text"))
     counts = (
-        members.selectExpr("item_type", "explode(body) AS (member_name, value)")
+        readable(distinct_records(records), "map<string, string>")
+        .selectExpr("payload", "body", "coalesce(body['itemType'], '') AS item_type")
+        .selectExpr("payload", "item_type", "explode(body) AS (member_name, text)")
         .groupBy("item_type", "member_name")
-        .agg(F.count("*").alias("records"), F.count(filled_text(F.col("value"))).alias("filled"))
+        .agg(F.count("*").alias("records"), F.count(filled).alias("filled"))
     )
     listed = (
         field_list.selectExpr("stack(2, base_field, true, field_name, false) AS (member_name, base)")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblake.functions.items import is_work, tag_texts
+from biblake.functions.items import is_work, tag_texts, typed_tags
 from biblake.functions.payloads import readable
 from biblake.functions.text import distinct_names, distinct_values, folded_tag
 from biblake.operators.changes import latest
@@ -145,13 +145,12 @@ def tag_changes(items: DataFrame, records: DataFrame) -> DataFrame:
     """Per library and tag, the stored items that gained or lost it in their newest record."""
     item, order = [LIBRARY, "item_key"], ["item_version", "record_id"]
     fetched = readable(records, "struct<tags: variant>").select(
-        *item,
-        *order,
-        *(tag_texts(F.col("body.tags"), kind == "automatic").alias(kind) for kind in TAG_COLUMNS),
+        *item, *order, typed_tags(F.col("body.tags")).alias("fetched_tags")
     )
     changes = []
     for kind, column in TAG_COLUMNS.items():
-        old, new = distinct_values(column), distinct_values(kind)
+        old = distinct_values(column)
+        new = distinct_values(tag_texts("fetched_tags", automatic=kind == "automatic"))
         for gained, texts in ((True, F.array_except(new, old)), (False, F.array_except(old, new))):
             changes += [F.lit(kind), F.lit(gained), texts]
     return (

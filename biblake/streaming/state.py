@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.concurrency import together
-from biblake.functions.items import field_columns, is_work, tag_texts
+from biblake.functions.items import field_columns, is_work, tag_texts, typed_tags
 from biblake.functions.payloads import filled_text, is_readable, readable
 from biblake.functions.text import distinct_names
 from biblake.operators.changes import keep_keys, latest, newer_rows, union_all
@@ -117,7 +117,7 @@ class TagCounts(StreamJob):
             {
                 "item_type": F.col("body.itemType"),
                 "deleted": filled_text(F.col("body.deleted")).isNotNull(),
-                "tags": tag_texts(F.col("body.tags"), automatic=False),
+                "tags": tag_texts(typed_tags(F.col("body.tags")), automatic=False),
             }
         )
         return self._counted_tags(items, *self._ORDER)
