@@ -7,6 +7,9 @@ are many, as plain text whose type is looked up in the rare case that it matters
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,16 @@ def filled_member(name: Column, text: Column) -> Column:
     return F.when(_is_filled(text, F.from_json("payload", ALL_MEMBERS)[name]), text)
 
 
+def payload_if_ambiguous() -> Column:
+    """The row's ``payload`` if ``filled_member`` could need it; else null, which shuffles lighter.
+
+    It could if the payload has a text that reads like a blank, or an escape that might spell one.
+    """
+    spellings = [*(f'"{text}"' for text in _BLANK_TEXTS if text), "\\u00"]
+    payload = F.col("payload")
+    return F.when(reduce(or_, map(payload.contains, spellings)), payload)
+
+
 def whole_number(member: Column) -> Column:
     """A variant member as bigint; null unless it is a JSON number without a fraction."""
     return F.when(~_is_text(member), member.cast("string").try_cast("bigint"))

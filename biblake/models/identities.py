@@ -36,7 +36,7 @@ def creator_identities(items: DataFrame) -> DataFrame:
     most used fullest spelling, and ``person_mentions`` their number of rows.
     """
     mentions = materialize(_mentions(items))
-    marked = skew_join(mentions, _common_names(mentions), _NAME, "left")
+    marked = skew_join(mentions, materialize(_common_names(mentions)), _NAME, "left")
     doubtful = materialize(marked.where("abbreviated OR common"))
     circles = with_component(doubtful, "mention", _shared_context(doubtful))
 

@@ -42,4 +42,4 @@ def membership_join(
     exploded, so that this is two equi-joins and the wide rows take part in just one.
     """
     listed = rows.select(row_key, F.explode(F.array_distinct(members)).alias(lookup_key))
-    return rows.join(listed.join(lookup, lookup_key), row_key, "left")
+    return rows.join(skew_join(listed, lookup, lookup_key), row_key, "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from biblake.operators.changes import keep_keys, latest
 from biblake.operators.joins import skew_join
 from biblake.plans.listings import DELETION_KINDS, keys_of_kind, listed_keys
-from biblake.plans.normalize import normalize_collections, normalize_items
+from biblake.plans.normalize import normalize_collections, parse_items, shape_items
 from biblake.schemas import LIBRARY
 from biblake.sources.fields import Field
 from biblake.sources.tables import Landed
@@ -35,16 +35,16 @@ def pulled_items(
 ) -> DataFrame:
     """For each ``taken`` pull and item key, the row of its newest readable record, if any."""
     key, order = ["pull_id", "item_key"], ["item_version", "record_id"]
-    rows = normalize_items(records_of(records, pulls), fields, keep=["pull_id", *order])
-    return latest(rows, key, order).join(taken, key, "left_semi").drop(*order)
+    newest = latest(parse_items(records_of(records, pulls), fields), key, order)
+    return shape_items(newest.join(taken.select(*key), key), fields, keep=["pull_id"])
 
 
 def pulled_collections(records: DataFrame, pulls: DataFrame, listed: DataFrame) -> DataFrame:
     """For each collection that the pulls list, the row of its newest readable record, if any."""
     key, order = ["pull_id", "collection_key"], ["collection_version", "record_id"]
     rows = normalize_collections(records_of(records, pulls), keep=["pull_id", *order])
-    wanted = keys_of_kind(listed, "collection", "collection_key")
-    return latest(rows, key, order).join(wanted, key, "left_semi").drop("pull_id", *order)
+    wanted = keys_of_kind(listed, "collection", "collection_key").select(*key)
+    return latest(rows, key, order).join(wanted, key).drop("pull_id", *order)
 
 
 def next_collections(landed: Landed, pulls: DataFrame) -> DataFrame:

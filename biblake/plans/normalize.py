@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from biblake.functions.identifiers import completed_url, identifiers, url_source
 from biblake.functions.items import creator_names, tag_texts, typed_tags
-from biblake.functions.payloads import elements, filled_member, filled_text, readable
+from biblake.functions.payloads import (
+    elements,
+    filled_member,
+    filled_text,
+    payload_if_ambiguous,
+    readable,
+)
 from biblake.operators.changes import latest
 from biblake.schemas import CHILD_TYPES, LIBRARY
 from biblake.sources.fields import Field
@@ -37,26 +43,37 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def normalize_items(
     records: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """A row of the item table for each readable record, led by the record's ``keep`` columns.
+    """A row of the item table for each readable record, led by the record's ``keep`` columns."""
+    return shape_items(parse_items(records, fields), fields, keep)
 
-    Each payload is parsed once, and nothing is shuffled, so this also works on a stream.
+
+def parse_items(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The readable records with a ``body`` of just the members that ``fields`` call for.
+
+    This is the cheaper half of ``normalize_items``. Dropping superseded records between the two
+    halves saves the rest for them. Neither half shuffles, so both also work on a stream.
     """
-    listed = (name for field in fields for name in (field.name, *field.aliases))
-    names = list(dict.fromkeys([*_TEXT_MEMBERS, *listed]))
-    shape = [f"`{name}`: string" for name in names] + [f"{name}: variant" for name in _TYPED_MEMBERS]
-    quoted, values = (", ".join(map(form.format, names)) for form in ("{!r}", "body.`{}`"))
-    texts = F.zip_with(F.expr(f"array({quoted})"), F.expr(f"array({values})"), filled_member)
-    text_of = {name: f"texts[{place}]" for place, name in enumerate(names)}
+    texts = (f"`{name}`: string" for name in _text_members(fields))
+    typed = (f"{name}: variant" for name in _TYPED_MEMBERS)
+    parsed = readable(records, f"struct<{', '.join([*texts, *typed])}>")
+    return parsed.withColumn("payload", payload_if_ambiguous())
+
 
+def shape_items(parsed: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn ``parse_items`` into rows: aliases folded, tags split, creators named, link completed."""
+    names = _text_members(fields)
+    quoted = F.expr(f"array({', '.join(map(repr, names))})")
+    values = F.expr(f"array({', '.join(f'body.`{name}`' for name in names)})")
+    text_of = {name: f"texts[{place}]" for place, name in enumerate(names)}
     is_child = F.col("is_child")
-    parsed = readable(records, f"struct<{', '.join(shape)}>").withColumns(
+    prepared = parsed.withColumns(
         {
-            "texts": texts,
+            "texts": F.zip_with(quoted, values, filled_member),
             "is_child": F.expr(f"(body.itemType IN {CHILD_TYPES}) IS true"),
             "typed_tags": typed_tags(F.col("body.tags")),
         }
     )
-    rows = parsed.select(
+    rows = prepared.select(
         *keep,
         "item_key",
         F.when(is_child, F.expr(text_of["parentItem"])).alias("parent_item"),
@@ -102,6 +119,11 @@ def item_links(records: DataFrame) -> DataFrame:
     return links.distinct()
 
 
+def _text_members(fields: Sequence[Field]) -> list[str]:
+    listed = (name for field in fields for name in (field.name, *field.aliases))
+    return list(dict.fromkeys([*_TEXT_MEMBERS, *listed]))
+
+
 def _field_value(field: Field, text_of: Mapping[str, str]) -> Column:
     """Works take a field from its strongest filled alias; children know no aliases."""
     of_work = ", ".join(text_of[name] for name in (*field.aliases, field.name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.functions.items import is_live_child, is_work
-from biblake.operators.changes import differences, union_all
+from biblake.operators.changes import differences, keep_keys, union_all
 from biblake.plans.sync import SyncRun
 from biblake.plans.views import BUNDLED_VIEW, bundled_rows, lookup_options, placements
 from biblake.schemas import LIBRARY
@@ -90,6 +90,6 @@ def affected_libraries(
         renamed,
         touched.where(is_work()),
         works.join(annotated, "item_key", "left_semi"),
-        filed.join(moved, "collection_key", "left_semi"),
+        keep_keys(filed, moved, ["collection_key"]),
     ]
     return union_all(cause.select(LIBRARY) for cause in causes).distinct()

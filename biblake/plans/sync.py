@@ -139,20 +139,31 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
         ]
     )
 
-    stored = outline = state.items.select(*_OUTLINE)
+    outcomes, committed, edits = _advance(state.items, actions, steps, pulls, settings.catch_up)
+    return SyncRun(landed, state, listed, taken, fetched, outcomes, committed, edits)
+
+
+def _advance(
+    items: DataFrame, actions: DataFrame, steps: DataFrame, pulls: DataFrame, catch_up: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Try one pull per library in each pass; return outcomes, committed pulls and item edits."""
+    stored = outline = items.selectExpr(*_OUTLINE, "bigint(NULL) AS pull_id", "false AS removed")
     purged = delete_keys(stored, actions.where("action <> 'purge'"), [LIBRARY])
-    edits = purged.selectExpr("*", "CAST(NULL AS bigint) AS pull_id", "true AS removed")
+    edits = purged.withColumn("removed", F.lit(True))
     committed = []
     while True:
         outcomes, commits = _try_pulls(actions, outline, steps)
         committed.append(outcomes.where("outcome = 'committed'"))
         log.info("pass %d: %d libraries advance", len(committed), commits)
-        if commits:
-            edits = _apply_steps(stored, edits, keep_keys(steps, committed[-1], ["pull_id"]))
-        if not (commits and settings.catch_up):
+        if not commits:
+            break
+        edits = _settle(edits, keep_keys(steps, committed[-1], ["pull_id"]))
+        outline = _edited(stored, edits)
+        edits = edits.unionByName(below_trash(outline).drop("distance"))
+        if not catch_up:
             break
-        actions, outline = next_actions(outcomes, pulls), _edited(stored, edits)
-    return SyncRun(landed, state, listed, taken, fetched, outcomes, union_all(committed), edits)
+        actions = next_actions(outcomes, pulls)
+    return outcomes, union_all(committed), _settle(edits, steps.limit(0))
 
 
 def _backlog(pulls: DataFrame, applying: DataFrame) -> DataFrame:
@@ -164,8 +175,7 @@ def _backlog(pulls: DataFrame, applying: DataFrame) -> DataFrame:
 
 
 def _edited(outline: DataFrame, edits: DataFrame, *scope: str) -> DataFrame:
-    rows = edits.where("NOT removed").select(*_OUTLINE)
-    return replace_keys(outline, edits, rows, [*scope, "item_key"])
+    return replace_keys(outline, edits, edits.where("NOT removed"), [*scope, "item_key"])
 
 
 def _try_pulls(actions: DataFrame, outline: DataFrame, steps: DataFrame) -> tuple[DataFrame, int]:
@@ -185,14 +195,12 @@ def _try_pulls(actions: DataFrame, outline: DataFrame, steps: DataFrame) -> tupl
     return materialize_measuring(outcomes, F.expr("count_if(outcome = 'committed')"))
 
 
-def _apply_steps(stored: DataFrame, edits: DataFrame, steps: DataFrame) -> DataFrame:
-    """Lay committed steps over the edits so far, then pass the trash flag down.
+def _settle(edits: DataFrame, steps: DataFrame) -> DataFrame:
+    """One edit per item key, after laying newly committed ``steps`` over the ``edits`` so far.
 
-    Item keys are unique across libraries: all deletions come first, and the newest pull wins.
+    Item keys are unique across libraries: all deletions come first, and the newest pull wins. An
+    edit that the trash has reached is there twice, and its marked form wins.
     """
     candidates = union_all([edits, steps.selectExpr("*", "IF(removed, 1, 2) AS precedence")])
-    edits = materialize(latest(candidates, ["item_key"], ["precedence", "pull_id"])[edits.columns])
-    newly_marked = below_trash(_edited(stored, edits)).select(*_OUTLINE)
-    marked = newly_marked.join(edits.select("item_key", "pull_id"), "item_key", "left")
-    both = union_all([edits, marked.selectExpr("*", "false AS removed")])
-    return materialize(latest(both, ["item_key"], ["deleted"]))
+    winners = latest(candidates, ["item_key"], ["precedence", "pull_id", "deleted"])
+    return materialize(winners.drop("precedence"))

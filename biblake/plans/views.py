@@ -142,7 +142,7 @@ def _view(
 ) -> DataFrame:
     """All joins come before the tags are exploded, so multiplied rows are never shuffled."""
     works = items.where(is_work())
-    named = works.join(libraries.selectExpr(LIBRARY, "library_name AS name"), LIBRARY)
+    named = skew_join(works, libraries.selectExpr(LIBRARY, "library_name AS name"), LIBRARY)
     placed = membership_join(named, "item_key", "collections", places, "collection_key")
     shown = {
         "creators": F.array_join("creators", COMMA),

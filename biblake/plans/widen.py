@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from biblake.functions.items import field_columns
 from biblake.operators.changes import latest
-from biblake.plans.normalize import normalize_items
+from biblake.plans.normalize import parse_items, shape_items
 from biblake.sources.fields import Field, fields_for
 from biblake.sources.store import Draft
 
@@ -18,8 +18,8 @@ def stage_widened_items(draft: Draft, records: DataFrame, listed: list[Field]) -
     """Upsert each item's newest record with all listed fields; old rows get nulls in new columns."""
     fields = fields_for(field_columns(draft.read("stored_items")), listed, widen=True)
     order = ["pull_id", "item_version", "record_id"]
-    newest = latest(normalize_items(records, fields, keep=order), ["item_key"], order)
-    draft.upsert("stored_items", newest.drop(*order), ["item_key"])
+    newest = latest(parse_items(records, fields), ["item_key"], order)
+    draft.upsert("stored_items", shape_items(newest, fields), ["item_key"])
 
 
 def column_usage(items: DataFrame, listed: list[Field], old_columns: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from biblake.concurrency import together
 from biblake.functions.payloads import is_readable
 from biblake.operators.changes import union_all
+from biblake.operators.joins import skew_join
 from biblake.schemas import LIBRARY, RECORD_SCHEMAS, SCHEMAS
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Store
@@ -65,6 +66,6 @@ def triage(lines: DataFrame, pulls: DataFrame) -> DataFrame:
         .when(F.isnull("pull_known"), "unknown_pull")
         .otherwise("ok")
     )
-    known = lines.join(pulls.selectExpr("pull_id", "true AS pull_known"), "pull_id", "left")
+    known = skew_join(lines, pulls.selectExpr("pull_id", "true AS pull_known"), "pull_id", "left")
     records = known.groupBy(*known.columns).agg(F.count("*").alias("copies"))
     return records.withColumns({"status": status, "payload_length": F.length("payload")})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from biblake.functions.payloads import filled_text, is_readable, readable
 from biblake.functions.text import distinct_names
 from biblake.operators.changes import keep_keys, latest, newer_rows, union_all
 from biblake.plans.listings import deleted_items
-from biblake.plans.normalize import normalize_collections, normalize_items
+from biblake.plans.normalize import normalize_collections, parse_items, shape_items
 from biblake.schemas import LIBRARY
-from biblake.sources.fields import fields_for, read_fields
+from biblake.sources.fields import Field, fields_for, read_fields
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import adopt, open_tables, read_items, read_table
@@ -40,18 +41,21 @@ class ItemMerge(StreamJob):
             "item_key string, pull_id bigint, is_upsert boolean, item_version int, record_id bigint",
         )
 
-    def events(self) -> DataFrame:
+    @cached_property
+    def fields(self) -> list[Field]:
+        """The fields of the stored item table, with their current aliases."""
         listed = read_fields(read_table(self.spark, self.data_dir, "api_fields"))
-        fields = fields_for(field_columns(read_items(self.spark, self.data_dir)), listed)
-        records = self.source("api_items").withColumn("is_upsert", F.lit(True))
-        deletions = deleted_items(self.source("api_listings")).selectExpr(
-            "item_key", "pull_id", "false AS is_upsert"
-        )
-        return union_all([normalize_items(records, fields, keep=self._ORDER), deletions])
+        return fields_for(field_columns(read_items(self.spark, self.data_dir)), listed)
+
+    def events(self) -> DataFrame:
+        records = parse_items(self.source("api_items"), self.fields)
+        deletions = deleted_items(self.source("api_listings")).select("item_key", "pull_id")
+        return union_all([records, deletions]).withColumn("is_upsert", F.isnotnull("record_id"))
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         key = ["item_key"]
-        winners = materialize(newer_rows(batch, draft.read("last_events"), key, self._ORDER))
+        newer = newer_rows(batch, draft.read("last_events"), key, self._ORDER)
+        winners = materialize(shape_items(newer, self.fields, keep=self._ORDER))
         rows = winners.where("is_upsert").select(*draft.read(self.table).columns)
         together(
             self.spark,
