@@ -22,7 +22,7 @@ from biblake.reports import queries as reports
 from biblake.schemas import LIBRARY
 from biblake.session import get_session
 from biblake.sources.json_files import ingest
-from biblake.sources.store import NewerStoreError, Store
+from biblake.sources.store import Store, StoreError
 from biblake.streaming import queries as streaming
 from biblake.streaming.job import StreamJob
 
@@ -54,8 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error(str(error))
     try:
         options.command(options)
-    except NewerStoreError as error:
-        log.error("%s; upgrade before using this store", error)
+    except StoreError as error:
+        log.error("%s", error)
         return 1
     return 0
 

@@ -17,6 +17,8 @@ from biblake.sources.scratch import materialize
 BANDS = 60
 HASHES_PER_BAND = 5
 
+_SUBJECTS_PER_SLICE = 10_000
+
 
 def similar_libraries(items: DataFrame, min_subjects: int = 10, threshold: float = 0.5) -> DataFrame:
     """Pairs of libraries with the exact Jaccard similarity of their automatic tags, if it is high.
@@ -61,6 +63,8 @@ def _candidates(subjects: DataFrame, threshold: float) -> DataFrame:
     minima = (F.min(F.xxhash64("band", F.lit(row), "subject")) for row in range(HASHES_PER_BAND))
     buckets = (
         subjects.withColumn("subject", F.xxhash64("subject"))
+        # With a library's subjects side by side, the minima are taken before they are shuffled.
+        .repartition(LIBRARY, F.expr(f"pmod(subject, ceil(subjects / {_SUBJECTS_PER_SLICE}))"))
         .withColumn("band", F.explode(F.expr(f"sequence(1, {BANDS})")))
         .groupBy(LIBRARY, "subjects", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

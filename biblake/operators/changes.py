@@ -22,16 +22,6 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
     return top_rows(rows, by, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
-def newer_rows(
-    rows: DataFrame, known: DataFrame, by: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The ``latest`` row of each key, unless ``known`` holds one for it that is at least as new."""
-    marks = known.select(*by, F.struct(*order).alias("_known"))
-    compared = latest(rows, by, order).join(marks, list(by), "left")
-    is_newer = F.isnull("_known") | (F.struct(*order) > F.col("_known"))
-    return compared.where(is_newer).select(*rows.columns)
-
-
 def keep_keys(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``keys``."""
     return skew_join(table, keys.select(*on), on, "left_semi").select(*table.columns)

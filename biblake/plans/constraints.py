@@ -65,7 +65,9 @@ def violations(state: State) -> DataFrame:
         found.append(table.select(*origin, _broken(_COMMON_RULES | _ROW_RULES.get(name, {}))))
         dangling = {"unknown_library": delete_keys(table, state.libraries, [LIBRARY])}
         if name == "stored_items":
-            dangling["missing_parent"] = _orphans(table)
+            children = table.where("parent_item IS NOT NULL")
+            parents = table.selectExpr("item_key AS parent_item")
+            dangling["missing_parent"] = children.join(parents, "parent_item", "left_anti")
         for rule, rows in dangling.items():
             found.append(rows.select(*origin, F.lit(rule).alias("rule_name")))
     broken = union_all(found)
@@ -73,24 +75,34 @@ def violations(state: State) -> DataFrame:
 
 
 def rollback_reasons(items: DataFrame) -> DataFrame:
-    """The libraries whose own items may not be committed, with their ``failures`` by rule."""
-    rules = {rule: _ROW_RULES["stored_items"][rule] for rule in ("key_too_long", "type_too_long")}
-    too_long = items.where(" OR ".join(rules.values())).select(LIBRARY, "item_key", _broken(rules))
-    orphans = _orphans(items, LIBRARY).selectExpr(LIBRARY, "item_key", "'missing_parent' rule_name")
+    """The libraries whose own items may not be committed, with their ``failures`` by rule.
+
+    Each row speaks for its own key and asks for its parent's, so that one pass finds everything.
+    A failure names its number of offending keys, and the first of them.
+    """
+    row_rules = _ROW_RULES["stored_items"]
+    rules = {
+        "key_too_long": f"present AND {row_rules['key_too_long']}",
+        "missing_parent": "NOT present",
+        "type_too_long": "long_type",
+    }
+    own, asked = f"item_key, true, {row_rules['type_too_long']}", "parent_item, false, false"
+    failures = (
+        f"struct('{rule}' AS rule_name, count_if({broken}) AS bad_keys,"
+        f" min(item_key) FILTER (WHERE {broken}) AS first_key)"
+        for rule, broken in rules.items()
+    )
     return (
-        too_long.unionByName(orphans)
-        .groupBy(LIBRARY, "rule_name")
-        .agg(F.count("*").alias("bad_rows"), F.min("item_key").alias("first_key"))
+        items.selectExpr(LIBRARY, f"stack(2, {own}, {asked}) AS (item_key, present, long_type)")
+        .where("item_key IS NOT NULL")
+        .groupBy(LIBRARY, "item_key")
+        .agg(F.max("present").alias("present"), F.max("long_type").alias("long_type"))
+        .where(" OR ".join(rules.values()))
         .groupBy(LIBRARY)
-        .agg(F.expr("sort_array(collect_list(struct(rule_name, bad_rows, first_key))) AS failures"))
+        .agg(F.expr(f"filter(array({', '.join(failures)}), rule -> rule.bad_keys > 0) AS failures"))
     )
 
 
-def _orphans(items: DataFrame, *scope: str) -> DataFrame:
-    parents = items.selectExpr(*scope, "item_key AS parent_item")
-    return items.where("parent_item IS NOT NULL").join(parents, parents.columns, "left_anti")
-
-
 def _broken(rules: Mapping[str, str]) -> Column:
     names = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in rules.items())
     return F.expr(f"explode(array_compact(array({names}))) AS rule_name")

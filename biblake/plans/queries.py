@@ -72,6 +72,12 @@ def sync_outcomes(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def sync_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, without changing anything, which libraries the next sync would roll back and why."""
+    run = decide_sync(read_landed(spark, data_dir), read_state(spark, data_dir))
+    return run.outcomes.select(LIBRARY, "pull_id", F.inline("failures"))
+
+
 def full_reset_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Discard state and views, load every library from version 0, and return the new items."""
     return _sync_with_views(spark, data_dir, output, Settings(reset=True)).read("stored_items")

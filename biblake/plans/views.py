@@ -46,12 +46,15 @@ def placements(collections: DataFrame) -> DataFrame:
 
 
 def collected_notes(items: DataFrame) -> DataFrame:
-    """Per ``item_key``, the texts of the notes directly below it, one per line, in key order."""
+    """Per work's ``item_key``, the texts of its notes, one per line, in the order of their keys."""
+    notes = items.where(is_live_child("note")).selectExpr(
+        "parent_item AS item_key", "item_key AS note_key", "abstract_note"
+    )
+    # Notes below anything but a work are dropped first, as a missing parent can have very many.
     return (
-        items.where(is_live_child("note"))
-        .groupBy("parent_item")
-        .agg(F.expr(r"listagg(abstract_note, '\n') WITHIN GROUP (ORDER BY item_key) AS notes"))
-        .withColumnRenamed("parent_item", "item_key")
+        notes.join(items.where(is_work()).select("item_key"), "item_key", "left_semi")
+        .groupBy("item_key")
+        .agg(F.expr(r"listagg(abstract_note, '\n') WITHIN GROUP (ORDER BY note_key) AS notes"))
     )
 
 

@@ -164,6 +164,11 @@ def duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return publications.merge_plan(publications.duplicate_copies(read_items(spark, data_dir)))
 
 
+def duplicate_work_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the same merges with a row per copy, which holds however many copies a work has."""
+    return publications.duplicate_copies(read_items(spark, data_dir)).drop("tags", "collections")
+
+
 def union_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the works of all libraries into publications, through any shared identifier."""
     return publications.union_catalog(read_items(spark, data_dir))

@@ -11,7 +11,8 @@ from biblake.concurrency import together
 from biblake.functions.payloads import is_readable
 from biblake.operators.changes import union_all
 from biblake.operators.joins import skew_join
-from biblake.schemas import LIBRARY, RECORD_SCHEMAS, SCHEMAS
+from biblake.schemas import LANDED_SCHEMAS, LIBRARY, RECORD_SCHEMAS
+from biblake.sources.files import Location
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Store
 
@@ -31,14 +32,17 @@ def write_json(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, landing_dir: str, store: Store) -> DataFrame:
-    """Load the pulls and their records from ``<landing_dir>/<table>/`` into ``store``.
+    """Load each landed table that has a folder ``<landing_dir>/<table>/`` into ``store``.
 
-    Usable records go once each to a table named like their source; the others go to the
-    quarantine with the reason and raw payload. Returns the status of every record.
+    Usable records of pulls go once each to a table named like their source; the others go to the
+    quarantine with the reason and raw payload. Returns the status of every such record.
     """
-    pulls = spark.read.schema(SCHEMAS["api_pulls"]).json(f"{landing_dir}/api_pulls", mode="FAILFAST")
     draft = store.begin()
-    pulls = draft.overwrite("api_pulls", pulls)
+    for name, schema in LANDED_SCHEMAS.items():
+        folder = f"{landing_dir}/{name}"
+        if name not in RECORD_SCHEMAS and Location(spark, folder).exists():
+            draft.overwrite(name, spark.read.schema(schema).json(folder, mode="FAILFAST"))
+    pulls = draft.read("api_pulls")
 
     def load(source: str) -> DataFrame:
         reader = spark.read.schema(f"{RECORD_SCHEMAS[source]}, {_DAMAGED_LINE} string")

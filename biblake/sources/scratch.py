@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or else a new one in the shared folder."""
-    return output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return str(output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}")
 
 
 @contextmanager

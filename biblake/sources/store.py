@@ -28,7 +28,15 @@ _REMOVED = "_removed"
 _POSITION = "_position"
 
 
-class NewerStoreError(RuntimeError):
+class StoreError(RuntimeError):
+    """A store cannot be used as asked."""
+
+
+class MissingTableError(StoreError):
+    """The store has no table of the given name."""
+
+
+class NewerStoreError(StoreError):
     """The store was last written by a newer version of this program."""
 
 
@@ -64,6 +72,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Columns that are newer than a folder are null in its rows."""
+        if name not in self:
+            raise MissingTableError(f"{self.store.root} has no table {name}")
         return self._rows(self.tables[name])
 
     def is_unwritten(self, name: str) -> bool:

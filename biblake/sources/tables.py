@@ -84,10 +84,9 @@ def read_state(spark: SparkSession, data_dir: str) -> State:
 
 
 def adopt(draft: Draft, data_dir: str, *names: str) -> None:
-    """Start each named table that the draft lacks from that of ``data_dir``, without copying."""
+    """Put the named tables of ``data_dir`` into the draft. They are read in place, not copied."""
     source = open_tables(draft.spark, data_dir)
-    for name in names:
-        draft.tables.setdefault(name, source.tables[name])
+    draft.tables.update({name: source.tables[name] for name in names})
 
 
 def open_state_store(spark: SparkSession, data_dir: str, output: str | None = None) -> Store:
@@ -96,12 +95,12 @@ def open_state_store(spark: SparkSession, data_dir: str, output: str | None = No
     draft = store.begin()
     if all(name in draft for name in STATE_SCHEMAS):
         return store
-    adopt(draft, data_dir, *STATE_SCHEMAS)
-    folders = [folder for name in STATE_SCHEMAS for folder in draft.tables[name].folders]
-    if any(Location(spark, folder).exists() for folder in folders):
-        draft.tables["stored_items"] = _with_found_columns(spark, draft.tables["stored_items"])
-    else:
-        draft.tables.update({name: Table(schema) for name, schema in STATE_SCHEMAS.items()})
+    source = open_tables(spark, data_dir).tables
+    given = {name: source[name] for name in STATE_SCHEMAS if name in source}
+    if any(Location(spark, path).exists() for table in given.values() for path in table.folders):
+        draft.tables.update(given, stored_items=_with_found_columns(spark, given["stored_items"]))
+    for name, schema in STATE_SCHEMAS.items():
+        draft.declare(name, schema)
     draft.commit()
     return store
 

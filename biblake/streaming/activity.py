@@ -14,7 +14,8 @@ from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import read_table
-from biblake.streaming.job import StreamJob, near, unseen
+from biblake.streaming.job import StreamJob
+from biblake.streaming.memory import near, unseen
 
 SESSION_GAP_SECONDS = 30 * 60
 

@@ -9,14 +9,11 @@ batch that is replayed after a crash thus changes nothing.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from biblake.operators.changes import keep_keys
 from biblake.schemas import SCHEMAS
 from biblake.sources.scratch import scratch_scope
 from biblake.sources.store import Draft, Store
@@ -87,33 +84,3 @@ class StreamJob(ABC):
             draft = self.store.begin()
             self.merge(draft, batch)
             draft.commit()
-
-
-def near(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` lies within the batch's range.
-
-    For a column that grows with arrival, Parquet statistics then skip most of a long table.
-    """
-    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return table.where(F.col(column).between(lowest, highest))
-
-
-def unseen(draft: Draft, name: str, batch: DataFrame, column: str) -> DataFrame:
-    """The batch's distinct rows that a table lacks, looked for ``near`` it and among the nulls."""
-    if draft.is_unwritten(name):
-        return batch.distinct()
-    batch, table = materialize(batch), draft.read(name).select(*batch.columns)
-    return batch.subtract(near(table, batch, column).union(table.where(F.isnull(column))))
-
-
-def extend_groups(draft: Draft, name: str, batch: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Append the ``unseen`` rows to a table, and return all rows of the groups that grew.
-
-    The last column of ``group`` should grow with arrival.
-    """
-    had_rows = not draft.is_unwritten(name)
-    fresh = draft.append(name, unseen(draft, name, batch, group[-1]))
-    if not had_rows:
-        return fresh
-    nearby = near(draft.read(name), fresh, group[-1])
-    return keep_keys(nearby, fresh.select(*group).distinct(), group)

@@ -1,0 +1,60 @@
+"""Compare a batch with what a job's tables remember.
+
+Every join here has the batch on a side that Spark may broadcast when it is small. The table, which
+is the large side, is then only scanned in the columns compared, and never shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from biblake.operators.changes import keep_keys
+from biblake.sources.scratch import materialize
+from biblake.sources.store import Draft
+
+
+def near(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies within the batch's range.
+
+    For a column that grows with arrival, Parquet statistics then skip most of a long table.
+    """
+    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    return table.where(F.col(column).between(lowest, highest))
+
+
+def unseen(draft: Draft, name: str, batch: DataFrame, column: str) -> DataFrame:
+    """The batch's distinct rows that a table lacks, looked for ``near`` it and among the nulls."""
+    if draft.is_unwritten(name):
+        return batch.distinct()
+    batch, table = materialize(batch), draft.read(name).select(*batch.columns)
+    nearby = near(table, batch, column).union(table.where(F.isnull(column)))
+    return batch.subtract(nearby.intersect(batch))
+
+
+def superseding(
+    draft: Draft, name: str, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows of a batch with one row per key that are later in ``order`` than the table's."""
+    batch = materialize(batch)
+    if draft.is_unwritten(name):
+        return batch
+    position = F.struct(*order)
+    known = draft.read(name).select(*key, position.alias("known"))
+    stale = batch.join(known, list(key)).where(position <= F.col("known")).select(*key)
+    return batch.join(materialize(stale), list(key), "left_anti").select(*batch.columns)
+
+
+def extend_groups(draft: Draft, name: str, batch: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Append the ``unseen`` rows to a table, and return all rows of the groups that grew.
+
+    The last column of ``group`` should grow with arrival.
+    """
+    had_rows = not draft.is_unwritten(name)
+    fresh = draft.append(name, unseen(draft, name, batch, group[-1]))
+    if not had_rows:
+        return fresh
+    nearby = near(draft.read(name), fresh, group[-1])
+    return keep_keys(nearby, fresh.select(*group).distinct(), group)

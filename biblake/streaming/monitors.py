@@ -16,7 +16,8 @@ from biblake.schemas import LIBRARY, RECORD_SCHEMAS
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import read_table
-from biblake.streaming.job import StreamJob, extend_groups
+from biblake.streaming.job import StreamJob
+from biblake.streaming.memory import extend_groups
 
 ON_TIME_SECONDS = 600
 

@@ -12,7 +12,7 @@ from biblake.concurrency import together
 from biblake.functions.items import field_columns, is_work, tag_texts, typed_tags
 from biblake.functions.payloads import filled_text, is_readable, readable
 from biblake.functions.text import distinct_names
-from biblake.operators.changes import keep_keys, latest, newer_rows, union_all
+from biblake.operators.changes import keep_keys, latest, union_all
 from biblake.plans.listings import deleted_items
 from biblake.plans.normalize import normalize_collections, parse_items, shape_items
 from biblake.schemas import LIBRARY
@@ -21,6 +21,7 @@ from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import adopt, open_tables, read_items, read_table
 from biblake.streaming.job import StreamJob
+from biblake.streaming.memory import superseding
 
 
 class ItemMerge(StreamJob):
@@ -54,8 +55,8 @@ class ItemMerge(StreamJob):
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         key = ["item_key"]
-        newer = newer_rows(batch, draft.read("last_events"), key, self._ORDER)
-        winners = materialize(shape_items(newer, self.fields, keep=self._ORDER))
+        last = shape_items(latest(batch, key, self._ORDER), self.fields, keep=self._ORDER)
+        winners = superseding(draft, "last_events", last, key, self._ORDER)
         rows = winners.where("is_upsert").select(*draft.read(self.table).columns)
         together(
             self.spark,
@@ -128,18 +129,21 @@ class TagCounts(StreamJob):
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         item, fetched = list(self._ITEM), draft.read("fetched_tags")
-        new = draft.upsert("fetched_tags", newer_rows(batch, fetched, item, self._ORDER), item)
+        last = latest(batch, item, self._ORDER)
+        new = superseding(draft, "fetched_tags", last, item, self._ORDER)
         # A stored row has no version, so any fetched form of the item ranks above it.
         forms = union_all([fetched, self._counted_tags(draft.read("stored_items"))])
         old = latest(forms.join(new, item, "left_semi"), item, self._ORDER)
         moves = union_all([new.withColumn("works", F.lit(1)), old.withColumn("works", F.lit(-1))])
         changes = materialize(self._tally(moves).where("works <> 0"))
-        counts = (
-            changes.withColumnRenamed("works", "change")
-            .join(draft.read(self.table), [LIBRARY, "tag"], "left")
-            .selectExpr(LIBRARY, "tag", "coalesce(works, 0) + change AS works")
+        tag = [LIBRARY, "tag"]
+        before = draft.read(self.table).join(changes, tag, "left_semi")
+        counts = before.unionByName(changes).groupBy(*tag).agg(F.sum("works").alias("works"))
+        together(
+            self.spark,
+            lambda: draft.upsert("fetched_tags", new, item),
+            lambda: draft.patch(self.table, counts.where("works > 0"), changes.select(*tag)),
         )
-        draft.patch(self.table, counts.where("works > 0"), changes.select(LIBRARY, "tag"))
 
     def _counted_tags(self, items: DataFrame, *columns: str) -> DataFrame:
         tags = F.when(is_work(), distinct_names("tags")).alias("tags")

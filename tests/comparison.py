@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB results, as bags of rows."""
+"""Look at Spark results, and compare them with DuckDB results as bags of rows."""
 
 from __future__ import annotations
 
@@ -41,7 +41,17 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """``actual`` has the rows that DuckDB gives for ``sql`` over the tables of ``data_dir``."""
     with connect(data_dir) as connection:
-        assert_same_rows(actual, connection.execute(sql).to_arrow_table())
+        assert_same_rows(actual, connection.sql(sql).to_arrow_table())
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, of a small result, in a fixed order."""
+    return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=repr)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after the rows were collected, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple[str, list[float]]]:

@@ -33,5 +33,7 @@ class Tables(dict):
             if name == "api_fields" and not table_dir.exists():
                 rows = pa.concat_tables([sample, rows])
             table_dir.mkdir(parents=True, exist_ok=True)
-            pq.write_table(rows, table_dir / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(rows, table_dir / "_pending")
+            (table_dir / "_pending").rename(table_dir / f"{uuid.uuid4().hex}.parquet")
         return str(folder)

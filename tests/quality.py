@@ -1,18 +1,29 @@
 """Measure estimates and models against exact answers and held-out data, with DuckDB.
 
-Each function takes a connection on which the query's rows are the table ``result``, asserts what
-must always hold, and returns the figures whose bounds depend on the amount of data.
+There is a function for each such job, under the job's name. It takes a connection on which the
+job's rows are the table ``result``, asserts what must always hold, and returns the figures whose
+bounds depend on the amount of data.
 """
 
 from __future__ import annotations
 
 from duckdb import DuckDBPyConnection
+from pyspark.sql import SparkSession
 
+from biblake.cli import jobs
 from biblake.statements import expand
+from tests.comparison import connect
 
 _SPLIT = "(SELECT *, regexp_matches(item_key, '[0-9]$') AS held_out FROM ({{identified_works}}))"
 
 
+def measure(spark: SparkSession, data_dir: str, name: str) -> tuple | None:
+    """Run the job ``name`` and hand its rows to the function of that name."""
+    with connect(data_dir) as db:
+        db.register("result", jobs()[name](spark, data_dir).toArrow())
+        return globals()[name](db)
+
+
 def _row(db: DuckDBPyConnection, sql: str) -> tuple:
     return db.execute(expand(sql)).fetchone()
 
