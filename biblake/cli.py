@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(command=run)
         command.add_argument("--input", required=True, help=source)
-        target = "the store to write" if to_store else "a new folder for Parquet; omit for a preview"
+        target = "the store to write" if to_store else "a new Parquet folder; omit to preview"
         command.add_argument("--output", required=to_store, help=target)
         return command
 

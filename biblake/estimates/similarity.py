@@ -20,7 +20,9 @@ HASHES_PER_BAND = 5
 _SUBJECTS_PER_SLICE = 10_000
 
 
-def similar_libraries(items: DataFrame, min_subjects: int = 10, threshold: float = 0.5) -> DataFrame:
+def similar_libraries(
+    items: DataFrame, min_subjects: int = 10, threshold: float = 0.5
+) -> DataFrame:
     """Pairs of libraries with the exact Jaccard similarity of their automatic tags, if it is high.
 
     Libraries with equal subjects are always found. Only one of them takes part in the search, so

@@ -92,13 +92,14 @@ def sync_lag_quantiles(records: DataFrame) -> DataFrame:
     lags = readable(records, "struct<dateModified: string>").select(
         "record_id", F.to_date("fetched_at").alias("fetch_day"), lag.alias("lag")
     )
-    quantiles = F.percentile_approx("lag", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    percents = (50, 90, 99)
+    summary = F.percentile_approx("lag", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    quantiles = (summary[place].alias(f"lag_p{percent}") for place, percent in enumerate(percents))
     return (
         lags.where("lag IS NOT NULL")
         .distinct()
         .groupBy("fetch_day")
-        .agg(F.count("*").alias("records"), quantiles.alias("lags"))
-        .selectExpr("fetch_day", "records", "lags[0] lag_p50", "lags[1] lag_p90", "lags[2] lag_p99")
+        .agg(F.count("*").alias("records"), *quantiles)
     )
 
 

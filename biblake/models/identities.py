@@ -81,7 +81,8 @@ def _mentions(items: DataFrame) -> DataFrame:
         traits("sources", closest).alias("clues"),
     )
     # In scripts without capitals, a single character is a whole name and no initial.
-    return mentions.selectExpr("*", "left(given, 1) AS initial", r"given RLIKE '^\\p{Ll}$' abbreviated")
+    abbreviated = F.col("given").rlike(r"^\p{Ll}$")
+    return mentions.withColumns({"initial": F.substring("given", 1, 1), "abbreviated": abbreviated})
 
 
 def _common_names(mentions: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _common_names(mentions: DataFrame) -> DataFrame:
 
 def _shared_context(mentions: DataFrame) -> DataFrame:
     """Edges from each mention to the first mention of the same name with the same clue."""
-    clues = mentions.select(*_NAME, F.col("mention").alias("source"), F.explode("clues").alias("clue"))
+    clues = mentions.selectExpr(*_NAME, "mention AS source", "explode(clues) AS clue")
     edges = with_totals(clues, [*_NAME, "clue"], F.min("source").alias("target"))
     return materialize(edges.where("source <> target").select("source", "target").distinct())
 
@@ -106,8 +107,8 @@ def _expansions(initials: DataFrame, named: DataFrame) -> DataFrame:
     """The fully named ``person`` of each circle of initials for which one stands out."""
 
     def sole_person(rows: DataFrame, *by: str) -> DataFrame:
-        bounds = rows.groupBy(*by).agg(F.min("person").alias("person"), F.max("person").alias("last"))
-        return bounds.where("person = last").drop("last")
+        bounds = F.min("person").alias("person"), F.max("person").alias("last")
+        return rows.groupBy(*by).agg(*bounds).where("person = last").drop("last")
 
     def by_clue(rows: DataFrame) -> DataFrame:
         # Everybody has the clue 0, so it singles a person out only if nobody else fits the initial.

@@ -121,7 +121,9 @@ def _candidates(records: DataFrame) -> DataFrame:
         "struct(unidentified, title IS NULL, -size(blocks), item_key) AS standing",
         "explode(blocks) AS block",
     )
-    shared = members.groupBy("block").agg(F.min("standing").alias("best"), F.count("*").alias("size"))
+    shared = members.groupBy("block").agg(
+        F.min("standing").alias("best"), F.count("*").alias("size")
+    )
     return (
         skew_join(members.where("unidentified"), shared.where("size > 1"), "block")
         .where("item_key <> best.item_key")

@@ -55,7 +55,7 @@ def _interests(works: DataFrame, holdings: DataFrame) -> DataFrame:
     sizes, libraries = materialize_measuring(
         holdings.groupBy(LIBRARY).agg(F.count("*").alias("held")), F.count("*")
     )
-    title_words = works.select(LIBRARY, F.explode(F.array_distinct(words("title"))).alias("interest"))
+    title_words = works.withColumn("interest", F.explode(F.array_distinct(words("title"))))
     uses = skew_join(title_words.groupBy(LIBRARY, "interest").count(), sizes, LIBRARY)
     # TF-IDF, damped for words that too few libraries share to learn anything from.
     weight = F.expr(f"(1 + ln(count)) * ln({libraries} / users) * (users - 1) / (users + {DOUBT})")

@@ -34,7 +34,8 @@ def topic_groups(items: DataFrame, topics: int = 20) -> DataFrame:
         return works.selectExpr("item_key", "publication_title", "0 AS topic")
 
     hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS)
-    weighting = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(hashing.transform(texts))
+    rarity = IDF(inputCol="counts", outputCol="weights", minDocFreq=2)
+    weighting = rarity.fit(hashing.transform(texts))
     assembling = VectorAssembler(inputCols=["weights", "base"], outputCol="features")
 
     def vectors(rows: DataFrame) -> DataFrame:

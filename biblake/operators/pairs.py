@@ -16,7 +16,7 @@ TILE_SIDE = 256
 
 
 def list_product(rows: DataFrame, left: str, right: str) -> DataFrame:
-    """Replace two lists by each element of the one (``first``) with each of the other (``second``)."""
+    """Replace two lists by each combination of their elements, as ``first`` and ``second``."""
     return _expand(_list_tiles(rows, left, right))
 
 

@@ -83,9 +83,8 @@ def unrooted(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "depth": "try_add(lower.depth, upper.depth)",
     }
     ended = _climb(walks, scope, joined, until_stalled=True)
-    return ended.selectExpr(
-        *scope, "node", "own_parent AS parent", "missing", "IF(missing IS NULL, NULL, depth) depth"
-    )
+    depth = "IF(missing IS NULL, NULL, depth) AS depth"
+    return ended.selectExpr(*scope, "node", "own_parent AS parent", "missing", depth)
 
 
 def cycles(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

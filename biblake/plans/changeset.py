@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblake.operators.changes import keep_keys, latest
+from biblake.functions.aggregates import sorted_list
+from biblake.operators.changes import latest
 from biblake.operators.joins import skew_join
 from biblake.plans.listings import DELETION_KINDS, keys_of_kind, listed_keys
 from biblake.plans.normalize import normalize_collections, parse_items, shape_items
@@ -67,16 +68,11 @@ def history_rows(
     lists = (
         logged.join(split_pulls, "pull_id", "left")
         .groupBy("pull_id", F.expr("pmod(xxhash64(object_key), parts) AS part"))
-        .agg(
-            *(
-                F.expr(f"collect_list(object_key) FILTER (WHERE change_kind = '{kind}') AS {kind}")
-                for kind in kinds
-            )
-        )
+        .agg(*(sorted_list("object_key", f"change_kind = '{kind}'").alias(kind) for kind in kinds))
     )
 
     def keys(kind: str) -> Column:
-        return F.expr(f"sort_array(coalesce({kind}, array()))")
+        return F.coalesce(kind, F.array())
 
     deleted = F.struct(*(keys(kind).alias(name) for name, kind in DELETION_KINDS.items()))
     return pulls.join(lists, "pull_id", "left").select(

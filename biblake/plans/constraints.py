@@ -46,7 +46,8 @@ def require_integrity(state: State) -> None:
     """Raise ``CorruptStateError`` on a null in a required column, or a repeated item or cursor."""
     faults = []
     for name, table in state.by_name().items():
-        nulls = {f"null in {name}.{column}": f"{column} IS NULL" for column in REQUIRED_COLUMNS[name]}
+        required = REQUIRED_COLUMNS[name]
+        nulls = {f"null in {name}.{column}": f"{column} IS NULL" for column in required}
         faults.append(table.where(" OR ".join(nulls.values())).select(_broken(nulls)))
         if column := UNIQUE_COLUMNS.get(name):
             repeats = {f"repeated {name}.{column}": "count > 1"}

@@ -17,7 +17,7 @@ DELETION_KINDS = dict(
 
 
 def listed_keys(listings: DataFrame) -> DataFrame:
-    """One row per mention of a key: the record, ``change_kind``, ``object_key``, ``listed_version``.
+    """Each mention of an ``object_key``, with its record, ``change_kind`` and ``listed_version``.
 
     A version listing has keys as member names; a deletion listing has lists of keys as members.
     """

@@ -60,7 +60,7 @@ def parse_items(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def shape_items(parsed: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn ``parse_items`` into rows: aliases folded, tags split, creators named, link completed."""
+    """Make rows of ``parse_items``: aliases folded, tags split, creators named, link filled in."""
     names = _text_members(fields)
     quoted = F.expr(f"array({', '.join(map(repr, names))})")
     values = F.expr(f"array({', '.join(f'body.`{name}`' for name in names)})")

@@ -1,4 +1,4 @@
-"""Judge landed pulls, and decide what a sync does with each library.
+"""Check landed pulls, and decide what a sync does with each library.
 
 Every response of a pull carries the library's version in a header. If that moves between two
 responses, someone edited the library meanwhile, and the pull mixes two states: it is torn.
@@ -72,7 +72,7 @@ def is_consistent() -> Column:
 
 def newest_pulls(landed: Landed) -> DataFrame:
     """Each library's last attempt from each version. An older one never stands in for it."""
-    headers = union_all(table.select("pull_id", "last_modified_version") for table in landed.records)
+    headers = union_all(rows.select("pull_id", "last_modified_version") for rows in landed.records)
     return (
         latest(landed.pulls, [LIBRARY, "since_version"], ["pull_id"])
         .join(header_ranges(headers), "pull_id", "left")

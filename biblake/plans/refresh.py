@@ -17,7 +17,9 @@ from biblake.sources.tables import State
 # The collection names and paths that the bundled view was last built from.
 PLACEMENTS_TABLE = "published_placements"
 
-_CHANGE_KIND = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+_CHANGE_KIND = """
+    CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END
+"""
 
 
 def change_feed(run: SyncRun) -> DataFrame:
@@ -29,11 +31,12 @@ def change_feed(run: SyncRun) -> DataFrame:
         f"IF(old.{column} <=> new.{column}, NULL, '{column}')"
         for column in sorted(new.drop("item_key").columns)
     )
+    changed = f"IF(change_kind = 'update', array_compact(array({differing})), array())"
     return differences(old, new, ["item_key"]).selectExpr(
         "item_key",
         f"coalesce(new.{LIBRARY}, old.{LIBRARY}) AS {LIBRARY}",
         f"{_CHANGE_KIND} AS change_kind",
-        f"IF(change_kind = 'update', array_compact(array({differing})), array()) AS changed_columns",
+        f"{changed} AS changed_columns",
         "new AS new_row",
     )
 

@@ -78,6 +78,7 @@ class SyncRun:
         accessible = self.outcomes.where("outcome <> 'purge'")
         cursors = accessible.where("cursor_version IS NOT NULL")
         last_pulls = latest(self.committed, [LIBRARY], ["head"])
+        edited_keys = self.edits.select("item_key")
         report = self.outcomes.select(LIBRARY, "outcome", "pull_id", "cursor_version", "failures")
 
         def lost(table: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ class SyncRun:
 
         together(
             draft.spark,
-            lambda: draft.patch("stored_items", self.changed_items(), self.edits.select("item_key")),
+            lambda: draft.patch("stored_items", self.changed_items(), edited_keys),
             lambda: draft.patch(
                 "stored_collections",
                 changeset.pulled_collections(self.landed.collections, last_pulls, self.listed),

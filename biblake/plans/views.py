@@ -101,10 +101,10 @@ def activity(history: DataFrame, libraries: DataFrame) -> DataFrame:
 
 def lookup_options(view: DataFrame, further_columns: Sequence[str] = ()) -> dict[str, str]:
     """Parquet options for Bloom filters, with which a search by value skips most row groups."""
-    wanted = dict.fromkeys([*LOOKUP_COLUMNS, *further_columns])
-    if unknown := [column for column in wanted if column not in view.columns]:
+    wanted = {*LOOKUP_COLUMNS, *further_columns}
+    if unknown := wanted - set(view.columns):
         log.warning("ignoring unknown lookup columns %s; the view has %s", unknown, view.columns)
-    return {f"parquet.bloom.filter.enabled#{name}": "true" for name in wanted if name not in unknown}
+    return {f"parquet.bloom.filter.enabled#{column}": "true" for column in wanted - unknown}
 
 
 def stage_views(draft: Draft, settings: Settings = Settings()) -> None:

@@ -15,7 +15,7 @@ from biblake.sources.store import Draft
 
 
 def stage_widened_items(draft: Draft, records: DataFrame, listed: list[Field]) -> None:
-    """Upsert each item's newest record with all listed fields; old rows get nulls in new columns."""
+    """Upsert each item's newest record with all listed fields, which are null in other rows."""
     fields = fields_for(field_columns(draft.read("stored_items")), listed, widen=True)
     order = ["pull_id", "item_version", "record_id"]
     newest = latest(parse_items(records, fields), ["item_key"], order)

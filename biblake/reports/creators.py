@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblake.functions.aggregates import leader
 from biblake.functions.items import is_work
 from biblake.functions.text import distinct_names, publication_year
 from biblake.operators.graphs import page_rank, star_edges, with_component
@@ -28,7 +29,7 @@ def profiles(items: DataFrame) -> DataFrame:
         .groupBy("creator", "publication_title")
         .count()
         .groupBy("creator")
-        .agg(F.expr("min(struct(-count, publication_title)).publication_title AS main_venue"))
+        .agg(leader("publication_title", by="count").alias("main_venue"))
     )
     totals = credits.groupBy("creator").agg(
         F.count("*").alias("works"),

@@ -103,7 +103,9 @@ def unfiled_works(collections: DataFrame, items: DataFrame) -> DataFrame:
     work = ["item_key", LIBRARY, "title"]
     keyed = items.where(is_work()).select(*work, distinct_values("collections").alias("keys"))
     # A work without keys gets one null key, which matches no collection either.
-    listed = keyed.selectExpr(*work, "size(keys) listed_keys", "explode_outer(keys) collection_key")
+    listed = keyed.selectExpr(
+        *work, "size(keys) AS listed_keys", "explode_outer(keys) AS collection_key"
+    )
     return (
         listed.join(collections, _COLLECTION, "left_anti")
         .groupBy(*work, "listed_keys")

@@ -26,8 +26,9 @@ def daily_activity(history: DataFrame) -> DataFrame:
     """Per library and day: syncs, distinct changed keys, and the changes of the trailing days."""
     dated = history.where("synced IS NOT NULL")
     # Syncs and keys are made distinct and counted side by side, which needs no join.
-    syncs = dated.selectExpr(LIBRARY, "to_date(synced) sync_day", "synced", "version_from", "version_to")
-    keys = key_events(dated).selectExpr(LIBRARY, "to_date(synced) sync_day", "action", "item_key")
+    day = [LIBRARY, "to_date(synced) AS sync_day"]
+    syncs = dated.selectExpr(*day, "synced", "version_from", "version_to")
+    keys = key_events(dated).selectExpr(*day, "action", "item_key")
     trailing = (
         Window.partitionBy(LIBRARY)
         .orderBy(F.unix_date("sync_day"))
@@ -47,7 +48,7 @@ def daily_activity(history: DataFrame) -> DataFrame:
 
 
 def item_lifecycles(history: DataFrame) -> DataFrame:
-    """Per item: when it was seen, how often it changed or was deleted, and how often it returned."""
+    """Per item: when it was seen, and how often it changed, was deleted and returned."""
     return (
         _item_steps(history)
         .groupBy(*_ITEM)

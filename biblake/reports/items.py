@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblake.functions.aggregates import leader
 from biblake.functions.items import field_columns, is_live_child, is_work
 from biblake.functions.text import publication_year
 from biblake.operators.changes import union_all
@@ -15,6 +16,9 @@ from biblake.reports.filing import filings
 from biblake.schemas import LIBRARY
 from biblake.sources.tables import State
 
+# Attachments keep their content type and link mode in these columns.
+_IS_STORED_PDF = "type = 'application/pdf' AND startswith(archive_location, 'imported')"
+
 _ROLLUP_LEVEL = """
     CASE grouping_id() WHEN 0 THEN 'year' WHEN 1 THEN 'decade' WHEN 3 THEN 'type' ELSE 'all' END
 """
@@ -40,9 +44,8 @@ def field_completeness(items: DataFrame) -> DataFrame:
         .withColumn("column_name", F.explode(F.lit(columns)))
         .join(usage, group, "left")
         .fillna(0, ["filled", "distinct_values"])
-        .selectExpr(
-            *group, "works", "filled", "filled / works filled_share", "distinct_values", "longest"
-        )
+        .withColumn("filled_share", F.col("filled") / F.col("works"))
+        .select(*group, "works", "filled", "filled_share", "distinct_values", "longest")
     )
 
 
@@ -66,15 +69,13 @@ def year_rollup(items: DataFrame) -> DataFrame:
 
 def attachment_coverage(items: DataFrame) -> DataFrame:
     """Per library and item type: the works with attachments, a stored PDF or notes."""
-    notes = items.where(is_live_child("note")).groupBy("parent_item").agg(F.expr("count(*) notes"))
+    notes = (
+        items.where(is_live_child("note")).groupBy("parent_item").agg(F.count("*").alias("notes"))
+    )
     attachments = (
         items.where(is_live_child("attachment"))
         .join(notes.withColumnRenamed("parent_item", "item_key"), "item_key", "left")
-        .selectExpr(
-            "parent_item",
-            "notes",
-            "(type = 'application/pdf' AND startswith(archive_location, 'imported')) IS true is_pdf",
-        )
+        .selectExpr("parent_item", "notes", f"({_IS_STORED_PDF}) IS true AS is_pdf")
     )
     below = (
         union_all([attachments, notes])
@@ -133,7 +134,7 @@ def view_sizes(state: State) -> DataFrame:
     }
     sizes = sized.groupBy(LIBRARY).agg(
         *(F.expr(total).alias(name) for name, total in totals.items()),
-        F.expr("min(IF(item_rows > 0, struct(-item_rows, item_key), NULL)).item_key largest_item"),
+        leader("item_key", by="item_rows").alias("largest_item"),
         F.max("item_rows").alias("largest_item_rows"),
     )
     return state.libraries.select(LIBRARY).join(sizes, LIBRARY, "left").fillna(0, list(totals))

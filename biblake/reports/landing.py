@@ -64,9 +64,9 @@ def member_profile(records: DataFrame, field_list: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.count(filled).alias("filled"))
     )
     listed = (
-        field_list.selectExpr("stack(2, base_field, true, field_name, false) AS (member_name, base)")
+        field_list.withColumn("member_name", F.explode(F.array("base_field", "field_name")))
         .groupBy("member_name")
-        .agg(F.max("base").alias("is_base"))
+        .agg(F.expr("any(member_name = base_field) AS is_base"))
     )
     return counts.join(listed, "member_name", "left").selectExpr(
         "item_type", "member_name", f"{_MEMBER_CLASS} AS member_class", "records", "filled"
@@ -76,7 +76,10 @@ def member_profile(records: DataFrame, field_list: DataFrame) -> DataFrame:
 def shared_keys(landed: Landed, state: State) -> DataFrame:
     """Item and collection keys that several libraries use, with one row per library."""
     key = ["object_kind", "object_key"]
-    sides = {"item": (state.items, landed.items), "collection": (state.collections, landed.collections)}
+    sides = {
+        "item": (state.items, landed.items),
+        "collection": (state.collections, landed.collections),
+    }
     mentions = union_all(
         table.selectExpr(
             f"'{kind}' AS object_kind", f"{kind}_key AS object_key", LIBRARY, f"{stored} AS stored"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblake.functions.aggregates import leader, sorted_list
 from biblake.functions.identifiers import clean_doi, identifiers
 from biblake.functions.items import field_columns, is_work
 from biblake.operators.changes import union_all
@@ -31,17 +32,16 @@ def identifier_list() -> Column:
 
 def duplicate_copies(items: DataFrame) -> DataFrame:
     """One row per work whose library has its DOI more than once, naming the copy to keep."""
-    gaps = " + ".join(f"IF({column} IS NULL, 1, 0)" for column in field_columns(items))
+    filled = F.size(F.array_compact(F.array(*field_columns(items))))
     copies = works_with_doi(items)
     repeated = (
-        copies.groupBy(*_HOLDING)
-        .agg(
-            F.count("*").alias("copies"),
-            F.expr(f"min(struct({gaps}, item_key)).item_key AS keep_key"),
-        )
+        copies.withColumn("filled", filled)
+        .groupBy(*_HOLDING)
+        .agg(F.count("*").alias("copies"), leader("item_key", by="filled").alias("keep_key"))
         .where("copies > 1")
     )
-    return skew_join(copies.select(*_HOLDING, "item_key", "tags", "collections"), repeated, _HOLDING)
+    mergeable = copies.select(*_HOLDING, "item_key", "tags", "collections")
+    return skew_join(mergeable, repeated, _HOLDING)
 
 
 def merge_plan(copies: DataFrame) -> DataFrame:
@@ -56,15 +56,12 @@ def merge_plan(copies: DataFrame) -> DataFrame:
         "merged_collections": "collections",
     }
     named = ", ".join(f"'{name}', {source}" for name, source in lists.items())
-    gathered = (
-        f"sort_array(collect_list(value) FILTER (WHERE list = '{name}')) AS {name}" for name in lists
-    )
     return (
         copies.selectExpr(*group, f"stack({len(lists)}, {named}) AS (list, members)")
         .selectExpr(*group, "list", "explode(members) AS value")
         .distinct()
         .groupBy(*group)
-        .agg(*map(F.expr, gathered))
+        .agg(*(sorted_list("value", f"list = '{name}'").alias(name) for name in lists))
     )
 
 

@@ -62,5 +62,5 @@ def best_works(items: DataFrame, searches: DataFrame, count: int = 10) -> DataFr
     )
     # Six decimals keep the order of equal scores independent of the order of summation.
     order = [F.round("score", 6).desc(), "item_key"]
-    hits = top_rows(scores, ["search_text"], order, count, "hit_rank")
-    return hits.join(works, "item_key").select("search_text", "hit_rank", "item_key", "title", "score")
+    hits = top_rows(scores, ["search_text"], order, count, "hit_rank").join(works, "item_key")
+    return hits.select("search_text", "hit_rank", "item_key", "title", "score")

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblake.functions.aggregates import leader, sorted_list
 from biblake.functions.items import is_work, tag_texts, typed_tags
 from biblake.functions.payloads import readable
 from biblake.functions.text import distinct_names, distinct_values, folded_tag
@@ -54,7 +55,7 @@ def spelling_variants(items: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("works"))
         .withColumn("folded", folded_tag("tag"))
     )
-    most_used = F.min(F.struct(-F.col("works"), "tag"))["tag"]
+    most_used = leader("tag", by="works")
     disputed = (
         spellings.groupBy(*group)
         .agg(F.count("*").alias("spellings"), most_used.alias("preferred_tag"))
@@ -74,14 +75,11 @@ def cooccurrence(items: DataFrame, min_works: int = 2) -> DataFrame:
     tag = ["tag_kind", "tag"]
     totals = tag_uses(works).groupBy(*tag).count().where(F.col("count") >= min_works)
     with_both = works.where("size(tags) > 0 AND size(automatic_tags) > 0")
-    lists = (
-        F.expr(f"sort_array(collect_list(struct(tag, count)) FILTER (WHERE tag_kind = '{kind}'))")
-        for kind in TAG_COLUMNS
-    )
+    counted = F.struct("tag", "count")
     combinations = (
         skew_join(tag_uses(with_both, "item_key"), totals, tag)
         .groupBy("item_key")
-        .agg(*(tags.alias(kind) for kind, tags in zip(TAG_COLUMNS, lists)))
+        .agg(*(sorted_list(counted, f"tag_kind = '{kind}'").alias(kind) for kind in TAG_COLUMNS))
         .groupBy(*TAG_COLUMNS)
         .agg(F.count("*").alias("works"))
     )
@@ -177,7 +175,7 @@ def _frequent_sets(baskets: DataFrame, support: int) -> tuple[DataFrame, DataFra
     rarest_first = (
         skew_join(held, singles, "tag")
         .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(struct(count, tag))) AS tags"))
+        .agg(sorted_list(F.struct("count", "tag")).alias("tags"))
     )
     held_pairs = list_pairs(materialize(rarest_first), "tags").selectExpr(
         "basket", "first.tag AS first", "second.tag AS second"
@@ -186,6 +184,6 @@ def _frequent_sets(baskets: DataFrame, support: int) -> tuple[DataFrame, DataFra
     partners = (
         held_pairs.join(pairs, ["first", "second"], "left_semi")
         .groupBy("basket", F.col("first").alias("third"))
-        .agg(F.sort_array(F.collect_list("second")).alias("partners"))
+        .agg(sorted_list("second").alias("partners"))
     )
     return singles, pairs, frequent(list_pairs(partners, "partners"), "first", "second", "third")

@@ -30,7 +30,8 @@ def version_intervals(records: DataFrame, listings: DataFrame) -> DataFrame:
         *_ITEM, version_number("last_modified_version").alias("version"), F.lit(True)
     )
     events = versions.selectExpr(*_ITEM, "version", "false AS is_deletion").union(deletions)
-    points = events.dropna().groupBy(*_ITEM, "version").agg(F.expr("every(is_deletion) is_deletion"))
+    only_deleted = F.every("is_deletion").alias("is_deletion")
+    points = events.dropna().groupBy(*_ITEM, "version").agg(only_deleted)
     followed = with_preceding(
         points,
         by=_ITEM,
@@ -53,5 +54,6 @@ def version_intervals(records: DataFrame, listings: DataFrame) -> DataFrame:
 
 def as_of(intervals: DataFrame, library: str, version: int) -> DataFrame:
     """The item versions that held in a library at one of its versions."""
+    begun = F.col("valid_from") <= version
     still_valid = F.isnull("valid_to") | (F.col("valid_to") > version)
-    return intervals.where((F.col(LIBRARY) == library) & (F.col("valid_from") <= version) & still_valid)
+    return intervals.where((F.col(LIBRARY) == library) & begun & still_valid)

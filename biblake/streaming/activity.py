@@ -63,7 +63,8 @@ class EditSessions(StreamJob):
 
     def events(self) -> DataFrame:
         records = readable(self.source("api_items"), "struct<dateModified: string>")
-        edits = records.select(LIBRARY, "item_key", api_time("body.dateModified").alias("edited_at"))
+        edited_at = api_time("body.dateModified").alias("edited_at")
+        edits = records.select(LIBRARY, "item_key", edited_at)
         return edits.where("edited_at IS NOT NULL").withColumn("slot", _slot("edited_at"))
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:

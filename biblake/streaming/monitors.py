@@ -38,7 +38,8 @@ class VersionGuard(StreamJob):
         )
         draft.declare(
             "seen_pulls",
-            f"{LIBRARY} string, pull_id bigint, head int, failed boolean, last_fetched timestamp_ntz",
+            f"{LIBRARY} string, pull_id bigint, head int, failed boolean, "
+            "last_fetched timestamp_ntz",
         )
 
     def events(self) -> DataFrame:
@@ -85,7 +86,8 @@ class HourlyFetches(StreamJob):
         hour = f"{LIBRARY} string, hour_start timestamp_ntz"
         draft.declare(
             self.table,
-            f"{hour}, records bigint, distinct_items bigint, payload_bytes bigint, unreadable bigint",
+            f"{hour}, records bigint, distinct_items bigint, payload_bytes bigint, "
+            "unreadable bigint",
         )
         draft.declare(
             "fetches", f"{hour}, record_id bigint, item_key string, bytes int, readable boolean"

@@ -39,7 +39,8 @@ class ItemMerge(StreamJob):
         draft.tables[self.table] = replace(stored, schema=f"{stored.schema}, record_id bigint")
         draft.declare(
             "last_events",
-            "item_key string, pull_id bigint, is_upsert boolean, item_version int, record_id bigint",
+            "item_key string, pull_id bigint, is_upsert boolean, item_version int, "
+            "record_id bigint",
         )
 
     @cached_property
@@ -78,7 +79,9 @@ class CollectionReplace(StreamJob):
     def prepare(self, draft: Draft) -> None:
         stored = open_tables(self.spark, self.data_dir).tables["stored_collections"]
         draft.tables[self.table] = replace(stored, schema=self._COLUMNS)
-        draft.declare("newest_records", f"{self._COLUMNS}, collection_version int, record_id bigint")
+        draft.declare(
+            "newest_records", f"{self._COLUMNS}, collection_version int, record_id bigint"
+        )
 
     def events(self) -> DataFrame:
         records = normalize_collections(self.source("api_collections"), ["pull_id", *self._ORDER])

@@ -14,17 +14,20 @@ from itertools import count
 from tests.folders import Tables
 
 _START = datetime(2025, 3, 8, 23, 0)
-_TAGS = ["to read", "To-Read", "to_read ", "a", "b", "c", "d", "É", "é", "😀", "￿", "-", "0", ""]
-_CREATORS = [f"{last}, {first}" for last in "PQRSTUV" for first in ("Ann", "A.", "Bo")] + ["Lab", ""]
+_TAGS = ["to read", "To-Read", "to_read ", "a", "b", "c", "d"]
+_TAGS += ["É", "é", "😀", "\uffff", "-", "0", ""]
+_CREATORS = [f"{last}, {first}" for last in "PQRSTUV" for first in ("Ann", "A.", "Bo")]
+_CREATORS += ["Lab", ""]
 _TITLES = [None, "", "a b", "To read <b>c</b> a<d", "é d d", "0", "b, c & d"]
-_DOIS = [None, "", "none", "10.1/A", "10.1/a x", "https://doi.org/10.1/b", "10.1/É", "10.1/c", "10.1/d"]
+_DOIS = [None, "", "none", "10.1/A", "10.1/a x", "https://doi.org/10.1/b"]
+_DOIS += ["10.1/É", "10.1/c", "10.1/d"]
 _DATES = [None, "", "c1998", "19980412", "0999 2001", "1998-1999", "2100", "2020-02-02"]
 _EXTRAS = [
     None,
     "",
     "plain",
     "PMID: 1",
-    "pmid: 2 x\r\nPMCID: PMC1",
+    "pmid:\u00a02 x\r\nPMCID: PMC1",
     "PMID: 3\nPMID:4\n PMID: 5",
     "PMID:\n6",
     "PMCID:\thttp://example.org/7",
@@ -93,8 +96,8 @@ class MessyTables:
         _, kind, number = library.split("/")
         for _ in range(2):
             if kind == "users":
-                access = self._pick([{"user": {"library": True}}] * 4 + [{}, {"user": {"library": False}}])
-                body = {"userID": int(number), "access": access}
+                granted, refused = ({"user": {"library": flag}} for flag in (True, False))
+                body = {"userID": int(number), "access": self._pick([granted] * 4 + [{}, refused])}
             else:
                 body = {
                     "id": self._pick([int(number)] * 5 + [number, 1.5]),
@@ -173,12 +176,13 @@ class MessyTables:
             )
 
         def land(table: str, body: dict, **columns) -> None:
+            torn = [None, f"0{head}"]
             self.tables.add(
                 table,
                 self._pick(self.libraries) if self._chance(0.02) else library,
                 record_id=next(self.record_ids),
                 pull_id=pull_id,
-                last_modified_version=self._pick([None, f"0{head}"]) if self._chance(0.003) else header,
+                last_modified_version=self._pick(torn) if self._chance(0.003) else header,
                 fetched_at=self._time(),
                 payload=self._payload(body),
                 **columns,
@@ -186,14 +190,16 @@ class MessyTables:
 
         keys = [self._key(library, 0.25) for _ in range(self._pick([0, 2, 6, 24]))]
         collections = self._some(self.collection_keys, 3)
-        for kind, listed in (("items", keys[:9]), ("items", keys[7:]), ("collections", collections)):
+        pages = [("items", keys[:9]), ("items", keys[7:]), ("collections", collections)]
+        for kind, listed in pages:
             versions = {key: self._pick([1, 2, 2, 2, "2", None, 1.5]) for key in listed}
             land("api_listings", versions, listing_kind=kind)
         removed = [self._key(library, 0.5), "GONE", None]
         lists = {"items": self._list(removed, 2), "tags": self._list(_TAGS, 3), "searches": ["S"]}
         land("api_listings", lists, listing_kind=self._pick(["deleted"] * 9 + ["other"]))
         for key in [*keys, self._key(library)]:
-            land("api_items", self._item(library), item_key=key, item_version=self._pick([1, 2, head]))
+            body = self._item(library)
+            land("api_items", body, item_key=key, item_version=self._pick([1, 2, head]))
         for key in [*collections, self._pick(self.collection_keys)]:
             parent = self._pick(_BLANKS if self._chance(0.6) else [*self.collection_keys, "false"])
             body = {"name": self._pick(["Top", "New", "", None]), "parentCollection": parent}

@@ -44,7 +44,8 @@ def _assert_counts_close(db: DuckDBPyConnection, key: str, columns: list[str]) -
             f"""
             FROM result r JOIN exact e USING ({key})
             WHERE r.{column} IS NULL
-               OR abs(r.{column} - e.{column}) > IF(e.{column} = 0, 0, greatest(2, 0.05 * e.{column}))
+               OR abs(r.{column} - e.{column})
+                  > IF(e.{column} = 0, 0, greatest(2, 0.05 * e.{column}))
             """,
         )
 
@@ -186,7 +187,9 @@ def predict_item_type(db: DuckDBPyConnection) -> tuple[int, int]:
         db,
         """
         SELECT count(*) FILTER (predicted_type IS DISTINCT FROM item_type),
-               count(*) FILTER (item_type <> (SELECT mode(item_type) FROM result WHERE NOT held_out))
+               count(*) FILTER (
+                   item_type <> (SELECT mode(item_type) FROM result WHERE NOT held_out)
+               )
         FROM result WHERE held_out
         """,
     )
@@ -236,7 +239,8 @@ def suggest_collections(db: DuckDBPyConnection) -> tuple[int, int]:
     asked = "split JOIN candidates USING (user_or_group_prefix)"
     _assert_same(db, "SELECT item_key FROM result", f"SELECT item_key FROM {asked} WHERE held_out")
     answered = f"{asked} JOIN result USING (item_key, user_or_group_prefix)"
-    _assert_none(db, f"FROM {answered} WHERE score IS NULL OR NOT list_contains(keys, suggested_key)")
+    _assert_none(db, "FROM result WHERE score IS NULL")
+    _assert_none(db, f"FROM {answered} WHERE NOT list_contains(keys, suggested_key)")
     return _row(
         db,
         f"""
@@ -276,7 +280,8 @@ def recommend_works(db: DuckDBPyConnection) -> tuple[int, int]:
         db,
         f"""
         CREATE TABLE held AS
-        SELECT DISTINCT user_or_group_prefix, clean_doi, held_out FROM {_SPLIT} WHERE clean_doi <> '';
+        SELECT DISTINCT user_or_group_prefix, clean_doi, held_out
+        FROM {_SPLIT} WHERE clean_doi <> '';
         CREATE TABLE eligible AS
         FROM (SELECT DISTINCT user_or_group_prefix FROM held WHERE NOT held_out)
         CROSS JOIN (SELECT clean_doi, count(*) AS holders FROM held WHERE NOT held_out GROUP BY ALL)

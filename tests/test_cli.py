@@ -20,7 +20,8 @@ def land_as_json(tables: Scenario, folder: Path) -> str:
     for name in LANDED_SCHEMAS:
         (folder / name).mkdir(parents=True)
         for number, row in enumerate(tables.get(name, [])):
-            (folder / name / f"{number}.json").write_text(json.dumps(row, default=datetime.isoformat))
+            line = json.dumps(row, default=datetime.isoformat)
+            (folder / name / f"{number}.json").write_text(line)
     return str(folder)
 
 

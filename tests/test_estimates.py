@@ -17,7 +17,7 @@ ESTIMATES = [name for name in jobs() if name.startswith("approx_")]
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
-    """More distinct values than the sketches can hold exactly, and families of similar libraries."""
+    """More distinct values than the sketches hold exactly, and families of similar libraries."""
     draw, tables = random.Random(4), Scenario()
     for work in range(3000):
         tags = [f"t{int(draw.paretovariate(0.1))}" for _ in range(20)]

@@ -43,14 +43,16 @@ def test_members_read_as_text_are_blank_by_the_same_rule(spark):
     expected = BLANKS | FILLED
     rows = [(value, f'{{"other": {{"a": "0"}}, "a": {value}}}') for value in expected]
     rows += [(value, f'{{"a": {value}}}') for value in expected]
-    parsed = payloads.readable(spark.createDataFrame(rows, ["value", "payload"]), "struct<a:string>")
+    records = spark.createDataFrame(rows, ["value", "payload"])
+    parsed = payloads.readable(records, "struct<a: string>")
     light = parsed.withColumn("payload", payloads.payload_if_ambiguous())
     found = light.select("value", payloads.filled_member(F.lit("a"), F.col("body.a"))).collect()
     assert set(found) == set(expected.items())
 
 
 def test_whole_numbers(check):
-    expected = {"7": 7, "-3": -3, "5000000000": 5_000_000_000, "1.5": None, '"7"': None, "true": None}
+    expected = {"7": 7, "-3": -3, "5000000000": 5_000_000_000}
+    expected |= dict.fromkeys(["1.5", '"7"', "true"])
     check(lambda value: payloads.whole_number(F.parse_json(value)), expected)
 
 
@@ -64,17 +66,19 @@ def test_tags_are_split_by_type_and_sorted_with_repeats(check):
         return lambda value: items.tag_texts(items.typed_tags(F.parse_json(value)), automatic)
 
     check(texts(False), {tags: ["", "b", "b", "c", None], "false": [], None: []})
-    check(texts(True), {tags: ["a", "￿", "😀"]})
+    check(texts(True), {tags: ["a", "\uffff", "😀"]})
 
 
 def test_creators_keep_their_order_and_drop_blank_parts(check):
-    creators = '[{"name":"N"}, {"firstName":"F","lastName":"L"}, {"firstName":"","lastName":"M"}, {}]'
+    creators = (
+        '[{"name":"N"}, {"firstName":"F","lastName":"L"}, {"firstName":"","lastName":"M"}, {}]'
+    )
     expected = {creators: ["N", "L, F", "M", ""], "null": []}
     check(lambda value: items.creator_names(F.parse_json(value)), expected)
 
 
 def test_the_last_labelled_line_gives_the_identifier(check):
-    found = {"PMID: 1\r\nnote\npmid:  22 x": "22", "PMID: 5": "5", "PMID: 4\nPMID:": "4"}
+    found = {"PMID: 1\r\nnote\npmid:  22 x": "22", "PMID:\u00a05": "5", "PMID: 4\nPMID:": "4"}
     none = dict.fromkeys(["PMID:7", " PMID: 3", "PMCID: PMC9", "PMID:\n6", "x\rPMID: 8", None])
     check(lambda extra: identifiers.labelled_identifier(extra, "PMID"), found | none)
 
@@ -129,7 +133,7 @@ def test_times_ignore_the_session_zone(check):
 
 
 def test_names_compare_without_case_accents_and_unicode_form(check):
-    check(names.surname, {"MÜLLER, A.": "muller", "Müller": "muller", "?, A": None})
+    check(names.surname, {"MÜLLER, A.": "muller", "Mu\u0308ller": "muller", "?, A": None})
     check(names.given_name, {"X, Éva M.": "eva", "X, J. R.": "j", "X, JRR": "j", "The Lab": ""})
 
 
@@ -142,7 +146,7 @@ def test_column_names(field, column):
 
 
 def test_delimiters():
-    assert [text.delimiter_text(name) for name in ("Comma", "lf", "CRlfCR")] == [", ", "\n", "\r\n\r"]
+    assert list(map(text.delimiter_text, ["Comma", "lf", "CRlfCR"])) == [", ", "\n", "\r\n\r"]
     for setting in ("", "tab", "crl", "lf ", "commalf"):
         with pytest.raises(ValueError, match="delimiter"):
             text.delimiter_text(setting)

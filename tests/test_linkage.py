@@ -27,7 +27,7 @@ def test_variants_link_and_lookalikes_do_not(spark, tmp_path):
         "publication_title": "Shore Letters",
     }
     variants = {
-        "CASE": {"title": " TIDAL EFFECTS ON THE MIGRATION OF ÉMUS: PART 1."},
+        "CASE": {"title": " TIDAL EFFECTS ON THE MIGRATION OF E\u0301MUS: PART 1."},
         "INITIALS": {"creators": ["Okafor, A.", "Lindqvist, B."], "date": "May 2019"},
         "TYPO": {"title": "Tidal efects on the migration of emus, part 1"},
         "UNTITLED": {"title": None},
@@ -104,7 +104,8 @@ def test_names_cut_to_initials_are_recovered(spark):
     names = items.where(HIDDEN).selectExpr("item_key", f"inline(arrays_zip(creators, {cut}))")
     truth = {(key, short): full for key, full, short in names.collect() if short != full}
 
-    found = creator_identities(items.withColumn("creators", F.expr(f"IF({HIDDEN}, {cut}, creators)")))
+    masked = items.withColumn("creators", F.expr(f"IF({HIDDEN}, {cut}, creators)"))
+    found = creator_identities(masked)
 
     asked = [row for row in found.collect() if (row.item_key, row.creator) in truth]
     answered = [row for row in asked if row.decided_by != "unresolved"]

@@ -96,7 +96,7 @@ def test_tiles_give_every_pair_once(spark, monkeypatch):
     assert sorted(tuples(pairs.group_pairs(members, ["size"], F.col("member"), "size"))) == expected
 
     crossed = pairs.list_product(lists.withColumn("six", F.lit(list(range(6)))), "members", "six")
-    expected = [(size, *pair) for size, group in groups.items() for pair in product(group, range(6))]
+    expected = [(size, *pair) for size in groups for pair in product(groups[size], range(6))]
     assert sorted(tuples(crossed)) == expected
 
 

@@ -21,9 +21,9 @@ STREAMED_TABLES = (*RECORD_SCHEMAS, "stored_history")
 
 
 def deliveries(tables: Tables, count: int) -> list[Tables]:
-    """Deal the streamed rows, which are shuffled, into parts; the first has the fixed tables too."""
+    """Deal the streamed rows, which are shuffled, into parts; the first has the fixed tables."""
     parts = [
-        Tables({name: tables[name][part::count] for name in STREAMED_TABLES}) for part in range(count)
+        Tables({name: tables[name][n::count] for name in STREAMED_TABLES}) for n in range(count)
     ]
     return [Tables(tables | parts[0]), *parts[1:]]
 

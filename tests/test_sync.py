@@ -28,14 +28,14 @@ def store(spark, tmp_path):
 def sync_in_sql(db) -> list[str]:
     """Replace DuckDB's state tables by those after one sync; return the committed libraries."""
     steps = expand("WITH taken AS ({{listed_items}}), {{sync_steps}}")
-    committed = [row[0] for row in db.execute(f"{steps} SELECT {LIBRARY} FROM committed").fetchall()]
+    committed = db.execute(f"{steps} SELECT {LIBRARY} FROM committed").fetchall()
     tables = {
         name: db.sql(f"{steps} FROM {name.replace('stored', 'new')}").to_arrow_table()
         for name in STATE_SCHEMAS
     }
     for name, table in tables.items():
         db.register(name, table)
-    return committed
+    return [library for (library,) in committed]
 
 
 def assert_same_state(store, db):

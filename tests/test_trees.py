@@ -81,7 +81,9 @@ def test_root_paths_of_odd_trees(spark):
 
 
 def test_there_is_no_depth_limit(spark):
-    chain = spark.range(1500).selectExpr("id AS node", "nullif(id - 1, -1) AS parent", "'x' AS name")
+    chain = spark.range(1500).selectExpr(
+        "id AS node", "nullif(id - 1, -1) AS parent", "'x' AS name"
+    )
     paths = trees.root_paths(chain, "name", "")
     assert paths.where("root = 0 AND depth = node + 1 AND length(path) = depth").count() == 1500
     assert trees.tops(chain.where("node > 0")).where("top = 0").count() == 1499
