@@ -57,8 +57,8 @@ def _interests(works: DataFrame, holdings: DataFrame) -> DataFrame:
     )
     title_words = works.withColumn("interest", F.explode(F.array_distinct(words("title"))))
     uses = skew_join(title_words.groupBy(LIBRARY, "interest").count(), sizes, LIBRARY)
-    # TF-IDF, damped for words that too few libraries share to learn anything from.
-    weight = F.expr(f"(1 + ln(count)) * ln({libraries} / users) * (users - 1) / (users + {DOUBT})")
+    # TF-IDF, but zero for a word that no other library shares.
+    weight = F.expr(f"(1 + ln(count)) * ln({libraries} / users) * sign(users - 1)")
     weighted = with_totals(uses, ["interest"], F.count("*").alias("users"))
     own = top_rows(weighted, [LIBRARY], [weight.desc(), "interest"], INTERESTS, "rank")
     common = sizes.withColumn("interest", F.lit(_EVERYTHING))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from biblake.functions.text import distinct_names, distinct_values
 from biblake.models.features import text_words, traits
+from biblake.operators.changes import latest, union_all
 from biblake.operators.joins import skew_join
 from biblake.operators.windows import top_rows
 from biblake.schemas import LIBRARY
@@ -25,13 +26,13 @@ _ANY_WORK = 0
 
 def suggest_tags(works: DataFrame, count: int = 3) -> DataFrame:
     """For each ``held_out`` work, the ``count`` manual tags that the other works make likeliest."""
+    # A work that was copied along with its tags is no new evidence for them.
+    tagged = works.where("NOT held_out").withColumn("labels", distinct_names("tags"))
+    originals = latest(tagged, ["title", "date", "labels"], ["item_key"])
+    examples = union_all([originals, works.where("held_out")])
     context = F.array(LIBRARY, "publication_title")
-    described = works.select(
-        "item_key",
-        "held_out",
-        traits(text_words(), "automatic_tags", "creators", "collections", context).alias("traits"),
-        F.when(~F.col("held_out"), distinct_names("tags")).alias("labels"),
-    )
+    lists = (text_words(), "automatic_tags", "creators", "collections", context)
+    described = examples.select("item_key", "held_out", traits(*lists).alias("traits"), "labels")
     suggested = _likeliest_labels(described, [], count, TAG_DOUBT)
     return suggested.selectExpr("item_key", "rank AS suggestion_rank", "label AS tag", "score")
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from biblake.functions.aggregates import leader
 from biblake.functions.items import is_work
 from biblake.functions.text import distinct_names, publication_year
+from biblake.operators.changes import keep_keys
 from biblake.operators.graphs import page_rank, star_edges, with_component
-from biblake.operators.joins import with_totals
+from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import list_pairs
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
@@ -42,17 +43,39 @@ def profiles(items: DataFrame) -> DataFrame:
 
 
 def coauthor_pairs(items: DataFrame) -> DataFrame:
-    """Each two creators who share a work; a work's weight falls with the size of its team."""
-    weighted = _teams(items, LIBRARY).where("size(team) > 1")
-    return (
-        list_pairs(weighted.selectExpr("*", "works / (size(team) - 1) AS strength"), "team")
-        .groupBy(F.col("first").alias("first_creator"), F.col("second").alias("second_creator"))
-        .agg(
+    """Each two creators who share a work; a work's weight falls with the size of its team.
+
+    A team is expanded once, however many libraries hold its works. Only for pairs that are in
+    several teams must those libraries be looked at again, as the teams may have some in common.
+    """
+    holdings = _teams(items, LIBRARY).where("size(team) > 1")
+    teams = materialize(
+        holdings.groupBy("team")
+        .agg(F.sum("works").alias("works"), F.count("*").alias("libraries"))
+        .selectExpr("*", "size(team) - 1 AS partners", "monotonically_increasing_id() AS team_id")
+    )
+    pair, team_pairs = ["first", "second"], list_pairs(teams, "team")
+    totals = materialize(
+        team_pairs.groupBy(*pair).agg(
             F.sum("works").alias("works"),
-            F.count_distinct(LIBRARY).alias("libraries"),
-            F.sum("strength").alias("strength"),
+            F.expr("IF(count(*) = 1, max(libraries), NULL) AS libraries"),
+            F.expr("sum(works / partners) AS strength"),
         )
     )
+    holders = skew_join(holdings, teams.select("team", "team_id"), "team")
+    recounted = (
+        keep_keys(team_pairs, totals.where("libraries IS NULL"), pair)
+        .join(holders, "team_id")
+        .groupBy(*pair)
+        .agg(F.count_distinct(LIBRARY).alias("recounted"))
+    )
+    return totals.join(recounted, pair, "left").selectExpr(
+        "first AS first_creator",
+        "second AS second_creator",
+        "works",
+        "coalesce(libraries, recounted) AS libraries",
+        "strength",
+    )
 
 
 def coauthor_groups(items: DataFrame) -> DataFrame:
