@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error(str(error))
     try:
         options.command(options)
-    except StoreError as error:
+    except (AnalysisException, StoreError) as error:
         log.error("%s", error)
         return 1
     return 0

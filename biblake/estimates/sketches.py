@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biblake.functions.items import is_work
 from biblake.functions.payloads import readable
-from biblake.functions.times import MICROS_PER_SECOND, api_time, epoch_micros
+from biblake.functions.times import api_time, epoch_seconds
 from biblake.operators.changes import union_all
 from biblake.plans.summary import ALL_LIBRARIES
 from biblake.plans.views import key_events
@@ -88,7 +88,7 @@ def active_items(history: DataFrame) -> DataFrame:
 def sync_lag_quantiles(records: DataFrame) -> DataFrame:
     """Per day of fetching, the median and tail of the seconds since the items were edited."""
     edited = api_time("body.dateModified")
-    lag = F.floor((epoch_micros(F.col("fetched_at")) - epoch_micros(edited)) / MICROS_PER_SECOND)
+    lag = F.floor(epoch_seconds(F.col("fetched_at")) - epoch_seconds(edited)).cast("bigint")
     lags = readable(records, "struct<dateModified: string>").select(
         "record_id", F.to_date("fetched_at").alias("fetch_day"), lag.alias("lag")
     )

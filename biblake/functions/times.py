@@ -15,10 +15,14 @@ def api_time(text: Column | str) -> Column:
     return first_match(text, r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?=Z\z)").try_cast("timestamp_ntz")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """Seconds since the start of 1970, as an exact decimal."""
+    return (time - F.expr("timestamp_ntz '1970-01-01 00:00:00'")).cast("decimal(19, 6)")
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds since the start of 1970."""
-    seconds = (time - F.expr("timestamp_ntz '1970-01-01 00:00:00'")).cast("decimal(19, 6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return (epoch_seconds(time) * MICROS_PER_SECOND).cast("bigint")
 
 
 def hour_start(time: Column | str) -> Column:

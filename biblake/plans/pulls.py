@@ -91,7 +91,7 @@ def known_libraries(landed: Landed, cursors: DataFrame) -> DataFrame:
     """Libraries with a cursor or with access; ``current_name`` is null for those without access."""
     accessible = accessible_libraries(landed.accounts, landed.groups)
     names = accessible.selectExpr(LIBRARY, "library_name AS current_name")
-    return cursors.join(names, LIBRARY, "full")
+    return cursors.join(names, LIBRARY, "full").withColumn("commits", F.lit(0))
 
 
 def next_actions(libraries: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -101,6 +101,7 @@ def next_actions(libraries: DataFrame, pulls: DataFrame) -> DataFrame:
         "current_name",
         "library_name",
         "cursor_version",
+        "commits",
         "coalesce(cursor_version, 0) AS since_version",
     )
     unless_purged = {

@@ -33,7 +33,7 @@ from biblake.plans.sync import SyncRun, decide_sync, stage_sync
 from biblake.schemas import DELETION_LISTS, FIELD_COLUMNS, LANDED_SCHEMAS, LIBRARY, RECORD_SCHEMAS
 from biblake.sources.fields import fields_for, read_fields
 from biblake.sources.scratch import materialize
-from biblake.sources.store import Snapshot, Store
+from biblake.sources.store import Draft, Snapshot, Store
 from biblake.sources.tables import (
     State,
     adopt,
@@ -65,7 +65,7 @@ def sync_outcomes(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     run, state = _sync(spark, data_dir, output, Settings())
     return with_row_counts(
-        run.outcomes.select(LIBRARY, "outcome").join(state.libraries, LIBRARY, "left"),
+        run.decision.outcomes.select(LIBRARY, "outcome").join(state.libraries, LIBRARY, "left"),
         item_rows=state.items,
         collection_rows=state.collections,
         history_rows=state.history,
@@ -75,7 +75,7 @@ def sync_outcomes(spark: SparkSession, data_dir: str, output: str | None = None)
 def sync_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, without changing anything, which libraries the next sync would roll back and why."""
     run = decide_sync(read_landed(spark, data_dir), read_state(spark, data_dir))
-    return run.outcomes.select(LIBRARY, "pull_id", F.inline("failures"))
+    return run.decision.outcomes.select(LIBRARY, "pull_id", F.inline("failures"))
 
 
 def full_reset_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,9 +85,10 @@ def full_reset_sync(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def sync_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: abandon a sync after its writes, run it again, and return the history."""
-    store = open_state_store(spark, data_dir, output)
+    landed, abandoned = _begin(spark, data_dir, output)
+    store = abandoned.store
     before = store.snapshot()
-    stage_sync(store.begin(), read_landed(spark, data_dir))
+    stage_sync(abandoned, landed)
     if store.snapshot().tables != before.tables:
         raise RuntimeError(f"{store.root} changed although the stopped sync never committed")
 
@@ -108,8 +109,7 @@ def sync_restart(spark: SparkSession, data_dir: str, output: str | None = None)
 def sync_catch_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply each library's whole chain of pulls; return the items with their library's progress."""
     run, state = _sync(spark, data_dir, output, Settings(catch_up=True))
-    progress = with_row_counts(state.libraries, commits=run.committed)
-    return skew_join(state.items, progress, LIBRARY, "left").selectExpr(
+    return skew_join(state.items, run.decision.outcomes, LIBRARY).select(
         "item_key",
         LIBRARY,
         "parent_item",
@@ -119,7 +119,7 @@ def sync_catch_up(spark: SparkSession, data_dir: str, output: str | None = None)
         "tags",
         "collections",
         "cursor_version",
-        "CAST(coalesce(commits, 0) AS int) AS commits",
+        "commits",
     )
 
 
@@ -131,7 +131,7 @@ def limited_sync(
         raise ValueError("a limited sync needs a limit of at least 1")
     run, state = _sync(spark, data_dir, output, Settings(limit=limit))
     applied = with_row_counts(
-        run.outcomes.where("action = 'apply'"),
+        run.decision.outcomes.where("action = 'apply'"),
         listed_keys=listings.keys_of_kind(run.listed, "item", "item_key"),
         item_rows=state.items,
     )
@@ -149,20 +149,21 @@ def limited_sync(
 
 def sync_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write what the next sync would insert, update and delete, leaving the state as it is."""
-    store = open_state_store(spark, data_dir, output)
-    run = decide_sync(read_landed(spark, data_dir), State.of(store.snapshot()))
-    return store.publish("item_changes", refresh.change_feed(run)).drop("new_row")
+    landed, draft = _begin(spark, data_dir, output)
+    run = decide_sync(landed, State.of(draft))
+    return draft.store.publish("item_changes", refresh.change_feed(run)).drop("new_row")
 
 
 def refresh_bundled_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "crlf"
 ) -> DataFrame:
     """Sync, and rebuild the bundled view only for the libraries that the sync affects."""
-    before = open_state_store(spark, data_dir, output).snapshot()
+    landed, draft = _begin(spark, data_dir, output)
+    before = draft.store.snapshot()
     published, run = together(
         spark,
         lambda: refresh.ensure_bundled_view(before, delimiter),
-        lambda: decide_sync(read_landed(spark, data_dir), State.of(before)),
+        lambda: decide_sync(landed, State.of(before)),
     )
     return refresh.commit_with_refresh(published, run, delimiter).read(views.BUNDLED_VIEW)
 
@@ -236,7 +237,7 @@ def widen_item_schema(spark: SparkSession, data_dir: str, output: str | None = N
 
 def replace_collections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the step that replaces the collections of changed libraries; return the table."""
-    draft, landed = open_state_store(spark, data_dir, output).begin(), read_landed(spark, data_dir)
+    landed, draft = _begin(spark, data_dir, output)
     applying = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
     fetched = changeset.next_collections(landed, applying)
     draft.patch("stored_collections", fetched, applying.select(LIBRARY))
@@ -246,7 +247,7 @@ def replace_collections(spark: SparkSession, data_dir: str, output: str | None =
 
 def append_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the step that logs each changed library in the history; return the table."""
-    draft, landed = open_state_store(spark, data_dir, output).begin(), read_landed(spark, data_dir)
+    landed, draft = _begin(spark, data_dir, output)
     applying = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
     item_listings = landed.listings.where("listing_kind <> 'collections'")
     listed = changeset.pulled_keys(item_listings, applying)
@@ -295,19 +296,24 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.violations(state)
 
 
+def _begin(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Landed, Draft]:
+    """Read first, so that a mistyped ``data_dir`` fails before it could start a store empty."""
+    return read_landed(spark, data_dir), open_state_store(spark, data_dir, output).begin()
+
+
 def _sync(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings
 ) -> tuple[SyncRun, State]:
-    draft = open_state_store(spark, data_dir, output).begin()
-    run = stage_sync(draft, read_landed(spark, data_dir), settings)
+    landed, draft = _begin(spark, data_dir, output)
+    run = stage_sync(draft, landed, settings)
     return run, State.of(draft.commit())
 
 
 def _sync_with_views(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings
 ) -> Snapshot:
-    draft = open_state_store(spark, data_dir, output).begin()
-    stage_sync(draft, read_landed(spark, data_dir), settings)
+    landed, draft = _begin(spark, data_dir, output)
+    stage_sync(draft, landed, settings)
     views.stage_views(draft, settings)
     # With the landed tables linked in, the store can serve as the data folder of any report.
     adopt(draft, data_dir, *LANDED_SCHEMAS)

@@ -25,8 +25,8 @@ _CHANGE_KIND = """
 def change_feed(run: SyncRun) -> DataFrame:
     """Each item that the run really changes, with the differing columns and its ``new_row``."""
     new = run.changed_items()
-    touched = run.before.items.join(run.edits, "item_key", "left_semi")
-    old = union_all([new.limit(0), touched])
+    # The empty part gives the old rows any columns that the run has added.
+    old = union_all([new.limit(0), run.replaced_items()])
     differing = ", ".join(
         f"IF(old.{column} <=> new.{column}, NULL, '{column}')"
         for column in sorted(new.drop("item_key").columns)
@@ -76,9 +76,7 @@ def affected_libraries(
     renamed = differences(
         run.before.libraries, after.libraries.select(LIBRARY, "library_name"), [LIBRARY]
     )
-    touched = union_all(
-        [run.before.items.join(run.edits, "item_key", "left_semi"), run.edits.where("NOT removed")]
-    )
+    touched = union_all([run.replaced_items(), run.decision.edits.where("NOT removed")])
     annotated = touched.where(is_live_child("note")).selectExpr("parent_item AS item_key")
     moved = (
         old_places.withColumn("change", F.lit(-1))

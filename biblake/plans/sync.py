@@ -1,45 +1,32 @@
 """Sync all libraries at once, committing or rolling back each as a whole.
 
 A library is a column here and not a loop, so a run costs the same few jobs for any number of them.
-All deciding (constraints, rival upserts, the trash) works on a five-column outline of the items.
 Wide rows are touched only to parse the changed ones and to write them as a patch.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from biblake.concurrency import together
 from biblake.functions.items import field_columns
-from biblake.operators.changes import delete_keys, keep_keys, latest, replace_keys, union_all
+from biblake.operators.changes import latest, union_all
 from biblake.plans import changeset
-from biblake.plans.constraints import rollback_reasons
+from biblake.plans.edits import Decision, decide, pull_steps
 from biblake.plans.listings import first_listed_items, keys_of_kind
 from biblake.plans.pulls import known_libraries, newest_pulls, next_actions
 from biblake.plans.settings import Settings
-from biblake.plans.trash import below_trash, marked_rows
+from biblake.plans.trash import marked_rows
 from biblake.schemas import LIBRARY
 from biblake.sources.fields import fields_for, read_fields
-from biblake.sources.scratch import materialize, materialize_measuring
+from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import Landed, State, clear_state
 
-log = logging.getLogger(__name__)
-
 OUTCOMES_TABLE = "sync_outcomes"
 
-_OUTLINE = ("item_key", LIBRARY, "parent_item", "item_type", "deleted")
-
-_OUTCOME = """
-    CASE WHEN action <> 'apply' THEN action
-         WHEN failures IS NULL THEN 'committed'
-         ELSE 'rolled_back' END
-"""
-
 
 @dataclass(frozen=True)
 class SyncRun:
@@ -51,10 +38,7 @@ class SyncRun:
         listed: The keys that the considered pulls list.
         taken: The listed item keys that may be upserted; with a limit, they have a ``turn``.
         fetched: The item rows of the taken keys, by ``pull_id``.
-        outcomes: Per library, the last ``outcome``, any ``failures``, and its new name and cursor.
-        committed: The pulls that were committed.
-        edits: The outline of each touched item key: ``removed``, upserted from ``pull_id``, or,
-            with neither, a stored row that followed its parent into the trash.
+        decision: Which pulls were committed, and what that does to the items.
     """
 
     landed: Landed
@@ -62,44 +46,47 @@ class SyncRun:
     listed: DataFrame
     taken: DataFrame
     fetched: DataFrame
-    outcomes: DataFrame
-    committed: DataFrame
-    edits: DataFrame
+    decision: Decision
+
+    def replaced_items(self) -> DataFrame:
+        """The stored rows that the run removes or replaces."""
+        return self.before.items.join(self.decision.edits, "item_key", "left_semi")
 
     def changed_items(self) -> DataFrame:
-        """The new whole rows of the edited keys that are still there."""
-        kept = self.edits.where("NOT removed").select("pull_id", "item_key", "deleted")
+        """The rows that the run adds or puts in their place."""
+        kept = self.decision.edits.where("NOT removed").select("pull_id", "item_key", "deleted")
         upserted = self.fetched.drop("deleted").join(kept, ["pull_id", "item_key"])
         trashed = marked_rows(self.before.items, kept.where("pull_id IS NULL"))
         return union_all([upserted, trashed]).select(*self.fetched.drop("pull_id").columns)
 
     def stage(self, draft: Draft) -> None:
         """Write the changes to the four state tables, and the outcomes, into ``draft``."""
-        accessible = self.outcomes.where("outcome <> 'purge'")
-        cursors = accessible.where("cursor_version IS NOT NULL")
-        last_pulls = latest(self.committed, [LIBRARY], ["head"])
-        edited_keys = self.edits.select("item_key")
-        report = self.outcomes.select(LIBRARY, "outcome", "pull_id", "cursor_version", "failures")
+        outcomes, committed, edits = self.decision
+        accessible = outcomes.where("outcome <> 'purge'")
 
         def lost(table: DataFrame) -> DataFrame:
             return table.select(LIBRARY).distinct().join(accessible, LIBRARY, "left_anti")
 
-        together(
-            draft.spark,
-            lambda: draft.patch("stored_items", self.changed_items(), edited_keys),
-            lambda: draft.patch(
-                "stored_collections",
-                changeset.pulled_collections(self.landed.collections, last_pulls, self.listed),
-                lost(self.before.collections).union(last_pulls.select(LIBRARY)),
-            ),
-            lambda: draft.patch(
-                "stored_history",
-                changeset.history_rows(self.committed, self.listed),
-                lost(self.before.history),
-            ),
-            lambda: draft.overwrite("stored_libraries", cursors[self.before.libraries.columns]),
-            lambda: draft.overwrite(OUTCOMES_TABLE, report),
-        )
+        def stage_items() -> None:
+            draft.patch("stored_items", self.changed_items(), edits.select("item_key"))
+
+        def stage_collections() -> None:
+            last_pulls = latest(committed, [LIBRARY], ["head"])
+            rows = changeset.pulled_collections(self.landed.collections, last_pulls, self.listed)
+            replaced = lost(self.before.collections).union(committed.select(LIBRARY))
+            draft.patch("stored_collections", rows, replaced)
+
+        def stage_history() -> None:
+            rows = changeset.history_rows(committed, self.listed)
+            draft.patch("stored_history", rows, lost(self.before.history))
+
+        def stage_libraries() -> None:
+            cursors = accessible.where("cursor_version IS NOT NULL")
+            draft.overwrite("stored_libraries", cursors.select(*self.before.libraries.columns))
+            reported = (LIBRARY, "outcome", "commits", "cursor_version", "pull_id", "failures")
+            draft.overwrite(OUTCOMES_TABLE, outcomes.select(*reported))
+
+        together(draft.spark, stage_items, stage_collections, stage_history, stage_libraries)
 
 
 def stage_sync(draft: Draft, landed: Landed, settings: Settings = Settings()) -> SyncRun:
@@ -117,11 +104,7 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
     if settings.catch_up:
         # Cursors only move forward here, which is what makes catching up end.
         pulls = materialize(pulls.where("head IS NULL OR head >= since_version"))
-    actions, listed_fields = together(
-        pulls.sparkSession,
-        lambda: materialize(next_actions(known_libraries(landed, state.libraries), pulls)),
-        lambda: read_fields(landed.fields),
-    )
+    actions = materialize(next_actions(known_libraries(landed, state.libraries), pulls))
     considered = actions.where("action = 'apply'")
     if settings.catch_up:
         considered = _backlog(pulls, considered)
@@ -131,77 +114,16 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
     if settings.limit:
         listings = changeset.records_of(landed.listings, considered)
         taken = materialize(first_listed_items(listings, settings.limit))
-    fields = fields_for(field_columns(state.items), listed_fields, settings.widen)
+    fields = fields_for(field_columns(state.items), read_fields(landed.fields), settings.widen)
     fetched = materialize(changeset.pulled_items(landed.items, considered, taken, fields))
-    steps = union_all(
-        [
-            fetched.selectExpr("pull_id", *_OUTLINE, "false AS removed"),
-            keys_of_kind(listed, "deleted_item", "item_key").selectExpr("*", "true AS removed"),
-        ]
-    )
-
-    outcomes, committed, edits = _advance(state.items, actions, steps, pulls, settings.catch_up)
-    return SyncRun(landed, state, listed, taken, fetched, outcomes, committed, edits)
-
-
-def _advance(
-    items: DataFrame, actions: DataFrame, steps: DataFrame, pulls: DataFrame, catch_up: bool
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Try one pull per library in each pass; return outcomes, committed pulls and item edits."""
-    stored = outline = items.selectExpr(*_OUTLINE, "bigint(NULL) AS pull_id", "false AS removed")
-    purged = delete_keys(stored, actions.where("action <> 'purge'"), [LIBRARY])
-    edits = purged.withColumn("removed", F.lit(True))
-    committed = []
-    while True:
-        outcomes, commits = _try_pulls(actions, outline, steps)
-        committed.append(outcomes.where("outcome = 'committed'"))
-        log.info("pass %d: %d libraries advance", len(committed), commits)
-        if not commits:
-            break
-        edits = _settle(edits, keep_keys(steps, committed[-1], ["pull_id"]))
-        outline = _edited(stored, edits)
-        edits = edits.unionByName(below_trash(outline).drop("distance"))
-        if not catch_up:
-            break
-        actions = next_actions(outcomes, pulls)
-    return outcomes, union_all(committed), _settle(edits, steps.limit(0))
+
+    later_pulls = pulls if settings.catch_up else None
+    decision = decide(state.items, actions, pull_steps(fetched, listed), later_pulls)
+    return SyncRun(landed, state, listed, taken, fetched, decision)
 
 
 def _backlog(pulls: DataFrame, applying: DataFrame) -> DataFrame:
     """The usable pulls of the libraries that can advance, from their cursor on."""
     starts = applying.selectExpr(LIBRARY, "since_version AS start")
-    return pulls.join(starts, LIBRARY).where(
-        "consistent AND head > since_version AND since_version >= start"
-    )
-
-
-def _edited(outline: DataFrame, edits: DataFrame, *scope: str) -> DataFrame:
-    return replace_keys(outline, edits, edits.where("NOT removed"), [*scope, "item_key"])
-
-
-def _try_pulls(actions: DataFrame, outline: DataFrame, steps: DataFrame) -> tuple[DataFrame, int]:
-    """Try each pull on its own library's rows; return the outcomes and the number of commits."""
-    applying = actions.where("action = 'apply'")
-    own_rows = keep_keys(outline, applying, [LIBRARY])
-    trial = _edited(own_rows, keep_keys(steps, applying, ["pull_id"]), LIBRARY)
-    advanced = {
-        "library_name": F.expr("IF(outcome = 'committed', current_name, library_name)"),
-        "cursor_version": F.expr("IF(outcome = 'committed', head, cursor_version)"),
-    }
-    outcomes = (
-        actions.join(rollback_reasons(trial), LIBRARY, "left")
-        .withColumn("outcome", F.expr(_OUTCOME))
-        .withColumns(advanced)
-    )
-    return materialize_measuring(outcomes, F.expr("count_if(outcome = 'committed')"))
-
-
-def _settle(edits: DataFrame, steps: DataFrame) -> DataFrame:
-    """One edit per item key, after laying newly committed ``steps`` over the ``edits`` so far.
-
-    Item keys are unique across libraries: all deletions come first, and the newest pull wins. An
-    edit that the trash has reached is there twice, and its marked form wins.
-    """
-    candidates = union_all([edits, steps.selectExpr("*", "IF(removed, 1, 2) AS precedence")])
-    winners = latest(candidates, ["item_key"], ["precedence", "pull_id", "deleted"])
-    return materialize(winners.drop("precedence"))
+    usable = pulls.where("consistent AND head > since_version")
+    return materialize(usable.join(starts, LIBRARY).where("since_version >= start"))

@@ -15,7 +15,7 @@ from biblake.operators.joins import membership_join, skew_join
 from biblake.operators.trees import root_paths
 from biblake.plans.settings import Settings
 from biblake.schemas import LIBRARY
-from biblake.sources.store import Draft, Snapshot
+from biblake.sources.store import Draft, MissingTableError, Snapshot
 from biblake.sources.tables import State
 
 log = logging.getLogger(__name__)
@@ -131,6 +131,8 @@ def stage_views(draft: Draft, settings: Settings = Settings()) -> None:
 
 def register_views(snapshot: Snapshot) -> None:
     """Make every table of a snapshot, the published views among them, available to Spark SQL."""
+    if not snapshot.tables:
+        raise MissingTableError(f"{snapshot.store.root} has no tables")
     for name in snapshot.tables:
         table = snapshot.read(name)
         (table.drop(LIBRARY) if name == ACTIVITY_VIEW else table).createOrReplaceTempView(name)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from biblake.schemas import SCHEMAS
+from biblake.sources.files import Location
 from biblake.sources.scratch import scratch_scope
-from biblake.sources.store import Draft, Store
+from biblake.sources.store import Draft, MissingTableError, Store
 
 
 class StreamJob(ABC):
@@ -53,14 +54,13 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``; without one, stop after those already there."""
-        draft = self.store.begin()
+        events, draft = self.events(), self.store.begin()
         if self.table not in draft:
             self.prepare(draft)
             draft.commit()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.events()
-            .writeStream.foreachBatch(self._commit_batch)
+            events.writeStream.foreachBatch(self._commit_batch)
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.table}")
             .trigger(**trigger)
             .start()
@@ -73,6 +73,8 @@ class StreamJob(ABC):
 
     def source(self, name: str) -> DataFrame:
         """A table of ``data_dir`` as a stream with its declared schema."""
+        if not Location(self.spark, f"{self.data_dir}/{name}.parquet").exists():
+            raise MissingTableError(f"{self.data_dir} has no {name}.parquet to follow")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -79,6 +79,13 @@ def test_invalid_settings_fail_before_anything_is_written(tmp_path, setting):
     assert not any(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("command", [["sync"], ["stream", "activity"], ["sql", "TABLE items"]])
+def test_a_mistyped_input_fails_before_anything_is_written(spark, tmp_path, command):
+    folders = ["--input", str(tmp_path / "mistyped"), "--output", str(tmp_path / "output")]
+    assert main([*command, *folders]) == 1
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_newer_store_fails_the_sync(spark, messy_dir, tmp_path):
     draft = Store(spark, str(tmp_path)).begin()
     draft.version = "99.0.0"

@@ -91,7 +91,7 @@ def test_catching_up_equals_one_sync_after_another(spark, messy_dir, store):
     assert_same_state(store, db)
 
 
-def test_catching_up_keeps_trash_marks_and_never_goes_back(spark, tmp_path):
+def test_catching_up_keeps_trash_marks_and_never_goes_back(spark, tmp_path, store):
     tables = Scenario()
     tables.library(1, cursor=1)
     tables.item(1, "WORK")
@@ -100,8 +100,9 @@ def test_catching_up_keeps_trash_marks_and_never_goes_back(spark, tmp_path):
     tables.pull(1, 2, 3, {"WORK": book("restored"), "AGAIN": note("WORK")})
     tables.pull(1, 3, 1, {"WORK": book("from the past")})
 
-    items = queries.sync_catch_up(spark, tables.write(tmp_path))
+    items = queries.sync_catch_up(spark, tables.write(tmp_path / "data"), store.root)
 
+    assert tuples(store.snapshot().read(OUTCOMES_TABLE), "outcome", "commits") == [("committed", 2)]
     assert tuples(items, "item_key", "title", "deleted", "cursor_version", "commits") == [
         ("AGAIN", None, False, 3, 2),
         ("NOTE", "kept", True, 3, 2),
