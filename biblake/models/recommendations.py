@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from biblake.functions.text import words
 from biblake.operators.joins import skew_join, with_totals
+from biblake.operators.pairs import count_up
 from biblake.operators.windows import number_rows, top_rows
 from biblake.reports.publications import works_with_doi
 from biblake.schemas import LIBRARY
@@ -37,9 +38,8 @@ def recommend(works: DataFrame, count: int = 5) -> DataFrame:
 
     # A library can hold no more than ``held`` entries of a chart, so the best that it lacks are
     # certain to be among the first ``held + count``.
-    places = with_totals(interests, ["interest"], F.count("*").alias("members")).withColumn(
-        "place", F.explode(F.expr(f"sequence(1, held + {count})"))
-    )
+    memberships = with_totals(interests, ["interest"], F.count("*").alias("members"))
+    places = count_up(memberships, F.col("held") + count, "place")
     scores = (
         skew_join(places, charts, ["interest", "place"])
         .groupBy(LIBRARY, "clean_doi")

@@ -1,4 +1,4 @@
-"""Pairs for the reports whose result is itself a table of pairs.
+"""Expansions of few rows into many, chiefly for reports whose result is a table of pairs.
 
 Callers first merge copies and prune whatever cannot reach their threshold. What is left is cut
 into square tiles of bounded size and spread over the cluster, so that no task expands a whole long
@@ -37,10 +37,18 @@ def group_pairs(rows: DataFrame, by: Sequence[str], member: Column, size: str) -
     tile = [*by, "_across", "_down"]
     left = rows.select(*by, member.alias("first"), own.alias("_across"), every.alias("_down"))
     right = rows.select(*by, member.alias("second"), every.alias("_across"), own.alias("_down"))
-    paired = _spread(left, *tile).join(_spread(right, *tile), tile)
+    paired = _spread(left, *tile).join(_spread(right, *tile).hint("merge"), tile)
     return paired.where("first < second").select(*by, "first", "second")
 
 
+def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to ``last``, which must be at least 1."""
+    run = TILE_SIDE * TILE_SIDE
+    runs = rows.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(run))))
+    numbers = F.sequence(name, F.least(F.col(name) + run - 1, last))
+    return _spread(runs, *runs.columns).withColumn(name, F.explode(numbers))
+
+
 def _list_tiles(rows: DataFrame, left: str, right: str) -> DataFrame:
     tiles = rows.where(f"size({left}) > 0 AND size({right}) > 0")
     for side, members in (("first", left), ("second", right)):

@@ -62,10 +62,14 @@ def coauthor_pairs(items: DataFrame) -> DataFrame:
             F.expr("sum(works / partners) AS strength"),
         )
     )
-    holders = skew_join(holdings, teams.select("team", "team_id"), "team")
+    # Keyed by member too, a large team in many libraries spreads over many tasks. The hint stops a
+    # broadcast of the pairs, whose size Spark would estimate from that of the teams.
+    holders = skew_join(holdings, teams.select("team", "team_id"), "team").selectExpr(
+        "team_id", "explode(team) AS first", LIBRARY
+    )
     recounted = (
         keep_keys(team_pairs, totals.where("libraries IS NULL"), pair)
-        .join(holders, "team_id")
+        .join(holders.hint("merge"), ["team_id", "first"])
         .groupBy(*pair)
         .agg(F.count_distinct(LIBRARY).alias("recounted"))
     )

@@ -100,6 +100,12 @@ def test_tiles_give_every_pair_once(spark, monkeypatch):
     assert sorted(tuples(crossed)) == expected
 
 
+def test_counting_up_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIDE", 2)
+    counted = pairs.count_up(spark.range(1, 11), F.col("id"), "number")
+    assert sorted(tuples(counted)) == [(n, i) for n in range(1, 11) for i in range(1, n + 1)]
+
+
 @pytest.fixture(scope="module")
 def edges():
     """Sparse random edges, a long path and a hub."""
