@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biblake.estimates import sketches
 from biblake.estimates.similarity import similar_libraries
-from biblake.sources.tables import read_items, read_table
+from biblake.sources.tables import read_items, read_landed, read_state
 
 
 def approx_library_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +16,12 @@ def approx_library_cardinalities(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every day the items and libraries that changed in the trailing 28 days."""
-    return sketches.active_items(read_table(spark, data_dir, "stored_history"))
+    return sketches.active_items(read_state(spark, data_dir).history)
 
 
 def approx_sync_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per day the median and tail of the time between editing and fetching an item."""
-    return sketches.sync_lag_quantiles(read_table(spark, data_dir, "api_items"))
+    return sketches.sync_lag_quantiles(read_landed(spark, data_dir).items)
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from biblake.models.forecast import forecast_syncs
 from biblake.models.item_types import predict_item_types
 from biblake.models.linkage import link_unidentified
 from biblake.models.recommendations import recommend
-from biblake.sources.tables import read_items, read_table, read_tables
+from biblake.sources.tables import read_items, read_state
 
 
 def predict_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a collection of its own library for each held-out work."""
-    items, collections = read_tables(spark, data_dir, "stored_items", "stored_collections")
-    return suggestions.suggest_collections(split_works(items), collections)
+    state = read_state(spark, data_dir)
+    return suggestions.suggest_collections(split_works(state.items), state.collections)
 
 
 def topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def recommend_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_sync_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the syncs of the last four weeks from the time before, beside the true numbers."""
-    return forecast_syncs(read_table(spark, data_dir, "stored_history"), backtest=True)
+    return forecast_syncs(read_state(spark, data_dir).history, backtest=True)
 
 
 def creator_identities(spark: SparkSession, data_dir: str) -> DataFrame:

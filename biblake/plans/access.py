@@ -44,6 +44,6 @@ def accessible_libraries(accounts: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def purge(state: State, accessible: DataFrame) -> State:
-    """The state without any row of a library that is not accessible."""
-    return State(*(keep_keys(table, accessible, [LIBRARY]) for table in state))
+def purge(state: State, accessible: DataFrame) -> dict[str, DataFrame]:
+    """Each state table, by name, without any row of a library that is not accessible."""
+    return {name: keep_keys(rows, accessible, [LIBRARY]) for name, rows in state.by_name().items()}

@@ -63,11 +63,17 @@ def deleted_items(listings: DataFrame) -> DataFrame:
     return keys_of_kind(mentions, "deleted_item", "item_key")
 
 
-def first_listed_items(listings: DataFrame, limit: int) -> DataFrame:
-    """Each pull's first ``limit`` item keys, numbered by ``turn``: by page, then as written."""
+def items_to_take(listings: DataFrame, limit: int = 0) -> DataFrame:
+    """Each pull's changed item keys; with a ``limit``, only that many, numbered by ``turn``.
+
+    Keys take their turn by page, and within a page in the order written.
+    """
     pages = readable(listings.where("listing_kind = 'items'"), NO_MEMBERS)
+    keys = F.array_distinct(F.json_object_keys("payload"))
+    if not limit:
+        return pages.select("pull_id", F.explode(keys).alias("item_key")).distinct()
     # Further down a page, a key has at least ``limit`` others before it.
-    leading = F.slice(F.array_distinct(F.json_object_keys("payload")), 1, limit)
+    leading = F.slice(keys, 1, limit)
     first_mentions = (
         pages.select("pull_id", "record_id", F.posexplode(leading).alias("position", "item_key"))
         .groupBy("pull_id", "item_key")

@@ -30,19 +30,11 @@ from biblake.plans import (
 from biblake.plans.settings import Settings
 from biblake.plans.summary import closing_counts, row_counts, with_row_counts
 from biblake.plans.sync import SyncRun, decide_sync, stage_sync
-from biblake.schemas import DELETION_LISTS, FIELD_COLUMNS, LANDED_SCHEMAS, LIBRARY, RECORD_SCHEMAS
+from biblake.schemas import DELETION_LISTS, FIELD_COLUMNS, LANDED_SCHEMAS, LIBRARY
 from biblake.sources.fields import fields_for, read_fields
 from biblake.sources.scratch import materialize
-from biblake.sources.store import Draft, Snapshot, Store
-from biblake.sources.tables import (
-    State,
-    adopt,
-    open_state_store,
-    read_landed,
-    read_state,
-    read_table,
-    read_tables,
-)
+from biblake.sources.store import Snapshot, Store
+from biblake.sources.tables import State, adopt, open_state, read_landed, read_state
 
 
 def sync_and_publish(
@@ -85,11 +77,10 @@ def full_reset_sync(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def sync_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: abandon a sync after its writes, run it again, and return the history."""
-    landed, abandoned = _begin(spark, data_dir, output)
-    store = abandoned.store
-    before = store.snapshot()
-    stage_sync(abandoned, landed)
-    if store.snapshot().tables != before.tables:
+    before = open_state(spark, data_dir, output)
+    store = before.store
+    stage_sync(before.next_draft(), read_landed(spark, data_dir))
+    if store.snapshot().number != before.number:
         raise RuntimeError(f"{store.root} changed although the stopped sync never committed")
 
     _, state = _sync(spark, data_dir, store.root, Settings())
@@ -149,21 +140,20 @@ def limited_sync(
 
 def sync_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write what the next sync would insert, update and delete, leaving the state as it is."""
-    landed, draft = _begin(spark, data_dir, output)
-    run = decide_sync(landed, State.of(draft))
-    return draft.store.publish("item_changes", refresh.change_feed(run)).drop("new_row")
+    before = open_state(spark, data_dir, output)
+    run = decide_sync(read_landed(spark, data_dir), State(before))
+    return before.store.publish("item_changes", refresh.change_feed(run)).drop("new_row")
 
 
 def refresh_bundled_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "crlf"
 ) -> DataFrame:
     """Sync, and rebuild the bundled view only for the libraries that the sync affects."""
-    landed, draft = _begin(spark, data_dir, output)
-    before = draft.store.snapshot()
+    landed, before = read_landed(spark, data_dir), open_state(spark, data_dir, output)
     published, run = together(
         spark,
         lambda: refresh.ensure_bundled_view(before, delimiter),
-        lambda: decide_sync(landed, State.of(before)),
+        lambda: decide_sync(landed, State(before)),
     )
     return refresh.commit_with_refresh(published, run, delimiter).read(views.BUNDLED_VIEW)
 
@@ -172,7 +162,7 @@ def publish_item_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "comma"
 ) -> DataFrame:
     """Publish one row per work, collection, tag and automatic tag, with breadcrumbs and notes."""
-    view = views.item_rows(*_view_inputs(spark, data_dir), delimiter)
+    view = views.item_rows(_placed_works(spark, data_dir, delimiter))
     return Store(spark, output).publish(views.ITEM_VIEW, view, **views.lookup_options(view))
 
 
@@ -180,64 +170,67 @@ def publish_bundled_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "comma"
 ) -> DataFrame:
     """Publish one row per work, collection and tag, with automatic tags joined by ``delimiter``."""
-    view = views.bundled_rows(*_view_inputs(spark, data_dir), delimiter)
+    view = views.bundled_rows(_placed_works(spark, data_dir, delimiter))
     return Store(spark, output).publish(views.BUNDLED_VIEW, view, **views.lookup_options(view))
 
 
 def publish_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one row per item key that a past sync modified or deleted."""
-    view = views.activity(*read_tables(spark, data_dir, "stored_history", "stored_libraries"))
+    state = read_state(spark, data_dir)
+    view = views.activity(state.history, state.libraries)
     return Store(spark, output).publish(views.ACTIVITY_VIEW, view).drop(LIBRARY)
 
 
 def accessible_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal and group libraries that the connected accounts may read."""
-    return access.accessible_libraries(*read_tables(spark, data_dir, "api_accounts", "api_groups"))
+    landed = read_landed(spark, data_dir)
+    return access.accessible_libraries(landed.accounts, landed.groups)
 
 
 def pull_version_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each pull whether the library's version was usable and stood still during it."""
-    attempts, *records = read_tables(spark, data_dir, "api_pulls", *RECORD_SCHEMAS)
-    return pulls.pull_verdicts(attempts, records)
+    landed = read_landed(spark, data_dir)
+    return pulls.pull_verdicts(landed.pulls, landed.records)
 
 
 def sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what the next sync does with each library: apply a pull, wait, skip or purge it."""
-    cursors = read_table(spark, data_dir, "stored_libraries")
+    cursors = read_state(spark, data_dir).libraries
     actions = pulls.plan_sync(read_landed(spark, data_dir), cursors)
     return actions.select(LIBRARY, "since_version", "pull_id", "head", "action")
 
 
 def listed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per pull, each key that its listings name as changed or deleted."""
-    return listings.listed_changes(read_table(spark, data_dir, "api_listings"))
+    return listings.listed_changes(read_landed(spark, data_dir).listings)
 
 
 def normalize_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each readable item record into a wide typed row."""
-    records, field_list = read_tables(spark, data_dir, "api_items", "api_fields")
-    fields = fields_for(FIELD_COLUMNS, read_fields(field_list))
-    return normalize.normalize_items(normalize.distinct_records(records), fields, ["record_id"])
+    landed = read_landed(spark, data_dir)
+    fields = fields_for(FIELD_COLUMNS, read_fields(landed.fields))
+    records = normalize.distinct_records(landed.items)
+    return normalize.normalize_items(records, fields, keep=["record_id"])
 
 
 def backfill_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each item record's link, made from its PMCID, DOI or PMID if it has none of its own."""
-    return normalize.item_links(read_table(spark, data_dir, "api_items"))
+    return normalize.item_links(read_landed(spark, data_dir).items)
 
 
 def widen_item_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the fetched items into the item table with all new fields, and report column use."""
-    records, field_list = read_tables(spark, data_dir, "api_items", "api_fields")
-    listed = read_fields(field_list)
-    draft = open_state_store(spark, data_dir, output).begin()
+    landed = read_landed(spark, data_dir)
+    listed = read_fields(landed.fields)
+    draft = open_state(spark, data_dir, output).next_draft()
     old_columns = draft.read("stored_items").columns
-    widen.stage_widened_items(draft, records, listed)
+    widen.stage_widened_items(draft, landed.items, listed)
     return widen.column_usage(draft.commit().read("stored_items"), listed, old_columns)
 
 
 def replace_collections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the step that replaces the collections of changed libraries; return the table."""
-    landed, draft = _begin(spark, data_dir, output)
+    landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
     applying = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
     fetched = changeset.next_collections(landed, applying)
     draft.patch("stored_collections", fetched, applying.select(LIBRARY))
@@ -247,7 +240,7 @@ def replace_collections(spark: SparkSession, data_dir: str, output: str | None =
 
 def append_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the step that logs each changed library in the history; return the table."""
-    landed, draft = _begin(spark, data_dir, output)
+    landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
     applying = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
     item_listings = landed.listings.where("listing_kind <> 'collections'")
     listed = changeset.pulled_keys(item_listings, applying)
@@ -260,10 +253,10 @@ def purge_lost_libraries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rewrite the state without the libraries that no account may read; return the row counts."""
-    draft = open_state_store(spark, data_dir, output).begin()
-    before = State.of(draft)
+    draft = open_state(spark, data_dir, output).next_draft()
+    before = State(draft)
     kept = access.purge(before, materialize(accessible_libraries(spark, data_dir).select(LIBRARY)))
-    together(spark, *(partial(draft.overwrite, *table) for table in kept.by_name().items()))
+    together(spark, *(partial(draft.overwrite, *table) for table in kept.items()))
     after = draft.commit()
     return union_all(
         row_counts(rows_before=table, rows_after=after.read(name)).select(
@@ -275,7 +268,7 @@ def purge_lost_libraries(
 
 def propagate_trash(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mark the children and grandchildren of trashed items, and tell why each item is deleted."""
-    draft = open_state_store(spark, data_dir, output).begin()
+    draft = open_state(spark, data_dir, output).next_draft()
     items = draft.read("stored_items")
     outline = items.select("item_key", LIBRARY, "parent_item", "deleted")
     marked = materialize(trash.below_trash(outline))
@@ -286,7 +279,7 @@ def propagate_trash(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def collection_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every collection that a root leads to its breadcrumb, at any depth."""
-    return views.collection_paths(read_table(spark, data_dir, "stored_collections"))
+    return views.collection_paths(read_state(spark, data_dir).collections)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,23 +289,18 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.violations(state)
 
 
-def _begin(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Landed, Draft]:
-    """Read first, so that a mistyped ``data_dir`` fails before it could start a store empty."""
-    return read_landed(spark, data_dir), open_state_store(spark, data_dir, output).begin()
-
-
 def _sync(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings
 ) -> tuple[SyncRun, State]:
-    landed, draft = _begin(spark, data_dir, output)
+    landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
     run = stage_sync(draft, landed, settings)
-    return run, State.of(draft.commit())
+    return run, State(draft.commit())
 
 
 def _sync_with_views(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings
 ) -> Snapshot:
-    landed, draft = _begin(spark, data_dir, output)
+    landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
     stage_sync(draft, landed, settings)
     views.stage_views(draft, settings)
     # With the landed tables linked in, the store can serve as the data folder of any report.
@@ -320,6 +308,6 @@ def _sync_with_views(
     return draft.commit()
 
 
-def _view_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _placed_works(spark: SparkSession, data_dir: str, delimiter: str) -> DataFrame:
     state = read_state(spark, data_dir)
-    return state.libraries, state.items, views.placements(state.collections)
+    return views.placed_works(state, views.placements(state.collections), delimiter)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from biblake.functions.items import is_live_child, is_work
 from biblake.operators.changes import differences, keep_keys, union_all
 from biblake.plans.sync import SyncRun
-from biblake.plans.views import BUNDLED_VIEW, bundled_rows, lookup_options, placements
+from biblake.plans.views import BUNDLED_VIEW, bundled_rows, lookup_options, placed_works, placements
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Snapshot
@@ -45,9 +45,9 @@ def ensure_bundled_view(snapshot: Snapshot, delimiter: str) -> Snapshot:
     """Publish the whole bundled view, unless this very commit left it ready to be refreshed."""
     if snapshot.notes.get("bundled_with") == delimiter:
         return snapshot
-    draft, state = snapshot.next_draft(), State.of(snapshot)
+    draft, state = snapshot.next_draft(), State(snapshot)
     places = draft.overwrite(PLACEMENTS_TABLE, placements(state.collections))
-    view = bundled_rows(state.libraries, state.items, places, delimiter)
+    view = bundled_rows(placed_works(state, places, delimiter))
     draft.overwrite(BUNDLED_VIEW, view, **lookup_options(view))
     return draft.commit(bundled_with=delimiter)
 
@@ -56,11 +56,11 @@ def commit_with_refresh(snapshot: Snapshot, run: SyncRun, delimiter: str) -> Sna
     """Commit ``run`` together with new bundled rows for just the libraries that it affects."""
     draft = snapshot.next_draft()
     run.stage(draft)
-    after = State.of(draft)
+    after = State(draft)
     places = draft.overwrite(PLACEMENTS_TABLE, placements(after.collections))
     affected = materialize(affected_libraries(run, after, snapshot.read(PLACEMENTS_TABLE), places))
-    libraries = after.libraries.join(affected, LIBRARY, "left_semi")
-    draft.patch(BUNDLED_VIEW, bundled_rows(libraries, after.items, places, delimiter), affected)
+    rows = bundled_rows(placed_works(after, places, delimiter, only=affected))
+    draft.patch(BUNDLED_VIEW, rows, affected)
     return draft.commit(bundled_with=delimiter)
 
 

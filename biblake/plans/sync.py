@@ -15,7 +15,7 @@ from biblake.functions.items import field_columns
 from biblake.operators.changes import latest, union_all
 from biblake.plans import changeset
 from biblake.plans.edits import Decision, decide, pull_steps
-from biblake.plans.listings import first_listed_items, keys_of_kind
+from biblake.plans.listings import items_to_take
 from biblake.plans.pulls import known_libraries, newest_pulls, next_actions
 from biblake.plans.settings import Settings
 from biblake.plans.trash import marked_rows
@@ -93,7 +93,7 @@ def stage_sync(draft: Draft, landed: Landed, settings: Settings = Settings()) ->
     """Sync the state in ``draft``. Committing the draft makes all four tables current together."""
     if settings.reset:
         clear_state(draft)
-    run = decide_sync(landed, State.of(draft), settings)
+    run = decide_sync(landed, State(draft), settings)
     run.stage(draft)
     return run
 
@@ -109,13 +109,13 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
     if settings.catch_up:
         considered = _backlog(pulls, considered)
 
-    listed = materialize(changeset.pulled_keys(landed.listings, considered))
-    taken = keys_of_kind(listed, "item", "item_key")
-    if settings.limit:
-        listings = changeset.records_of(landed.listings, considered)
-        taken = materialize(first_listed_items(listings, settings.limit))
+    taken = items_to_take(changeset.records_of(landed.listings, considered), settings.limit)
     fields = fields_for(field_columns(state.items), read_fields(landed.fields), settings.widen)
-    fetched = materialize(changeset.pulled_items(landed.items, considered, taken, fields))
+    fetched, listed = together(
+        actions.sparkSession,
+        lambda: materialize(changeset.pulled_items(landed.items, considered, taken, fields)),
+        lambda: materialize(changeset.pulled_keys(landed.listings, considered)),
+    )
 
     later_pulls = pulls if settings.catch_up else None
     decision = decide(state.items, actions, pull_steps(fetched, listed), later_pulls)

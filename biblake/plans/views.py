@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.concurrency import together
 from biblake.functions.items import field_columns, is_live_child, is_work
 from biblake.functions.text import COMMA, delimiter_text
+from biblake.operators.changes import keep_keys
 from biblake.operators.joins import membership_join, skew_join
 from biblake.operators.trees import root_paths
 from biblake.plans.settings import Settings
 from biblake.schemas import LIBRARY
+from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft, MissingTableError, Snapshot
 from biblake.sources.tables import State
 
@@ -45,33 +47,61 @@ def placements(collections: DataFrame) -> DataFrame:
     return named.join(paths, "collection_key", "left")
 
 
-def collected_notes(items: DataFrame) -> DataFrame:
-    """Per work's ``item_key``, the texts of its notes, one per line, in the order of their keys."""
+def collected_notes(items: DataFrame, works: DataFrame) -> DataFrame:
+    """Per ``item_key`` of ``works``, the texts of its notes, one per line, in key order."""
     notes = items.where(is_live_child("note")).selectExpr(
         "parent_item AS item_key", "item_key AS note_key", "abstract_note"
     )
     # Notes below anything but a work are dropped first, as a missing parent can have very many.
     return (
-        notes.join(items.where(is_work()).select("item_key"), "item_key", "left_semi")
+        notes.join(works.select("item_key"), "item_key", "left_semi")
         .groupBy("item_key")
         .agg(F.expr(r"listagg(abstract_note, '\n') WITHIN GROUP (ORDER BY note_key) AS notes"))
     )
 
 
-def item_rows(
-    libraries: DataFrame, items: DataFrame, places: DataFrame, delimiter: str = "comma"
+def placed_works(
+    state: State, places: DataFrame, delimiter: str = "comma", only: DataFrame | None = None
 ) -> DataFrame:
-    """One row per work, collection, tag and automatic tag; ``places`` comes from ``placements``."""
-    each = F.explode_outer("automatic_tags").alias("automatic_tag")
-    return _view(libraries, items, places, delimiter, [each, F.col("all_automatic_tags")])
+    """What both item views are made from: one row per work and each of its ``placements``.
+
+    ``only`` may name the libraries wanted. All joins happen here, before the tags are exploded, so
+    multiplied rows are never shuffled. Names and places are found for bare keys, so that the wide
+    rows are shuffled just once, by ``item_key``.
+    """
+    works = state.items.where(is_work())
+    if only is not None:
+        works = keep_keys(works, only, [LIBRARY])
+    names = skew_join(works, state.libraries, LIBRARY).select("item_key", "library_name")
+    placed = (
+        membership_join(works, "item_key", "collections", places, "collection_key")
+        .join(names, "item_key")
+        .join(collected_notes(state.items, works), "item_key", "left")
+    )
+    return placed.select(
+        LIBRARY,
+        F.col("library_name").alias("name"),
+        F.array_join("creators", COMMA).alias("creators"),
+        "collection",
+        F.expr("concat(name, coalesce(path, '')) AS parent_collections"),
+        "tags",
+        "automatic_tags",
+        F.array_join("automatic_tags", delimiter_text(delimiter)).alias("all_automatic_tags"),
+        "notes",
+        F.expr("IF(contains(extra, ':'), '', extra) AS extra"),
+        *(column for column in field_columns(state.items) if column != "extra"),
+    )
 
 
-def bundled_rows(
-    libraries: DataFrame, items: DataFrame, places: DataFrame, delimiter: str = "comma"
-) -> DataFrame:
-    """One row per work, collection and tag, with the work's automatic tags joined into one text."""
-    bundle = F.col("all_automatic_tags").alias("automatic_tag")
-    return _view(libraries, items, places, delimiter, [bundle])
+def item_rows(placed: DataFrame) -> DataFrame:
+    """From ``placed_works``, one row per work, collection, tag and automatic tag."""
+    return _unnest(_unnest(placed, "tags", "tag"), "automatic_tags", "automatic_tag")
+
+
+def bundled_rows(placed: DataFrame) -> DataFrame:
+    """From ``placed_works``, one row per work, collection and tag, with automatic tags joined."""
+    bundled = placed.drop("automatic_tags").withColumnRenamed("all_automatic_tags", "automatic_tag")
+    return _unnest(bundled, "tags", "tag")
 
 
 def key_events(history: DataFrame) -> DataFrame:
@@ -109,17 +139,18 @@ def lookup_options(view: DataFrame, further_columns: Sequence[str] = ()) -> dict
 
 def stage_views(draft: Draft, settings: Settings = Settings()) -> None:
     """Write the three views over the state in ``draft``, to become current with its commit."""
-    state = State.of(draft)
+    state = State(draft)
 
     def stage(name: str, view: DataFrame) -> None:
         draft.overwrite(name, view, **lookup_options(view, settings.lookup_columns))
 
     def stage_item_views() -> None:
-        inputs = (state.libraries, state.items, placements(state.collections), settings.delimiter)
+        places = placements(state.collections)
+        placed = materialize(placed_works(state, places, settings.delimiter))
         together(
             draft.spark,
-            lambda: stage(ITEM_VIEW, item_rows(*inputs)),
-            lambda: stage(BUNDLED_VIEW, bundled_rows(*inputs)),
+            lambda: stage(ITEM_VIEW, item_rows(placed)),
+            lambda: stage(BUNDLED_VIEW, bundled_rows(placed)),
         )
 
     together(
@@ -138,37 +169,6 @@ def register_views(snapshot: Snapshot) -> None:
         (table.drop(LIBRARY) if name == ACTIVITY_VIEW else table).createOrReplaceTempView(name)
 
 
-def _view(
-    libraries: DataFrame,
-    items: DataFrame,
-    places: DataFrame,
-    delimiter: str,
-    automatic_tag_columns: Sequence[Column],
-) -> DataFrame:
-    """All joins come before the tags are exploded, so multiplied rows are never shuffled."""
-    works = items.where(is_work())
-    named = skew_join(works, libraries.selectExpr(LIBRARY, "library_name AS name"), LIBRARY)
-    placed = membership_join(named, "item_key", "collections", places, "collection_key")
-    shown = {
-        "creators": F.array_join("creators", COMMA),
-        "parent_collections": F.expr("concat(name, coalesce(path, ''))"),
-        "all_automatic_tags": F.array_join("automatic_tags", delimiter_text(delimiter)),
-        "extra": F.expr("IF(contains(extra, ':'), '', extra)"),
-    }
-    return (
-        placed.join(collected_notes(items), "item_key", "left")
-        .withColumns(shown)
-        .withColumn("tag", F.explode_outer("tags"))
-        .select(
-            LIBRARY,
-            "name",
-            "creators",
-            "collection",
-            "parent_collections",
-            "tag",
-            *automatic_tag_columns,
-            "notes",
-            "extra",
-            *(column for column in field_columns(items) if column != "extra"),
-        )
-    )
+def _unnest(rows: DataFrame, values: str, name: str) -> DataFrame:
+    """Put each element of a list in the list's place; an empty or null list gives one null."""
+    return rows.withColumn(values, F.explode_outer(values)).withColumnRenamed(values, name)

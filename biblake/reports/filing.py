@@ -147,7 +147,8 @@ def reading_lists(collections: DataFrame, items: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in ("creators", "title", "item_key")]
     numbered = number_rows(entries, _COLLECTION, order, "entry_number")
     shown = ["entry_number", "collection_name", "item_key", "creators", "title", "date", "notes"]
-    return numbered.join(collected_notes(items), "item_key", "left").select(*_COLLECTION, *shown)
+    notes = collected_notes(items, items.where(is_work()))
+    return numbered.join(notes, "item_key", "left").select(*_COLLECTION, *shown)
 
 
 def _nodes(collections: DataFrame) -> DataFrame:

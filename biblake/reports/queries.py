@@ -17,7 +17,7 @@ from biblake.schemas import LIBRARY
 from biblake.sources.json_files import write_json
 from biblake.sources.scratch import output_folder
 from biblake.sources.store import Store
-from biblake.sources.tables import read_items, read_landed, read_state, read_table, read_tables
+from biblake.sources.tables import read_items, read_landed, read_state
 
 
 def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the payload members of each item type, to show those that the sync ignores."""
-    return landing.member_profile(*read_tables(spark, data_dir, "api_items", "api_fields"))
+    landed = read_landed(spark, data_dir)
+    return landing.member_profile(landed.items, landed.fields)
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,33 +45,36 @@ def item_version_intervals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every fetched item version with its payload and validity, for as-of questions."""
-    intervals = version_intervals(*read_tables(spark, data_dir, "api_items", "api_listings"))
+    landed = read_landed(spark, data_dir)
+    intervals = version_intervals(landed.items, landed.listings)
     return Store(spark, output).publish("item_versions", intervals).drop("payload")
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count syncs and changed items per library and day, with a trailing 28-day total."""
-    return history.daily_activity(read_table(spark, data_dir, "stored_history"))
+    return history.daily_activity(read_state(spark, data_dir).history)
 
 
 def item_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each item's changes, deletions and returns in the sync history."""
-    return history.item_lifecycles(read_table(spark, data_dir, "stored_history"))
+    return history.item_lifecycles(read_state(spark, data_dir).history)
 
 
 def library_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from the history how many items each library held after every sync."""
-    return history.library_growth(read_table(spark, data_dir, "stored_history"))
+    return history.library_growth(read_state(spark, data_dir).history)
 
 
 def history_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost and repeated version ranges, and cursors that disagree with the history."""
-    return history.chain_breaks(*read_tables(spark, data_dir, "stored_history", "stored_libraries"))
+    state = read_state(spark, data_dir)
+    return history.chain_breaks(state.history, state.libraries)
 
 
 def history_store_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items on which the replayed history and the item table disagree."""
-    return history.store_mismatches(*read_tables(spark, data_dir, "stored_history", "stored_items"))
+    state = read_state(spark, data_dir)
+    return history.store_mismatches(state.history, state.items)
 
 
 def collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ def collection_subtree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreachable_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why collections cannot be reached from a root: a missing ancestor or a cycle."""
-    return filing.unreachable(read_table(spark, data_dir, "stored_collections"))
+    return filing.unreachable(read_state(spark, data_dir).collections)
 
 
 def unfiled_works(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored items that gain or lose each tag in their newest fetched version."""
-    return tags.tag_changes(*read_tables(spark, data_dir, "stored_items", "api_items"))
+    return tags.tag_changes(read_items(spark, data_dir), read_landed(spark, data_dir).items)
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,5 +216,6 @@ def search_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.best_works(stored, search.popular_searches(stored))
 
 
-def _collections_and_items(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "stored_collections", "stored_items")
+def _collections_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    state = read_state(spark, data_dir)
+    return state.collections, state.items

@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biblake.schemas import FIELD_COLUMNS, ITEM_STRUCTURE, LANDED_SCHEMAS, SCHEMAS, STATE_SCHEMAS
+from biblake.schemas import FIELD_COLUMNS, ITEM_STRUCTURE, SCHEMAS, STATE_SCHEMAS
 from biblake.sources.files import Location
 from biblake.sources.store import Draft, Snapshot, Store, Table, schema_of
 
 
-class Landed(NamedTuple):
+class _TableGroup:
+    """Tables as a snapshot or draft has them now. Each is opened, and its files listed, on use."""
+
+    def __init__(self, snapshot: Snapshot):
+        self.snapshot = replace(snapshot, tables=dict(snapshot.tables))
+
+
+def _table(name: str) -> cached_property[DataFrame]:
+    return cached_property(lambda group: group.snapshot.read(name))
+
+
+class Landed(_TableGroup):
     """API responses that have been landed and wait to be applied."""
 
-    fields: DataFrame
-    accounts: DataFrame
-    groups: DataFrame
-    pulls: DataFrame
-    listings: DataFrame
-    items: DataFrame
-    collections: DataFrame
+    fields = _table("api_fields")
+    accounts = _table("api_accounts")
+    groups = _table("api_groups")
+    pulls = _table("api_pulls")
+    listings = _table("api_listings")
+    items = _table("api_items")
+    collections = _table("api_collections")
 
     @property
     def records(self) -> tuple[DataFrame, ...]:
@@ -29,22 +40,17 @@ class Landed(NamedTuple):
         return self.listings, self.items, self.collections
 
 
-class State(NamedTuple):
+class State(_TableGroup):
     """The four tables that syncs maintain."""
 
-    libraries: DataFrame
-    items: DataFrame
-    collections: DataFrame
-    history: DataFrame
-
-    @classmethod
-    def of(cls, snapshot: Snapshot) -> State:
-        """The state that a snapshot or draft holds."""
-        return cls(*(snapshot.read(name) for name in STATE_SCHEMAS))
+    libraries = _table("stored_libraries")
+    items = _table("stored_items")
+    collections = _table("stored_collections")
+    history = _table("stored_history")
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables under their stored names."""
-        return dict(zip(STATE_SCHEMAS, self))
+        return {name: self.snapshot.read(name) for name in STATE_SCHEMAS}
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -57,30 +63,19 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     return snapshot
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of ``data_dir``."""
-    return open_tables(spark, data_dir).read(name)
+def read_landed(spark: SparkSession, data_dir: str) -> Landed:
+    """The landed responses of ``data_dir``."""
+    return Landed(open_tables(spark, data_dir))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of ``data_dir``, all as of the same commit."""
-    tables = open_tables(spark, data_dir)
-    return [tables.read(name) for name in names]
+def read_state(spark: SparkSession, data_dir: str) -> State:
+    """The synced state of ``data_dir``."""
+    return State(open_tables(spark, data_dir))
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table of ``data_dir``."""
-    return read_table(spark, data_dir, "stored_items")
-
-
-def read_landed(spark: SparkSession, data_dir: str) -> Landed:
-    """All landed responses of ``data_dir``."""
-    return Landed(*read_tables(spark, data_dir, *LANDED_SCHEMAS))
-
-
-def read_state(spark: SparkSession, data_dir: str) -> State:
-    """The synced state of ``data_dir``."""
-    return State.of(open_tables(spark, data_dir))
+    return read_state(spark, data_dir).items
 
 
 def adopt(draft: Draft, data_dir: str, *names: str) -> None:
@@ -89,20 +84,26 @@ def adopt(draft: Draft, data_dir: str, *names: str) -> None:
     draft.tables.update({name: source.tables[name] for name in names})
 
 
-def open_state_store(spark: SparkSession, data_dir: str, output: str | None = None) -> Store:
-    """The store at ``output``. A new one starts from the state in ``data_dir``, if there is any."""
-    store = Store(spark, output)
-    draft = store.begin()
-    if all(name in draft for name in STATE_SCHEMAS):
-        return store
+def open_state(spark: SparkSession, data_dir: str, output: str | None = None) -> Snapshot:
+    """The newest snapshot of the store at ``output``, with the four state tables.
+
+    A store that lacks them first takes over the state in ``data_dir``. If there is none, they are
+    empty and nothing is committed, so that a run on a mistyped folder leaves no trace.
+    """
+    snapshot = Store(spark, output).snapshot()
+    if all(name in snapshot for name in STATE_SCHEMAS):
+        return snapshot
     source = open_tables(spark, data_dir).tables
     given = {name: source[name] for name in STATE_SCHEMAS if name in source}
-    if any(Location(spark, path).exists() for table in given.values() for path in table.folders):
-        draft.tables.update(given, stored_items=_with_found_columns(spark, given["stored_items"]))
-    for name, schema in STATE_SCHEMAS.items():
-        draft.declare(name, schema)
-    draft.commit()
-    return store
+    found = [name for name, table in given.items() if _has_files(spark, table)]
+    if not found:
+        snapshot.tables.update({name: Table(schema) for name, schema in STATE_SCHEMAS.items()})
+        return snapshot
+    if "stored_items" in found:
+        given["stored_items"] = _with_found_columns(spark, given["stored_items"])
+    draft = snapshot.next_draft()
+    draft.tables.update(given)
+    return draft.commit()
 
 
 def clear_state(draft: Draft) -> None:
@@ -112,9 +113,15 @@ def clear_state(draft: Draft) -> None:
         draft.declare(name, schema)
 
 
+def _has_files(spark: SparkSession, table: Table) -> bool:
+    return any(Location(spark, folder).exists() for folder in table.folders)
+
+
 def _with_found_columns(spark: SparkSession, table: Table) -> Table:
     """Keep field columns that an item table has gained beyond the declared ones."""
-    if table.schema != STATE_SCHEMAS["stored_items"] or not table.folders:
+    if table.schema != STATE_SCHEMAS["stored_items"] or len(table.folders) > 1:
         return table
-    further = spark.read.parquet(*table.folders).drop(*ITEM_STRUCTURE, *FIELD_COLUMNS)
+    found = spark.read.parquet(*table.folders)
+    bookkeeping = (column for column in found.columns if column.startswith("_"))
+    further = found.drop(*ITEM_STRUCTURE, *FIELD_COLUMNS, *bookkeeping)
     return replace(table, schema=", ".join(filter(None, [table.schema, schema_of(further)])))

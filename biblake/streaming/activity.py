@@ -13,7 +13,7 @@ from biblake.plans.views import key_events
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
-from biblake.sources.tables import read_table
+from biblake.sources.tables import read_state
 from biblake.streaming.job import StreamJob
 from biblake.streaming.memory import near, unseen
 
@@ -36,7 +36,7 @@ class ActivityLog(StreamJob):
         return key_events(self.source("stored_history"))
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        names = read_table(self.spark, self.data_dir, "stored_libraries").drop("cursor_version")
+        names = read_state(self.spark, self.data_dir).libraries.drop("cursor_version")
         fresh = unseen(draft, self.table, batch, "synced")
         draft.append(self.table, skew_join(fresh, names, LIBRARY, "left"))
 

@@ -15,7 +15,7 @@ from biblake.plans.pulls import header_ranges, is_consistent
 from biblake.schemas import LIBRARY, RECORD_SCHEMAS
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
-from biblake.sources.tables import read_table
+from biblake.sources.tables import read_landed
 from biblake.streaming.job import StreamJob
 from biblake.streaming.memory import extend_groups
 
@@ -49,7 +49,7 @@ class VersionGuard(StreamJob):
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         sighted = materialize(
             header_ranges(batch, F.max("fetched_at").alias("last_fetched"))
-            .join(read_table(self.spark, self.data_dir, "api_pulls"), "pull_id")
+            .join(read_landed(self.spark, self.data_dir).pulls, "pull_id")
             .select(
                 LIBRARY,
                 "pull_id",

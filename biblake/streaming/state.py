@@ -19,7 +19,7 @@ from biblake.schemas import LIBRARY
 from biblake.sources.fields import Field, fields_for, read_fields
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
-from biblake.sources.tables import adopt, open_tables, read_items, read_table
+from biblake.sources.tables import adopt, open_tables, read_items, read_landed
 from biblake.streaming.job import StreamJob
 from biblake.streaming.memory import superseding
 
@@ -46,7 +46,7 @@ class ItemMerge(StreamJob):
     @cached_property
     def fields(self) -> list[Field]:
         """The fields of the stored item table, with their current aliases."""
-        listed = read_fields(read_table(self.spark, self.data_dir, "api_fields"))
+        listed = read_fields(read_landed(self.spark, self.data_dir).fields)
         return fields_for(field_columns(read_items(self.spark, self.data_dir)), listed)
 
     def events(self) -> DataFrame:

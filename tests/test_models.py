@@ -10,7 +10,7 @@ import pytest
 from biblake.cli import jobs
 from biblake.models import queries
 from biblake.models.forecast import forecast_syncs
-from biblake.sources.tables import read_table
+from biblake.sources.tables import read_state
 from tests.comparison import tuples
 from tests.folders import Tables, sample_dir
 from tests.quality import measure
@@ -50,7 +50,7 @@ def test_forecast_continues_growth_and_quiet_weekends(spark, tmp_path):
     for day in range(140):
         for group in range(load(day)):
             tables.add("stored_history", prefix(group), synced=NOON + timedelta(days=day))
-    future = forecast_syncs(read_table(spark, tables.write(tmp_path), "stored_history"))
+    future = forecast_syncs(read_state(spark, tables.write(tmp_path)).history)
     found = [row.forecast_syncs for row in future.orderBy("sync_day").collect()]
     assert found == pytest.approx([load(day) for day in range(140, 168)], rel=0.1)
 

@@ -39,7 +39,7 @@ def sync_in_sql(db) -> list[str]:
 
 
 def assert_same_state(store, db):
-    for name, table in State.of(store.snapshot()).by_name().items():
+    for name, table in State(store.snapshot()).by_name().items():
         assert_same_rows(table, db.sql(f"FROM {name}").to_arrow_table())
 
 
@@ -61,7 +61,7 @@ def test_each_library_commits_or_keeps_everything(spark, tmp_path, store):
     untouched = [(f"OLD{group}", "old", "1", False) for group in range(2, 6)]
     changed = [("N", None, None, True), ("OLD1", "new", None, True)]
     assert tuples(items, "item_key", "title", "volume", "deleted") == changed + untouched
-    state, outcomes = State.of(store.snapshot()), store.snapshot().read(OUTCOMES_TABLE)
+    state, outcomes = State(store.snapshot()), store.snapshot().read(OUTCOMES_TABLE)
     assert tuples(state.collections, "collection_key") == [(f"C{group}",) for group in range(2, 6)]
     assert tuples(state.history, LIBRARY, "modified") == [(prefix(1), ["N", "OLD1"])]
     assert tuples(state.libraries)[:2] == [(prefix(1), "New 1", 7), (prefix(2), "Old 2", 5)]
@@ -195,7 +195,7 @@ def test_steps_are_idempotent(spark, messy_dir, store, step):
     states = []
     for _ in range(2):
         step(spark, messy_dir, store.root)
-        states.append([tuples(table) for table in State.of(store.snapshot())])
+        states.append([tuples(table) for table in State(store.snapshot()).by_name().values()])
     assert states[0] == states[1]
 
 
