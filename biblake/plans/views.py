@@ -130,7 +130,10 @@ def activity(history: DataFrame, libraries: DataFrame) -> DataFrame:
 
 
 def lookup_options(view: DataFrame, further_columns: Sequence[str] = ()) -> dict[str, str]:
-    """Parquet options for Bloom filters, with which a search by value skips most row groups."""
+    """Parquet options for Bloom filters, with which a search by value skips most row groups.
+
+    Parquet leaves a filter out where the column's dictionary already does the same.
+    """
     wanted = {*LOOKUP_COLUMNS, *further_columns}
     if unknown := wanted - set(view.columns):
         log.warning("ignoring unknown lookup columns %s; the view has %s", unknown, view.columns)

@@ -29,15 +29,15 @@ class ActivityLog(StreamJob):
         draft.declare(
             self.table,
             f"{LIBRARY} string, synced timestamp_ntz, version_from int, version_to int, "
-            "action string, item_key string, library_name string",
+            "action string, item_key string, library_name string, sync_day date",
         )
 
     def events(self) -> DataFrame:
-        return key_events(self.source("stored_history"))
+        return key_events(self.source("stored_history")).withColumn("sync_day", F.to_date("synced"))
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         names = read_state(self.spark, self.data_dir).libraries.drop("cursor_version")
-        fresh = unseen(draft, self.table, batch, "synced")
+        fresh = unseen(draft, self.table, batch, "sync_day")
         draft.append(self.table, skew_join(fresh, names, LIBRARY, "left"))
 
 

@@ -19,9 +19,10 @@ from biblake.sources.store import Draft
 def near(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` lies within the batch's range.
 
-    For a column that grows with arrival, Parquet statistics then skip most of a long table.
+    For a number or date that grows with arrival, Parquet statistics then skip most of a long table.
+    That takes literal bounds, and does not work for timestamps without a zone.
     """
-    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
     return table.where(F.col(column).between(lowest, highest))
 
 

@@ -90,13 +90,15 @@ class HourlyFetches(StreamJob):
             "unreadable bigint",
         )
         draft.declare(
-            "fetches", f"{hour}, record_id bigint, item_key string, bytes int, readable boolean"
+            "fetches",
+            f"{hour}, day date, record_id bigint, item_key string, bytes int, readable boolean",
         )
 
     def events(self) -> DataFrame:
         return self.source("api_items").select(
             LIBRARY,
             hour_start("fetched_at").alias("hour_start"),
+            F.to_date("fetched_at").alias("day"),
             "record_id",
             "item_key",
             F.zeroifnull(F.octet_length("payload")).alias("bytes"),
@@ -106,7 +108,7 @@ class HourlyFetches(StreamJob):
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         hour = [LIBRARY, "hour_start"]
         hours = (
-            extend_groups(draft, "fetches", batch, hour)
+            extend_groups(draft, "fetches", batch, [*hour, "day"])
             .groupBy(*hour)
             .agg(
                 F.count("*").alias("records"),

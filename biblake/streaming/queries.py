@@ -51,7 +51,7 @@ def stream_fetch_lag(spark: SparkSession, data_dir: str, output: str | None = No
 
 def stream_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append to the activity log as history rows arrive, instead of rebuilding it."""
-    return ActivityLog(spark, data_dir, output).catch_up()
+    return ActivityLog(spark, data_dir, output).catch_up().drop("sync_day")
 
 
 def stream_edit_sessions(

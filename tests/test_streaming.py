@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from biblake.cli import jobs
 from biblake.schemas import RECORD_SCHEMAS
+from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.statements import statement
 from biblake.streaming.activity import EditSessions
+from biblake.streaming.memory import near
 from tests.comparison import assert_matches_sql, tuples
 from tests.folders import Tables
 from tests.scenario import Scenario, book
@@ -55,6 +57,16 @@ def test_resuming_loses_and_doubles_nothing(spark, messy_tables, tmp_path, monke
     assert_matches_sql(run(), statement(name), data_dir)
 
 
+@pytest.mark.parametrize("column", ["id", "day"])
+def test_looking_near_a_batch_skips_older_files(spark, configure, column):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr("id", "date_from_unix_date(id) AS day")
+    nearby = near(materialize(rows), rows.where("id >= 7990"), column)
+    assert len(nearby.collect()) == 10
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1000
+
+
 def test_a_late_edit_joins_two_sessions_in_a_running_stream(spark, tmp_path):
     def land(**times: str) -> str:
         tables = Scenario()
