@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblake.schemas import LIBRARY
@@ -34,22 +34,25 @@ def forecast_syncs(history: DataFrame, days: int = 28, backtest: bool = False) -
         .join(counts, "sync_day", "left")
         .selectExpr(
             "sync_day",
+            "cutoff",
             "datediff(sync_day, cutoff) AS ahead",
             "coalesce(count, 0) AS actual_syncs",
             "IF(sync_day BETWEEN first_day AND cutoff, actual_syncs, NULL) AS seen",
         )
     )
     # From here on there is one row per day of a fixed span, so the windows are tiny.
-    weekday = "PARTITION BY weekday(sync_day)"
-    line = "regr_intercept(seen, ahead) OVER () + regr_slope(seen, ahead) OVER () * ahead"
-    trend = f"IF(count(seen) OVER () >= {MIN_DAYS_FOR_TREND}, {line}, avg(seen) OVER ())"
-    pattern = (
-        f"(coalesce(sum(seen) OVER ({weekday}), 0) + {WEEKDAY_DOUBT})"
-        f" / (sum(IF(seen IS NULL, 0, trend)) OVER ({weekday}) + {WEEKDAY_DOUBT})"
+    all_days = Window.partitionBy("cutoff")
+    same_weekday = Window.partitionBy("cutoff", F.weekday("sync_day"))
+    slope, level = (fit("seen", "ahead").over(all_days) for fit in (F.regr_slope, F.regr_intercept))
+    is_long = F.count("seen").over(all_days) >= MIN_DAYS_FOR_TREND
+    trend = F.when(is_long, level + slope * F.col("ahead")).otherwise(F.avg("seen").over(all_days))
+    observed, expected = (
+        F.expr(f"sum(IF(seen IS NULL, 0, {column}))").over(same_weekday) + WEEKDAY_DOUBT
+        for column in ("seen", "trend")
     )
     forecast = (
-        series.withColumn("trend", F.expr(f"greatest({trend}, 0)"))
-        .withColumn("forecast_syncs", F.expr(f"trend * {pattern}"))
+        series.withColumn("trend", F.greatest(trend, F.lit(0)))
+        .withColumn("forecast_syncs", F.col("trend") * observed / expected)
         .where("ahead > 0")
     )
     return forecast.select("sync_day", *(["actual_syncs"] if backtest else []), "forecast_syncs")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from biblake.cli import jobs
 from biblake.statements import has_statement, statement
@@ -15,23 +17,34 @@ EXACT_JOBS = [name for name in jobs() if has_statement(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_messy_rows(spark, messy_dir, name):
-    assert_matches_sql(jobs()[name](spark, messy_dir), statement(name), messy_dir)
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not any(operator in plan for operator in UNSCALABLE_OPERATORS), plan
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir):
+    """Starts the selected comparisons side by side, since each alone leaves most cores idle."""
+    data_dirs = {"messy": messy_dir, "sample": sample_dir("sf0.001")}
+    write = DataFrameWriter.parquet
 
-    def recording_write(writer, path):
-        plans.append(physical_plan(writer._df))
+    def checked_write(writer, path):
+        assert_scalable(writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    data_dir = sample_dir("sf0.001")
-    result = jobs()[name](spark, data_dir)
+    def compare(name: str, data: str) -> None:
+        result = jobs()[name](spark, data_dirs[data])
+        assert_scalable(result)
+        assert_matches_sql(result, statement(name), data_dirs[data])
 
-    assert_matches_sql(result, statement(name), data_dir)
-    for plan in [*plans, physical_plan(result)]:
-        assert not any(operator in plan for operator in UNSCALABLE_OPERATORS), plan
+    selected = [test for test in request.session.items if test.module is request.module]
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
+        patched.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["messy", "sample"])
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_statement(request, comparisons, name, data):
+    comparisons[request.node].result()
