@@ -15,7 +15,8 @@ def skew_join(
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after
     it relies on its partitioning. That fails when ``lookup`` was just aggregated by the key, or
-    when the result is. Joining on the key's hash as well gives the join shuffles of its own.
+    when the result is; and one such join keeps all others of its plan from being split. Joining on
+    the key's hash as well gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys)

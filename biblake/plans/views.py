@@ -54,7 +54,7 @@ def collected_notes(items: DataFrame, works: DataFrame) -> DataFrame:
     )
     # Notes below anything but a work are dropped first, as a missing parent can have very many.
     return (
-        notes.join(works.select("item_key"), "item_key", "left_semi")
+        keep_keys(notes, works, ["item_key"])
         .groupBy("item_key")
         .agg(F.expr(r"listagg(abstract_note, '\n') WITHIN GROUP (ORDER BY note_key) AS notes"))
     )
