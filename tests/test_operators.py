@@ -22,16 +22,7 @@ def hot(spark):
     )
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations(hot, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        }
-    )
+def test_a_hot_key_is_split_even_between_two_aggregations(hot, tiny_skew_limits):
     totals = joins.with_totals(hot, ["key"], F.count("*").alias("rows"))
     shares = totals.groupBy("key").agg(F.max("rows"), F.sum("version"))
     assert {row[0]: row[1] for row in shares.collect()} == Counter(row.key for row in hot.collect())

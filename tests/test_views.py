@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from biblake.plans import queries
-from tests.comparison import tuples
+import re
+
+from biblake.plans import queries, views
+from biblake.schemas import LIBRARY
+from biblake.sources.tables import read_state
+from tests.comparison import physical_plan, tuples
 from tests.scenario import NOON, Scenario, book, prefix
 
 
@@ -56,6 +60,24 @@ def test_item_views(spark, tmp_path):
     assert dict(spread.collect()) == {"x": 4, "": 4, None: 5}
 
 
+def test_a_hot_library_collection_and_parent_are_all_split(spark, tmp_path, tiny_skew_limits):
+    for part in range(4):
+        tables = Scenario()
+        tables.library(part, cursor=1)
+        tables.add("stored_collections", prefix(part), collection_key=f"C{part}")
+        for key in range(part * 1000, (part + 1) * 1000):
+            tables.item(0, f"W{key}", collections=["C0"])
+            tables.item(0, f"N{key}", "note", parent_item="W0", abstract_note="text")
+        data_dir = tables.write(tmp_path)
+    state = read_state(spark, data_dir)
+
+    placed = views.placed_works(state, views.placements(state.collections))
+
+    assert len(placed.collect()) == 4000
+    split_keys = re.findall(r"Join\(skew=true\) \[(\w+)#", physical_plan(placed))
+    assert {LIBRARY, "collection_key", "item_key"} <= set(split_keys)
+
+
 def test_activity_is_distinct_per_library_not_per_name(spark, tmp_path):
     tables = Scenario()
     sync = {"synced": NOON, "version_from": 0, "version_to": 1, "modified": ["K", "K", None]}
