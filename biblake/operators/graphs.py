@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +11,6 @@ from biblake.sources.scratch import materialize, materialize_measuring
 # A node with more edges than this has them spread over several join keys.
 EDGES_PER_SLICE = 500_000
 
-# Once contraction has left at most this many edges, one task joins up the rest. That saves a long
-# tail of nearly empty jobs.
-EDGES_FOR_ONE_TASK = 200_000
-
 # PageRank writes its scores out after this many iterations, to bound plan size and recovery time.
 _ITERATIONS_PER_TABLE = 5
 
@@ -31,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     diameter, and no neighbourhood is ever gathered.
     """
     merges: list[DataFrame] = []
-    remaining = math.inf
-    while remaining > EDGES_FOR_ONE_TASK:
+    remaining = True
+    while remaining:
         merges.append(materialize(_leaders(edges, draw=len(merges))))
         contracted = (
             _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
@@ -40,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         )
         edges, remaining = materialize_measuring(contracted.distinct(), F.count("*"))
-    labels = _join_up(edges) if remaining else merges.pop()
+    labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels)
     return labels
@@ -101,27 +93,6 @@ def _leaders(edges: DataFrame, draw: int) -> DataFrame:
     return _relabel(leaders, "component", leaders)
 
 
-def _join_up(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def find(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        table = pa.Table.from_batches(batches)
-        for source, target in zip(*table.to_pydict().values()):
-            parents[find(source)] = find(target)
-        columns = [list(parents), [find(node) for node in parents]]
-        yield pa.record_batch(columns, schema=table.schema).rename_columns(["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
     labelled = skew_join(rows, lookup, column, "left")

@@ -106,9 +106,7 @@ def edges():
     return [(f"n{source}", f"n{target}") for source, target in sorted(found)]
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 60])
-def test_connected_components(spark, monkeypatch, edges, edges_for_one_task):
-    monkeypatch.setattr(graphs, "EDGES_FOR_ONE_TASK", edges_for_one_task)
+def test_connected_components_of_a_long_chain_a_star_and_random_edges(spark, edges):
     groups = {node: frozenset([node]) for edge in edges for node in edge}
     for source, target in edges:
         merged = groups[source] | groups[target]
