@@ -1,0 +1,37 @@
+"""Column functions over words, as the operators read them. A null text has none."""
+
+from __future__ import annotations
+
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from biblake.llm.kernels.batches import text_portions
+from biblake.llm.kernels.symbols import Words
+
+
+def word_count(text: str, spelling: bytes) -> Column:
+    """The number of words; ``spelling`` is one of those in ``kernels.symbols``."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        counts = [np.diff(Words(texts[rows], spelling).offsets) for rows in text_portions(texts)]
+        return pa.array(np.concatenate(counts))
+
+    return F.arrow_udf(count, "long")(F.col(text).cast("binary"))
+
+
+def words_sha256(text: str, spelling: bytes) -> Column:
+    """The hex digest of the words joined by single spaces, which ignores layout."""
+
+    def digest(texts: pa.Array) -> pa.Array:
+        digests = []
+        for rows in text_portions(texts):
+            words = Words(texts[rows], spelling)
+            spaced = np.split(words.spaced, words.bounds[words.offsets[1:-1]])
+            digests += [hashlib.sha256(one[:-1]).hexdigest() for one in spaced]
+        return pa.array(digests)
+
+    return F.arrow_udf(digest, "string")(F.col(text).cast("binary"))
