@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,10 +54,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from a scratch table."""
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_table(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the tables that it made on the way."""
+    path = _new_table(spark)
+    with scratch_scope(spark):
+        return _write(step(*arguments), path)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -67,6 +71,15 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return written, observation.get["measure"]
 
 
+def _new_table(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
