@@ -81,6 +81,13 @@ def component_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndar
     return roots
 
 
+def spanning_edges(source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Replace edges by one from each node to the smallest that they connect it with."""
+    nodes, numbered = np.unique(np.append(source, target), return_inverse=True)
+    roots = nodes[component_roots(len(nodes), *numbered.reshape(2, -1))]
+    return np.stack([roots, nodes])[:, roots != nodes]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a text or binary column; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biblake.llm import language, licenses, pieces
 from biblake.llm.corpus import read_table, span_total
 from biblake.llm.decontamination import mark_contamination
+from biblake.llm.descent import Descent
+from biblake.llm.embeddings import near_duplicate_vectors
 from biblake.llm.kernels.symbols import ALPHANUMERIC_LOWERED, BETWEEN_SPACES
+from biblake.llm.license_texts import BASE_PHRASES
 from biblake.llm.repeats import remove_repeats
+from biblake.llm.sharding import shard_manifest
 from biblake.llm.simhash import near_duplicate_groups
 from biblake.llm.substrings import remove_seen_passages
+from biblake.llm.vocabulary import load_vocabulary
 from biblake.llm.words import word_count, words_sha256
 
 
@@ -57,6 +63,55 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, where the three base phrases stand, and all licences that it names or quotes."""
+    n_words = F.size(licenses.words(F.col("text"))).cast("long")
+    scanned = licenses.scan_licenses(_texts(spark, sf_dir).withColumn("n_words", n_words))
+    base = F.filter("licenses", lambda match: match["template"] < len(BASE_PHRASES))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.col(matches)["label"])), ",")
+
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        _size("base").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.zeroifnull(F.array_max("licenses.score")).alias("score"),
+    )
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its likeliest language by a model that never saw the held-out quarter."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    model = language.train(docs.where("NOT held_out"), load_vocabulary())
+    return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its place in eight shards of near equal bytes that keep equal texts together."""
+    return shard_manifest(_texts(spark, sf_dir), shards=8).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector, how many others have a cosine of 0.95 or more with it, and its group."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return near_duplicate_vectors(vectors, Descent(threshold=0.95)).drop("embedding")
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids, and whether they decode to the same text."""
+    encoded = pieces.encode(_texts(spark, sf_dir), load_vocabulary())
+    n_tokens = F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trips")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 

@@ -28,9 +28,10 @@ from biblake.llm.corpus import (
     text_bytes,
     unpack,
 )
-from biblake.llm.kernels.arrays import component_roots, owners, ranges
+from biblake.llm.kernels.arrays import owners, ranges, spanning_edges
 from biblake.llm.kernels.batches import text_portions
 from biblake.llm.kernels.symbols import BETWEEN_SPACES_LOWERED, Words
+from biblake.llm.tiles import pack_tiles, with_tiles
 from biblake.operators.graphs import connected_components
 from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.windows import top_rows
@@ -111,57 +112,41 @@ def _links(distinct: DataFrame, masks: list[int], radius: int) -> DataFrame:
     placed = distinct.select(
         "fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask")
     ).selectExpr("*", "fingerprint & mask AS bucket", "bit_count(fingerprint) AS ones")
-    sized = with_totals(placed, bucket, F.ceil(F.count("*") / TILE_SIZE).alias("stripes"))
-    stripe = F.pmod(F.xxhash64("fingerprint"), "stripes").alias("stripe")
-    tiles = materialize(sized.groupBy(*bucket, stripe).agg(F.collect_list("fingerprint").alias("tile")))
-
-    # Tiles are paired by name first, so that a crowded bucket's pairs go to many tasks.
-    names = tiles.select(F.struct(*bucket, "stripe").alias("name"))
+    tiles = pack_tiles(placed, bucket, F.col("fingerprint"), TILE_SIZE)
     reachable = F.explode(F.expr(f"sequence(name.ones, name.ones + {radius})")).alias("ones")
     pairs = (
-        names.select("name.mask", "name.bucket", reachable, F.col("name").alias("lower"))
-        .join(names.select("name.*", F.col("name").alias("upper")), bucket)
-        .where("lower <= upper")
-        .select("lower", "upper")
+        tiles.select("name.mask", "name.bucket", reachable, F.col("name").alias("left"))
+        .join(tiles.select("name.*", F.col("name").alias("right")), bucket)
+        .where(F.col("left") <= F.col("right"))
     )
-    for side in ("lower", "upper"):
-        named = tiles.select(F.struct(*bucket, "stripe").alias(side), F.col("tile").alias(f"{side}_tile"))
-        pairs = skew_join(pairs, named, side)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = [
-                _spanning_links(lower.values.to_numpy(), upper.values.to_numpy(), radius)
-                for lower, upper in zip(batch["lower_tile"], batch["upper_tile"])
+                _spanning_links(left.values.to_numpy(), right.values.to_numpy(), radius)
+                for left, right in zip(batch["left_tile"], batch["right_tile"])
             ]
-            source, target = _spanning(*np.concatenate(edges, axis=1))
+            source, target = spanning_edges(*np.concatenate(edges, axis=1))
             yield pa.record_batch({"source": source, "target": target})
 
-    work = spread(pairs, "lower.mask", "lower.bucket", "lower.stripe", "upper.stripe")
+    work = spread(with_tiles(pairs, tiles), "left.mask", "left.bucket", "left.stripe", "right.stripe")
     return work.mapInArrow(compare, "source long, target long")
 
 
-def _spanning_links(lower: np.ndarray, upper: np.ndarray, radius: int) -> np.ndarray:
+def _spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     """Compare two tiles in full; returns no more edges than they have fingerprints."""
     edges = np.empty((2, 0), np.int64)
-    step = max(_CELLS_AT_ONCE // len(upper), 1)
-    for start in range(0, len(lower), step):
-        some = lower[start : start + step]
-        close = np.bitwise_count((some[:, None] ^ upper).view(np.uint64)) <= radius
-        row, column = np.divmod(np.flatnonzero(close), len(upper))
-        links = np.stack([some[row], upper[column]])
+    step = max(_CELLS_AT_ONCE // len(right), 1)
+    for start in range(0, len(left), step):
+        some = left[start : start + step]
+        close = np.bitwise_count((some[:, None] ^ right).view(np.uint64)) <= radius
+        row, column = np.divmod(np.flatnonzero(close), len(right))
+        links = np.stack([some[row], right[column]])
         if (links[0] != links[1]).any():
-            edges = _spanning(*np.append(edges, links, axis=1))
+            edges = spanning_edges(*np.append(edges, links, axis=1))
     return edges
 
 
-def _spanning(source: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Replace edges by one from each node to the smallest that they connect it with."""
-    nodes, numbered = np.unique(np.append(source, target), return_inverse=True)
-    roots = nodes[component_roots(len(nodes), *numbered.reshape(2, -1))]
-    return np.stack([roots, nodes])[:, roots != nodes]
-
-
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words(texts, BETWEEN_SPACES_LOWERED)
     sizes = np.diff(words.offsets)
