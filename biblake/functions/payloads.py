@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 ALL_MEMBERS = "map<string, variant>"
 NO_MEMBERS = "struct<>"
 
+# By default the parser takes long texts and numbers, and deep nesting, for damage.
+UNLIMITED_JSON = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
 _STRICT_JSON = {
+    **UNLIMITED_JSON,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
@@ -31,14 +35,18 @@ def parse_object(payload: Column | str, shape: str) -> Column:
 
     ``shape`` is a map or struct of strings and variants, which can hold any JSON value. Spark's
     parser stops after the first value and ignores what follows, so the payload is parsed as the
-    head of a list, which must then go on and end as it was written here.
+    first of two members. These are named by the payload's own hash, which it cannot forge.
     """
-    enclosed = F.concat(F.lit('{"list":['), payload, F.lit(",null]}"))
-    parsed = F.from_json(enclosed, f"list array<{shape}>, damage string", _STRICT_JSON)
+    seal = F.xxhash64(payload).cast("string")
+    names = F.array(seal, F.concat(seal, F.lit("!")))
+    enclosed = F.concat(
+        F.lit('{"members":{"'), seal, F.lit('":'), payload, F.lit(',"'), seal, F.lit('!":null}}')
+    )
+    parsed = F.from_json(enclosed, f"members map<string, {shape}>, damage string", _STRICT_JSON)
 
     def head(result: Column) -> Column:
-        values = result["list"]
-        return F.when(F.isnull(result["damage"]) & (F.size(values) == 2), F.get(values, 0))
+        whole = F.isnull(result["damage"]) & (F.map_keys(result["members"]) == names)
+        return F.when(whole, F.get(F.map_values(result["members"]), 0))
 
     # Passing the result through a lambda is what keeps it from being parsed once per use.
     return F.get(F.transform(F.array(parsed), head), 0)
@@ -52,9 +60,12 @@ def is_readable(payload: Column | str) -> Column:
 def readable(records: DataFrame, shape: str) -> DataFrame:
     """The records whose ``payload`` is one whole JSON object, with it parsed into ``body``.
 
-    A generator drops the others: a filter would be pushed down and parse each payload again.
+    A generator drops the others: a filter would be pushed down and parse each payload again. An
+    object that does not fit the shape, such as one beyond the size of a variant, fails the job.
     """
-    parsed = F.array_compact(F.array(parse_object("payload", shape)))
+    complaint = F.concat(F.lit("a readable payload cannot be parsed: "), F.left("payload", F.lit(200)))
+    unless_damaged = F.when(is_readable("payload"), F.raise_error(complaint))
+    parsed = F.array_compact(F.array(F.coalesce(parse_object("payload", shape), unless_damaged)))
     return records.withColumn("body", F.explode(parsed))
 
 
@@ -66,7 +77,7 @@ def filled_text(member: Column) -> Column:
 
 def filled_member(name: Column, text: Column) -> Column:
     """``filled_text`` for the member ``name`` of the row's ``payload``, already read as text."""
-    return F.when(_is_filled(text, F.from_json("payload", ALL_MEMBERS)[name]), text)
+    return F.when(_is_filled(text, F.from_json("payload", ALL_MEMBERS, UNLIMITED_JSON)[name]), text)
 
 
 def payload_if_ambiguous() -> Column:
