@@ -27,9 +27,19 @@ def surname(creator: Column | str) -> Column:
     return comparable(F.substring_index(creator, ",", 1))
 
 
-def given_name(creator: Column | str) -> Column:
-    """The first given name of ``Last, First``: one letter for initials, empty for a single name."""
+def given_names(creator: Column | str) -> Column:
+    """All ``comparable`` given names of ``Last, First M.``; empty for a single name."""
     given = F.regexp_extract(creator, r",\s*(.*)", 1)
     # Initials are also written without periods, as in "Tolkien, JRR".
-    spelled_out = F.regexp_replace(given, r"^(\p{Lu})\p{Lu}{1,2}$", "$1")
-    return F.coalesce(F.substring_index(comparable(spelled_out), " ", 1), F.lit(""))
+    spaced = F.when(given.rlike(r"^\p{Lu}{2,3}$"), F.regexp_replace(given, ".", "$0 "))
+    return F.coalesce(comparable(spaced.otherwise(given)), F.lit(""))
+
+
+def short_forms(given: Column | str) -> Column:
+    """What ``given_names`` become when later ones are dropped, or all or all later ones cut."""
+
+    def cut(kept: Column) -> Column:
+        return F.array(kept, *(F.regexp_replace(kept, rf"({start}\S)\S+", "$1") for start in ("", " ")))
+
+    beginnings = F.transform(F.split(given, " "), lambda _, n: F.call_function("substring_index", given, F.lit(" "), n + 1))
+    return F.array_except(F.flatten(F.transform(beginnings, cut)), F.array(given))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from biblake.schemas import LIBRARY
 
-# Half a year of whole weeks: enough to even out noise, short enough for growth to be straight.
-FITTED_DAYS = 26 * 7
+# Every day counts, but half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 60
 
-# A shorter history than this gives only a level; its slope would be noise.
-MIN_DAYS_FOR_TREND = 8 * 7
+# Added to the weighted squared spread of the days, which pulls a short history's slope towards zero:
+# it halves the slope of about three weeks, and hardly touches that of three months.
+SLOPE_DOUBT = 700
 
 # Imagined syncs on every weekday, which pull the pattern of a sparse history towards flat.
 WEEKDAY_DOUBT = 5
@@ -28,7 +29,7 @@ def forecast_syncs(history: DataFrame, days: int = 28, backtest: bool = False) -
         "to_date(min(synced)) AS first_day",
         f"to_date(max(synced)) - {days if backtest else 0} AS cutoff",
     )
-    calendar = f"sequence(cutoff - {FITTED_DAYS - 1}, cutoff + {days})"
+    calendar = f"sequence(least(first_day, cutoff), cutoff + {days})"
     series = (
         span.withColumn("sync_day", F.explode(F.expr(calendar)))
         .join(counts, "sync_day", "left")
@@ -38,16 +39,22 @@ def forecast_syncs(history: DataFrame, days: int = 28, backtest: bool = False) -
             "datediff(sync_day, cutoff) AS ahead",
             "coalesce(count, 0) AS actual_syncs",
             "IF(sync_day BETWEEN first_day AND cutoff, actual_syncs, NULL) AS seen",
+            f"IF(seen IS NULL, NULL, pow(2, ahead / {HALF_LIFE_DAYS})) AS weight",
         )
     )
-    # From here on there is one row per day of a fixed span, so the windows are tiny.
+    # From here on there is one row per calendar day, so the windows are tiny.
     all_days = Window.partitionBy("cutoff")
     same_weekday = Window.partitionBy("cutoff", F.weekday("sync_day"))
-    slope, level = (fit("seen", "ahead").over(all_days) for fit in (F.regr_slope, F.regr_intercept))
-    is_long = F.count("seen").over(all_days) >= MIN_DAYS_FOR_TREND
-    trend = F.when(is_long, level + slope * F.col("ahead")).otherwise(F.avg("seen").over(all_days))
+
+    def total(value: str, days: WindowSpec = all_days) -> Column:
+        return F.zeroifnull(F.expr(f"sum(weight * {value})").over(days))
+
+    centre, level = (F.try_divide(total(value), total("1")) for value in ("ahead", "seen"))
+    spread = total("ahead * ahead") - centre * total("ahead")
+    slope = (total("ahead * seen") - centre * total("seen")) / (spread + SLOPE_DOUBT)
+    trend = level + slope * (F.col("ahead") - centre)
     observed, expected = (
-        F.expr(f"sum(IF(seen IS NULL, 0, {column}))").over(same_weekday) + WEEKDAY_DOUBT
+        total(column, same_weekday) + WEEKDAY_DOUBT
         for column in ("seen", "trend")
     )
     forecast = (

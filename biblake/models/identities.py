@@ -1,10 +1,12 @@
 """Decide which creator names mean the same person, and which equal names mean different people.
 
-* A rare full name is one person, however its case, accents and middle names are written.
-* A name that chance would give to several people, and any name cut to initials, is split into
-  circles: mentions that a shared publication, venue or co-author connects.
-* A circle of initials joins the fully named person with whom it shares the most of that context,
-  or the only one who fits the initial. Where that leaves doubt, it stays a person of its own.
+* A rare full name is one person, however its case and accents are written.
+* A name that chance would give to several people, or that several are known to share, and any name
+  cut to initials, is split into circles: mentions that a publication, venue or co-author connects.
+* A person joins one whose name spells theirs out, if they share the most context with that one or
+  nobody else fits. Where that leaves doubt, they stay a person of their own.
+
+All names of a person are thus short forms of one name, and never contradict each other.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.functions.items import is_work
-from biblake.functions.names import comparable, given_name, surname
+from biblake.functions.names import comparable, given_names, short_forms, surname
 from biblake.functions.text import distinct_names
 from biblake.models.features import traits
-from biblake.operators.changes import union_all
 from biblake.operators.graphs import with_component
 from biblake.operators.joins import row_count, skew_join, with_totals
+from biblake.operators.pairs import list_product
 from biblake.operators.windows import top_rows
 from biblake.sources.scratch import materialize
 
@@ -26,120 +28,145 @@ from biblake.sources.scratch import materialize
 COMMON_FROM_NAMESAKES = 0.1
 
 _NAME = ["surname", "given"]
-_SHORT_NAME = ["surname", "initial"]
+
+# In scripts without capitals, a single character is a whole name and no initial.
+_ABBREVIATED = r"given RLIKE r'^\p{Ll}( |$)'"
+
+# Everybody has this clue, so it singles a person out only if nobody else fits a short form.
+_NO_CONTEXT = 0
 
 
 def creator_identities(items: DataFrame) -> DataFrame:
     """One row per work and creator, with the person meant and how that was ``decided_by``.
 
     ``person_id`` is the person's first mention as ``<item key>#<place>``, ``person_name`` their
-    most used fullest spelling, and ``person_mentions`` their number of rows.
-    """
-    mentions = materialize(_mentions(items))
-    marked = skew_join(mentions, materialize(_common_names(mentions)), _NAME, "left")
-    doubtful = materialize(marked.where("abbreviated OR common"))
-    circles = with_component(doubtful, "mention", _shared_context(doubtful))
-
-    rare = marked.where("NOT abbreviated AND common IS NULL").selectExpr(
-        "*", "concat(surname, ',', given) AS person", "'rare_name' AS decided_by"
-    )
-    common = circles.where("NOT abbreviated").selectExpr(
-        "*", "component AS person", "'context' AS decided_by"
-    )
-    named = materialize(union_all([rare, common]))
-    initials = circles.where("abbreviated")
-    expanded = skew_join(initials, _expansions(initials, named), "component", "left").withColumns(
-        {
-            "person": F.coalesce("person", "component"),
-            "decided_by": F.coalesce("decided_by", F.lit("unresolved")),
-        }
-    )
-    return _describe_people(union_all([named, materialize(expanded)]))
-
-
-def _mentions(items: DataFrame) -> DataFrame:
-    """Each creator of each work, with hashed ``clues``: title, venue and closest co-authors.
-
-    The closest are the first, the last and the adjacent ones, which stays linear in a large team.
+    most used spelling in full, and ``person_mentions`` their number of rows.
     """
+    # Copies of a work say nothing new, and are decided together.
     works = items.where(is_work()).select(
         "item_key",
         distinct_names("creators").alias("creators"),
-        F.transform(distinct_names("creators"), surname).alias("surnames"),
         F.array(comparable("title"), comparable("publication_title")).alias("sources"),
     )
-    closest = F.expr(
-        "transform(array_remove(array(0, place - 1, place + 1, size(surnames) - 1), place),"
-        " other -> get(surnames, other))"
+    works = materialize(with_totals(works, ["creators", "sources"], F.min("item_key").alias("byline")))
+    bylines = works.where("item_key = byline")
+    mentions = materialize(_mentions(bylines))
+    clues = materialize(_clues(bylines, mentions))
+
+    doubtful = materialize(_doubtful_names(mentions))
+    edges = _shared_context(skew_join(clues, doubtful, _NAME, "left_semi"))
+    circles = with_component(skew_join(mentions, doubtful, _NAME, "left"), "mention", edges)
+    people = circles.selectExpr(
+        *mentions.columns,
+        "IF(doubtful, component, concat(surname, ',', given)) AS person",
+        f"IF({_ABBREVIATED}, 'unresolved', IF(doubtful, 'context', 'rare_name')) AS decided_by",
     )
-    mentions = works.selectExpr("*", "posexplode(creators) AS (place, creator)").select(
-        "item_key",
+    people = _joined(people, clues, _middle_name_offers(people))
+    people = _joined(people, clues, _offers(people.where(f"NOT {_ABBREVIATED}")).where(_ABBREVIATED))
+    return _describe_people(skew_join(works.select("item_key", "byline"), people, "byline"))
+
+
+def _mentions(bylines: DataFrame) -> DataFrame:
+    return bylines.selectExpr("byline", "posexplode(creators) AS (place, creator)").select(
+        "byline",
         "creator",
-        F.expr("concat(item_key, '#', place + 1) AS mention"),
-        F.expr("coalesce(surnames[place], creator) AS surname"),
-        given_name("creator").alias("given"),
-        traits("sources", closest).alias("clues"),
+        F.expr("concat(byline, '#', place + 1) AS mention"),
+        F.coalesce(surname("creator"), "creator").alias("surname"),
+        given_names("creator").alias("given"),
     )
-    # In scripts without capitals, a single character is a whole name and no initial.
-    abbreviated = F.col("given").rlike(r"^\p{Ll}$")
-    return mentions.withColumns({"initial": F.substring("given", 1, 1), "abbreviated": abbreviated})
 
 
-def _common_names(mentions: DataFrame) -> DataFrame:
-    """The full names that would have namesakes if family and given names combined at random."""
-    names = mentions.where("NOT abbreviated AND given <> ''").select(*_NAME).distinct()
-    counted = names
-    for part in _NAME:
+def _clues(bylines: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each mention with the hash of its title, of its venue, and of every co-author's surname."""
+    lists = bylines.select(
+        F.expr("transform(creators, (_, place) -> concat(byline, '#', place + 1)) AS mentions"),
+        traits(F.transform("creators", surname), "sources").alias("clues"),
+    )
+    pairs = list_product(materialize(lists), "mentions", "clues").toDF("mention", "clue")
+    named = pairs.join(mentions.select("mention", *_NAME), "mention")
+    return named.where(~F.array_contains(traits(F.array("surname")), F.col("clue")))
+
+
+def _doubtful_names(mentions: DataFrame) -> DataFrame:
+    """Initials, names with rival middle names, and names that random pairing would repeat."""
+    forms = mentions.where("given <> ''").select(*_NAME).distinct()
+    forms = forms.selectExpr("*", "substring_index(given, ' ', 1) AS first")
+    middle = F.expr("count(DISTINCT left(get(split(given, ' '), 1), 1)) AS middle_initials")
+    counted = names = forms.where(f"NOT {_ABBREVIATED}").groupBy("surname", "first").agg(middle)
+    for part in ("surname", "first"):
         others = names.groupBy(part).agg((F.count("*") - 1).alias(f"same_{part}"))
         counted = skew_join(counted, others, part)
-    namesakes = F.col("same_surname") / row_count(names) * F.col("same_given")
-    return counted.where(namesakes >= COMMON_FROM_NAMESAKES).selectExpr(*_NAME, "true AS common")
+    namesakes = F.col("same_surname") / row_count(names) * F.col("same_first")
+    common = counted.where((namesakes >= COMMON_FROM_NAMESAKES) | (F.col("middle_initials") > 1))
+    doubtful = forms.join(common, ["surname", "first"], "left_semi").unionByName(forms.where(_ABBREVIATED))
+    return doubtful.selectExpr(*_NAME, "true AS doubtful")
 
 
-def _shared_context(mentions: DataFrame) -> DataFrame:
+def _shared_context(clues: DataFrame) -> DataFrame:
     """Edges from each mention to the first mention of the same name with the same clue."""
-    clues = mentions.selectExpr(*_NAME, "mention AS source", "explode(clues) AS clue")
-    edges = with_totals(clues, [*_NAME, "clue"], F.min("source").alias("target"))
-    return materialize(edges.where("source <> target").select("source", "target").distinct())
+    edges = with_totals(clues, [*_NAME, "clue"], F.min("mention").alias("target"))
+    return materialize(edges.where("mention <> target").selectExpr("mention AS source", "target").distinct())
 
 
-def _expansions(initials: DataFrame, named: DataFrame) -> DataFrame:
-    """The fully named ``person`` of each circle of initials for which one stands out."""
+def _offers(people: DataFrame) -> DataFrame:
+    """Each name as ``fuller``, with every ``given`` that is short for it."""
+    names = people.selectExpr("surname", "given AS fuller").distinct()
+    return names.withColumn("given", F.explode(short_forms("fuller"))).withColumn("sure", F.lit(True))
 
-    def sole_person(rows: DataFrame, *by: str) -> DataFrame:
-        bounds = F.min("person").alias("person"), F.max("person").alias("last")
-        return rows.groupBy(*by).agg(*bounds).where("person = last").drop("last")
 
-    def by_clue(rows: DataFrame) -> DataFrame:
-        # Everybody has the clue 0, so it singles a person out only if nobody else fits the initial.
-        return rows.withColumn("clue", F.explode(F.array_append("clues", 0)))
+def _middle_name_offers(people: DataFrame) -> DataFrame:
+    """The ``_offers`` that add only middle names, from names to which no other adds any.
 
-    key = [*_SHORT_NAME, "clue"]
+    Initials might yet belong to a name in full, so a lack of rivals here is not ``sure`` for them.
+    """
+    offers = _offers(people).where("substring_index(given, ' ', 1) = substring_index(fuller, ' ', 1)")
+    fullest = offers.join(offers.selectExpr("surname", "given AS fuller"), ["surname", "fuller"], "left_anti")
+    return fullest.withColumn("sure", ~F.expr(_ABBREVIATED))
+
+
+def _joined(people: DataFrame, clues: DataFrame, offers: DataFrame) -> DataFrame:
+    """Let each person become the one with a ``fuller`` name who stands out by shared clues."""
+    person = people.select("mention", "person", *_NAME)
+    seen = person.join(clues.select("mention", "clue"), "mention")
+    known = materialize(seen.union(person.withColumn("clue", F.lit(_NO_CONTEXT))).drop("mention").distinct())
+    candidate = F.struct("person", "fuller")
+    sole = (
+        skew_join(known.withColumnRenamed("given", "fuller"), offers, ["surname", "fuller"])
+        .where(f"sure OR clue <> {_NO_CONTEXT}")
+        .groupBy(*_NAME, "clue")
+        .agg(F.min(candidate).alias("candidate"), F.max(candidate).alias("last"))
+        .where("candidate = last")
+    )
     votes = (
-        skew_join(by_clue(initials), sole_person(by_clue(named), *key), key)
-        .groupBy("component", "person")
-        .agg(F.count("*").alias("votes"), F.expr("any(clue = 0) AS unrivalled"))
+        skew_join(known, sole, [*_NAME, "clue"])
+        .groupBy("person", "candidate")
+        .agg(F.count("*").alias("votes"), F.expr(f"any(clue = {_NO_CONTEXT}) AS unrivalled"))
     )
     leaders = (
-        top_rows(votes, ["component"], [F.desc("votes"), "person"], 2, "rank")
-        .groupBy("component")
+        top_rows(votes, ["person"], [F.desc("votes"), "candidate"], 2, "rank")
+        .groupBy("person")
         .agg(
-            F.min_by("person", "rank").alias("person"),
-            F.expr("IF(any(unrivalled), 'only_candidate', 'context') AS decided_by"),
+            F.min_by("candidate", "rank").alias("leader"),
+            F.expr("IF(any(unrivalled), 'only_candidate', 'context') AS reason"),
             F.expr("count(*) = 1 OR max(votes) > min(votes) AS clear"),
         )
     )
-    return leaders.where("clear").drop("clear")
+    changes = {"person": "leader.person", "given": "leader.fuller", "decided_by": "reason"}
+    joined = skew_join(people, leaders.where("clear"), "person", "left").withColumns(
+        {name: F.coalesce(change, name) for name, change in changes.items()}
+    )
+    return materialize(joined.select(*people.columns))
 
 
 def _describe_people(mentions: DataFrame) -> DataFrame:
     people = (
-        mentions.groupBy("person", "abbreviated", "creator")
+        mentions.groupBy("person", "creator")
         .agg(F.count("*").alias("uses"), F.min("mention").alias("first_mention"))
+        .withColumn("given", given_names("creator"))
         .groupBy("person")
         .agg(
             F.min("first_mention").alias("person_id"),
-            F.expr("min(struct(abbreviated, -uses, creator)).creator AS person_name"),
+            F.expr(f"min(struct({_ABBREVIATED}, -uses, creator)).creator AS person_name"),
             F.sum("uses").alias("person_mentions"),
         )
     )

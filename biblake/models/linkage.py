@@ -1,9 +1,8 @@
 """Link works without a DOI, PMID or PMCID to other records of the same publication.
 
-Works that agree on some combination of title, creators, date and venue form a block. Each is
-compared with the block's best record only, never with all others, so a publication with a million
-copies costs a million comparisons. Every block has finer ones, in which works that disagree with
-its best record still meet each other.
+Works that agree in everything that is compared count as one record, so a publication with a million
+copies costs no more than its variants. Records that agree on some combination of title words,
+creators, date and venue form a block, and all records of a block are compared, tile by tile.
 """
 
 from __future__ import annotations
@@ -14,21 +13,22 @@ from pyspark.sql import functions as F
 from biblake.functions.items import is_work
 from biblake.functions.names import comparable, surname
 from biblake.functions.text import distinct_names, first_match, publication_year
-from biblake.operators.joins import skew_join
+from biblake.operators.joins import skew_join, with_totals
+from biblake.operators.pairs import group_pairs
 from biblake.operators.trees import tops
 from biblake.operators.windows import top_rows
 from biblake.reports.publications import identifier_list
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
 
+# Besides these, every two consecutive title words form a block with the first creator.
 BLOCKS = (
-    ("title",),
-    ("title", "lead"),
-    ("title", "year"),
-    ("title", "lead", "year"),
+    ("long_title",),
+    ("title", "year", "venue"),
+    ("title", "year", "page"),
+    ("title", "team"),
     ("team", "year"),
-    ("team", "date"),
-    ("team", "date", "venue"),
+    ("team", "venue", "page"),
     ("venue", "year", "page"),
 )
 
@@ -36,29 +36,35 @@ BLOCKS = (
 MIN_EVIDENCE = 6
 
 # What each attribute says for or against a match. One that either record lacks says nothing, and
-# a contradiction in title, first creator or year outweighs everything else.
+# a contradiction in title, creators or year outweighs everything else. A title is enough by itself
+# only from eight words on.
 _EVIDENCE = {
     "title": """
-        CASE WHEN title = best.title THEN IF(regexp_count(title, ' ') >= 3, 6, 3)
-             WHEN levenshtein(title, best.title, int(least(length(title) / 15, 3))) >= 0
-                  AND numbering = best.numbering THEN 3
+        CASE WHEN title = best.title THEN least(3 + title_words DIV 4 * 2, 6)
+             WHEN {title_alike} OR (title = main OR best.title = best.main) AND {main_alike}
+                  THEN IF(least(title_words, best.title_words) >= 4, 4, 3)
              WHEN title <> best.title THEN -20 END
     """,
     "creators": """
-        CASE WHEN team = best.team THEN IF(contains(team, ';'), 3, 2)
-             WHEN lead = best.lead THEN 1
-             WHEN lead <> best.lead THEN -20 END
+        CASE WHEN team = best.team THEN IF(size(team) > 1, 3, 2)
+             WHEN arrays_overlap(team, best.team) THEN least(size(array_intersect(team, best.team)), 2)
+             WHEN levenshtein(lead, best.lead, 1) < 0 THEN -20 END
     """,
     "date": """
         CASE WHEN year = best.year THEN IF(date = best.date AND length(date) > 5, 2, 1)
-             WHEN year <> best.year THEN -20 END
+             WHEN year <> best.year THEN IF(abs(year - best.year) = 1, -2, -20) END
     """,
     "venue": "CASE WHEN venue = best.venue THEN 1 WHEN venue <> best.venue THEN -1 END",
     "page": "CASE WHEN page = best.page THEN 2 WHEN page <> best.page THEN -4 END",
 }
 
-# Numbers, Roman numerals and single letters: what tells the parts of a series apart.
-_NUMBERING = r"\d+|\b[ivx]+\b|\b[a-z]\b"
+# Alike but for typing errors. Numbers, Roman numerals and single letters tell the parts of a series
+# apart, and must agree.
+_ALIKE = r"""(
+    levenshtein({0}, best.{0}, int(least(length({0}) / 12, 4))) >= 0
+    AND regexp_extract_all({0}, r'{1}', 0) = regexp_extract_all(best.{0}, r'{1}', 0)
+)"""
+_NUMBERING = r"\d+|(?<!\S)(?:[ivx]+|[a-z])(?!\S)"
 
 
 def link_unidentified(items: DataFrame) -> DataFrame:
@@ -66,85 +72,129 @@ def link_unidentified(items: DataFrame) -> DataFrame:
 
     ``publication_key`` is that record, the work itself if it matches no better one, and
     ``identifiers`` are the record's. ``matched_key`` is the record that the work was found to
-    match, with the total ``evidence`` and the attributes that it ``matched_on``.
+    match, with the total ``evidence`` and the attributes that it ``matched_on``. A work that matches
+    differently identified records equally well is linked to none of them.
     """
-    records = materialize(_records(items))
-    links = materialize(_best_links(records))
-    heads = tops(links.selectExpr("item_key AS node", "matched_key AS parent"))
-    return (
-        records.where("unidentified")
-        .select("item_key", LIBRARY)
-        .join(links, "item_key", "left")
-        .join(heads.toDF("item_key", "head"), "item_key", "left")
-        .withColumn("publication_key", F.coalesce("head", "item_key"))
-        .join(records.selectExpr("item_key AS publication_key", "identifiers"), "publication_key")
-        .select("item_key", LIBRARY, "publication_key", "identifiers", *links.columns[1:])
+    works = materialize(_described(items))
+    records = materialize(_records(works))
+    matches = materialize(_matches(records))
+    links = materialize(_best_links(matches.where("record_key <> matched_key")))
+    heads = tops(links.selectExpr("record_key AS node", "matched_key AS parent"))
+
+    # Copies of a record that links to no other still link to it, if it says enough about itself.
+    alone = matches.where("record_key = matched_key").join(links, "record_key", "left_anti")
+    resolved = (
+        links.unionByName(alone.select(*links.columns))
+        .join(heads.toDF("record_key", "head"), "record_key", "left")
+        .withColumn("head", F.coalesce("head", "record_key"))
+        .join(records.select("record_key", "digest"), "record_key")
     )
-
-
-def _records(items: DataFrame) -> DataFrame:
-    described = items.where(is_work()).select(
+    resolved = skew_join(resolved, records.selectExpr("record_key AS head", "identifiers"), "head")
+    unidentified = works.where("size(identifiers) = 0").select("item_key", LIBRARY, "digest")
+    return skew_join(unidentified, resolved, "digest", "left").selectExpr(
         "item_key",
         LIBRARY,
-        identifier_list().alias("identifiers"),
-        comparable("title").alias("title"),
-        F.array_compact(F.transform(distinct_names("creators"), surname)).alias("surnames"),
-        comparable("date").alias("date"),
-        publication_year("date").alias("year"),
-        comparable("publication_title").alias("venue"),
-        first_match("pages", r"\d+").alias("page"),
+        "coalesce(head, item_key) AS publication_key",
+        "coalesce(identifiers, array()) AS identifiers",
+        *(f"IF(matched_key <> item_key, {name}, NULL) AS {name}" for name in links.columns[1:]),
     )
-    derived = {
-        "unidentified": F.size("identifiers") == 0,
-        "numbering": F.regexp_extract_all("title", F.lit(_NUMBERING), 0),
-        "lead": F.get("surnames", 0),
-        "team": F.expr("nullif(array_join(sort_array(surnames), ';'), '')"),
+
+
+def _described(items: DataFrame) -> DataFrame:
+    """Each work's comparable attributes, and their ``digest``."""
+    attributes = {
+        "identifiers": identifier_list(),
+        "title": comparable("title"),
+        "main": comparable(F.substring_index("title", ":", 1)),
+        "surnames": F.array_compact(F.transform(distinct_names("creators"), surname)),
+        "date": comparable("date"),
+        "year": publication_year("date"),
+        "venue": comparable("publication_title"),
+        "page": first_match("pages", r"\d+"),
     }
-    return described.withColumns(derived).drop("surnames")
+    described = items.where(is_work()).withColumns(attributes)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*attributes)))).alias("digest")
+    return described.select("item_key", LIBRARY, *attributes, digest)
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Each unidentified work with the best record (``matched_key``) of each of its blocks.
+def _records(works: DataFrame) -> DataFrame:
+    """The distinct descriptions, each under its first work's key, with blocks and ``standing``.
 
-    A record is better if it is identified, has a title, or lacks less. Links only ever lead to
-    better records, so they form trees, with at most one identified record at the top of each.
+    A record stands higher if it is identified, has a title, or lacks less. Links only ever lead
+    upwards, so they form trees, with at most one identified record at the top of each.
     """
 
     def block_key(number: int, attributes: tuple[str, ...]) -> Column:
         complete = " AND ".join(f"{name} IS NOT NULL" for name in attributes)
         return F.when(F.expr(complete), F.xxhash64(F.lit(number), *attributes))
 
-    keys = F.array_compact(F.array(*(block_key(*block) for block in enumerate(BLOCKS))))
-    members = records.withColumn("blocks", keys).selectExpr(
-        "item_key",
-        "unidentified",
-        "struct(unidentified, title IS NULL, -size(blocks), item_key) AS standing",
-        "explode(blocks) AS block",
-    )
-    shared = members.groupBy("block").agg(
-        F.min("standing").alias("best"), F.count("*").alias("size")
-    )
+    shingles = F.expr("""
+        transform(slice(words, 2, size(words)), (word, n) -> xxhash64(lead, words[n], word))
+    """)
     return (
-        skew_join(members.where("unidentified"), shared.where("size > 1"), "block")
-        .where("item_key <> best.item_key")
-        .selectExpr("item_key", "best.item_key AS matched_key", "best AS standing")
-        .distinct()
+        works.groupBy(*works.drop("item_key", LIBRARY).columns)
+        .agg(F.min("item_key").alias("record_key"))
+        .selectExpr(
+            "*",
+            "size(identifiers) = 0 AS unidentified",
+            "get(surnames, 0) AS lead",
+            "IF(lead IS NULL, NULL, sort_array(surnames)) AS team",
+            "split(title, ' ') AS words",
+            "size(words) AS title_words",
+            "IF(title_words >= 4, title, NULL) AS long_title",
+        )
+        .withColumn("blocks", F.array_compact(F.array(*(block_key(*b) for b in enumerate(BLOCKS)))))
+        .withColumn("standing", F.expr("(unidentified, title IS NULL, -size(blocks), record_key)"))
+        .withColumn("shingles", F.when(F.isnotnull("lead"), shingles))
+        .withColumn("blocks", F.array_union("blocks", F.coalesce("shingles", F.array())))
+        .drop("surnames", "words", "shingles", "long_title")
     )
 
 
-def _best_links(records: DataFrame) -> DataFrame:
-    """Each unidentified work's best candidate among those for which the evidence suffices."""
-    others = records.selectExpr("item_key AS matched_key", "struct(*) AS best")
-    weights = {f"{name}_weight": F.zeroifnull(F.expr(rule)) for name, rule in _EVIDENCE.items()}
+def _matches(records: DataFrame) -> DataFrame:
+    """Each unidentified record with the higher ones, and itself, for which the evidence suffices."""
+    members = records.select("standing", F.explode("blocks").alias("block"))
+    sizes = F.count("*").alias("size"), F.bool_or("standing.unidentified").alias("open")
+    shared = materialize(with_totals(members, ["block"], *sizes).where("size > 1 AND open"))
+    candidates = (
+        group_pairs(shared, ["block"], F.col("standing"), "size")
+        .where("second.unidentified")
+        .selectExpr("second.record_key", "first.record_key AS matched_key")
+        .distinct()
+        .union(records.where("unidentified").select("record_key", "record_key"))
+    )
+    alike = {f"{name}_alike": _ALIKE.format(name, _NUMBERING) for name in ("title", "main")}
+    weights = {
+        f"{name}_weight": F.zeroifnull(F.expr(rule.format(**alike))) for name, rule in _EVIDENCE.items()
+    }
     in_favour = ", ".join(f"IF({name}_weight > 0, '{name}', NULL)" for name in _EVIDENCE)
-    matches = (
-        skew_join(_candidates(records), others, "matched_key")
-        .join(records, "item_key")
+    compared = records.drop("blocks", "digest")
+    others = compared.selectExpr("record_key AS matched_key", "struct(*) AS best")
+    return (
+        skew_join(skew_join(candidates, others, "matched_key"), compared, "record_key")
         .withColumns(weights)
-        .withColumn("evidence", F.expr(" + ".join(weights)))
+        .selectExpr(
+            "record_key",
+            "matched_key",
+            f"{' + '.join(weights)} AS evidence",
+            f"array_compact(array({in_favour})) AS matched_on",
+            "best.standing",
+            "best.identifiers",
+        )
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
+
+
+def _best_links(matches: DataFrame) -> DataFrame:
+    """Each record's best match, unless one with other identifiers has as much evidence."""
     order = ["standing.unidentified", F.desc("evidence"), "standing"]
-    return top_rows(matches, ["item_key"], order, 1, "rank").selectExpr(
-        "item_key", "matched_key", "evidence", f"array_compact(array({in_favour})) AS matched_on"
-    )
+    best = top_rows(matches, ["record_key"], order, 1, "rank")
+    rivals = matches.selectExpr("record_key", "evidence", "identifiers AS rival")
+    contradicts = """
+        NOT arrays_overlap(identifiers, rival) AND exists(identifiers, ours -> exists(
+            rival, theirs -> substring_index(ours, ':', 1) = substring_index(theirs, ':', 1)
+        ))
+    """
+    tied = skew_join(rivals, best, ["record_key", "evidence"]).where(contradicts)
+    clear = best.join(tied.select("record_key"), "record_key", "left_anti")
+    return clear.select("record_key", "matched_key", "evidence", "matched_on")

@@ -14,7 +14,7 @@ from biblake.models.forecast import forecast_syncs
 from biblake.models.item_types import predict_item_types
 from biblake.models.linkage import link_unidentified
 from biblake.models.recommendations import recommend
-from biblake.sources.tables import read_items, read_state
+from biblake.sources.tables import read_imported_works, read_items, read_state
 
 
 def predict_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,21 @@ def creator_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_unidentified_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each work without a DOI, PMID or PMCID to the best record of its publication."""
     return link_unidentified(read_items(spark, data_dir))
+
+
+def imported_creator_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each creator of each entry from a reference list the person that the name stands for."""
+    people = identities.creator_identities(read_imported_works(spark, data_dir))
+    return people.selectExpr("bigint(item_key) AS entry_id", "* EXCEPT (item_key)")
+
+
+def link_imported_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each unidentified entry from a reference list to the best entry of its publication."""
+    return link_unidentified(read_imported_works(spark, data_dir)).selectExpr(
+        "bigint(item_key) AS entry_id",
+        "bigint(publication_key) AS publication_entry",
+        "identifiers",
+        "bigint(matched_key) AS matched_entry",
+        "evidence",
+        "matched_on",
+    )

@@ -1,7 +1,8 @@
-"""Recommend to a library what libraries with the same interests hold.
+"""Recommend to a library what its holdings lead to.
 
-A library's interests are the most characteristic words of its titles. Going through interests
-keeps the work linear: neither libraries nor publications are ever paired with each other.
+Every holding leads to *charts* of publications: one for each word of its title, its creators, its
+automatic tags and its venue; and, through its other holders, to those of kindred libraries. Going
+through charts keeps the work linear: neither libraries nor publications are ever all paired.
 """
 
 from __future__ import annotations
@@ -10,56 +11,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.functions.text import words
+from biblake.models.features import traits
 from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import count_up
 from biblake.operators.windows import number_rows, top_rows
 from biblake.reports.publications import works_with_doi
 from biblake.schemas import LIBRARY
-from biblake.sources.scratch import materialize, materialize_measuring
+from biblake.sources.scratch import materialize
 
-INTERESTS = 5
-
-# Imagined further libraries in every interest, which keep tiny ones from looking unanimous.
+# Imagined further entries of every chart and library, which keep tiny ones from looking unanimous.
 DOUBT = 10
 
-# The interest of all libraries; through it, every publication has a score for every library.
-_EVERYTHING = ""
+# Libraries are kindred if this share of the larger one's holdings leads from one to the other.
+MIN_KINSHIP = 0.01
+
+# The trait of all works; through it, every publication has a score for every library.
+_ANY_WORK = 0
 
 
 def recommend(works: DataFrame, count: int = 5) -> DataFrame:
     """For each library with DOIs, the ``count`` DOIs that it lacks with the highest score.
 
-    A DOI's score is the greatest share of libraries holding it, over the library's interests.
+    A DOI's score is its greatest ``share`` of a chart times the library's ``weight`` on that chart.
     """
-    holdings = materialize(works_with_doi(works).select(LIBRARY, "clean_doi").distinct())
-    interests = materialize(_interests(works, holdings))
-    holders = holdings.join(interests, LIBRARY).groupBy("interest", "clean_doi").count()
-    charts = number_rows(holders, ["interest"], [F.desc("count"), "clean_doi"], "place")
-
-    # A library can hold no more than ``held`` entries of a chart, so the best that it lacks are
-    # certain to be among the first ``held + count``.
-    memberships = with_totals(interests, ["interest"], F.count("*").alias("members"))
-    places = count_up(memberships, F.col("held") + count, "place")
+    described = works_with_doi(works)
+    holdings = described.select(LIBRARY, "clean_doi").distinct()
+    for key, name in ((LIBRARY, "held"), ("clean_doi", "holders")):
+        holdings = materialize(with_totals(holdings, [key], F.count("*").alias(name)))
+    interests, entries = (
+        by_trait.unionByName(by_kinship)
+        for by_trait, by_kinship in zip(_trait_charts(described), _kindred_charts(holdings))
+    )
+    charts = number_rows(entries, ["chart"], [F.desc("share"), "clean_doi"], "place")
+
+    # A library holds at most ``known`` entries of a chart, so the best that it lacks are certain to
+    # be among the first ``known + count``.
     scores = (
-        skew_join(places, charts, ["interest", "place"])
+        skew_join(count_up(interests, F.col("known") + count, "place"), charts, ["chart", "place"])
         .groupBy(LIBRARY, "clean_doi")
-        .agg(F.expr(f"max(count / (members + {DOUBT})) AS score"))
+        .agg(F.expr("max(weight * share) AS score"))
         .join(holdings, [LIBRARY, "clean_doi"], "left_anti")
     )
     best = top_rows(scores, [LIBRARY], [F.desc("score"), "clean_doi"], count, "recommendation_rank")
     return best.select(LIBRARY, "recommendation_rank", "clean_doi", "score")
 
 
-def _interests(works: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Each library with holdings, once per interest, with the number of DOIs it has (``held``)."""
-    sizes, libraries = materialize_measuring(
-        holdings.groupBy(LIBRARY).agg(F.count("*").alias("held")), F.count("*")
+def _trait_charts(works: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The libraries' interests in traits, and each trait's publications by their holders."""
+    shown = traits(words("title"), "creators", "automatic_tags", F.array("publication_title"))
+    chart = F.explode(F.array_append(shown, _ANY_WORK)).alias("chart")
+    uses = materialize(works.select(LIBRARY, "clean_doi", chart).distinct())
+    own = with_totals(uses.groupBy(LIBRARY, "chart").count(), [LIBRARY], F.max("count").alias("held"))
+    listed = uses.groupBy("chart", "clean_doi").count()
+    listed = with_totals(listed, ["chart"], F.sum("count").alias("total"))
+    return (
+        own.selectExpr(LIBRARY, "chart", "count / (held + 2) AS weight", "count AS known"),
+        listed.selectExpr("chart", "clean_doi", f"count / (total + {DOUBT}) AS share"),
+    )
+
+
+def _kindred_charts(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The libraries' interests in one another, and each library's holdings by their holders.
+
+    The holders of a publication stand in a ring of random order, and each leads to the next. That is
+    one step per holding, and a rare publication is far likelier to connect two libraries than one
+    that everybody has. A single step between two libraries is put down to chance.
+    """
+    ring = number_rows(holdings, ["clean_doi"], [F.xxhash64("clean_doi", LIBRARY)], "seat")
+    following = ring.select(
+        "clean_doi",
+        F.expr("pmod(seat - 2, holders) + 1 AS seat"),
+        F.xxhash64(LIBRARY).alias("chart"),
+        F.col("held").alias("other_held"),
+    )
+    interests = (
+        ring.where("holders > 1")
+        .join(following, ["clean_doi", "seat"])
+        .groupBy(LIBRARY, "chart", "held", "other_held")
+        .agg(F.expr(f"(count(*) - 1) / (greatest(held, other_held) + {DOUBT}) AS weight"))
+        .where(F.col("weight") >= MIN_KINSHIP)
+        .selectExpr(LIBRARY, "chart", "weight", "least(held, other_held) AS known")
     )
-    title_words = works.withColumn("interest", F.explode(F.array_distinct(words("title"))))
-    uses = skew_join(title_words.groupBy(LIBRARY, "interest").count(), sizes, LIBRARY)
-    # TF-IDF, but zero for a word that no other library shares.
-    weight = F.expr(f"(1 + ln(count)) * ln({libraries} / users) * sign(users - 1)")
-    weighted = with_totals(uses, ["interest"], F.count("*").alias("users"))
-    own = top_rows(weighted, [LIBRARY], [weight.desc(), "interest"], INTERESTS, "rank")
-    common = sizes.withColumn("interest", F.lit(_EVERYTHING))
-    return common.unionByName(own.select(*common.columns))
+    share = F.expr("holders / (holders + 1) AS share")
+    return interests, holdings.select(F.xxhash64(LIBRARY).alias("chart"), "clean_doi", share)

@@ -7,32 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblake.functions.names import comparable
 from biblake.functions.text import distinct_names, distinct_values
 from biblake.models.features import text_words, traits
-from biblake.operators.changes import latest, union_all
-from biblake.operators.joins import skew_join
+from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.windows import top_rows
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
 
 # Imagined counter-examples for every rule, which keep rare traits from looking certain. Rules
 # about collections rest on a single library's works, and must make do with less evidence.
-TAG_DOUBT = 15
+TAG_DOUBT = 30
 COLLECTION_DOUBT = 1
 
+# A rule is a trait's say for a label if it holds this often; each trait's best rules always count.
+MIN_CONFIDENCE = 0.02
+
+# Rules are combined by this norm of their confidences. The traits of a work are far from
+# independent, so the strongest rules lead and the others only add weight.
+_NORM = 4
+
 # The trait of all works. Its rules name the commonest labels, for works that resemble no other.
 _ANY_WORK = 0
 
 
 def suggest_tags(works: DataFrame, count: int = 3) -> DataFrame:
     """For each ``held_out`` work, the ``count`` manual tags that the other works make likeliest."""
-    # A work that was copied along with its tags is no new evidence for them.
-    tagged = works.where("NOT held_out").withColumn("labels", distinct_names("tags"))
-    originals = latest(tagged, ["title", "date", "labels"], ["item_key"])
-    examples = union_all([originals, works.where("held_out")])
+    labelled = works.withColumn("labels", F.when(~F.col("held_out"), distinct_names("tags")))
     context = F.array(LIBRARY, "publication_title")
-    lists = (text_words(), "automatic_tags", "creators", "collections", context)
-    described = examples.select("item_key", "held_out", traits(*lists).alias("traits"), "labels")
+    shown = traits(text_words(), "automatic_tags", "creators", "collections", context)
+    described = labelled.select("item_key", "held_out", shown.alias("traits"), "labels")
+    described = described.join(_copy_counts(labelled.where("NOT held_out")), "item_key", "left")
     suggested = _likeliest_labels(described, [], count, TAG_DOUBT)
     return suggested.selectExpr("item_key", "rank AS suggestion_rank", "label AS tag", "score")
 
@@ -51,33 +56,47 @@ def suggest_collections(works: DataFrame, collections: DataFrame) -> DataFrame:
         works.join(filed, "item_key", "left")
         .where("held_out OR labels IS NOT NULL")
         .select("item_key", LIBRARY, "held_out", traits(*lists).alias("traits"), "labels")
+        .withColumn("copies", F.lit(1))
     )
     suggested = _likeliest_labels(described, [LIBRARY], 1, COLLECTION_DOUBT)
     return suggested.selectExpr("item_key", LIBRARY, "label AS suggested_key", "score")
 
 
+def _copy_counts(works: DataFrame) -> DataFrame:
+    """Per work, its ``copies``: the most works that share its labels and one sign of its identity.
+
+    A work that was copied along with its tags is no new evidence for them, even if slightly altered.
+    """
+    origin = F.to_json(F.struct("creators", "date", "publication_title"))
+    signs = (comparable("title"), comparable("abstract_note"), origin)
+    sign = F.explode(traits(*map(F.array, signs))).alias("sign")
+    signed = works.select("item_key", F.xxhash64("labels").alias("labels"), sign)
+    counted = with_totals(signed, ["labels", "sign"], F.count("*").alias("copies"))
+    return counted.groupBy("item_key").agg(F.max("copies").alias("copies"))
+
+
 def _likeliest_labels(works: DataFrame, scope: Sequence[str], count: int, doubt: int) -> DataFrame:
-    """Score each label for a held-out work by the most confident rule that one of its traits has.
+    """Score each label for a held-out work by the rules that its traits have for it.
 
-    As the score is a maximum, a work's best labels are always among the best of its single traits.
-    Keeping only those loses nothing, and spares common traits from meeting every label.
+    The ``copies`` of a training work share one vote. Sums are decimal, and so the same in any order.
     """
     trait = [*scope, "trait"]
     shown = materialize(works).withColumn("trait", F.explode(F.array_append("traits", _ANY_WORK)))
     training = shown.where("NOT held_out")
-    hits = (
-        training.withColumn("label", F.explode("labels"))
-        .groupBy(*trait, "label")
-        .agg(F.count("*").alias("hits"))
-    )
-    rules = (
-        top_rows(hits, trait, [F.desc("hits"), "label"], count, "rank")
-        .join(training.groupBy(*trait).count(), trait)
-        .selectExpr(*trait, "label", f"hits / (count + {doubt}) AS confidence")
+    votes = F.expr("double(sum(CAST(1 / copies AS decimal(18, 12))))")
+    hits = training.withColumn("label", F.explode("labels")).groupBy(*trait, "label")
+    support = training.groupBy(*trait).agg(votes.alias("support"))
+    rules = materialize(
+        skew_join(hits.agg(votes.alias("hits")), support, trait).selectExpr(
+            *trait, "label", f"hits / (support + {doubt}) AS confidence"
+        )
     )
+    is_confident = F.col("confidence") >= MIN_CONFIDENCE
+    best = top_rows(rules, trait, [F.desc("confidence"), "label"], count, "rank").drop("rank")
+    strength = f"sum(CAST(pow(confidence, {_NORM}) AS decimal(38, 28)))"
     scores = (
-        skew_join(shown.where("held_out"), rules, trait)
+        skew_join(shown.where("held_out"), rules.where(is_confident).union(best.where(~is_confident)), trait)
         .groupBy("item_key", *scope, "label")
-        .agg(F.max("confidence").alias("score"))
+        .agg(F.expr(f"pow({strength}, 1 / {_NORM}) AS score"))
     )
     return top_rows(scores, ["item_key"], [F.desc("score"), "label"], count, "rank")

@@ -15,15 +15,17 @@ from biblake.sources.scratch import materialize_measuring
 # Terms are hashed, which fixes the size of the model whatever the vocabulary.
 HASHED_TERMS = 1 << 15
 
-ITERATIONS = 8
 SEED = 7
 
 # Cosine distance is undefined for a text without a usable term, so every text gets this much.
 _BASE_WEIGHT = 1e-3
 
 
-def topic_groups(items: DataFrame, topics: int = 20) -> DataFrame:
-    """The ``topic`` of each work with a title or abstract, from these and its automatic tags."""
+def topic_groups(items: DataFrame, topics: int = 20, iterations: int = 8) -> DataFrame:
+    """The ``topic`` of each work with a title or abstract, from these and its automatic tags.
+
+    All works are learned from, in at most ``iterations`` passes.
+    """
     terms = F.array_union(text_words(), words(F.concat_ws(" ", "automatic_tags")))
     works = items.where(is_work() & F.expr("title <> '' OR abstract_note <> ''")).select(
         "item_key", "publication_title", terms.alias("terms"), F.lit(_BASE_WEIGHT).alias("base")
@@ -44,7 +46,7 @@ def topic_groups(items: DataFrame, topics: int = 20) -> DataFrame:
     # Short texts are nearly all equally far apart, and from the default k-means|| start one
     # centre swallows most of them. Single texts as first centres begin on an equal footing.
     clustering = KMeans(
-        k=topics, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=SEED
+        k=topics, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=SEED
     )
     model = clustering.fit(vectors(texts)).setPredictionCol("topic")
     return model.transform(vectors(works)).select("item_key", "publication_title", "topic")

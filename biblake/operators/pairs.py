@@ -37,7 +37,7 @@ def group_pairs(rows: DataFrame, by: Sequence[str], member: Column, size: str) -
     tile = [*by, "_across", "_down"]
     left = rows.select(*by, member.alias("first"), own.alias("_across"), every.alias("_down"))
     right = rows.select(*by, member.alias("second"), every.alias("_across"), own.alias("_down"))
-    paired = _spread(left, *tile).join(_spread(right, *tile).hint("merge"), tile)
+    paired = spread(left, *tile).join(spread(right, *tile).hint("merge"), tile)
     return paired.where("first < second").select(*by, "first", "second")
 
 
@@ -46,7 +46,13 @@ def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
     run = TILE_SIDE * TILE_SIDE
     runs = rows.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(run))))
     numbers = F.sequence(name, F.least(F.col(name) + run - 1, last))
-    return _spread(runs, *runs.columns).withColumn(name, F.explode(numbers))
+    return spread(runs, *runs.columns).withColumn(name, F.explode(numbers))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small for the work they cause; Spark would merge them by size."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def _list_tiles(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -59,11 +65,5 @@ def _list_tiles(rows: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _expand(tiles: DataFrame) -> DataFrame:
-    spread = _spread(tiles, *tiles.columns)
-    return spread.withColumn("first", F.explode("first")).withColumn("second", F.explode("second"))
-
-
-def _spread(tiles: DataFrame, *keys: str) -> DataFrame:
-    """Tiles are small until expanded; a stated partition count keeps Spark from merging them."""
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(partitions, *keys)
+    dealt = spread(tiles, *tiles.columns)
+    return dealt.withColumn("first", F.explode("first")).withColumn("second", F.explode("second"))

@@ -102,3 +102,9 @@ STATE_SCHEMAS = {
 }
 
 SCHEMAS = {**LANDED_SCHEMAS, **STATE_SCHEMAS}
+
+# Entries typed from reference lists. They belong to no library, and no sync touches them.
+IMPORTED_WORKS = (
+    "entry_id bigint, creators array<string>, title string, date string, "
+    "publication_title string, doi string, extra string"
+)

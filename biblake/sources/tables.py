@@ -5,9 +5,16 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-
-from biblake.schemas import FIELD_COLUMNS, ITEM_STRUCTURE, SCHEMAS, STATE_SCHEMAS
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from biblake.schemas import (
+    FIELD_COLUMNS,
+    IMPORTED_WORKS,
+    ITEM_STRUCTURE,
+    LIBRARY,
+    SCHEMAS,
+    STATE_SCHEMAS,
+)
 from biblake.sources.files import Location
 from biblake.sources.store import Draft, Snapshot, Store, Table, schema_of
 
@@ -39,6 +46,13 @@ class Landed(_TableGroup):
         """The tables whose rows belong to a pull and carry its version header."""
         return self.listings, self.items, self.collections
 
+    def where(self, condition: Column) -> Landed:
+        """The same responses, with only the ``records`` that meet the condition."""
+        narrowed = Landed(self.snapshot)
+        kept = (records.where(condition) for records in self.records)
+        narrowed.listings, narrowed.items, narrowed.collections = kept
+        return narrowed
+
 
 class State(_TableGroup):
     """The four tables that syncs maintain."""
@@ -68,9 +82,12 @@ def read_landed(spark: SparkSession, data_dir: str) -> Landed:
     return Landed(open_tables(spark, data_dir))
 
 
-def read_state(spark: SparkSession, data_dir: str) -> State:
-    """The synced state of ``data_dir``."""
-    return State(open_tables(spark, data_dir))
+def read_state(spark: SparkSession, data_dir: str, all_fields: bool = False) -> State:
+    """The synced state of ``data_dir``; ``all_fields`` also looks for undeclared item columns."""
+    snapshot = open_tables(spark, data_dir)
+    if all_fields and "stored_items" in snapshot:
+        snapshot.tables["stored_items"] = _with_found_columns(spark, snapshot.tables["stored_items"])
+    return State(snapshot)
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +95,19 @@ def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_state(spark, data_dir).items
 
 
+def read_imported_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imported entries of ``data_dir`` as works without a library, keyed by their number."""
+    entries = spark.read.schema(IMPORTED_WORKS).parquet(f"{data_dir}/imported_works.parquet")
+    return entries.selectExpr(
+        "string(entry_id) AS item_key",
+        f"string(NULL) AS {LIBRARY}",
+        "false AS deleted",
+        "'document' AS item_type",
+        "string(NULL) AS pages",
+        "* EXCEPT (entry_id)",
+    )
+
+
 def adopt(draft: Draft, data_dir: str, *names: str) -> None:
     """Put the named tables of ``data_dir`` into the draft. They are read in place, not copied."""
     source = open_tables(draft.spark, data_dir)
@@ -119,7 +149,7 @@ def _has_files(spark: SparkSession, table: Table) -> bool:
 
 def _with_found_columns(spark: SparkSession, table: Table) -> Table:
     """Keep field columns that an item table has gained beyond the declared ones."""
-    if table.schema != STATE_SCHEMAS["stored_items"] or len(table.folders) > 1:
+    if table.schema != STATE_SCHEMAS["stored_items"] or table.patches or not table.folders:
         return table
     found = spark.read.parquet(*table.folders)
     bookkeeping = (column for column in found.columns if column.startswith("_"))

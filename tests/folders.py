@@ -26,7 +26,7 @@ class Tables(dict):
 
     def write(self, folder: Path) -> str:
         """Add one file to every table of ``folder``. A new folder gets the sample's field list."""
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, "imported_works"):
             sample = pq.read_table(Path(sample_dir("sf0.001"), f"{name}.parquet"))
             table_dir = folder / f"{name}.parquet"
             rows = pa.Table.from_pylist(self.get(name, []), sample.schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from biblake.functions import identifiers, items, names, payloads, text, times
@@ -25,12 +26,21 @@ def check(spark):
 def test_only_one_whole_object_is_readable(check):
     whole = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": "}"}']
     broken = ['{"a":1', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{}', '{"a":1}]}', '{"a":1,}']
+    whole += ['{"a":' * 1200 + "1" + "}" * 1200, '{"a":' + "9" * 2000 + "}"]
+    # Made-up attempts to close whatever the payload is wrapped in.
+    broken += ['{"title":"a"},null]} junk', '{"title":"b"},{}],"x":[1', '{},"":null}} x', '{}},"members":{"":{}']
     lax = ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}']
     no_objects = [None, "", "null", "1", '""', "[]", "[{}]", "<html>"]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken + lax + no_objects, False)
     check(payloads.is_readable, expected)
 
 
+def test_a_readable_payload_that_does_not_fit_fails_loudly(spark):
+    records = spark.createDataFrame([('{"a": {"twice": 1, "twice": 2}}',)], ["payload"])
+    with pytest.raises(SparkRuntimeException, match="cannot be parsed"):
+        payloads.readable(records, "struct<a: variant>").collect()
+
+
 BLANKS = dict.fromkeys(["null", '""', "false", "0", "0.0", "-0"])
 FILLED = {'"0"': "0", '"false"': "false", '"\\u0030"': "0", '" "': " ", "7": "7", "true": "true"}
 
@@ -134,7 +144,8 @@ def test_times_ignore_the_session_zone(check):
 
 def test_names_compare_without_case_accents_and_unicode_form(check):
     check(names.surname, {"MÜLLER, A.": "muller", "Mu\u0308ller": "muller", "?, A": None})
-    check(names.given_name, {"X, Éva M.": "eva", "X, J. R.": "j", "X, JRR": "j", "The Lab": ""})
+    check(names.given_names, {"X, Éva M.": "eva m", "X, J.R.": "j r", "X, JRR": "j r r", "Lab": ""})
+    check(names.short_forms, {"eva mae": ["eva", "e", "e m", "eva m"], "j r": ["j"], "": []})
 
 
 @pytest.mark.parametrize(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from biblake.models import queries
 from biblake.models.identities import creator_identities
 from biblake.models.linkage import link_unidentified
 from biblake.reports.publications import works_with_doi
-from biblake.sources.tables import read_items
+from biblake.sources.tables import read_imported_works, read_items
 from biblake.statements import expand
 from tests.comparison import assert_matches_sql, tuples
 from tests.folders import sample_dir
@@ -52,18 +53,40 @@ def test_variants_link_and_lookalikes_do_not(spark, tmp_path):
     assert tuples(links, "item_key", "publication_key", "identifiers") == sorted(expected)
 
 
-def test_hidden_dois_are_recovered(spark):
-    works = works_with_doi(read_items(spark, sample_dir("sf0.1")))
+def test_a_typo_links_despite_a_sister_paper_and_ties_stay_open(spark, tmp_path):
+    team = {"creators": ["Okafor, Ada", "Lindqvist, Bo"], "date": "2019", "publication_title": "S"}
+    short, long = "Introduction to the special issue", "A word from the editors on this special issue"
+    tables = Scenario()
+    tables.item(1, "ASISTER", **team, title="Wading birds of the northern coast", doi="10.1/a")
+    tables.item(1, "ORIGINAL", **team, title="Tidal effects on the migration of emus", doi="10.1/b")
+    tables.item(2, "TYPO", **team, title="Tidal efects on the migration of emus")
+    for key, title in (("SHORT", short), ("LONG", long)):
+        tables.item(2, key, title=title)
+        tables.item(1, f"{key}1", title=title, creators=["Abara"], doi=f"10.1/{key}")
+    tables.item(1, "LONG2", title=long, creators=["Brandt"], doi="10.2/other")
+
+    links = queries.link_unidentified_works(spark, tables.write(tmp_path))
+
+    found = dict(tuples(links, "item_key", "publication_key"))
+    assert found == {"TYPO": "ORIGINAL", "SHORT": "SHORT", "LONG": "LONG"}
+
+
+@pytest.mark.parametrize(
+    ("read", "hidden", "recall"),
+    [(read_items, HIDDEN, 0.95), (read_imported_works, "item_key % 4 = 0", 0.9)],
+)
+def test_hidden_dois_are_recovered(spark, read, hidden, recall):
+    works = works_with_doi(read(spark, sample_dir("sf0.1")))
     truth = dict(tuples(works, "item_key", "clean_doi"))
-    findable = {doi for (doi,) in tuples(works.where(f"NOT {HIDDEN}"), "clean_doi")}
-    masked = works.withColumns({c: F.expr(f"IF({HIDDEN}, NULL, {c})") for c in ("doi", "extra")})
+    findable = {doi for (doi,) in tuples(works.where(f"NOT {hidden}"), "clean_doi")}
+    masked = works.withColumns({c: F.expr(f"IF({hidden}, NULL, {c})") for c in ("doi", "extra")})
 
     links = link_unidentified(masked).collect()
 
     linked = [truth[row.item_key] == truth[row.publication_key] for row in links if row.matched_key]
     recovered = [bool(row.identifiers) for row in links if truth[row.item_key] in findable]
     assert sum(linked) >= 0.99 * len(linked) > 0
-    assert sum(recovered) >= 0.95 * len(recovered) > 0
+    assert sum(recovered) >= recall * len(recovered) > 0
 
 
 def test_people_are_told_apart_by_context(spark, tmp_path):
@@ -78,6 +101,10 @@ def test_people_are_told_apart_by_context(spark, tmp_path):
         "JAY1": ["Smith, Jay", "Dubois"],
         "JAY2": ["Smith, J.", "Dubois"],
         "UNSURE": ["Smith, J."],
+        "MIDDLEA": ["Quist, John A.", "First", "Second", "Evans", "Last"],
+        "MIDDLEB": ["Quist, John B."],
+        "MIDDLEQ": ["Quist, J. Q."],
+        "FAROFF": ["Quist, John", "Other", "Evans", "Another"],
     }
     tables = Scenario()
     for key, creators in bylines.items():
@@ -90,8 +117,11 @@ def test_people_are_told_apart_by_context(spark, tmp_path):
             people[row.person_id].add(row.item_key)
 
     assert sorted(map(sorted, people.values())) == [
+        ["FAROFF", "MIDDLEA"],
         ["JAY1", "JAY2"],
         ["JO1", "JO2", "JO3"],
+        ["MIDDLEB"],
+        ["MIDDLEQ"],
         ["NAMESAKE"],
         ["RARE1", "RARE2", "RARE3"],
         ["UNSURE"],

@@ -6,10 +6,12 @@ from copy import deepcopy
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from biblake.cli import jobs
 from biblake.models import queries
 from biblake.models.forecast import forecast_syncs
+from biblake.schemas import LIBRARY
 from biblake.sources.tables import read_state
 from tests.comparison import tuples
 from tests.folders import Tables, sample_dir
@@ -32,6 +34,16 @@ def test_suggestions(spark, name, gain):
     assert hits >= gain * baseline > 0
 
 
+def test_tags_are_still_suggested_well_among_near_copies(spark, tmp_path):
+    items = read_state(spark, sample_dir("sf0.01")).items
+    copies = items.withColumn("copy", F.explode(F.expr("sequence(10, 41)")))
+    altered = {name: F.concat("copy", F.lit(" "), name) for name in ("item_key", "title", LIBRARY)}
+    data_dir = Tables().write(tmp_path)
+    copies.withColumns(altered).drop("copy").write.parquet(f"{data_dir}/stored_items.parquet", "append")
+    hits, baseline = measure(spark, data_dir, "suggest_tags")
+    assert hits >= 1.1 * baseline > 0
+
+
 def test_topics_are_balanced_and_follow_venues(spark):
     topics, largest_share, lift = measure(spark, sample_dir("sf0.01"), "topic_groups")
     assert topics >= 10 and largest_share <= 0.5 and lift >= 2
@@ -55,6 +67,12 @@ def test_forecast_continues_growth_and_quiet_weekends(spark, tmp_path):
     assert found == pytest.approx([load(day) for day in range(140, 168)], rel=0.1)
 
 
+def test_an_old_day_still_counts_in_the_forecast(spark):
+    history = read_state(spark, sample_dir("sf0.1")).history
+    without_one = history.where("to_date(synced) <> '2023-06-14'")
+    assert tuples(forecast_syncs(history)) != tuples(forecast_syncs(without_one))
+
+
 @pytest.mark.parametrize(
     ("name", "secret"),
     [
