@@ -1,3 +1,3 @@
 """Sync bibliographic libraries into Parquet tables and analyse them with Spark."""
 
-__version__ = "1.0.0"
+__version__ = "1.1.0"

@@ -16,19 +16,22 @@ from biblake.schemas import LIBRARY
 from biblake.sources.fields import Field
 from biblake.sources.tables import Landed
 
-# A sync with more keys than this is split over several history rows, so that a row fits a task.
-KEYS_PER_HISTORY_ROW = 2_000_000
-
 
 def records_of(records: DataFrame, pulls: DataFrame) -> DataFrame:
     """The records of the given pulls, each under its pull's library."""
     return skew_join(records.drop(LIBRARY), pulls.select("pull_id", LIBRARY), "pull_id")
 
 
-def pulled_keys(listings: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The distinct keys that the given pulls list, by ``change_kind``."""
+def pulled_keys(listings: DataFrame, pulls: DataFrame, placed: bool = False) -> DataFrame:
+    """The distinct keys that the given pulls list, by ``change_kind``.
+
+    If ``placed``, each has the ``place`` of its first mention: its page, and where on that page.
+    """
     mentions = listed_keys(records_of(listings, pulls))
-    return mentions.select("pull_id", LIBRARY, "change_kind", "object_key").distinct()
+    key = ["pull_id", LIBRARY, "change_kind", "object_key"]
+    if placed:
+        return mentions.groupBy(*key).agg(F.min(F.struct("record_id", "position")).alias("place"))
+    return mentions.select(*key).distinct()
 
 
 def pulled_items(
@@ -54,20 +57,15 @@ def next_collections(landed: Landed, pulls: DataFrame) -> DataFrame:
     return pulled_collections(landed.collections, pulls, listed)
 
 
-def history_rows(
-    pulls: DataFrame, listed: DataFrame, keys_per_row: int = KEYS_PER_HISTORY_ROW
-) -> DataFrame:
-    """A history row for each pull, with every key that it lists as changed or deleted."""
-    logged = listed.where("change_kind <> 'collection'")
-    split_pulls = (
-        logged.groupBy("pull_id")
-        .agg(F.ceil(F.count("*") / keys_per_row).alias("parts"))
-        .where("parts > 1")
-    )
+def history_rows(pulls: DataFrame, listed: DataFrame) -> DataFrame:
+    """One history row for each pull, with every key that it lists as changed or deleted.
+
+    Spark refuses a row of over 2 GB, which is about 130 million keys; the sync then fails.
+    """
     kinds = ["item", *DELETION_KINDS.values()]
     lists = (
-        logged.join(split_pulls, "pull_id", "left")
-        .groupBy("pull_id", F.expr("pmod(xxhash64(object_key), parts) AS part"))
+        listed.where("change_kind <> 'collection'")
+        .groupBy("pull_id")
         .agg(*(sorted_list("object_key", f"change_kind = '{kind}'").alias(kind) for kind in kinds))
     )
 

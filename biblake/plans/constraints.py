@@ -68,7 +68,7 @@ def violations(state: State) -> DataFrame:
         if name == "stored_items":
             children = table.where("parent_item IS NOT NULL")
             parents = table.selectExpr("item_key AS parent_item")
-            dangling["missing_parent"] = children.join(parents, "parent_item", "left_anti")
+            dangling["missing_parent"] = delete_keys(children, parents, ["parent_item"])
         for rule, rows in dangling.items():
             found.append(rows.select(*origin, F.lit(rule).alias("rule_name")))
     broken = union_all(found)

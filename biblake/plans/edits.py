@@ -56,7 +56,10 @@ def pull_steps(fetched: DataFrame, listed: DataFrame) -> DataFrame:
 def decide(
     items: DataFrame, actions: DataFrame, steps: DataFrame, later_pulls: DataFrame | None = None
 ) -> Decision:
-    """Try the pulls of ``actions``, and then, pass by pass, any ``later_pulls`` that follow on."""
+    """Try the pulls of ``actions``, and then, pass by pass, any ``later_pulls`` that follow on.
+
+    No pull is committed twice, so this ends even if a chain of pulls leads in a circle.
+    """
     stored = outline = items.selectExpr(*_OUTLINE, "bigint(NULL) AS pull_id", "false AS removed")
     purged = delete_keys(stored, actions.where("action <> 'purge'"), [LIBRARY])
     edits = purged.withColumn("removed", F.lit(True))
@@ -72,7 +75,8 @@ def decide(
         edits = edits.unionByName(below_trash(outline).drop("distance"))
         if later_pulls is None:
             break
-        actions = next_actions(outcomes, later_pulls)
+        unused = later_pulls.join(union_all(committed).select("pull_id"), "pull_id", "left_anti")
+        actions = next_actions(outcomes, unused)
     return Decision(outcomes, union_all(committed), _settle(edits))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblake.functions.payloads import ALL_MEMBERS, NO_MEMBERS, elements, readable, whole_number
+from biblake.functions.payloads import ALL_MEMBERS, elements, readable, whole_number
 from biblake.operators.windows import top_rows
 from biblake.schemas import DELETION_LISTS
 
@@ -22,7 +22,7 @@ def listed_keys(listings: DataFrame) -> DataFrame:
     A version listing has keys as member names; a deletion listing has lists of keys as members.
     """
     members = readable(listings, ALL_MEMBERS).select(
-        *listings.drop("payload").columns, F.explode("body").alias("member", "value")
+        *listings.drop("payload").columns, F.posexplode("body").alias("position", "member", "value")
     )
     is_deletion, value = F.col("listing_kind") == "deleted", F.col("value")
     version_kinds, deletion_kinds = (
@@ -63,20 +63,7 @@ def deleted_items(listings: DataFrame) -> DataFrame:
     return keys_of_kind(mentions, "deleted_item", "item_key")
 
 
-def items_to_take(listings: DataFrame, limit: int = 0) -> DataFrame:
-    """Each pull's changed item keys; with a ``limit``, only that many, numbered by ``turn``.
-
-    Keys take their turn by page, and within a page in the order written.
-    """
-    pages = readable(listings.where("listing_kind = 'items'"), NO_MEMBERS)
-    keys = F.array_distinct(F.json_object_keys("payload"))
-    if not limit:
-        return pages.select("pull_id", F.explode(keys).alias("item_key")).distinct()
-    # Further down a page, a key has at least ``limit`` others before it.
-    leading = F.slice(keys, 1, limit)
-    first_mentions = (
-        pages.select("pull_id", "record_id", F.posexplode(leading).alias("position", "item_key"))
-        .groupBy("pull_id", "item_key")
-        .agg(F.min(F.struct("record_id", "position")).alias("place"))
-    )
-    return top_rows(first_mentions, ["pull_id"], ["place"], limit, "turn").drop("place")
+def items_to_take(listed: DataFrame, limit: int = 0) -> DataFrame:
+    """Each pull's changed item keys; with a ``limit``, the first by ``place``, with their ``turn``."""
+    changed = keys_of_kind(listed, "item", "item_key")
+    return top_rows(changed, ["pull_id"], ["place"], limit, "turn") if limit else changed

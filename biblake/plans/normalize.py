@@ -16,9 +16,9 @@ from biblake.functions.payloads import (
     payload_if_ambiguous,
     readable,
 )
-from biblake.operators.changes import latest
 from biblake.schemas import CHILD_TYPES, LIBRARY
 from biblake.sources.fields import Field
+from biblake.sources.scratch import materialize
 
 # Fields whose columns attachments and notes reuse, and the member that they put there.
 CHILD_MEMBERS = {
@@ -36,8 +36,13 @@ STRUCTURE_MEMBERS = ("key", *_TEXT_MEMBERS, *_TYPED_MEMBERS)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once. Rows with the same ``record_id`` are copies, so any of them will do."""
-    return latest(records, ["record_id"], ["record_id"])
+    """Each record once. Rows with the same ``record_id`` are copies, so any of them will do.
+
+    The few repeated ids are found from that column alone, and only their payloads are sorted.
+    """
+    repeated = materialize(records.groupBy("record_id").count().where("count > 1").drop("count"))
+    copies = records.join(repeated, "record_id", "left_semi")
+    return records.join(repeated, "record_id", "left_anti").union(copies.dropDuplicates(["record_id"]))
 
 
 def normalize_items(

@@ -15,11 +15,14 @@ from biblake.functions.text import version_number
 from biblake.operators.changes import latest, union_all
 from biblake.plans.access import accessible_libraries
 from biblake.schemas import LIBRARY
-from biblake.sources.scratch import materialize
+from biblake.sources.scratch import materialize_measuring
 from biblake.sources.tables import Landed
 
 _UNUSABLE = -1
 
+# Wanted pull ids are remembered modulo this, which bounds the filter on the landed records.
+_ID_CLASSES = 8192
+
 _VERDICT = """
     CASE WHEN head IS NULL THEN 'bad_version'
          WHEN mismatches > 0 THEN 'torn'
@@ -72,18 +75,29 @@ def is_consistent() -> Column:
 
 def newest_pulls(landed: Landed) -> DataFrame:
     """Each library's last attempt from each version. An older one never stands in for it."""
+    return latest(landed.pulls, [LIBRARY, "since_version"], ["pull_id"])
+
+
+def with_records(landed: Landed, rows: DataFrame, wanted: str = "true") -> tuple[DataFrame, Landed]:
+    """Materialize rows with a ``pull_id``, and narrow the records towards the ``wanted`` pulls.
+
+    The range of their ids lets scans skip older files, and the ids' remainders drop other pulls
+    within that range before any shuffle. Both are gathered while the rows are written.
+    """
+    pull = F.when(F.expr(wanted), F.col("pull_id"))
+    summary = F.struct(F.min(pull), F.max(pull), F.array_join(F.collect_set(pull % _ID_CLASSES), ","))
+    rows, (lowest, highest, classes) = materialize_measuring(rows, summary)
+    possible = f"pull_id BETWEEN {lowest} AND {highest} AND pull_id % {_ID_CLASSES} IN ({classes})"
+    return rows, landed.where(F.expr(possible if classes else "false"))
+
+
+def checked(pulls: DataFrame, landed: Landed) -> DataFrame:
+    """Give pulls their ``head``, and tell from their records whether they are ``consistent``."""
     headers = union_all(rows.select("pull_id", "last_modified_version") for rows in landed.records)
-    return (
-        latest(landed.pulls, [LIBRARY, "since_version"], ["pull_id"])
-        .join(header_ranges(headers), "pull_id", "left")
-        .select(
-            LIBRARY,
-            "since_version",
-            "pull_id",
-            "started_at",
-            version_number("head_version").alias("head"),
-            is_consistent().alias("consistent"),
-        )
+    return pulls.join(header_ranges(headers), "pull_id", "left").select(
+        *pulls.drop("head_version").columns,
+        version_number("head_version").alias("head"),
+        is_consistent().alias("consistent"),
     )
 
 
@@ -95,7 +109,22 @@ def known_libraries(landed: Landed, cursors: DataFrame) -> DataFrame:
 
 
 def next_actions(libraries: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Give each of ``known_libraries`` the pull that continues its cursor, and an ``action``."""
+    """Give each of ``known_libraries`` the ``checked`` pull from its cursor, and an ``action``."""
+    return _with_action(_continuations(libraries, pulls))
+
+
+def plan_sync(landed: Landed, cursors: DataFrame) -> DataFrame:
+    """The ``next_actions`` of all libraries. Only the pulls that continue a cursor are checked."""
+    candidates = _continuations(known_libraries(landed, cursors), newest_pulls(landed))
+    return _with_action(checked(*with_records(landed, candidates)))
+
+
+def pulls_to_apply(landed: Landed, cursors: DataFrame) -> tuple[DataFrame, Landed]:
+    """The pulls that the next sync tries to commit, ``with_records``."""
+    return with_records(landed, plan_sync(landed, cursors).where("action = 'apply'"))
+
+
+def _continuations(libraries: DataFrame, pulls: DataFrame) -> DataFrame:
     cursors = libraries.selectExpr(
         LIBRARY,
         "current_name",
@@ -104,24 +133,14 @@ def next_actions(libraries: DataFrame, pulls: DataFrame) -> DataFrame:
         "commits",
         "coalesce(cursor_version, 0) AS since_version",
     )
+    return cursors.join(pulls, [LIBRARY, "since_version"], "left")
+
+
+def _with_action(libraries: DataFrame) -> DataFrame:
     unless_purged = {
         column: F.expr(f"IF(action = 'purge', NULL, {column})") for column in ("pull_id", "head")
     }
-    return (
-        cursors.join(pulls, [LIBRARY, "since_version"], "left")
-        .withColumn("action", F.expr(_ACTION))
-        .withColumns(unless_purged)
-    )
-
-
-def plan_sync(landed: Landed, cursors: DataFrame) -> DataFrame:
-    """The ``next_actions`` of all libraries that have a cursor or are accessible."""
-    return next_actions(known_libraries(landed, cursors), newest_pulls(landed))
-
-
-def pulls_to_apply(landed: Landed, cursors: DataFrame) -> DataFrame:
-    """The pulls that the next sync tries to commit."""
-    return materialize(plan_sync(landed, cursors).where("action = 'apply'"))
+    return libraries.withColumn("action", F.expr(_ACTION)).withColumns(unless_purged)
 
 
 def _header_code(header: str) -> Column:

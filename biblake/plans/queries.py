@@ -7,6 +7,7 @@ from the ``stored_*`` tables of ``data_dir``, and an existing one continues from
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from biblake.plans import (
     constraints,
     listings,
     normalize,
+    pruning,
     pulls,
     refresh,
     trash,
@@ -30,24 +32,24 @@ from biblake.plans import (
 from biblake.plans.settings import Settings
 from biblake.plans.summary import closing_counts, row_counts, with_row_counts
 from biblake.plans.sync import SyncRun, decide_sync, stage_sync
-from biblake.schemas import DELETION_LISTS, FIELD_COLUMNS, LANDED_SCHEMAS, LIBRARY
+from biblake.schemas import DELETION_LISTS, FIELD_COLUMNS, ITEM_STRUCTURE, LANDED_SCHEMAS, LIBRARY
 from biblake.sources.fields import fields_for, read_fields
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Snapshot, Store
-from biblake.sources.tables import State, adopt, open_state, read_landed, read_state
+from biblake.sources.tables import Landed, State, adopt, open_state, read_landed, read_state
 
 
 def sync_and_publish(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Sync, publish the three views in the same commit, and return the closing counts."""
+    """Sync, bring the three views up to date in the same commit, and return the closing counts."""
     return closing_counts(_sync_with_views(spark, data_dir, output, settings))
 
 
 def incremental_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the next pull of every library, and return the new item table."""
     _, state = _sync(spark, data_dir, output, Settings())
-    return state.items
+    return state.items.select(*ITEM_STRUCTURE, *FIELD_COLUMNS)
 
 
 def sync_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,7 +74,18 @@ def sync_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_reset_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Discard state and views, load every library from version 0, and return the new items."""
-    return _sync_with_views(spark, data_dir, output, Settings(reset=True)).read("stored_items")
+    loaded = _sync_with_views(spark, data_dir, output, Settings(reset=True))
+    return loaded.read("stored_items").select(*ITEM_STRUCTURE, *FIELD_COLUMNS)
+
+
+def first_sync_all_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load a store with a column for every listed field, and profile these in items and views."""
+    loaded = _sync_with_views(spark, data_dir, output, Settings(reset=True))
+    names = {"items": "stored_items", "item_rows": views.ITEM_VIEW, "bundled_rows": views.BUNDLED_VIEW}
+    tables = {label: loaded.read(name) for label, name in names.items()}
+    return widen.field_profiles(tables, read_fields(loaded.read("api_fields")))
 
 
 def sync_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -149,20 +162,50 @@ def refresh_bundled_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "crlf"
 ) -> DataFrame:
     """Sync, and rebuild the bundled view only for the libraries that the sync affects."""
-    landed, before = read_landed(spark, data_dir), open_state(spark, data_dir, output)
-    published, run = together(
-        spark,
-        lambda: refresh.ensure_bundled_view(before, delimiter),
-        lambda: decide_sync(landed, State(before)),
+    before = open_state(spark, data_dir, output)
+    names = {views.BUNDLED_VIEW, *(name for name in views.VIEWS if name in before)}
+    after = _publish_and_sync(before, read_landed(spark, data_dir), Settings(delimiter=delimiter), names)
+    return after.read(views.BUNDLED_VIEW)
+
+
+def refresh_published_views(
+    spark: SparkSession, data_dir: str, output: str | None = None, syncs: int = 2
+) -> DataFrame:
+    """Keep all three views current through several syncs, and return their main columns."""
+    store = open_state(spark, data_dir, output).store
+    for _ in range(syncs):
+        before = open_state(spark, data_dir, store.root)
+        _publish_and_sync(before, read_landed(spark, data_dir), Settings(), views.VIEWS)
+    published, labels = store.snapshot(), ("item_rows", "bundled_rows", "activity")
+    rows = union_all(
+        published.read(name).withColumn("view_name", F.lit(label))
+        for name, label in zip(views.VIEWS, labels)
+    )
+    return rows.selectExpr(
+        "view_name",
+        f"IF(view_name = 'activity', NULL, {LIBRARY}) AS {LIBRARY}",
+        *("name", "creators", "collection", "parent_collections", "tag", "automatic_tag", "notes"),
+        *("title", "synced", "library", "action", "key", "version_from", "version_to"),
     )
-    return refresh.commit_with_refresh(published, run, delimiter).read(views.BUNDLED_VIEW)
+
+
+def prune_landed_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Sync, archive the pulls left behind and erase those of lost libraries; return their fates."""
+    landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
+    run = stage_sync(draft, landed)
+    fates = materialize(pruning.pull_fates(landed.pulls, run.decision.outcomes))
+    adopt(draft, data_dir, *LANDED_SCHEMAS)
+    pruning.stage_pruned(draft, landed.snapshot, fates)
+    return pruning.with_record_counts(fates, draft.commit())
 
 
 def publish_item_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, delimiter: str = "comma"
 ) -> DataFrame:
     """Publish one row per work, collection, tag and automatic tag, with breadcrumbs and notes."""
-    view = views.item_rows(_placed_works(spark, data_dir, delimiter))
+    view = views.item_rows(materialize(_placed_works(spark, data_dir, delimiter)))
     return Store(spark, output).publish(views.ITEM_VIEW, view, **views.lookup_options(view))
 
 
@@ -231,7 +274,7 @@ def widen_item_schema(spark: SparkSession, data_dir: str, output: str | None = N
 def replace_collections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the step that replaces the collections of changed libraries; return the table."""
     landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
-    applying = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
+    applying, landed = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
     fetched = changeset.next_collections(landed, applying)
     draft.patch("stored_collections", fetched, applying.select(LIBRARY))
     collections = draft.commit().read("stored_collections")
@@ -241,7 +284,7 @@ def replace_collections(spark: SparkSession, data_dir: str, output: str | None =
 def append_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the step that logs each changed library in the history; return the table."""
     landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
-    applying = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
+    applying, landed = pulls.pulls_to_apply(landed, draft.read("stored_libraries"))
     item_listings = landed.listings.where("listing_kind <> 'collections'")
     listed = changeset.pulled_keys(item_listings, applying)
     draft.append("stored_history", changeset.history_rows(applying, listed))
@@ -301,13 +344,26 @@ def _sync_with_views(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings
 ) -> Snapshot:
     landed, draft = read_landed(spark, data_dir), open_state(spark, data_dir, output).next_draft()
-    stage_sync(draft, landed, settings)
-    views.stage_views(draft, settings)
+    run = stage_sync(draft, landed, settings)
     # With the landed tables linked in, the store can serve as the data folder of any report.
     adopt(draft, data_dir, *LANDED_SCHEMAS)
-    return draft.commit()
+    return refresh.commit_with_views(draft, run, settings)
+
+
+def _publish_and_sync(
+    before: Snapshot, landed: Landed, settings: Settings, names: Collection[str]
+) -> Snapshot:
+    """Publish the named views if they are not current, then sync and refresh them."""
+    published, run = together(
+        before.spark,
+        lambda: refresh.ensure_views(before, settings, names),
+        lambda: decide_sync(landed, State(before), settings),
+    )
+    draft = published.next_draft()
+    run.stage(draft)
+    return refresh.commit_with_views(draft, run, settings, names)
 
 
 def _placed_works(spark: SparkSession, data_dir: str, delimiter: str) -> DataFrame:
-    state = read_state(spark, data_dir)
+    state = read_state(spark, data_dir, all_fields=True)
     return views.placed_works(state, views.placements(state.collections), delimiter)

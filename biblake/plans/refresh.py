@@ -1,22 +1,29 @@
-"""Follow a sync downstream: its change feed, and the views' affected libraries."""
+"""Follow a sync downstream: its change feed, and the views of the libraries that it affects."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblake.concurrency import together
 from biblake.functions.items import is_live_child, is_work
 from biblake.operators.changes import differences, keep_keys, union_all
+from biblake.plans import views
+from biblake.plans.settings import Settings
 from biblake.plans.sync import SyncRun
-from biblake.plans.views import BUNDLED_VIEW, bundled_rows, lookup_options, placed_works, placements
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
-from biblake.sources.store import Snapshot
+from biblake.sources.store import Draft, Snapshot
 from biblake.sources.tables import State
 
-# The collection names and paths that the bundled view was last built from.
+# The collection names and paths that the item views were last built from.
 PLACEMENTS_TABLE = "published_placements"
 
+_ITEM_VIEWS = {views.ITEM_VIEW: views.item_rows, views.BUNDLED_VIEW: views.bundled_rows}
+
 _CHANGE_KIND = """
     CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END
 """
@@ -41,27 +48,55 @@ def change_feed(run: SyncRun) -> DataFrame:
     )
 
 
-def ensure_bundled_view(snapshot: Snapshot, delimiter: str) -> Snapshot:
-    """Publish the whole bundled view, unless this very commit left it ready to be refreshed."""
-    if snapshot.notes.get("bundled_with") == delimiter:
+def ensure_views(
+    snapshot: Snapshot, settings: Settings, names: Collection[str] = views.VIEWS
+) -> Snapshot:
+    """Publish the named views whole, unless this very commit left them current."""
+    if snapshot.notes.get("views") == _recipe(snapshot, settings, names):
         return snapshot
-    draft, state = snapshot.next_draft(), State(snapshot)
-    places = draft.overwrite(PLACEMENTS_TABLE, placements(state.collections))
-    view = bundled_rows(placed_works(state, places, delimiter))
-    draft.overwrite(BUNDLED_VIEW, view, **lookup_options(view))
-    return draft.commit(bundled_with=delimiter)
+    return commit_with_views(snapshot.next_draft(), None, settings, names)
+
+
+def commit_with_views(
+    draft: Draft, run: SyncRun | None, settings: Settings, names: Collection[str] = views.VIEWS
+) -> Snapshot:
+    """Commit the state in ``draft``, where ``run`` was staged, together with views of it.
+
+    If the commit before left the same views current, only the libraries that the run affects are
+    rebuilt. Otherwise, as after a reset or with other columns or settings, all are.
+    """
+    recipe, state = _recipe(draft, settings, names), State(draft)
+    was_current = draft.store.snapshot(draft.number - 1).notes.get("views") == recipe
+    refreshing = run is not None and was_current and not settings.reset
+
+    def stage(name: str, rows: DataFrame, affected: DataFrame | None) -> None:
+        if affected is not None:
+            draft.patch(name, rows, affected)
+        elif name in _ITEM_VIEWS:
+            draft.overwrite(name, rows, **views.lookup_options(rows, settings.lookup_columns))
+        else:
+            draft.overwrite(name, rows)
+
+    def stage_item_views() -> None:
+        old_places = draft.read(PLACEMENTS_TABLE) if refreshing else None
+        places = draft.overwrite(PLACEMENTS_TABLE, views.placements(state.collections))
+        affected = materialize(affected_libraries(run, state, old_places, places)) if refreshing else None
+        placed = materialize(views.placed_works(state, places, settings.delimiter, affected))
+        wanted = {name: build(placed) for name, build in _ITEM_VIEWS.items() if name in names}
+        together(draft.spark, *(partial(stage, *view, affected) for view in wanted.items()))
 
+    def stage_activity() -> None:
+        history, affected = state.history, None
+        if refreshing:
+            # A library is renamed only by a commit, so the committed ones cover that too.
+            committed = run.decision.committed.select(LIBRARY)
+            affected = materialize(run.lost(run.before.history).union(committed).distinct())
+            history = keep_keys(history, affected, [LIBRARY])
+        stage(views.ACTIVITY_VIEW, views.activity(history, state.libraries), affected)
 
-def commit_with_refresh(snapshot: Snapshot, run: SyncRun, delimiter: str) -> Snapshot:
-    """Commit ``run`` together with new bundled rows for just the libraries that it affects."""
-    draft = snapshot.next_draft()
-    run.stage(draft)
-    after = State(draft)
-    places = draft.overwrite(PLACEMENTS_TABLE, placements(after.collections))
-    affected = materialize(affected_libraries(run, after, snapshot.read(PLACEMENTS_TABLE), places))
-    rows = bundled_rows(placed_works(after, places, delimiter, only=affected))
-    draft.patch(BUNDLED_VIEW, rows, affected)
-    return draft.commit(bundled_with=delimiter)
+    steps = [stage_item_views, *([stage_activity] if views.ACTIVITY_VIEW in names else [])]
+    together(draft.spark, *steps)
+    return draft.commit(views=recipe)
 
 
 def affected_libraries(
@@ -94,3 +129,9 @@ def affected_libraries(
         keep_keys(filed, moved, ["collection_key"]),
     ]
     return union_all(cause.select(LIBRARY) for cause in causes).distinct()
+
+
+def _recipe(snapshot: Snapshot, settings: Settings, names: Collection[str]) -> str:
+    """Everything but the state's rows that decides what the views hold."""
+    columns = snapshot.tables["stored_items"].schema.replace("`", "")
+    return repr((sorted(names), settings.delimiter, sorted(settings.lookup_columns), columns))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.operators.changes import union_all
-from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW
-from biblake.schemas import LIBRARY
+from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW, VIEWS
+from biblake.schemas import LIBRARY, STATE_SCHEMAS
 from biblake.sources.store import Snapshot
 
 ALL_LIBRARIES = "all"
@@ -30,16 +30,14 @@ def with_row_counts(libraries: DataFrame, **tables: DataFrame) -> DataFrame:
 
 def closing_counts(snapshot: Snapshot) -> DataFrame:
     """The rows of each library in the written item table and views, and their totals as ``all``."""
-    items = snapshot.read("stored_items")
-    counted = {
-        "total_items": items,
-        "non_deleted_items": items.where("NOT deleted"),
-        "item_view_rows": snapshot.read(ITEM_VIEW),
-        "bundled_view_rows": snapshot.read(BUNDLED_VIEW),
-        "activity_rows": snapshot.read(ACTIVITY_VIEW),
-    }
-    others = ("stored_libraries", "stored_collections", "stored_history")
-    counts = row_counts(**counted, **{name: snapshot.read(name) for name in others})
-    totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
-    overall = totals.withColumn(LIBRARY, F.lit(ALL_LIBRARIES))
-    return counts.select(LIBRARY, *counted).unionByName(overall)
+    views = {"item_view_rows": ITEM_VIEW, "bundled_view_rows": BUNDLED_VIEW, "activity_rows": ACTIVITY_VIEW}
+    ones = {name: [f"1 AS {column}"] for column, name in views.items()}
+    ones["stored_items"] = ["1 AS total_items", "int(NOT deleted) AS non_deleted_items"]
+    rows = union_all(
+        snapshot.read(name).selectExpr(LIBRARY, *ones.get(name, [])) for name in (*STATE_SCHEMAS, *VIEWS)
+    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("total_items", "non_deleted_items", *views)]
+    also_in_total = F.explode(F.array(LIBRARY, F.lit(ALL_LIBRARIES)))
+    counts = rows.groupBy(LIBRARY).agg(*sums).withColumn(LIBRARY, also_in_total)
+    even_if_empty = snapshot.spark.range(1, numPartitions=1).select(F.lit(ALL_LIBRARIES).alias(LIBRARY))
+    return union_all([counts, even_if_empty]).groupBy(LIBRARY).agg(*sums)

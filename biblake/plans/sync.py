@@ -9,18 +9,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from biblake.concurrency import together
 from biblake.functions.items import field_columns
+from biblake.functions.text import version_number
 from biblake.operators.changes import latest, union_all
+from biblake.operators.joins import skew_join
 from biblake.plans import changeset
 from biblake.plans.edits import Decision, decide, pull_steps
 from biblake.plans.listings import items_to_take
-from biblake.plans.pulls import known_libraries, newest_pulls, next_actions
+from biblake.plans.pulls import (
+    checked,
+    known_libraries,
+    newest_pulls,
+    next_actions,
+    plan_sync,
+    with_records,
+)
 from biblake.plans.settings import Settings
 from biblake.plans.trash import marked_rows
 from biblake.schemas import LIBRARY
-from biblake.sources.fields import fields_for, read_fields
+from biblake.sources.fields import Field, fields_for, read_fields
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import Landed, State, clear_state
@@ -59,29 +69,30 @@ class SyncRun:
         trashed = marked_rows(self.before.items, kept.where("pull_id IS NULL"))
         return union_all([upserted, trashed]).select(*self.fetched.drop("pull_id").columns)
 
+    def lost(self, table: DataFrame) -> DataFrame:
+        """The libraries of ``table`` that no account may read any more."""
+        accessible = self.decision.outcomes.where("outcome <> 'purge'")
+        return table.select(LIBRARY).distinct().join(accessible, LIBRARY, "left_anti")
+
     def stage(self, draft: Draft) -> None:
         """Write the changes to the four state tables, and the outcomes, into ``draft``."""
         outcomes, committed, edits = self.decision
-        accessible = outcomes.where("outcome <> 'purge'")
-
-        def lost(table: DataFrame) -> DataFrame:
-            return table.select(LIBRARY).distinct().join(accessible, LIBRARY, "left_anti")
 
         def stage_items() -> None:
             draft.patch("stored_items", self.changed_items(), edits.select("item_key"))
 
         def stage_collections() -> None:
-            last_pulls = latest(committed, [LIBRARY], ["head"])
+            last_pulls = latest(committed, [LIBRARY], ["commits"])
             rows = changeset.pulled_collections(self.landed.collections, last_pulls, self.listed)
-            replaced = lost(self.before.collections).union(committed.select(LIBRARY))
+            replaced = self.lost(self.before.collections).union(committed.select(LIBRARY))
             draft.patch("stored_collections", rows, replaced)
 
         def stage_history() -> None:
             rows = changeset.history_rows(committed, self.listed)
-            draft.patch("stored_history", rows, lost(self.before.history))
+            draft.patch("stored_history", rows, self.lost(self.before.history))
 
         def stage_libraries() -> None:
-            cursors = accessible.where("cursor_version IS NOT NULL")
+            cursors = outcomes.where("outcome <> 'purge' AND cursor_version IS NOT NULL")
             draft.overwrite("stored_libraries", cursors.select(*self.before.libraries.columns))
             reported = (LIBRARY, "outcome", "commits", "cursor_version", "pull_id", "failures")
             draft.overwrite(OUTCOMES_TABLE, outcomes.select(*reported))
@@ -100,30 +111,37 @@ def stage_sync(draft: Draft, landed: Landed, settings: Settings = Settings()) ->
 
 def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -> SyncRun:
     """Work out what a sync would do to ``state``, without changing it."""
-    pulls = newest_pulls(landed)
-    if settings.catch_up:
-        # Cursors only move forward here, which is what makes catching up end.
-        pulls = materialize(pulls.where("head IS NULL OR head >= since_version"))
-    actions = materialize(next_actions(known_libraries(landed, state.libraries), pulls))
-    considered = actions.where("action = 'apply'")
     if settings.catch_up:
-        considered = _backlog(pulls, considered)
-
-    taken = items_to_take(changeset.records_of(landed.listings, considered), settings.limit)
-    fields = fields_for(field_columns(state.items), read_fields(landed.fields), settings.widen)
-    fetched, listed = together(
+        libraries = materialize(known_libraries(landed, state.libraries))
+        backlog, landed = with_records(landed, _backlog(newest_pulls(landed), libraries))
+        later_pulls = materialize(checked(backlog, landed))
+        actions = materialize(next_actions(libraries, later_pulls))
+        considered = later_pulls.where("consistent AND head <> since_version")
+    else:
+        applies = "action = 'apply'"
+        actions, landed = with_records(landed, plan_sync(landed, state.libraries), applies)
+        later_pulls, considered = None, actions.where(applies)
+
+    def wanted_fields() -> list[Field]:
+        # A first sync, like a reset, takes its columns from the API's field list.
+        widen = settings.widen or state.libraries.isEmpty()
+        return fields_for(field_columns(state.items), read_fields(landed.fields), widen)
+
+    fields, listed = together(
         actions.sparkSession,
-        lambda: materialize(changeset.pulled_items(landed.items, considered, taken, fields)),
-        lambda: materialize(changeset.pulled_keys(landed.listings, considered)),
+        wanted_fields,
+        lambda: materialize(changeset.pulled_keys(landed.listings, considered, settings.limit > 0)),
     )
-
-    later_pulls = pulls if settings.catch_up else None
+    taken = items_to_take(listed, settings.limit)
+    fetched = materialize(changeset.pulled_items(landed.items, considered, taken, fields))
     decision = decide(state.items, actions, pull_steps(fetched, listed), later_pulls)
     return SyncRun(landed, state, listed, taken, fetched, decision)
 
 
-def _backlog(pulls: DataFrame, applying: DataFrame) -> DataFrame:
-    """The usable pulls of the libraries that can advance, from their cursor on."""
-    starts = applying.selectExpr(LIBRARY, "since_version AS start")
-    usable = pulls.where("consistent AND head > since_version")
-    return materialize(usable.join(starts, LIBRARY).where("since_version >= start"))
+def _backlog(pulls: DataFrame, libraries: DataFrame) -> DataFrame:
+    """The pulls that accessible libraries may reach: from the cursor, or from a head below it."""
+    cursors = libraries.where("current_name IS NOT NULL").select(LIBRARY, "cursor_version")
+    backward = pulls.withColumn("head", version_number("head_version")).where("head < since_version")
+    starts = cursors.join(backward.groupBy(LIBRARY).agg(F.min("head").alias("lowest")), LIBRARY, "left")
+    reachable = "since_version >= least(zeroifnull(cursor_version), lowest)"
+    return skew_join(pulls, starts, LIBRARY).where(reachable).select(*pulls.columns)

@@ -8,16 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblake.concurrency import together
 from biblake.functions.items import field_columns, is_live_child, is_work
 from biblake.functions.text import COMMA, delimiter_text
 from biblake.operators.changes import keep_keys
 from biblake.operators.joins import membership_join, skew_join
+from biblake.operators.pairs import spread
 from biblake.operators.trees import root_paths
-from biblake.plans.settings import Settings
 from biblake.schemas import LIBRARY
-from biblake.sources.scratch import materialize
-from biblake.sources.store import Draft, MissingTableError, Snapshot
+from biblake.sources.store import MissingTableError, Snapshot
 from biblake.sources.tables import State
 
 log = logging.getLogger(__name__)
@@ -25,6 +23,10 @@ log = logging.getLogger(__name__)
 ITEM_VIEW = "items"
 BUNDLED_VIEW = "items_bundled_autotags"
 ACTIVITY_VIEW = "history"
+VIEWS = (ITEM_VIEW, BUNDLED_VIEW, ACTIVITY_VIEW)
+
+# A work whose tags multiply to more rows than this is expanded by several tasks.
+ROWS_PER_WORK = 4096
 
 # Columns of the item views that are always prepared for searching by value.
 LOOKUP_COLUMNS = ("tag", "automatic_tag", "collection")
@@ -94,8 +96,11 @@ def placed_works(
 
 
 def item_rows(placed: DataFrame) -> DataFrame:
-    """From ``placed_works``, one row per work, collection, tag and automatic tag."""
-    return _unnest(_unnest(placed, "tags", "tag"), "automatic_tags", "automatic_tag")
+    """From materialized ``placed_works``, one row per work, collection, tag and automatic tag."""
+    is_large = F.expr(f"(bigint(array_size(tags)) * array_size(automatic_tags) > {ROWS_PER_WORK}) IS true")
+    small, large = (_unnest(placed.where(kind), "tags", "tag") for kind in (~is_large, is_large))
+    tagged = small.union(spread(large, LIBRARY, "collection", "title", "tag"))
+    return _unnest(tagged, "automatic_tags", "automatic_tag")
 
 
 def bundled_rows(placed: DataFrame) -> DataFrame:
@@ -140,29 +145,6 @@ def lookup_options(view: DataFrame, further_columns: Sequence[str] = ()) -> dict
     return {f"parquet.bloom.filter.enabled#{column}": "true" for column in wanted - unknown}
 
 
-def stage_views(draft: Draft, settings: Settings = Settings()) -> None:
-    """Write the three views over the state in ``draft``, to become current with its commit."""
-    state = State(draft)
-
-    def stage(name: str, view: DataFrame) -> None:
-        draft.overwrite(name, view, **lookup_options(view, settings.lookup_columns))
-
-    def stage_item_views() -> None:
-        places = placements(state.collections)
-        placed = materialize(placed_works(state, places, settings.delimiter))
-        together(
-            draft.spark,
-            lambda: stage(ITEM_VIEW, item_rows(placed)),
-            lambda: stage(BUNDLED_VIEW, bundled_rows(placed)),
-        )
-
-    together(
-        draft.spark,
-        stage_item_views,
-        lambda: draft.overwrite(ACTIVITY_VIEW, activity(state.history, state.libraries)),
-    )
-
-
 def register_views(snapshot: Snapshot) -> None:
     """Make every table of a snapshot, the published views among them, available to Spark SQL."""
     if not snapshot.tables:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblake.functions.items import field_columns
-from biblake.operators.changes import latest
+from biblake.operators.changes import latest, union_all
 from biblake.plans.normalize import parse_items, shape_items
 from biblake.sources.fields import Field, fields_for
 from biblake.sources.store import Draft
@@ -36,3 +36,38 @@ def column_usage(items: DataFrame, listed: list[Field], old_columns: Sequence[st
         for place, field in enumerate(listed, start=1)
     ]
     return items.agg(F.array(*usages).alias("usages")).select(F.inline("usages"))
+
+
+def field_profiles(tables: Mapping[str, DataFrame], listed: list[Field]) -> DataFrame:
+    """Per table and listed field: its rows, and the number, variety and length of its values."""
+    cells = F.array(*(field.column for field in listed)).cast("array<string>")
+    spark = next(iter(tables.values())).sparkSession
+    # One weightless row of nulls per table gives an empty table its result rows too.
+    blank = spark.range(1, numPartitions=1).select(
+        F.array_repeat(F.lit(None).cast("string"), len(listed)).alias("cells"), F.lit(0).alias("rows")
+    )
+    values = union_all(
+        table.select(cells.alias("cells"), F.lit(1).alias("rows"))
+        .union(blank)
+        .select(F.lit(name).alias("table_name"), "rows", F.posexplode("cells").alias("place", "value"))
+        for name, table in tables.items()
+    )
+
+    def of_field(names: list[str]) -> Column:
+        return F.lit(names).cast("array<string>")[F.col("place")]
+
+    return (
+        values.groupBy("table_name", "place", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy(
+            "table_name",
+            of_field([field.name for field in listed]).alias("base_field"),
+            of_field([field.column for field in listed]).alias("column_name"),
+        )
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr("sum(IF(value IS NULL, 0, rows)) AS filled_rows"),
+            F.count("value").alias("distinct_values"),
+            F.expr("zeroifnull(sum(rows * length(value))) AS total_length"),
+        )
+    )

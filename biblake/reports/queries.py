@@ -80,7 +80,7 @@ def history_store_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the collections that the next sync adds, removes, renames or moves."""
     landed, state = read_landed(spark, data_dir), read_state(spark, data_dir)
-    applying = pulls_to_apply(landed, state.libraries)
+    applying, landed = pulls_to_apply(landed, state.libraries)
     old = keep_keys(state.collections, applying, [LIBRARY])
     return filing.collection_changes(old, changeset.next_collections(landed, applying), state.items)
 

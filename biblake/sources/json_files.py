@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from biblake.concurrency import together
-from biblake.functions.payloads import is_readable
+from biblake.functions.payloads import UNLIMITED_JSON, is_readable
 from biblake.operators.changes import union_all
 from biblake.operators.joins import skew_join
 from biblake.schemas import LANDED_SCHEMAS, LIBRARY, RECORD_SCHEMAS
 from biblake.sources.files import Location
 from biblake.sources.scratch import materialize
-from biblake.sources.store import Store
+from biblake.sources.store import Draft, Store, schema_of
+from biblake.sources.memory import unseen
 
 QUARANTINE_TABLE = "quarantine"
 
+# The record files that have been loaded, and the records whose pull has not landed yet.
+FILES_TABLE = "ingested_files"
+WAITING_TABLE = "waiting_records"
+
 # Spark's default format would cut times to milliseconds.
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -28,35 +35,49 @@ _IDENTITY = ("source", "record_id", "pull_id", LIBRARY, "fetched_at")
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a folder that must not exist yet, and return them as read back."""
     rows.write.options(**_WRITE_OPTIONS).json(folder)
-    return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
+    return _reader(rows.sparkSession, rows.schema).json(folder, mode="FAILFAST")
 
 
 def ingest(spark: SparkSession, landing_dir: str, store: Store) -> DataFrame:
     """Load each landed table that has a folder ``<landing_dir>/<table>/`` into ``store``.
 
     Usable records of pulls go once each to a table named like their source; the others go to the
-    quarantine with the reason and raw payload. Returns the status of every such record.
+    quarantine with the reason and raw payload. Record files that an earlier run has loaded are
+    skipped, while records that waited for their pull are tried again. Returns the status of every
+    record that this run looked at.
     """
     draft = store.begin()
     for name, schema in LANDED_SCHEMAS.items():
         folder = f"{landing_dir}/{name}"
         if name not in RECORD_SCHEMAS and Location(spark, folder).exists():
-            draft.overwrite(name, spark.read.schema(schema).json(folder, mode="FAILFAST"))
-    pulls = draft.read("api_pulls")
+            draft.overwrite(name, _reader(spark, schema).json(folder, mode="FAILFAST"))
+    pulls, files = draft.read("api_pulls"), _stage_new_files(draft, landing_dir)
 
     def load(source: str) -> DataFrame:
-        reader = spark.read.schema(f"{RECORD_SCHEMAS[source]}, {_DAMAGED_LINE} string")
-        lines = reader.json(f"{landing_dir}/{source}", columnNameOfCorruptRecord=_DAMAGED_LINE)
+        reader = _reader(spark, f"{RECORD_SCHEMAS[source]}, {_DAMAGED_LINE} string")
+        lines = reader.json(files[source], columnNameOfCorruptRecord=_DAMAGED_LINE)
+        if WAITING_TABLE in draft:
+            waiting = draft.read(WAITING_TABLE).where(F.col("source") == source)
+            lines = lines.union(waiting.select(*lines.columns))
         records = materialize(triage(lines, pulls))
         usable = records.where("status = 'ok'").select(*lines.columns).drop(_DAMAGED_LINE)
-        draft.overwrite(source, usable)
+        draft.declare(source, RECORD_SCHEMAS[source])
+        if not draft.is_unwritten(source):
+            fresh = unseen(draft, source, usable.select("record_id"), "record_id")
+            usable = usable.join(fresh, "record_id", "left_semi")
+        draft.append(source, usable)
         return records.withColumn("source", F.lit(source))
 
     records = union_all(together(spark, *(partial(load, source) for source in RECORD_SCHEMAS)))
     rejected = records.where("status <> 'ok'").selectExpr(
         *_IDENTITY, "status AS reason", f"coalesce({_DAMAGED_LINE}, payload) AS payload"
     )
-    draft.overwrite(QUARANTINE_TABLE, rejected)
+    draft.declare(QUARANTINE_TABLE, schema_of(rejected))
+    together(
+        spark,
+        lambda: draft.patch(QUARANTINE_TABLE, rejected, records.select("source", "record_id")),
+        lambda: draft.overwrite(WAITING_TABLE, records.where("status = 'unknown_pull'")),
+    )
     draft.commit()
     return records.select(*_IDENTITY, "status", "payload_length", "copies")
 
@@ -73,3 +94,22 @@ def triage(lines: DataFrame, pulls: DataFrame) -> DataFrame:
     known = skew_join(lines, pulls.selectExpr("pull_id", "true AS pull_known"), "pull_id", "left")
     records = known.groupBy(*known.columns).agg(F.count("*").alias("copies"))
     return records.withColumns({"status": status, "payload_length": F.length("payload")})
+
+
+def _reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    return spark.read.schema(schema).options(**UNLIMITED_JSON)
+
+
+def _stage_new_files(draft: Draft, landing_dir: str) -> dict[str, list[str]]:
+    """Note the record files that are new or have grown as loaded, and return them by source."""
+    listing = draft.spark.read.format("binaryFile")
+    found = union_all(
+        listing.load(f"{landing_dir}/{source}").select(F.lit(source).alias("source"), "path", "length")
+        for source in RECORD_SCHEMAS
+    )
+    draft.declare(FILES_TABLE, schema_of(found))
+    files = {source: [] for source in RECORD_SCHEMAS}
+    for file in draft.append(FILES_TABLE, found.subtract(draft.read(FILES_TABLE))).collect():
+        # Spark reads each path as a pattern.
+        files[file.source].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
+    return files

@@ -30,20 +30,18 @@ def unseen(draft: Draft, name: str, batch: DataFrame, column: str) -> DataFrame:
     """The batch's distinct rows that a table lacks, looked for ``near`` it and among the nulls."""
     if draft.is_unwritten(name):
         return batch.distinct()
-    batch, table = materialize(batch), draft.read(name).select(*batch.columns)
+    batch = materialize(batch)
+    table = draft.read_near(name, batch).select(*batch.columns)
     nearby = near(table, batch, column).union(table.where(F.isnull(column)))
     return batch.subtract(nearby.intersect(batch))
 
 
 def superseding(
-    draft: Draft, name: str, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+    batch: DataFrame, table: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The rows of a batch with one row per key that are later in ``order`` than the table's."""
-    batch = materialize(batch)
-    if draft.is_unwritten(name):
-        return batch
     position = F.struct(*order)
-    known = draft.read(name).select(*key, position.alias("known"))
+    known = table.select(*key, position.alias("known"))
     stale = batch.join(known, list(key)).where(position <= F.col("known")).select(*key)
     return batch.join(materialize(stale), list(key), "left_anti").select(*batch.columns)
 

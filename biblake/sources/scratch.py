@@ -11,25 +11,28 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from biblake.sources.files import TemporaryFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset.
+
+    It then gets a temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="biblake-"))
-    return context.getCheckpointDir()
+    return _application_folder(spark, tempfile.gettempdir())
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -64,15 +67,16 @@ def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *argum
         return _write(step(*arguments), path)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, and evaluate the counting aggregate ``measure`` in the same pass."""
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows``, and evaluate the aggregate ``measure`` in the same pass."""
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")))
     return written, observation.get["measure"]
 
 
 def _new_table(spark: SparkSession) -> str:
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
@@ -80,8 +84,8 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = TemporaryFolder(spark, shared_folder(spark)).path
-    return _application_folders[application]
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        _application_folders.setdefault(key, TemporaryFolder(spark, parent).path)
+    return _application_folders[key]

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblake import __version__
@@ -20,11 +20,15 @@ from biblake.operators.changes import union_all
 from biblake.sources.files import Location
 from biblake.sources.scratch import output_folder
 
-# Beyond this many folders a table's patches are merged, which keeps reading it cheap.
-MAX_FOLDERS = 16
+# A table is written anew once it has this many patches, or as many per bucket.
+MAX_PATCHES = 30
+
+# The folders over which a bucketed table spreads each write.
+BUCKETS = 32
 
 # In a patch: null on a plain row, false on a row that replaces its key, true on a removed key.
 _REMOVED = "_removed"
+# In a patch: the number of folders that the table had before it.
 _POSITION = "_position"
 
 
@@ -42,11 +46,18 @@ class NewerStoreError(StoreError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie: a base folder, then patches that retire rows by ``key``."""
+    """Where a table's rows lie: ``folders``, then ``patches`` that may retire rows by a key.
+
+    ``options`` go to the Parquet writer. With ``bucket_by``, each folder holds one hash bucket of
+    that column, so that the rows for a few of its values can be read without the others.
+    """
 
     schema: str
     folders: Sequence[str] = ()
-    key: Sequence[str] = ()
+    patches: Sequence[str] = ()
+    patch_key: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
 
 @dataclass
@@ -76,6 +87,19 @@ class Snapshot:
             raise MissingTableError(f"{self.store.root} has no table {name}")
         return self._rows(self.tables[name])
 
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that share a bucket with one of ``keys``; all, if the table has no buckets."""
+        table = self.tables[name]
+        if not table.bucket_by or self.is_unwritten(name):
+            return self._rows(table)
+        buckets = keys.select(_bucket(table)).distinct().collect()
+        endings = tuple(f"/bucket={bucket}" for (bucket,) in buckets)
+        folders, patches = (
+            [folder for folder in part if folder.endswith(endings)]
+            for part in (table.folders, table.patches)
+        )
+        return self._rows(replace(table, folders=folders, patches=patches))
+
     def is_unwritten(self, name: str) -> bool:
         """Whether a table was declared and has had no write since."""
         return not self.tables[name].folders
@@ -89,24 +113,22 @@ class Snapshot:
         return Draft(self.store, self.number + 1, dict(self.tables))
 
     def _rows(self, table: Table) -> DataFrame:
-        if not table.folders:
+        """At most two scans and one join, however many patches there are."""
+        folders = [*table.folders, *table.patches]
+        if not folders:
             # The limit lets the optimizer see the emptiness and drop joins against it.
             return self.spark.createDataFrame([], table.schema).limit(0)
-        if not table.key:
-            return self.spark.read.schema(table.schema).parquet(*table.folders)
-        layers = self._layers(table)
-        rows = union_all(layers).where(f"{_REMOVED} IS NOT true").alias("rows")
-        retired = union_all(layers[1:]).where(f"{_REMOVED} IS NOT NULL").alias("retired")
-        matches = [f"rows.{column} = retired.{column}" for column in table.key]
-        retired_later = F.expr(" AND ".join([*matches, f"rows.{_POSITION} < retired.{_POSITION}"]))
-        return rows.join(retired, retired_later, "left_anti").drop(_REMOVED, _POSITION)
-
-    def _layers(self, table: Table) -> list[DataFrame]:
-        reader = self.spark.read.schema(f"{table.schema}, {_REMOVED} boolean")
-        return [
-            reader.parquet(folder).selectExpr("*", f"{position} AS {_POSITION}")
-            for position, folder in enumerate(table.folders)
-        ]
+        if not (table.patches and table.patch_key):
+            return self.spark.read.schema(table.schema).parquet(*folders)
+        reader = self.spark.read.schema(f"{table.schema}, {_REMOVED} boolean, {_POSITION} int")
+        rows = reader.parquet(*folders).where(f"{_REMOVED} IS NOT true").alias("rows")
+        retired = reader.parquet(*table.patches).where(f"{_REMOVED} IS NOT NULL")
+        retired = retired.groupBy(*table.patch_key).agg(F.max(_POSITION).alias("last")).alias("retired")
+        # As in ``skew_join``, the hash lets a key with very many rows be split.
+        match = "rows.{0} = retired.{0} AND hash(rows.{0}) = hash(retired.{0})"
+        matches = map(match.format, table.patch_key)
+        retired_later = " AND ".join([*matches, f"zeroifnull({_POSITION}) < retired.last"])
+        return rows.join(retired, F.expr(retired_later), "left_anti").drop(_REMOVED, _POSITION)
 
 
 class Draft(Snapshot):
@@ -115,14 +137,13 @@ class Draft(Snapshot):
     ``append``, ``upsert`` and ``patch`` write only the change, however large the table is.
     """
 
-    def declare(self, name: str, schema: str) -> None:
-        """Start a table empty, unless it exists."""
-        self.tables.setdefault(name, Table(schema))
+    def declare(self, name: str, schema: str, bucket_by: str | None = None) -> None:
+        """Start a table empty, unless it exists. Its patches' key must include ``bucket_by``."""
+        self.tables.setdefault(name, Table(schema, bucket_by=bucket_by))
 
     def overwrite(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
-        """Replace a table as a whole, and return it. ``options`` go to the Parquet writer."""
-        self.tables[name] = Table(schema_of(rows), (self._write(name, rows, **options),))
-        return self.read(name)
+        """Replace a table as a whole, and return it. ``options`` go to all its Parquet writers."""
+        return self._add(name, Table(schema_of(rows), options=options), rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as written."""
@@ -149,35 +170,32 @@ class Draft(Snapshot):
     def _change(self, name: str, schema: str, key: Sequence[str], change: DataFrame) -> DataFrame:
         """Add a patch. The table takes its schema, which may have more columns than before."""
         table = self.tables[name]
-        if table.key and list(table.key) != list(key):
-            raise ValueError(f"{name} is patched by {table.key}, not by {key}")
-        return self._add(name, Table(schema, table.folders, key if table.folders else ()), change)
+        if table.patch_key and list(table.patch_key) != list(key):
+            raise ValueError(f"{name} is patched by {table.patch_key}, not by {key}")
+        return self._add(name, replace(table, schema=schema, patch_key=key), change)
 
     def _add(self, name: str, table: Table, change: DataFrame) -> DataFrame:
-        folder = self._write(name, change)
-        self.tables[name] = replace(table, folders=(*table.folders, folder))
-        if len(table.folders) >= MAX_FOLDERS:
-            self._compact(name)
-        return self.spark.read.schema(table.schema).parquet(folder)
-
-    def _compact(self, name: str) -> None:
-        """Merge the patches into one, or into the base once they have outgrown it."""
-        table = self.tables[name]
-        base, *patches = table.folders
-        base_size, *patch_sizes = (Location(self.spark, folder).size() for folder in table.folders)
-        if sum(patch_sizes) > base_size:
-            self.overwrite(name, self.read(name))
-            return
-        changes = replace(table, folders=patches)
-        retired = union_all(self._layers(changes)).where(f"{_REMOVED} IS NOT NULL")
-        removals = retired.selectExpr(*table.key, f"true AS {_REMOVED}").distinct()
-        merged = self._write(name, union_all([self._rows(changes), removals]))
-        self.tables[name] = replace(table, folders=(base, merged))
-
-    def _write(self, name: str, rows: DataFrame, **options: str) -> str:
+        position = len(table.folders) + len(table.patches)
+        if position:
+            written = self._write(name, table, change.withColumn(_POSITION, F.lit(position)))
+            table = replace(table, patches=[*table.patches, *written])
+        else:
+            written = self._write(name, table, change)
+            table = replace(table, folders=written)
+        if len(table.patches) > MAX_PATCHES * (BUCKETS if table.bucket_by else 1):
+            table = replace(table, folders=self._write(name, table, self._rows(table)), patches=())
+        self.tables[name] = table
+        return self._rows(Table(table.schema, written))
+
+    def _write(self, name: str, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.store.root}/tables/{name}-{self.number}-{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(folder)
-        return folder
+        if not table.bucket_by:
+            rows.write.options(**table.options).parquet(folder)
+            return [folder]
+        bucketed = rows.withColumn("bucket", _bucket(table)).hint("rebalance", "bucket")
+        bucketed.write.options(**table.options).partitionBy("bucket").parquet(folder)
+        children = Location(self.spark, folder).children()
+        return [f"{folder}/{child}" for child in children if child.startswith("bucket=")]
 
 
 class Store:
@@ -212,7 +230,11 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not read, for a retention policy to act on."""
-        used = {folder for table in self.snapshot().tables.values() for folder in table.folders}
+        used = {
+            folder.partition("/bucket=")[0]
+            for table in self.snapshot().tables.values()
+            for folder in (*table.folders, *table.patches)
+        }
         tables = Location(self.spark, f"{self.root}/tables")
         return sorted({f"{tables.path}/{name}" for name in tables.children()} - used)
 
@@ -235,5 +257,9 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
+def _bucket(table: Table) -> Column:
+    return F.pmod(F.xxhash64(table.bucket_by), F.lit(BUCKETS))
+
+
 def _release(version: str) -> tuple[int, ...]:
     return tuple(int(part) for part in version.split("."))

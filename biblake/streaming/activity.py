@@ -15,7 +15,7 @@ from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import read_state
 from biblake.streaming.job import StreamJob
-from biblake.streaming.memory import near, unseen
+from biblake.sources.memory import near, unseen
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -56,10 +56,10 @@ class EditSessions(StreamJob):
             self.table,
             f"{LIBRARY} string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "edits bigint, distinct_items bigint",
+            bucket_by=LIBRARY,
         )
-        draft.declare(
-            "edits", f"{LIBRARY} string, item_key string, edited_at timestamp_ntz, slot bigint"
-        )
+        edit = f"{LIBRARY} string, item_key string, edited_at timestamp_ntz, slot bigint"
+        draft.declare("edits", edit, bucket_by=LIBRARY)
 
     def events(self) -> DataFrame:
         records = readable(self.source("api_items"), "struct<dateModified: string>")
@@ -73,15 +73,16 @@ class EditSessions(StreamJob):
             F.min("edited_at").alias("start"), F.max("edited_at").alias("end")
         )
         old_sessions = keep_keys(
-            draft.read(self.table), fresh.select(LIBRARY).distinct(), [LIBRARY]
+            draft.read_near(self.table, fresh), fresh.select(LIBRARY).distinct(), [LIBRARY]
         ).selectExpr(LIBRARY, "session_start AS start", "session_end AS end")
         spans = materialize(_changed_sessions(union_all([fresh_spans, old_sessions])))
 
         session = [LIBRARY, "session_start", "session_end"]
         covered = F.explode(F.sequence(_slot("start"), _slot("end"))).alias("slot")
         slots = spans.select(*session, covered)
+        edits = near(draft.read_near("edits", fresh), slots, "slot")
         sessions = (
-            skew_join(near(draft.read("edits"), slots, "slot"), slots.distinct(), [LIBRARY, "slot"])
+            skew_join(edits, slots.distinct(), [LIBRARY, "slot"])
             .groupBy(*session)
             .agg(F.count("*").alias("edits"), F.count_distinct("item_key").alias("distinct_items"))
         )

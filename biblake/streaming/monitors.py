@@ -17,7 +17,7 @@ from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import read_landed
 from biblake.streaming.job import StreamJob
-from biblake.streaming.memory import extend_groups
+from biblake.sources.memory import extend_groups, near
 
 ON_TIME_SECONDS = 600
 
@@ -40,6 +40,7 @@ class VersionGuard(StreamJob):
             "seen_pulls",
             f"{LIBRARY} string, pull_id bigint, head int, failed boolean, "
             "last_fetched timestamp_ntz",
+            bucket_by=LIBRARY,
         )
 
     def events(self) -> DataFrame:
@@ -47,10 +48,10 @@ class VersionGuard(StreamJob):
         return union_all(self.source(name).select(*columns) for name in RECORD_SCHEMAS)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
+        headers = materialize(header_ranges(batch, F.max("fetched_at").alias("last_fetched")))
+        announced = near(read_landed(self.spark, self.data_dir).pulls, headers, "pull_id")
         sighted = materialize(
-            header_ranges(batch, F.max("fetched_at").alias("last_fetched"))
-            .join(read_landed(self.spark, self.data_dir).pulls, "pull_id")
-            .select(
+            headers.join(announced, "pull_id").select(
                 LIBRARY,
                 "pull_id",
                 version_number("head_version").alias("head"),
@@ -58,14 +59,16 @@ class VersionGuard(StreamJob):
                 "last_fetched",
             )
         )
+        earlier = keep_keys(draft.read_near("seen_pulls", sighted), sighted, ["pull_id"])
         pulls = (
-            union_all([sighted, keep_keys(draft.read("seen_pulls"), sighted, ["pull_id"])])
+            union_all([sighted, earlier])
             .groupBy(LIBRARY, "pull_id", "head")
             .agg(F.max("failed").alias("failed"), F.max("last_fetched").alias("last_fetched"))
         )
-        draft.upsert("seen_pulls", pulls, ["pull_id"])
+        draft.upsert("seen_pulls", pulls, [LIBRARY, "pull_id"])
+        touched = sighted.select(LIBRARY).distinct()
         libraries = (
-            keep_keys(draft.read("seen_pulls"), sighted.select(LIBRARY).distinct(), [LIBRARY])
+            keep_keys(draft.read_near("seen_pulls", sighted), touched, [LIBRARY])
             .groupBy(LIBRARY)
             .agg(
                 F.count("*").alias("seen_pulls"),

@@ -19,9 +19,9 @@ from biblake.schemas import LIBRARY
 from biblake.sources.fields import Field, fields_for, read_fields
 from biblake.sources.scratch import materialize
 from biblake.sources.store import Draft
-from biblake.sources.tables import adopt, open_tables, read_items, read_landed
+from biblake.sources.tables import open_tables, read_items, read_landed
 from biblake.streaming.job import StreamJob
-from biblake.streaming.memory import superseding
+from biblake.sources.memory import superseding
 
 
 class ItemMerge(StreamJob):
@@ -38,7 +38,7 @@ class ItemMerge(StreamJob):
         stored = open_tables(self.spark, self.data_dir).tables["stored_items"]
         draft.tables[self.table] = replace(stored, schema=f"{stored.schema}, record_id bigint")
         draft.declare(
-            "last_events",
+            "applied_events",
             "item_key string, pull_id bigint, is_upsert boolean, item_version int, "
             "record_id bigint",
         )
@@ -57,12 +57,17 @@ class ItemMerge(StreamJob):
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         key = ["item_key"]
         last = shape_items(latest(batch, key, self._ORDER), self.fields, keep=self._ORDER)
-        winners = superseding(draft, "last_events", last, key, self._ORDER)
+        winners = last = materialize(last)
+        if not draft.is_unwritten("applied_events"):
+            # Only an event of the batch's oldest pull or a later one can outrank any of its own.
+            (oldest,) = last.agg(F.min("pull_id")).first()
+            rivals = draft.read("applied_events").where(F.col("pull_id") >= oldest)
+            winners = superseding(last, rivals, key, self._ORDER)
         rows = winners.where("is_upsert").select(*draft.read(self.table).columns)
         together(
             self.spark,
             lambda: draft.patch(self.table, rows, winners.select(*key)),
-            lambda: draft.upsert("last_events", winners.select(*key, *self._ORDER), key),
+            lambda: draft.append("applied_events", winners.select(*key, *self._ORDER)),
         )
 
 
@@ -79,9 +84,8 @@ class CollectionReplace(StreamJob):
     def prepare(self, draft: Draft) -> None:
         stored = open_tables(self.spark, self.data_dir).tables["stored_collections"]
         draft.tables[self.table] = replace(stored, schema=self._COLUMNS)
-        draft.declare(
-            "newest_records", f"{self._COLUMNS}, collection_version int, record_id bigint"
-        )
+        record = f"{self._COLUMNS}, collection_version int, record_id bigint"
+        draft.declare("newest_records", record, bucket_by=LIBRARY)
 
     def events(self) -> DataFrame:
         records = normalize_collections(self.source("api_collections"), ["pull_id", *self._ORDER])
@@ -92,7 +96,8 @@ class CollectionReplace(StreamJob):
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         batch = materialize(batch)
         touched = batch.select(LIBRARY).distinct()
-        known = union_all([keep_keys(draft.read("newest_records"), touched, [LIBRARY]), batch])
+        remembered = keep_keys(draft.read_near("newest_records", batch), touched, [LIBRARY])
+        known = union_all([remembered, batch])
         newest_pulls = known.groupBy(LIBRARY).agg(F.max("pull_id").alias("pull_id"))
         current = keep_keys(known, newest_pulls, [LIBRARY, "pull_id"])
         newest = draft.upsert(
@@ -110,14 +115,16 @@ class TagCounts(StreamJob):
     _ORDER = ("item_version", "record_id")
 
     def prepare(self, draft: Draft) -> None:
-        adopt(draft, self.data_dir, "stored_items")
-        stored = self._counted_tags(draft.read("stored_items"))
-        draft.overwrite(self.table, self._tally(stored.withColumn("works", F.lit(1))))
+        draft.declare(self.table, f"{LIBRARY} string, tag string, works bigint", bucket_by=LIBRARY)
         draft.declare(
-            "fetched_tags",
+            "item_tags",
             f"{LIBRARY} string, item_key string, item_version int, record_id bigint, "
             "tags array<string>",
+            bucket_by=LIBRARY,
         )
+        # A stored row has no version, so any fetched form of the item ranks above it.
+        stored = draft.append("item_tags", self._counted_tags(read_items(self.spark, self.data_dir)))
+        draft.append(self.table, self._tally(stored.withColumn("works", F.lit(1))))
 
     def events(self) -> DataFrame:
         shape = "struct<itemType: string, deleted: variant, tags: variant>"
@@ -131,20 +138,19 @@ class TagCounts(StreamJob):
         return self._counted_tags(items, *self._ORDER)
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
-        item, fetched = list(self._ITEM), draft.read("fetched_tags")
-        last = latest(batch, item, self._ORDER)
-        new = superseding(draft, "fetched_tags", last, item, self._ORDER)
-        # A stored row has no version, so any fetched form of the item ranks above it.
-        forms = union_all([fetched, self._counted_tags(draft.read("stored_items"))])
-        old = latest(forms.join(new, item, "left_semi"), item, self._ORDER)
+        item = list(self._ITEM)
+        last = materialize(latest(batch, item, self._ORDER))
+        known = draft.read_near("item_tags", last)
+        new = superseding(last, known, item, self._ORDER)
+        old = known.join(new, item, "left_semi")
         moves = union_all([new.withColumn("works", F.lit(1)), old.withColumn("works", F.lit(-1))])
         changes = materialize(self._tally(moves).where("works <> 0"))
         tag = [LIBRARY, "tag"]
-        before = draft.read(self.table).join(changes, tag, "left_semi")
+        before = draft.read_near(self.table, changes).join(changes, tag, "left_semi")
         counts = before.unionByName(changes).groupBy(*tag).agg(F.sum("works").alias("works"))
         together(
             self.spark,
-            lambda: draft.upsert("fetched_tags", new, item),
+            lambda: draft.upsert("item_tags", new, item),
             lambda: draft.patch(self.table, counts.where("works > 0"), changes.select(*tag)),
         )
 

@@ -54,6 +54,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Collect ``rows``, and count what their scans read. Adaptive execution must be off."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple[str, list[float]]]:
     rows = (list(row.values()) for row in table.to_pylist())
     return sorted(

@@ -15,9 +15,9 @@ NOON = datetime(2025, 3, 1, 12)
 class Scenario(Tables):
     """Tables with shorthands for the rows that belong together. Libraries are group numbers."""
 
-    def __init__(self):
+    def __init__(self, first_id: int = 1):
         super().__init__()
-        self._ids = count(1)
+        self._ids = count(first_id)
 
     def library(self, group: int, cursor: int | None = None, accessible: bool = True) -> None:
         """A library called ``Old <group>`` in the state, and ``New <group>`` by the API."""

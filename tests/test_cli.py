@@ -10,7 +10,7 @@ import pytest
 
 from biblake.cli import jobs, main
 from biblake.schemas import LANDED_SCHEMAS
-from biblake.sources.json_files import QUARANTINE_TABLE
+from biblake.sources.json_files import QUARANTINE_TABLE, ingest
 from biblake.sources.store import Store
 from tests.comparison import tuples
 from tests.scenario import Scenario, book, note
@@ -18,7 +18,7 @@ from tests.scenario import Scenario, book, note
 
 def land_as_json(tables: Scenario, folder: Path) -> str:
     for name in LANDED_SCHEMAS:
-        (folder / name).mkdir(parents=True)
+        (folder / name).mkdir(parents=True, exist_ok=True)
         for number, row in enumerate(tables.get(name, [])):
             line = json.dumps(row, default=datetime.isoformat)
             (folder / name / f"{number}.json").write_text(line)
@@ -66,6 +66,38 @@ def test_ingest_sync_and_query(spark, tmp_path, capsys):
     assert "/groups/2" in capsys.readouterr().out
 
 
+def test_ingest_reads_only_new_files_and_retries_waiting_records(spark, tmp_path):
+    tables, store = Scenario(), Store(spark, str(tmp_path / "store"))
+
+    def statuses() -> list[tuple]:
+        found = ingest(spark, land_as_json(tables, tmp_path / "a landing"), store)
+        return tuples(found.where("source = 'api_items'"), "record_id", "status")
+
+    tables.pull(1, 0, 1, {"A": book()})
+    tables.pull(1, 1, 2, {"B": book()})
+    late_pull = tables["api_pulls"].pop()
+    assert statuses() == [(4, "ok"), (9, "unknown_pull")]
+    tables["api_pulls"].append(late_pull)
+    assert statuses() == [(9, "ok")]
+    tables["api_items"].append(tables["api_items"][0])
+    assert statuses() == [(4, "ok")]
+    assert tuples(store.snapshot().read("api_items"), "item_key") == [("A",), ("B",)]
+    assert store.snapshot().read(QUARANTINE_TABLE).isEmpty()
+
+
+def test_a_very_long_note_arrives_whole(spark, tmp_path):
+    tables, length = Scenario(), 21_000_000
+    tables.library(1)
+    tables.pull(1, 0, 1, {"WORK": book(), "NOTE": note("WORK", "x" * length)})
+    data_dir, store = tables.write(tmp_path / "data"), Store(spark, str(tmp_path / "store"))
+    ingest(spark, land_as_json(tables, tmp_path / "landing"), store)
+
+    inputs = {"normalize_items": store.root, "incremental_sync": store.root, "stream_item_merge": data_dir}
+    for name, source in inputs.items():
+        notes = jobs()[name](spark, source).where("item_key = 'NOTE'")
+        assert tuples(notes.selectExpr("length(abstract_note)")) == [(length,)]
+
+
 def test_stream_command(spark, messy_dir, tmp_path):
     assert main(["stream", "activity", "--input", messy_dir, "--output", str(tmp_path)]) == 0
     assert not Store(spark, str(tmp_path)).snapshot().read("activity").isEmpty()

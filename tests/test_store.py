@@ -13,7 +13,7 @@ from biblake import __version__
 from biblake.sources import store as store_module
 from biblake.sources.scratch import materialize, scratch_scope, shared_folder
 from biblake.sources.store import MissingTableError, NewerStoreError, Store
-from tests.comparison import tuples
+from tests.comparison import physical_plan, tuples
 
 
 @pytest.fixture
@@ -61,11 +61,14 @@ def test_a_store_stamped_by_a_newer_program_is_refused(store):
         store.begin()
 
 
-@pytest.mark.parametrize("base_rows", [10, 50_000])
-def test_patches_equal_edits_in_place_across_compactions(spark, store, monkeypatch, base_rows):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    store.publish("t", spark.range(0, base_rows, 1, 1).selectExpr("int(id) AS key", "0 AS value"))
-    base = store.snapshot().tables["t"].folders[0]
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_patches_equal_edits_in_place_across_compactions(spark, store, monkeypatch, bucket_by):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "BUCKETS", 2)
+    draft = store.begin()
+    draft.declare("t", "key int, value int", bucket_by)
+    draft.append("t", numbered(spark, range(10), 0))
+    base = draft.commit().tables["t"].folders
     expected, draw = [(key, 0) for key in range(10)], random.Random(3)
     for step in range(1, 8):
         added, retired = draw.sample(range(10), 3), draw.sample(range(10), 3)
@@ -81,18 +84,32 @@ def test_patches_equal_edits_in_place_across_compactions(spark, store, monkeypat
         expected = [row for row in expected if row[0] not in retired] + [(k, step) for k in added]
         assert tuples(draft.commit().read("t").where("key < 10")) == sorted(expected)
 
-    folders = store.snapshot().tables["t"].folders
-    assert len(folders) <= 3
-    assert (base in folders) == (base_rows > 10)
+    assert store.snapshot().tables["t"].folders != base
+    near = tuples(store.snapshot().read_near("t", numbered(spark, [1, 1], 0)))
+    assert {row for row in expected if row[0] == 1} <= set(near) <= set(expected)
+    assert (len(near) < len(expected)) == bool(bucket_by)
+
+
+def test_reading_costs_the_same_after_many_patches_and_options_survive(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 15)
+    store.publish("t", numbered(spark, [1, 2], 0), compression="gzip")
+    shapes = []
+    for step in range(16):
+        draft = store.begin()
+        draft.upsert("t", numbered(spark, [2, 3], step), ["key"])
+        table = draft.commit().read("t")
+        shapes.append(tuple(physical_plan(table).count(node) for node in ("FileScan", "Join ")))
+        assert all(file.endswith(".gz.parquet") for file in table.inputFiles())
+    assert shapes == [(2, 1)] * 15 + [(1, 0)]
 
 
 def test_an_append_only_table_is_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 1)
     store.publish("t", spark.range(50_000).selectExpr("int(id) AS key", "0 AS value"))
     draft = store.begin()
     for _ in range(3):
         draft.append("t", numbered(spark, [1, 1], 1))
-    assert len(draft.tables["t"].folders) == 2
+    assert len(draft.tables["t"].patches) == 1
     assert draft.read("t").count() == 50_006
 
 

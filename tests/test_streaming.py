@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from biblake.cli import jobs
 from biblake.schemas import RECORD_SCHEMAS
+from biblake.sources.memory import near
 from biblake.sources.scratch import materialize
-from biblake.sources.store import Draft
+from biblake.sources.store import Draft, Snapshot
 from biblake.statements import statement
+from biblake.streaming import state
 from biblake.streaming.activity import EditSessions
-from biblake.streaming.memory import near
-from tests.comparison import assert_matches_sql, tuples
+from biblake.streaming.monitors import VersionGuard
+from biblake.streaming.state import CollectionReplace, TagCounts
+from tests.comparison import assert_matches_sql, rows_scanned, tuples
 from tests.folders import Tables
 from tests.scenario import Scenario, book
 
@@ -30,6 +33,17 @@ def deliveries(tables: Tables, count: int) -> list[Tables]:
     return [Tables(tables | parts[0]), *parts[1:]]
 
 
+def land_pulls(folder, groups, versions) -> str:
+    """Land a pull of one item and one collection for each of the groups from each version."""
+    tables = Scenario(first_id=1000 * versions[0] + 1)
+    for version in versions:
+        edited = f"202{version % 2 * 4}-01-01T0{version}:00:00Z"
+        item = book(str(version), tags=[{"tag": f"t{version}"}], dateModified=edited)
+        for group in groups:
+            tables.pull(group, version, version + 1, {f"K{group}": item}, {"C": {"name": "c"}})
+    return tables.write(folder)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_resuming_loses_and_doubles_nothing(spark, messy_tables, tmp_path, monkeypatch, name):
     first, second, third = deliveries(messy_tables, 3)
@@ -62,9 +76,37 @@ def test_looking_near_a_batch_skips_older_files(spark, configure, column):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 8000, numPartitions=8).selectExpr("id", "date_from_unix_date(id) AS day")
     nearby = near(materialize(rows), rows.where("id >= 7990"), column)
-    assert len(nearby.collect()) == 10
-    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 1000
+    assert nearby.count() == 10 and rows_scanned(nearby) <= 1000
+
+
+@pytest.mark.parametrize("kind", [CollectionReplace, TagCounts, VersionGuard, EditSessions])
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, monkeypatch, configure, kind):
+    job = kind(spark, land_pulls(tmp_path / "data", range(100), [0, 1]), str(tmp_path / "store"))
+    job.catch_up()
+    reads, read_near = [], Draft.read_near
+
+    def watched(draft, name, keys):
+        reads.append((read_near(draft, name, keys), Snapshot.read(draft, name)))
+        return reads[-1][0]
+
+    monkeypatch.setattr(Draft, "read_near", watched)
+    monkeypatch.setattr(Draft, "read", lambda *_: pytest.fail("a whole table was read"))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for version in (2, 3):
+        land_pulls(tmp_path / "data", [version], [version])
+        job.catch_up()
+    assert reads and all(0 < rows_scanned(part) < rows_scanned(whole) / 8 for part, whole in reads[-3:])
+
+
+def test_an_item_batch_is_compared_with_recent_events_only(spark, tmp_path, monkeypatch, configure):
+    rivals, superseding = [], state.superseding
+    monkeypatch.setattr(state, "superseding", lambda *given: rivals.append(given[1]) or superseding(*given))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for version, groups in [(0, range(100)), (1, range(100)), (3, [0]), (2, [0])]:
+        data_dir = land_pulls(tmp_path / "data", groups, [version])
+        items = state.ItemMerge(spark, data_dir, str(tmp_path / "store")).catch_up()
+    assert [rows_scanned(table) for table in rivals] == [0, 0, 1]
+    assert tuples(items.where("item_key = 'K0'"), "title") == [("3",)]
 
 
 def test_a_late_edit_joins_two_sessions_in_a_running_stream(spark, tmp_path):

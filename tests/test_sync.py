@@ -8,15 +8,16 @@ import pytest
 
 from biblake.plans import changeset, queries
 from biblake.plans.constraints import CorruptStateError
-from biblake.plans.pulls import pulls_to_apply
+from biblake.plans.pulls import plan_sync, pulls_to_apply
+from biblake.plans.refresh import ensure_views
 from biblake.plans.settings import Settings
-from biblake.plans.sync import OUTCOMES_TABLE
-from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW, key_events
+from biblake.plans.sync import OUTCOMES_TABLE, decide_sync
+from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW, VIEWS
 from biblake.schemas import LIBRARY, STATE_SCHEMAS
 from biblake.sources.store import Draft, Store
-from biblake.sources.tables import State, read_landed, read_state
+from biblake.sources.tables import State, open_state, read_landed, read_state
 from biblake.statements import expand, statement
-from tests.comparison import assert_same_rows, connect, tuples
+from tests.comparison import assert_same_rows, connect, physical_plan, tuples
 from tests.scenario import Scenario, book, note, prefix
 
 
@@ -43,6 +44,12 @@ def assert_same_state(store, db):
         assert_same_rows(table, db.sql(f"FROM {name}").to_arrow_table())
 
 
+def assert_same_views(store, db):
+    for name, view in zip(VIEWS, ("item_rows", "bundled_rows", "activity")):
+        expected = db.sql(statement(f"publish_{view}")).to_arrow_table()
+        assert_same_rows(store.snapshot().read(name).select(expected.column_names), expected)
+
+
 def test_each_library_commits_or_keeps_everything(spark, tmp_path, store):
     tables = Scenario()
     for group in range(1, 7):
@@ -91,22 +98,23 @@ def test_catching_up_equals_one_sync_after_another(spark, messy_dir, store):
     assert_same_state(store, db)
 
 
-def test_catching_up_keeps_trash_marks_and_never_goes_back(spark, tmp_path, store):
+def test_catching_up_keeps_trash_marks_and_follows_a_circle_once(spark, tmp_path, store):
     tables = Scenario()
     tables.library(1, cursor=1)
     tables.item(1, "WORK")
     tables.item(1, "NOTE", "note", parent_item="WORK", title="kept")
     tables.pull(1, 1, 2, {"WORK": book(deleted=True), "AGAIN": note("WORK")})
     tables.pull(1, 2, 3, {"WORK": book("restored"), "AGAIN": note("WORK")})
-    tables.pull(1, 3, 1, {"WORK": book("from the past")})
+    tables.pull(1, 3, 1, {"WORK": book("from the past")}, {"LAST": {"name": "last"}})
 
     items = queries.sync_catch_up(spark, tables.write(tmp_path / "data"), store.root)
 
-    assert tuples(store.snapshot().read(OUTCOMES_TABLE), "outcome", "commits") == [("committed", 2)]
+    assert tuples(store.snapshot().read(OUTCOMES_TABLE), "outcome", "commits") == [("committed", 3)]
+    assert tuples(store.snapshot().read("stored_collections"), "collection_key") == [("LAST",)]
     assert tuples(items, "item_key", "title", "deleted", "cursor_version", "commits") == [
-        ("AGAIN", None, False, 3, 2),
-        ("NOTE", "kept", True, 3, 2),
-        ("WORK", "restored", False, 3, 2),
+        ("AGAIN", None, False, 1, 3),
+        ("NOTE", "kept", True, 1, 3),
+        ("WORK", "from the past", False, 1, 3),
     ]
 
 
@@ -166,7 +174,8 @@ def test_widening_and_then_resetting_rebuild_the_views(spark, tmp_path, store):
     assert tuples(after.read(ACTIVITY_VIEW), "key", "version_from", "version_to") == [("ALL", 0, 3)]
 
 
-def test_a_refresh_rewrites_only_affected_libraries(spark, tmp_path, store):
+@pytest.mark.parametrize("job", [queries.sync_and_publish, queries.refresh_bundled_rows])
+def test_a_refresh_rewrites_only_affected_libraries(spark, tmp_path, store, job):
     tables = Scenario()
     for group in range(1, 5):
         tables.library(group, cursor=1)
@@ -180,14 +189,80 @@ def test_a_refresh_rewrites_only_affected_libraries(spark, tmp_path, store):
     data_dir = tables.write(tmp_path / "data")
 
     db = connect(data_dir)
+    ensure_views(open_state(spark, data_dir, store.root), Settings())
     for _ in range(2):
-        view = queries.refresh_bundled_rows(spark, data_dir, store.root, "comma")
+        job(spark, data_dir, store.root, Settings() if job is queries.sync_and_publish else "comma")
         sync_in_sql(db)
-        assert_same_rows(view, db.sql(statement("publish_bundled_rows")).to_arrow_table())
+        assert_same_views(store, db)
+
+    def rewritten(view: str) -> list[set[str]]:
+        patches = map(spark.read.parquet, store.snapshot().tables[view].patches)
+        return [{row[LIBRARY] for row in patch.collect()} for patch in patches]
+
+    affected = [{prefix(1), prefix(2), prefix(3)}, {prefix(1), prefix(2)}]
+    assert rewritten(ITEM_VIEW) == rewritten(BUNDLED_VIEW) == affected
+    assert rewritten(ACTIVITY_VIEW) == [{prefix(1)}] * 2
+
+
+def test_views_refreshed_twice_equal_a_full_rebuild(spark, messy_dir, store):
+    rows = queries.refresh_published_views(spark, messy_dir, store.root)
+
+    db = connect(messy_dir)
+    assert sync_in_sql(db) and sync_in_sql(db)
+    assert_same_state(store, db)
+    assert_same_views(store, db)
+    parts = (
+        f"SELECT '{view}' AS view_name, * FROM ({statement(f'publish_{view}')})"
+        for view in ("item_rows", "bundled_rows", "activity")
+    )
+    everything = db.sql(" UNION ALL BY NAME ".join(parts)).to_arrow_table()
+    assert_same_rows(rows, everything.select(rows.columns))
+
+
+def test_a_new_store_and_a_plain_folder_show_every_field(spark, tmp_path, store):
+    tables = Scenario()
+    tables.add("api_fields", field_name="newField", base_field="newField", list_order=99, alias_rank=0)
+    tables.library(1)
+    tables.pull(1, 0, 1, {"WORK": book(shortTitle="short", newField="new")})
+    queries.sync_and_publish(spark, tables.write(tmp_path / "data"), store.root)
+    for name, table in State(store.snapshot()).by_name().items():
+        table.write.parquet(str(tmp_path / "plain" / f"{name}.parquet"))
+
+    shown = [store.snapshot().read(name) for name in ("stored_items", ITEM_VIEW, BUNDLED_VIEW)]
+    for rows in [*shown, queries.publish_item_rows(spark, str(tmp_path / "plain"))]:
+        assert tuples(rows, "short_title", "new_field") == [("short", "new")]
+
+
+def test_pruning_changes_no_plan_and_loses_no_archived_record(spark, messy_dir, store):
+    fates = queries.prune_landed_records(spark, messy_dir, store.root)
+
+    before, after = read_landed(spark, messy_dir), read_landed(spark, store.root)
+    cursors = State(store.snapshot()).libraries
+    for known in (cursors, cursors.limit(0)):
+        plans = (plan_sync(landed, known) for landed in (before, after))
+        old, new = (tuples(plan, LIBRARY, "pull_id", "head", "action") for plan in plans)
+        assert old == new
+    remaining = before.items.join(fates.where("fate = 'purged'"), "pull_id", "left_anti")
+    archive = store.snapshot().read("archived_api_items")
+    assert not archive.isEmpty()
+    assert tuples(after.items.union(archive)) == tuples(remaining, *archive.columns)
+
+
+def test_records_of_other_pulls_are_dropped_at_the_scan(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Scenario()
+    tables.library(1)
+    tables.library(2, cursor=20)
+    tables.pull(1, 0, 1, {"FIRST": book()})
+    for version in range(21):
+        tables.pull(2, version, version + 1, {f"K{version}": book()})
+    data_dir = tables.write(tmp_path)
+
+    payloads = decide_sync(read_landed(spark, data_dir), read_state(spark, data_dir)).landed.items
 
-    _, *patches = store.snapshot().tables[BUNDLED_VIEW].folders
-    rewritten = [{row[LIBRARY] for row in spark.read.parquet(patch).collect()} for patch in patches]
-    assert rewritten == [{prefix(1), prefix(2), prefix(3)}, {prefix(1), prefix(2)}]
+    assert tuples(payloads, "item_key") == [("FIRST",), ("K20",)]
+    assert "Exchange" not in physical_plan(payloads)
+    assert "GreaterThanOrEqual(pull_id" in physical_plan(payloads)
 
 
 @pytest.mark.parametrize("step", [queries.replace_collections, queries.purge_lost_libraries])
@@ -206,13 +281,14 @@ def test_trash_marks_reach_the_written_table(spark, messy_dir, store):
     assert tuples(written.drop("deleted")) == tuples(before.drop("deleted"))
 
 
-def test_a_very_large_sync_is_split_over_history_rows(spark, messy_dir):
-    landed = read_landed(spark, messy_dir)
-    pulls = pulls_to_apply(landed, read_state(spark, messy_dir).libraries)
-    listed = changeset.pulled_keys(landed.listings, pulls)
-    whole, split = changeset.history_rows(pulls, listed), changeset.history_rows(pulls, listed, 3)
-    assert split.count() > whole.count() == pulls.count()
-    assert tuples(key_events(split)) == tuples(key_events(whole))
+def test_a_very_large_pull_gets_one_sorted_history_row(spark, messy_dir):
+    pulls, _ = pulls_to_apply(read_landed(spark, messy_dir), read_state(spark, messy_dir).libraries)
+    pull = pulls.first().pull_id
+    listed = spark.range(2_100_000).selectExpr(
+        f"{pull} AS pull_id", "'item' AS change_kind", "hex(id) AS object_key"
+    )
+    rows = changeset.history_rows(pulls.where(f"pull_id = {pull}"), listed)
+    assert tuples(rows.selectExpr("size(modified)", "modified = sort_array(modified)")) == [(2_100_000, True)]
 
 
 def test_corrupt_state_fails_the_constraint_check(spark, tmp_path):

@@ -78,6 +78,15 @@ def test_a_hot_library_collection_and_parent_are_all_split(spark, tmp_path, tiny
     assert {LIBRARY, "collection_key", "item_key"} <= set(split_keys)
 
 
+def test_the_tags_of_one_large_work_are_multiplied_by_several_tasks(spark, tmp_path):
+    tables, tags = Scenario(), [str(number) for number in range(100)]
+    tables.library(1, cursor=1)
+    tables.item(1, "LARGE", tags=tags, automatic_tags=tags)
+    view = queries.publish_item_rows(spark, tables.write(tmp_path))
+    per_file = [row["count"] for row in view.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 10_000 and max(per_file) < 3000
+
+
 def test_activity_is_distinct_per_library_not_per_name(spark, tmp_path):
     tables = Scenario()
     sync = {"synced": NOON, "version_from": 0, "version_to": 1, "modified": ["K", "K", None]}
