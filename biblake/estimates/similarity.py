@@ -39,7 +39,7 @@ def similar_libraries(
     similar = _with_similarity(candidates, subjects).where(F.col("similarity") >= threshold)
     for side in ("first", "second"):
         copies = libraries.selectExpr(f"original AS {side}", f"{LIBRARY} AS {side}_copy")
-        similar = similar.join(copies, side)
+        similar = skew_join(similar, copies, side)
     equal = group_pairs(libraries.where("copies > 1"), ["original"], F.col(LIBRARY), "copies")
     return similar.selectExpr(
         "least(first_copy, second_copy) AS first_library",
@@ -84,7 +84,7 @@ def _candidates(subjects: DataFrame, threshold: float) -> DataFrame:
 def _with_similarity(candidates: DataFrame, subjects: DataFrame) -> DataFrame:
     """Look each subject of the smaller library up in the larger."""
     return (
-        candidates.join(subjects.withColumnRenamed(LIBRARY, "first"), "first")
+        skew_join(candidates, subjects.withColumnRenamed(LIBRARY, "first"), "first")
         .join(subjects.withColumnRenamed(LIBRARY, "second"), ["second", "subject"])
         .groupBy("first", "second", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS similarity"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.operators.changes import union_all
+from biblake.operators.joins import skew_join
 from biblake.sources.scratch import materialize_measuring
 
 
@@ -120,21 +121,23 @@ def inherit_flag(rows: DataFrame, key: str, parent: str, flag: str, levels: int)
     """The unflagged rows at most ``levels`` below a flagged one, with their ``distance`` to it."""
     flagged = rows.where(flag).selectExpr(f"{key} AS {parent}", "1 AS distance")
     children = rows.where(f"NOT {flag} AND {parent} IS NOT NULL")
-    reached = children.join(flagged, parent)
+    reached = skew_join(children, flagged, parent)
     for _ in range(levels - 1):
         passed_on = reached.selectExpr(f"{key} AS {parent}", "distance + 1 AS distance")
-        reached = children.join(flagged.unionByName(passed_on), parent)
+        reached = skew_join(children, flagged.unionByName(passed_on), parent)
     return reached
 
 
 def _with_parent_found(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     known = nodes.selectExpr(*scope, "node AS parent", "true AS parent_found")
-    children = nodes.where("parent IS NOT NULL").join(known, [*scope, "parent"], "left")
+    children = skew_join(nodes.where("parent IS NOT NULL"), known, [*scope, "parent"], "left")
     return union_all([children, nodes.where("parent IS NULL")])
 
 
 def _pair_up(lower: DataFrame, upper: DataFrame, scope: Sequence[str]) -> DataFrame:
     meets = ["lower.parent = upper.node", *(f"lower.{name} = upper.{name}" for name in scope)]
+    # As in ``skew_join``, the hash lets a parent of very many walks be split.
+    meets.append("hash(lower.parent) = hash(upper.node)")
     return lower.alias("lower").join(upper.alias("upper"), F.expr(" AND ".join(meets)))
 
 

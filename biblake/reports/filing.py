@@ -68,7 +68,7 @@ def subtree_counts(collections: DataFrame, items: DataFrame) -> DataFrame:
         .withColumn("node", F.explode("keys"))
     )
     covered = (
-        combinations.join(lineages, [LIBRARY, "node"])
+        skew_join(combinations, lineages, [LIBRARY, "node"])
         .selectExpr(LIBRARY, "keys", "works", "explode(lineage) AS collection_key")
         .distinct()
     )
@@ -107,7 +107,7 @@ def unfiled_works(collections: DataFrame, items: DataFrame) -> DataFrame:
         *work, "size(keys) AS listed_keys", "explode_outer(keys) AS collection_key"
     )
     return (
-        listed.join(collections, _COLLECTION, "left_anti")
+        skew_join(listed, collections, _COLLECTION, "left_anti")
         .groupBy(*work, "listed_keys")
         .agg(F.sort_array(F.collect_list("collection_key")).alias("unknown_keys"))
         .selectExpr(
@@ -141,9 +141,8 @@ def tag_counts(collections: DataFrame, items: DataFrame) -> DataFrame:
 def reading_lists(collections: DataFrame, items: DataFrame) -> DataFrame:
     """Each collection's works, numbered by creators and title, with their notes."""
     creators = F.array_join("creators", COMMA).alias("creators")
-    entries = filings(items, "item_key", creators, "title", "date").join(
-        collections.drop("parent_collection"), _COLLECTION
-    )
+    filed = filings(items, "item_key", creators, "title", "date")
+    entries = skew_join(filed, collections.drop("parent_collection"), _COLLECTION)
     order = [F.asc_nulls_last(column) for column in ("creators", "title", "item_key")]
     numbered = number_rows(entries, _COLLECTION, order, "entry_number")
     shown = ["entry_number", "collection_name", "item_key", "creators", "title", "date", "notes"]

@@ -182,7 +182,7 @@ def _frequent_sets(baskets: DataFrame, support: int) -> tuple[DataFrame, DataFra
     )
     pairs = materialize(frequent(held_pairs, "first", "second"))
     partners = (
-        held_pairs.join(pairs, ["first", "second"], "left_semi")
+        skew_join(held_pairs, pairs, ["first", "second"], "left_semi")
         .groupBy("basket", F.col("first").alias("third"))
         .agg(sorted_list("second").alias("partners"))
     )

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from math import log
 from pathlib import Path
 
+import pytest
+
 from biblake.operators import pairs
 from biblake.plans.queries import publish_item_rows, sync_plan
 from biblake.reports import publications, queries, search
 from biblake.reports.versions import as_of
+from biblake.schemas import LIBRARY
 from biblake.sources.store import Store
 from tests.comparison import physical_plan, tuples
 from tests.scenario import Scenario, book, prefix
@@ -30,6 +34,71 @@ def test_versions_answer_as_of_questions_with_their_payloads(spark, tmp_path):
     assert [titles(v) for v in (1, 69_999, 70_000, 200_000)] == [[], ["draft"], ["final"], []]
 
 
+def test_tag_rules_count_equal_baskets_once(spark, tmp_path):
+    tables = Scenario()
+    for number, basket in enumerate(["abc", "cba", "abcd", "abce", "ab", "abf", "abg", "abh", "c", ""]):
+        tables.item(1, f"K{number}", automatic_tags=[*basket, "", None])
+    tables.item(1, "TRASHED", automatic_tags=list("abcx"), deleted=True)
+    # Eight baskets: seven hold a and b, three of those c, and four c at all.
+    assert tuples(queries.tag_rules(spark, tables.write(tmp_path))) == [
+        ("a", "c", "b", 3, 3, 1.0, pytest.approx(8 / 7)),
+        ("b", "c", "a", 3, 3, 1.0, pytest.approx(8 / 7)),
+    ]
+
+
+def test_search_counts_notes_but_not_markup_or_trash(spark, tmp_path):
+    tables = Scenario()
+    tables.item(1, "BOTH", title="Red fox", tags=["red FOX red"])
+    tables.item(1, "NOTED", title="Other")
+    tables.item(1, "MARKUP", title="<red>foxes</red>")
+    tables.item(1, "N1", "note", parent_item="NOTED", abstract_note="fox<br>fox")
+    tables.item(1, "N2", "note", parent_item="MARKUP", abstract_note="fox", deleted=True)
+    assert tuples(queries.search_works(spark, tables.write(tmp_path))) == [
+        ("red FOX red", 1, "BOTH", "Red fox", pytest.approx(log(1 + 3) + log(1 + 3 / 2))),
+        ("red FOX red", 2, "NOTED", "Other", pytest.approx((1 + log(2)) * log(1 + 3 / 2))),
+    ]
+
+
+def test_coauthors_share_each_work_by_team_size(spark, tmp_path):
+    tables = Scenario()
+    tables.item(1, "TRIO", creators=["c", "a", "b", "a", "", None])
+    tables.item(1, "PAIR", creators=["b", "a"])
+    tables.item(2, "COPY", creators=["b", "a"])
+    tables.item(2, "SOLO", creators=["d"])
+    assert tuples(queries.coauthor_pairs(spark, tables.write(tmp_path))) == [
+        ("a", "b", 3, 2, 2.5),
+        ("a", "c", 1, 1, 0.5),
+        ("b", "c", 1, 1, 0.5),
+    ]
+
+
+@pytest.fixture
+def history_dir(tmp_path):
+    """One library's syncs: one split over two rows, then a gap, then an overlap."""
+    tables = Scenario()
+    tables.library(1, cursor=10)
+    syncs = [(0, 2, "A", ""), (0, 2, "AB", ""), (2, 4, "B", "ABX"), (6, 8, "A", ""), (7, 9, "", "B")]
+    for start, end, modified, deleted in syncs:
+        lists = {"modified": [*modified, None], "deleted": {"items": list(deleted)}}
+        tables.add("stored_history", prefix(1), version_from=start, version_to=end, **lists)
+    return tables.write(tmp_path)
+
+
+def test_growth_removes_before_it_adds(spark, history_dir):
+    growth = queries.library_growth(spark, history_dir).drop(LIBRARY, "synced")
+    assert tuples(growth) == [(2, 2, 0, 2), (4, 0, 1, 1), (8, 1, 0, 2), (9, 0, 1, 1)]
+
+
+def test_a_key_deleted_and_modified_in_one_sync_is_revived(spark, history_dir):
+    lives = queries.item_lifecycles(spark, history_dir).drop(LIBRARY, "first_synced", "last_synced")
+    assert tuples(lives) == [("A", 2, 1, 1, "modified"), ("B", 2, 2, 1, "deleted"), ("X", 0, 1, 0, "deleted")]
+
+
+def test_chain_breaks(spark, history_dir):
+    breaks = queries.history_chain_breaks(spark, history_dir).drop(LIBRARY)
+    assert tuples(breaks) == [("cursor", 9, 10, None), ("gap", 4, 6, 8), ("overlap", 8, 7, 9)]
+
+
 def test_reading_lists_are_written_as_json_lines(spark, messy_dir, tmp_path):
     entries = queries.collection_reading_lists(spark, messy_dir, str(tmp_path / "lists"))
     files = Path(tmp_path, "lists").glob("*.json")
