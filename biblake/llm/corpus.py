@@ -18,6 +18,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biblake.operators.joins import skew_join
+
 # The columns that identify a document in intermediate tables; neither is ever null.
 KEY = ("doc_key", "text_key")
 
@@ -52,14 +54,12 @@ def annotate(docs: DataFrame, findings: DataFrame, **results: Column) -> DataFra
     ``findings`` has at most one row per ``KEY``. The expressions see its columns, and the
     document's as fields of ``doc``, so that no names can clash.
     """
-    joined = docs.select(*document_key(), F.struct("*").alias("doc")).join(
-        findings, list(KEY), "left"
-    )
-    return unpack(joined, **results)
+    rows = docs.select(*document_key(), F.struct("*").alias("doc"))
+    return unpack(skew_join(rows, findings, KEY, "left"), **results)
 
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
-    """The fields of the column ``doc``, with ``results`` in place of their namesakes or appended."""
+    """The fields of the column ``doc``; ``results`` replace their namesakes or are appended."""
     computed = rows.select("doc", *(result.alias(name) for name, result in results.items()))
     names = rows.schema["doc"].dataType.names
     columns = {name.lower(): computed["doc"][name].alias(name) for name in names}
@@ -67,7 +67,7 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def merged_spans(spans: Column) -> Column:
-    """Sort a list of half-open spans with ``start`` and ``end``; join those that overlap or touch."""
+    """Sort a list of half-open spans (``start``, ``end``); join those that overlap or touch."""
 
     def starts_and_ends(bounds: Column) -> Column:
         starts, ends = bounds["starts"], bounds["ends"]
@@ -88,14 +88,9 @@ def span_total(spans: Column) -> Column:
     return F.zeroifnull(total)
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition rows that are small for the work they cause; Spark would merge them by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step in the block as soon as its table is written."""
+    """Within the block, Spark drops a step's shuffle files as soon as its table is written."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -80,7 +80,9 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
         item_side = tested.withColumnsRenamed({"before": "item_before", "after": "item_after"})
         back = _common_words(*(F.reverse(_words(side)) for side in ("before", "item_before")))
         ahead = _common_words(_words("after"), _words("item_after"))
-        span = F.struct((F.col("start") - back).alias("start"), (F.col("start") + ahead).alias("end"))
+        span = F.struct(
+            (F.col("start") - back).alias("start"), (F.col("start") + ahead).alias("end")
+        )
         matches = (
             skew_join(trained, item_side, ["window", "fingerprint"])
             .withColumn("span", span)

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblake.llm.corpus import spread
 from biblake.llm.kernels.arrays import component_roots, spanning_edges
 from biblake.llm.kernels.batches import numbers, whole_groups
 from biblake.llm.kernels.vectors import cosine_blocks, unit_rows
 from biblake.llm.tiles import with_stripes
 from biblake.operators.joins import skew_join
+from biblake.operators.pairs import spread
 from biblake.operators.windows import top_rows
 from biblake.sources.scratch import materialize, materialize_measuring
 
@@ -43,9 +43,9 @@ _ROWS_AT_ONCE = 2048
 class Descent:
     """The settings of a search.
 
-    A list starts with ``neighbours`` entries and may grow to ``max_neighbours``. Points are compared
-    in blocks of at most twice ``leaf_size``. ``audit_queries`` points, drawn by hash, are compared
-    with all others to measure the recall.
+    A list starts with ``neighbours`` entries and may grow to ``max_neighbours``. Points are
+    compared in blocks of at most twice ``leaf_size``. ``audit_queries`` points, drawn by hash, are
+    compared with all others to measure the recall.
     """
 
     threshold: float = 0.95
@@ -72,7 +72,7 @@ class NeighbourGraph:
 
 
 def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
-    """Search ``count`` points, each with a unique ``node`` and a finite ``vector`` that is not zero."""
+    """Search ``count`` points, each with a unique ``node`` and a finite, non-zero ``vector``."""
     depth = max(math.ceil(math.log2(max(count, 1) / settings.leaf_size)), 0)
     together = (1 - math.acos(settings.threshold) / math.pi) ** depth
     trees = math.ceil(math.log(_SEED_MISSES) / math.log1p(-together)) if together < 1 else 1
@@ -91,7 +91,9 @@ def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
             recall = _recall(lists.where(is_link), expected, settings)
             if recall >= settings.min_recall:
                 break
-            groups = groups.unionByName(_leaves(points, range(done * trees, (done + 1) * trees), depth))
+            groups = groups.unionByName(
+                _leaves(points, range(done * trees, (done + 1) * trees), depth)
+            )
         before = links
     else:
         warnings.warn(f"recall is only {recall:.3f} after {done} passes", stacklevel=2)
@@ -100,30 +102,39 @@ def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
 
 
 def _leaves(points: DataFrame, trees: range, depth: int) -> DataFrame:
-    """The ``group`` of each ``node`` in each tree, and its ``rank`` along the further hyperplanes."""
+    """The ``group`` of each ``node`` in each tree, and its ``rank`` by further hyperplanes."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, size = unit_rows(batch["vector"]), batch["vector"].value_lengths().cast(pa.int64())
+            unit = unit_rows(batch["vector"])
+            size = batch["vector"].value_lengths().cast(pa.int64())
             for tree in trees:
                 planes = np.random.default_rng(tree).standard_normal((unit.shape[1], _CODE_BITS))
                 code = (unit @ planes > 0) @ (1 << np.arange(_CODE_BITS))
                 number = np.full(len(code), tree)
-                yield pa.record_batch({"node": batch["node"], "size": size, "tree": number, "rank": code})
+                yield pa.record_batch(
+                    {"node": batch["node"], "size": size, "tree": number, "rank": code}
+                )
 
-    placed = points.select("node", "vector").mapInArrow(place, "node long, size long, tree long, rank long")
+    placed = points.select("node", "vector").mapInArrow(
+        place, "node long, size long, tree long, rank long"
+    )
     leaf = F.xxhash64("size", "tree", F.shiftright("rank", _CODE_BITS - depth))
     return placed.select(leaf.alias("group"), "node", "rank")
 
 
 def _neighbourhoods(lists: DataFrame, settings: Descent) -> DataFrame:
     """Around each point with a fresh entry: itself, its nearest, and those it is nearest to."""
-    both_ways = "inline(array((node AS pivot, neighbour AS other), (neighbour AS pivot, node AS other)))"
-    around = lists.where(F.col("rank") < settings.neighbours).selectExpr(both_ways, "fresh")
+    nearest = lists.where(F.col("rank") < settings.neighbours)
+    around = nearest.selectExpr(
+        "stack(2, node, neighbour, neighbour, node) AS (pivot, other)", "fresh"
+    )
     pivots = around.where("fresh").select("pivot").distinct()
     members = skew_join(around, pivots, "pivot", "semi").select("pivot", "other")
     members = members.unionByName(pivots.withColumn("other", F.col("pivot"))).distinct()
-    return members.selectExpr("xxhash64(pivot) AS group", "other AS node", "xxhash64(pivot, other) AS rank")
+    return members.selectExpr(
+        "xxhash64(pivot) AS group", "other AS node", "xxhash64(pivot, other) AS rank"
+    )
 
 
 def _compare(
@@ -137,23 +148,34 @@ def _compare(
         described = described.join(last, "node", "left").select("node", "vector", floor)
     striped = with_stripes(groups, ["group"], F.col("node"), _GROUP_ROWS_PER_TASK)
     members = striped.select(F.xxhash64("group", "stripe").alias("group"), "node", "rank")
-    ordered = spread(skew_join(members, described, "node"), "group").sortWithinPartitions("group", "rank")
-    return ordered.mapInArrow(partial(_propose, settings), "node long, neighbour long, cosine double")
+    members = skew_join(members, described, "node")
+    ordered = spread(members, "group").sortWithinPartitions("group", "rank")
+    return ordered.mapInArrow(
+        partial(_propose, settings), "node long, neighbour long, cosine double"
+    )
 
 
 def _propose(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["group"], _ROWS_AT_ONCE):
-        nodes, floors, unit = numbers(batch, "node"), numbers(batch, "floor"), unit_rows(batch["vector"])
+        nodes, floors, unit = numbers(batch, "node"), numbers(batch, "floor"), unit_rows(
+            batch["vector"]
+        )
         found, linked = [], [np.empty((2, 0), int)]
-        for rows, others, cosines in cosine_blocks(unit, numbers(batch, "group"), 2 * settings.leaf_size):
+        for rows, others, cosines in cosine_blocks(
+            unit, numbers(batch, "group"), 2 * settings.leaf_size
+        ):
             row, column = np.nonzero(cosines >= settings.threshold)
             linked.append(np.stack([rows[row], others[row, column]]))
 
             nearest = np.argsort(-cosines, axis=1)[:, : settings.max_neighbours]
             best = np.take_along_axis(cosines, nearest, axis=1)
-            improves = (best > floors[rows, None]) & (np.arange(best.shape[1]) < settings.neighbours)
+            improves = (best > floors[rows, None]) & (
+                np.arange(best.shape[1]) < settings.neighbours
+            )
             row, rank = np.nonzero(improves | (best >= settings.threshold))
-            found.append((nodes[rows[row]], nodes[others[row, nearest[row, rank]]], best[row, rank]))
+            found.append(
+                (nodes[rows[row]], nodes[others[row, nearest[row, rank]]], best[row, rank])
+            )
 
         roots = component_roots(len(nodes), *np.concatenate(linked, axis=1))
         source, target = spanning_edges(nodes[roots], nodes)
@@ -179,7 +201,9 @@ def _updated(lists: DataFrame | None, proposals: DataFrame, settings: Descent) -
     capacity = (settings.neighbours * F.pow(F.lit(2), doublings)).cast("int")
     ranked = F.sort_array(F.collect_list(F.struct("cosine", "neighbour", "fresh")), asc=False)
     kept = best.groupBy("node").agg(F.slice(ranked, 1, capacity).alias("entries"))
-    return kept.select("node", F.posexplode("entries").alias("rank", "entry")).select("node", "rank", "entry.*")
+    return kept.select("node", F.posexplode("entries").alias("rank", "entry")).select(
+        "node", "rank", "entry.*"
+    )
 
 
 def _true_link_counts(points: DataFrame, settings: Descent) -> DataFrame:
@@ -197,7 +221,8 @@ def _true_link_counts(points: DataFrame, settings: Descent) -> DataFrame:
                 close = queries[:, : unit.shape[1]] @ unit.T >= settings.threshold
                 close &= sizes[:, None] == block["vector"].value_lengths().to_numpy()
                 close &= node.to_numpy()[:, None] != numbers(block, "node")
-                yield pa.record_batch({"node": node, "n": close.sum(axis=1)}).filter(close.any(axis=1))
+                links = close.sum(axis=1)
+                yield pa.record_batch({"node": node, "n": links}).filter(links > 0)
 
     counts = vectors.mapInArrow(count, "node long, n long")
     return counts.groupBy("node").agg(F.sum("n").alias("expected"))

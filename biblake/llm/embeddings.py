@@ -9,17 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblake.llm.corpus import freeing_shuffles, spread, unpack
+from biblake.llm.corpus import freeing_shuffles, unpack
 from biblake.llm.descent import Descent, NeighbourGraph, descend
 from biblake.llm.kernels.vectors import unit_rows
 from biblake.llm.tiles import pack_tiles, with_tiles
 from biblake.operators.graphs import with_component
 from biblake.operators.joins import skew_join, with_totals
+from biblake.operators.pairs import spread
 from biblake.sources.scratch import materialize, materialize_measuring
 
 TILE_SIZE = 1024
@@ -29,8 +29,8 @@ def near_duplicate_vectors(rows: DataFrame, settings: Descent = Descent()) -> Da
     """Link the rows, which have ``vec_id`` and ``embedding``, whose cosine reaches the threshold.
 
     Adds or replaces ``n_links``, the other rows linked directly; ``component_id``, the smallest id
-    that links lead to; ``kept``, whether that is the row's own; and ``recall``, as the audit measured
-    it. Other columns pass through.
+    that links lead to; ``kept``, whether that is the row's own; and ``recall``, as the audit
+    measured it. Other columns pass through, and an empty table gives an empty result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Repeated rows link with each other like any copies.
@@ -41,7 +41,9 @@ def near_duplicate_vectors(rows: DataFrame, settings: Descent = Descent()) -> Da
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.coalesce(finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
     # Two hashes identify a vector; an unusable one gets a key of its own, so that none is hot.
-    hashes = (F.xxhash64(F.lit(seed), "embedding", F.when(~usable, F.col("vec_id"))) for seed in (1, 2))
+    hashes = (
+        F.xxhash64(F.lit(seed), "embedding", F.when(~usable, F.col("vec_id"))) for seed in (1, 2)
+    )
     digest = F.struct(usable.alias("usable"), F.array(*hashes).alias("hashes")).alias("digest")
 
     with freeing_shuffles(rows.sparkSession):
@@ -74,7 +76,9 @@ def _link_counts(points: DataFrame, graph: NeighbourGraph, settings: Descent) ->
     dense = materialize(points.join(saturated, "node", "semi").select("component").distinct())
     pairs = graph.links.select("node", "neighbour")
     both_ways = pairs.unionByName(pairs.toDF("neighbour", "node")).distinct()
-    sparse = skew_join(points, dense, "component", "anti").selectExpr("node AS neighbour", "copies AS links")
+    sparse = skew_join(points, dense, "component", "anti").selectExpr(
+        "node AS neighbour", "copies AS links"
+    )
     counts = both_ways.join(sparse, "neighbour").select("node", "links")
     if not dense.isEmpty():
         members = skew_join(points, dense, "component", "semi")
@@ -97,7 +101,8 @@ def _counted_exactly(members: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             for name, *tiles in zip(batch["right"], batch["left_tile"], batch["right_tile"]):
                 left, right = (tile.values for tile in tiles)
-                close = unit_rows(left.field("vector")) @ unit_rows(right.field("vector")).T >= threshold
+                ours, theirs = (unit_rows(side.field("vector")) for side in (left, right))
+                close = ours @ theirs.T >= threshold
                 close &= left.field("node").to_numpy()[:, None] != right.field("node").to_numpy()
                 sides = [(left, right, close), (right, left, close.T)]
                 for own, other, matrix in sides if name["core"].as_py() else sides[:1]:
@@ -113,11 +118,15 @@ def _counted_exactly(members: DataFrame, threshold: float) -> DataFrame:
     )
     core = F.arrow_udf(in_core, "boolean")("vector", "centre").alias("core")
     member = ["node", "copies", "vector"]
-    members = materialize(skew_join(members, centres, "component").select("component", core, *member))
+    members = materialize(
+        skew_join(members, centres, "component").select("component", core, *member)
+    )
     cores = with_totals(members.where("core"), ["component"], F.sum("copies").alias("total"))
 
     tiles = pack_tiles(members, ["component", "core"], F.struct(*member), TILE_SIZE)
     outer = tiles.where("NOT name.core").select("name.component", F.col("name").alias("left"))
     pairs = outer.join(tiles.select("name.component", F.col("name").alias("right")), "component")
-    compared = spread(with_tiles(pairs, tiles), "left", "right").mapInArrow(count, "node long, links long")
+    compared = spread(with_tiles(pairs, tiles), "left", "right").mapInArrow(
+        count, "node long, links long"
+    )
     return cores.selectExpr("node", "total - copies AS links").unionByName(compared)

@@ -17,16 +17,19 @@ if TYPE_CHECKING:
 _LATTICE_BYTES = 1 << 17
 
 
-def lattices(vocabulary: Vocabulary, units: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-    """The lattices of non-empty strings, a slice of them at a time."""
-    for rows in text_portions(units, _LATTICE_BYTES):
+def lattices(
+    vocabulary: Vocabulary, units: pa.Array, models: int = 1
+) -> Iterator[tuple[slice, Lattice]]:
+    """The lattices of non-empty strings; the more ``models`` will score them, the fewer at once."""
+    for rows in text_portions(units, _LATTICE_BYTES // models):
         yield rows, Lattice(vocabulary, *flat_bytes(units[rows]))
 
 
 class Lattice:
-    """Node i is the place after the i-th byte, and node 0 the start of every string.
+    """Node i is the place after the i-th byte, and node 0 the start of every section.
 
-    Edges are ordered by how far into its string each ends, so that all strings advance together.
+    A section ends wherever all paths meet. Edges are ordered by how far into its section each ends,
+    so that all sections advance together.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
@@ -37,25 +40,33 @@ class Lattice:
         starts = np.append(starts, np.flatnonzero(lacking))
         pieces = np.append(pieces, vocabulary.byte_ids[data[lacking]])
 
-        depth = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
         ends = starts + vocabulary.lengths[pieces]
+        reach = np.zeros(len(data) + 1, int)
+        np.maximum.at(reach, starts + 1, ends)
+        bounds = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
+        self._offsets, self._exits = offsets, bounds[1:]
+        self._first_sections = np.searchsorted(bounds, offsets)
+
+        depth = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
         order = np.argsort(depth[ends - 1] * len(data) + ends)
-        self._offsets, self._piece, self._target = offsets, pieces[order], ends[order]
+        self._piece, self._target = pieces[order], ends[order]
         self._source = np.where(depth[starts] == 0, 0, starts)[order]
         first_edges, _ = runs(self._target)
-        self._nodes, self._first_edges = self._target[first_edges], np.append(first_edges, len(ends))
+        self._nodes = self._target[first_edges]
+        self._first_edges = np.append(first_edges, len(ends))
         self._levels = [*runs(depth[self._nodes - 1])[0].tolist(), len(self._nodes)]
 
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         """Per string, and per column of ``scores``, the log of the sum over all segmentations."""
-        return self._forward(scores, np.logaddexp)[self._offsets[1:]]
+        sections = self._forward(scores, np.logaddexp)[self._exits]
+        return np.add.reduceat(sections, self._first_sections[:-1])
 
     def expected_counts(self, scores: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations of weighted strings."""
         forward = self._forward(scores, np.logaddexp)
         flow = np.exp(forward[self._source] + scores[self._piece] - forward[self._target])
         passing = np.zeros(len(forward))
-        passing[self._offsets[1:]] = weights
+        passing[self._exits] = np.repeat(weights, np.diff(self._first_sections))
         for low, high in zip(self._levels[-2::-1], self._levels[::-1]):
             edges = slice(self._first_edges[low], self._first_edges[high])
             flow[edges] *= passing[self._target[edges]]
@@ -75,7 +86,7 @@ class Lattice:
         back = np.zeros(len(best), int)
         back[self._target[taken]] = self._source[taken]
 
-        on_path, nodes = np.zeros(len(best), bool), self._offsets[1:]
+        on_path, nodes = np.zeros(len(best), bool), self._exits
         while len(nodes):
             on_path[nodes] = True
             nodes = back[nodes]

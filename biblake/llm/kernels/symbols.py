@@ -12,6 +12,8 @@ from biblake.llm.kernels.winnowing import MULTIPLIER, scramble
 
 SPACE = ord(" ")
 
+_WORDS_AT_ONCE = 1 << 13
+
 
 def _spelling(separators: str, lower_case: bool) -> bytes:
     """A translation table that turns each separator into a space."""
@@ -61,12 +63,17 @@ class Words:
 
     def symbols(self) -> np.ndarray:
         """One 64-bit hash per word: a polynomial in its bytes, taken from prefix sums."""
-        size = len(self.spaced)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(np.cumprod(np.full(size, MULTIPLIER, np.uint64)) * self.spaced, out=sums[1:])
-        inverses = np.cumprod(np.full(size, pow(MULTIPLIER, -1, 2**64), np.uint64))
-        polynomials = np.diff(sums[self.bounds]) * inverses[self.bounds[:-1]]
-        return scramble(polynomials)
+        hashes = np.empty(len(self.bounds) - 1, np.uint64)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            bounds = self.bounds[first : first + _WORDS_AT_ONCE + 1]
+            letters, bounds = self.spaced[bounds[0] : bounds[-1]], bounds - bounds[0]
+            powers, inverses = (
+                np.cumprod(np.full(len(letters), pow(MULTIPLIER, exponent, 2**64), np.uint64))
+                for exponent in (1, -1)
+            )
+            sums = np.pad(np.cumsum(powers * letters), (1, 0))
+            hashes[first : first + _WORDS_AT_ONCE] = np.diff(sums[bounds]) * inverses[bounds[:-1]]
+        return scramble(hashes)
 
     def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The given runs of words, each joined by single spaces."""

@@ -31,7 +31,8 @@ class DoubleArrayTrie:
             taken |= sum(1 << byte for byte in children[prefix]) << first_fit
 
         size = taken.bit_length() + 256
-        self.base, self.check, self.value = np.zeros(size, int), np.full(size, -1), np.full(size, -1)
+        self.base = np.zeros(size, int)
+        self.check, self.value = np.full((2, size), -1)
         for prefix, slot in slots.items():
             self.base[slot], self.value[slot] = bases.get(prefix, 0), values.get(prefix, -1)
             self.check[slot] = slots[prefix[:-1]] if prefix else -1

@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biblake.llm.corpus import spread, text_bytes, unpack
+from biblake.llm.corpus import text_bytes, unpack
 from biblake.llm.kernels.arrays import owners
 from biblake.llm.kernels.batches import numbers, text_portions
 from biblake.llm.kernels.lattice import lattices
 from biblake.llm.vocabulary import UNIT_SHARING_BYTES, Vocabulary
+from biblake.operators.pairs import spread
 from biblake.operators.windows import top_rows
 from biblake.sources.scratch import materialize, scratch_scope
 
@@ -51,8 +52,8 @@ def train(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows without a label or without a letter.
 
-    The priors count all rows. The pieces are fitted on at most ``texts_per_language`` distinct whole
-    texts of each language: those with the smallest hashes. No usable rows give an empty model.
+    The priors count all rows. The pieces are fitted on at most ``texts_per_language`` distinct
+    whole texts of each language, drawn by hash. Without usable rows, the model is empty.
     """
     usable = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
@@ -69,10 +70,7 @@ def train(
         draws = drawn.select("lang", "draw").distinct()
         chosen = materialize(top_rows(draws, ["lang"], ["draw"], texts_per_language, "rank"))
         sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
-        language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-        units = spread(sample.select(language.alias("language"), text_bytes().alias("text")), "text")
-        units = units.mapInArrow(partial(_count_units, vocabulary), "language long, unit binary, n long")
-        units = materialize(spread(units.groupBy("language", "unit").agg(F.sum("n").alias("n")), "unit"))
+        units = materialize(_unit_counts(sample, list(sizes), vocabulary))
         for _ in range(passes):
             expect = partial(_expected_counts, vocabulary, _log_shares(counts + _SMOOTHING))
             expected = units.mapInArrow(expect, "piece long, language long, n double")
@@ -92,7 +90,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def posteriors(texts: pa.Array) -> pa.Array:
-        portions = text_portions(texts, UNIT_SHARING_BYTES)
+        # Each distinct unit holds one number per language, so many languages get smaller portions.
+        portions = text_portions(texts, UNIT_SHARING_BYTES // (1 + len(model.languages) // 16))
         joint = np.concatenate([_log_likelihoods(model, texts[rows]) for rows in portions])
         joint += model.log_priors
         best = pa.array(model.languages).take(joint.argmax(axis=1))
@@ -108,6 +107,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unpack(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
+def _unit_counts(sample: DataFrame, languages: list[str], vocabulary: Vocabulary) -> DataFrame:
+    """How often each ``unit`` occurs in each ``language``, which is given by its number."""
+    language = F.array_position(F.lit(languages), F.col("lang")) - 1
+    texts = spread(sample.select(language.alias("language"), text_bytes().alias("text")), "text")
+    found = texts.mapInArrow(
+        partial(_count_units, vocabulary), "language long, unit binary, n long"
+    )
+    return spread(found, "unit").groupBy("language", "unit").agg(F.sum("n").alias("n"))
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=0))
 
@@ -116,7 +125,7 @@ def _log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """One row per text and one column per language. Each distinct unit is scored once."""
     units, first_units = model.vocabulary.units(texts)
     scored = np.empty((len(model.languages), len(units.dictionary)))
-    for rows, lattice in lattices(model.vocabulary, units.dictionary):
+    for rows, lattice in lattices(model.vocabulary, units.dictionary, len(scored)):
         scored[:, rows] = lattice.log_likelihoods(model.log_probabilities).T
     row, unit = owners(np.diff(first_units)), units.indices.to_numpy()
     totals = [np.bincount(row, values[unit], len(texts)) for values in scored]
@@ -136,7 +145,9 @@ def _count_units(
         for rows in text_portions(texts["text"], UNIT_SHARING_BYTES):
             units, _ = vocabulary.units(texts["text"][rows])
             n = np.bincount(units.indices.to_numpy())
-            yield pa.record_batch({"language": np.full(len(n), language), "unit": units.dictionary, "n": n})
+            yield pa.record_batch(
+                {"language": np.full(len(n), language), "unit": units.dictionary, "n": n}
+            )
 
 
 def _expected_counts(

@@ -47,7 +47,9 @@ def scan_licenses(
     wanted = (
         docs.sparkSession.range(1, numPartitions=1)
         .select(listed.alias("template", "given"))
-        .select("template", F.col("given")[0].alias("label"), words(F.col("given")[1]).alias("words"))
+        .select(
+            "template", F.col("given")[0].alias("label"), words(F.col("given")[1]).alias("words")
+        )
         .where("size(words) > 0")
         .withColumn("gram", F.least(F.size("words"), F.lit(GRAM_WORDS)))
         .withColumn("edits", F.floor(F.size("words") * (1 - min_score) + 1e-9))
@@ -135,7 +137,9 @@ def _verified(bands: DataFrame, wanted: DataFrame) -> DataFrame:
         .where("end - start >= size(words) - edits")
         .withColumn("distance", distance)
         .where("distance <= edits")
-        .select(*KEY, "start", "end", "template", "label", F.expr("1 - distance / size(words) AS score"))
+        .select(
+            *KEY, "start", "end", "template", "label", F.expr("1 - distance / size(words) AS score")
+        )
     )
 
 

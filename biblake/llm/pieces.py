@@ -3,7 +3,8 @@
 Encoding takes the segmentation with the greatest sum of log scores, found by Viterbi over the
 matches of a double-array trie. A character without a piece becomes its UTF-8 bytes. So does a
 literal white-space marker, and therefore decoding always gives back the exact text. Strings such as
-``<s>`` are ordinary text. Nothing is shuffled; rows are independent, and other columns pass through.
+``<s>`` are ordinary text. Rows are independent, other columns pass through, and nothing is
+shuffled; an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -40,16 +40,17 @@ def format_preferences(
     """One row per ``conv_id`` and ``part``; both tables have conv_id, turn, role and text.
 
     ``prompt`` followed by ``chosen`` or ``rejected`` is that whole conversation, and
-    ``prompt_turns`` counts the shared turns. ``chosen_mask`` and ``rejected_mask`` are the half-open
-    character spans of a completion to train on: each assistant text with its closing marker.
-    ``usable`` says that both completions have such a span, and ``has_markers`` that a text of the
-    part contains a marker of the template. A pair has only part 0 unless it is longer than
+    ``prompt_turns`` counts the shared turns. ``chosen_mask`` and ``rejected_mask`` are the
+    half-open character spans of a completion to train on: each assistant text with its closing
+    marker. ``usable`` says that both completions have such a span, and ``has_markers`` that a text
+    of the part contains a marker of the template. A pair has only part 0 unless it is longer than
     ``turns_per_part``; then each column continues from part to part, and spans count within a part.
 
-    Turns are compared by role and text; their numbers give only the order. A null number comes first,
-    and tied ones are ordered by role and digest. A repeated row counts once, a null text is empty, a
-    null role is ``unknown``, and a null id is an id like any other. A missing side is an empty
-    conversation, and equal sides have empty completions. Further columns are ignored.
+    Turns are compared by role and text; their numbers give only the order. A null number comes
+    first, and tied ones are ordered by role and digest. A repeated row counts once, a null text is
+    empty, a null role is ``unknown``, and a null id is an id like any other. A missing side is an
+    empty conversation, equal sides have empty completions, and two empty tables give no rows.
+    Further columns are ignored.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
     identity = ["pair", "side", "turn", "role", "digest"]
@@ -106,8 +107,12 @@ def _forks(outline: DataFrame, template: ChatTemplate) -> DataFrame:
     )
     differing = F.when(F.col("chosen") != F.col("rejected"), F.col("position"))
     fork = F.coalesce(F.min(differing), F.max("position") + 1)
-    last_replies = (F.max(F.when(trained & F.col(s), F.col("position")).otherwise(0)) for s in SIDES)
-    return said.groupBy("pair").agg(fork.alias("fork"), (F.least(*last_replies) >= fork).alias("usable"))
+    last_replies = (
+        F.max(F.when(trained & F.col(s), F.col("position")).otherwise(0)) for s in SIDES
+    )
+    return said.groupBy("pair").agg(
+        fork.alias("fork"), (F.least(*last_replies) >= fork).alias("usable")
+    )
 
 
 def _rendered(messages: Column, template: ChatTemplate) -> Column:
@@ -120,11 +125,14 @@ def _rendered(messages: Column, template: ChatTemplate) -> Column:
 
 def _mask(messages: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, one: Column) -> Column:
-        start = so_far["length"] + F.length(one["role"]) + len(template.opening + template.separator)
+        start = so_far["length"] + F.length(one["role"]) + len(
+            template.opening + template.separator
+        )
         end = start + F.length(one["text"]) + len(template.closing)
         longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
         spans = F.when(one["role"] == template.trained_role, longer).otherwise(so_far["spans"])
         return F.struct((end + len(template.gap)).alias("length"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, end: int>>")
-    return F.aggregate(messages, F.struct(F.lit(0).alias("length"), none.alias("spans")), advance)["spans"]
+    beginning = F.struct(F.lit(0).alias("length"), none.alias("spans"))
+    return F.aggregate(messages, beginning, advance)["spans"]

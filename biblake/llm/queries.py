@@ -64,7 +64,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, where the three base phrases stand, and all licences that it names or quotes."""
+    """Per document, where the base phrases stand, and all licences that it names or quotes."""
     n_words = F.size(licenses.words(F.col("text"))).cast("long")
     scanned = licenses.scan_licenses(_texts(spark, sf_dir).withColumn("n_words", n_words))
     base = F.filter("licenses", lambda match: match["template"] < len(BASE_PHRASES))
@@ -93,9 +93,10 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its place in eight shards of near equal bytes that keep equal texts together."""
-    return shard_manifest(_texts(spark, sf_dir), shards=8).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    """Per document, its place in eight shards of near equal bytes; equal texts stay together."""
+    manifest = shard_manifest(_texts(spark, sf_dir), shards=8).withColumn("law", F.lit("bytes"))
+    return manifest.selectExpr(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

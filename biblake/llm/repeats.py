@@ -52,9 +52,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 def repeat_groups(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """One row for each occurrence of each repeat of at least ``min_length`` bytes.
 
-    Columns: ``group_id``, ``n_occurrences``, ``length``, ``doc_id`` and ``start``. A shard finds the
-    repeats that are maximal within its stretches; those that overlap and stand at the same places
-    are then joined, to any length. Only where a long repeat holds a passage that also occurs
+    Columns: ``group_id``, ``n_occurrences``, ``length``, ``doc_id`` and ``start``. A shard finds
+    the repeats that are maximal within its stretches; those that overlap and stand at the same
+    places are then joined, to any length. Only where a long repeat holds a passage that also occurs
     elsewhere may it come as overlapping parts, each again with all its occurrences.
     """
     columns = "length long, doc_key long, text_key long, start long"
@@ -164,11 +164,13 @@ def _members(min_length: int, shard: pa.RecordBatch) -> Iterator[dict[str, np.nd
 
 def _without(text: Column, spans: Column) -> Column:
     """The bytes between the spans. Latin-1 maps bytes to characters, which Spark can join."""
-    starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(text).cast("long")))
 
-    def between(start: Column, end: Column) -> Column:
-        return F.decode(F.substring(text, start + 1, end - start), "ISO-8859-1")
+    def remainder(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        ends = F.array_append(spans["start"], F.length(data).cast("long"))
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a))
+        characters = F.transform(parts, lambda part: F.decode(part, "ISO-8859-1"))
+        return F.encode(F.array_join(characters, ""), "ISO-8859-1")
 
-    joined = F.encode(F.array_join(F.zip_with(starts, ends, between), ""), "ISO-8859-1")
-    return F.when(F.size(spans) == 0, text).otherwise(joined)
+    # Going through a list of one copies the text once, instead of once per span.
+    return F.when(F.size(spans) == 0, text).otherwise(F.transform(F.array(text), remainder)[0])

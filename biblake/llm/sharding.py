@@ -49,9 +49,13 @@ def shard_rows(
 
     sequence = ["lead", "group", "order", "serial"]
     led = with_totals(described, ["group"], F.min("order").alias("lead"))
-    ranged = materialize(led.repartitionByRange(*sequence).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(
+        led.repartitionByRange(*sequence).withColumn("range", F.spark_partition_id())
+    )
     block = F.col("range")
-    placed = materialize(with_preceding(ranged, [], sequence, block, "sum", F.col("size"), "offset"))
+    placed = materialize(
+        with_preceding(ranged, [], sequence, block, "sum", F.col("size"), "offset")
+    )
 
     extent = F.min("offset").alias("start"), F.max(F.expr("offset + size")).alias("end")
     extents = materialize(placed.groupBy("group").agg(*extent).drop("group"))
@@ -63,9 +67,10 @@ def shard_rows(
 def shard_manifest(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its key, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    Documents keep the order of their ids, except that equal texts follow the first of them. The size
-    is the text's UTF-8 bytes and one for a separator. A null text is empty, a null id comes first,
-    and a repeated row gets a slot of its own. No text is shuffled.
+    Documents keep the order of their ids, except that equal texts follow the first of them. The
+    size is the text's UTF-8 bytes and one for a separator. A null text is empty, a null id comes
+    first, a repeated row gets a slot of its own, further columns are ignored, and an empty table
+    gives an empty result. No text is shuffled.
     """
     entries = docs.select(
         "doc_id",
@@ -74,7 +79,8 @@ def shard_manifest(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
         F.unhex(F.sha2(text_bytes(), 256)).alias("digest"),
     )
-    return shard_rows(entries, shards, F.col("size"), F.col("digest"), F.col("doc_key")).drop("digest")
+    placed = shard_rows(entries, shards, F.col("size"), F.col("digest"), F.col("doc_key"))
+    return placed.drop("digest")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
@@ -99,7 +105,9 @@ def _best_cuts(extents: DataFrame, total: int, shards: int) -> list[int]:
             return cuts
         tentative = extents.withColumn("shard", _shard_of("start", cuts))
         from_both_ends = tentative.withColumn("sign", F.explode(F.lit([1, -1])))
-        near = top_rows(from_both_ends, ["shard", "sign"], [F.expr("sign * start")], GROUPS_PER_LOOK, "rank")
+        near = top_rows(
+            from_both_ends, ["shard", "sign"], [F.expr("sign * start")], GROUPS_PER_LOOK, "rank"
+        )
         known |= {(row.start, row.end) for row in near.collect()}
 
 

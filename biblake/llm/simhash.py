@@ -24,7 +24,6 @@ from biblake.llm.corpus import (
     document_id,
     document_key,
     freeing_shuffles,
-    spread,
     text_bytes,
     unpack,
 )
@@ -34,6 +33,7 @@ from biblake.llm.kernels.symbols import BETWEEN_SPACES_LOWERED, Words
 from biblake.llm.tiles import pack_tiles, with_tiles
 from biblake.operators.graphs import connected_components
 from biblake.operators.joins import skew_join, with_totals
+from biblake.operators.pairs import spread
 from biblake.operators.windows import top_rows
 from biblake.sources.scratch import materialize, materialize_measuring
 
@@ -101,7 +101,9 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         links = materialize(_links(firsts, bucket_masks(count, radius), radius))
         labels = connected_components(links).withColumnRenamed("node", "fingerprint")
         labelled = firsts.join(labels, "fingerprint", "left")
-        labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+        labelled = materialize(
+            labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+        )
     led = with_totals(labelled, ["component"], F.min("first").alias("leader"))
     return skew_join(members, led.select("fingerprint", "leader"), "fingerprint")
 
@@ -129,7 +131,9 @@ def _links(distinct: DataFrame, masks: list[int], radius: int) -> DataFrame:
             source, target = spanning_edges(*np.concatenate(edges, axis=1))
             yield pa.record_batch({"source": source, "target": target})
 
-    work = spread(with_tiles(pairs, tiles), "left.mask", "left.bucket", "left.stripe", "right.stripe")
+    work = spread(
+        with_tiles(pairs, tiles), "left.mask", "left.bucket", "left.stripe", "right.stripe"
+    )
     return work.mapInArrow(compare, "source long, target long")
 
 

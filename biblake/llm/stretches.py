@@ -4,7 +4,7 @@ Sharding by document would make a search for repeats compare every shard with ev
 texts are cut into *stretches*: runs of windows that share their anchor (see ``kernels.winnowing``),
 together with all the text that these windows cover. Every window lies in exactly one stretch, and
 equal windows have equal anchors. So an index over the stretches of some anchors finds every
-occurrence, in the whole corpus, of the windows that it holds. Hashes only route; they decide nothing.
+occurrence, in the whole corpus, of the windows that it holds. Anchors only route.
 
 Three things keep the shards small. Stretches whose anchor occurs once are never shuffled. The
 copies of a stretch are indexed once. And if one anchor still has too many stretches, they are split
@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from biblake.llm.corpus import KEY, document_key, merged_spans, spread, text_bytes
+from biblake.llm.corpus import KEY, document_key, merged_spans, text_bytes
 from biblake.llm.kernels.arrays import locate, owners, portions, ranges
 from biblake.llm.kernels.batches import TEXT_BYTES, numbers, text_portions, whole_groups
 from biblake.llm.kernels.symbols import Bytes, Words
 from biblake.llm.kernels.winnowing import anchor_runs, anchors
 from biblake.operators.joins import skew_join
+from biblake.operators.pairs import spread
 from biblake.sources.scratch import materialize
 
 # Distinct stretches in a shard, and the most that one anchor may add before it is split.
@@ -71,20 +72,11 @@ def search_shards(
     crowded = materialize(
         distinct.groupBy("anchor").count().where(F.col("count") > CROWDED_STRETCHES)
     )
-    holders = copies.select(*_IDENTITY, "place")
-    if crowded.isEmpty():
-        return skew_join(holders, _search(distinct, search, columns), _IDENTITY).drop(*_IDENTITY)
-
-    parts = materialize(_single_windows(distinct.join(crowded, "anchor", "semi"), windows))
-    merged = _merge(parts, _moved("first", F.col("shift")), _moved("last", F.col("shift")))
-    in_parts = (
-        skew_join(parts.select(*_IDENTITY, "whole", "shift"), _search(merged, search, columns), _IDENTITY)
-        .withColumns({name: F.col("whole")[name] for name in _IDENTITY})
-        .withColumns({"offset": F.expr("offset + shift"), "first": _moved("first", -F.col("shift"))})
-        .drop("whole", "shift")
-    )
-    in_wholes = _search(distinct.join(crowded, "anchor", "anti"), search, columns)
-    return skew_join(holders, in_wholes.unionByName(in_parts), _IDENTITY).drop(*_IDENTITY)
+    found = _search(distinct.join(crowded, "anchor", "anti"), search, columns)
+    if not crowded.isEmpty():
+        parts = materialize(_single_windows(distinct.join(crowded, "anchor", "semi"), windows))
+        found = found.unionByName(_search_parts(parts, search, columns))
+    return skew_join(copies.select(*_IDENTITY, "place"), found, _IDENTITY).drop(*_IDENTITY)
 
 
 def cuts_per_document(cuts: DataFrame) -> DataFrame:
@@ -98,20 +90,21 @@ def cuts_per_document(cuts: DataFrame) -> DataFrame:
 def _candidate_copies(docs: DataFrame, windows: Windows) -> DataFrame:
     """Every stretch whose anchor occurs more than once in the corpus."""
     texts = docs.select(*document_key(), text_bytes().alias("text"))
-    found = texts.drop("text_key").mapInArrow(
-        partial(_list_anchors, windows), "anchor long, doc_key long, proven boolean"
+    texts = texts.withColumn("holder", F.xxhash64(*KEY))
+    found = texts.drop(*KEY).mapInArrow(
+        partial(_list_anchors, windows), "anchor long, holder long, proven boolean"
     )
     # A batch sends at most two occurrences of an anchor to be counted. Any further ones are proven
     # repeats already, and are scattered, so that no anchor is hot.
-    counter = F.when(F.col("proven"), F.xxhash64("anchor", "doc_key")).otherwise(F.col("anchor"))
+    counter = "IF(proven, xxhash64(anchor, holder), anchor) AS counter"
     repeated = (
-        found.select(counter.alias("counter"), "doc_key", F.expr("if(proven, anchor, NULL) AS proof"))
+        found.selectExpr(counter, "holder", "IF(proven, anchor, NULL) AS proof")
         .withColumn("count", F.count("*").over(Window.partitionBy("counter")))
         .where("count > 1 OR proof IS NOT NULL")
-        .groupBy("doc_key")
+        .groupBy("holder")
         .agg(F.collect_set(F.coalesce("proof", "counter")).alias("anchors"))
     )
-    copies = texts.join(materialize(repeated), "doc_key").mapInArrow(
+    copies = texts.join(materialize(repeated), "holder").mapInArrow(
         partial(_cut_stretches, windows),
         "doc_key long, text_key long, start long, anchor long, content binary",
     )
@@ -144,6 +137,16 @@ def _search(distinct: DataFrame, search: ShardSearch, columns: str) -> DataFrame
     return materialize(ordered.mapInArrow(partial(_search_task, search, SHARD_STRETCHES), schema))
 
 
+def _search_parts(parts: DataFrame, search: ShardSearch, columns: str) -> DataFrame:
+    """Search ``_single_windows``, and report the findings for the stretches that they came from."""
+    shift = F.col("shift")
+    found = _search(_merge(parts, _moved("first", shift), _moved("last", shift)), search, columns)
+    in_whole = {name: F.col("whole")[name] for name in _IDENTITY}
+    in_whole |= {"offset": F.col("offset") + shift, "first": _moved("first", -shift)}
+    origins = parts.select(*_IDENTITY, "whole", "shift")
+    return skew_join(origins, found, _IDENTITY).withColumns(in_whole).drop("whole", "shift")
+
+
 def _search_task(
     search: ShardSearch, shard_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -159,14 +162,14 @@ def _list_anchors(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
         values, holders = [], []
         for rows in text_portions(batch["text"]):
             texts = windows.read(batch["text"][rows])
-            positions, hashes = anchors(texts.symbols(), texts.offsets, windows.gram, windows.length)
+            starts, hashes = anchors(texts.symbols(), texts.offsets, windows.gram, windows.length)
             values.append(hashes)
-            holders.append(numbers(batch, "doc_key")[rows][locate(texts.offsets, positions)[0]])
+            holders.append(numbers(batch, "holder")[rows][locate(texts.offsets, starts)[0]])
         values, holders = np.concatenate(values), np.concatenate(holders)
         order = np.argsort(values)
         proven = np.zeros(len(values), bool)
         proven[order[2:]] = values[order[2:]] == values[order[:-2]]
-        yield pa.record_batch({"anchor": values, "doc_key": holders, "proven": proven})
+        yield pa.record_batch({"anchor": values, "holder": holders, "proven": proven})
 
 
 def _cut_stretches(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +183,9 @@ def _cut_stretches(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Itera
             row, start = locate(texts.offsets, starts[some])
             keys = {name: docs[name].take(row) for name in KEY}
             content = texts.excerpts(starts[some], lengths[some])
-            yield pa.record_batch({**keys, "start": start, "anchor": values[some], "content": content})
+            yield pa.record_batch(
+                {**keys, "start": start, "anchor": values[some], "content": content}
+            )
 
 
 def _cut_windows(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

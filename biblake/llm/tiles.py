@@ -12,7 +12,7 @@ from biblake.sources.scratch import materialize
 
 
 def with_stripes(rows: DataFrame, by: Sequence[str], member: Column, size: int) -> DataFrame:
-    """Add a ``stripe`` that cuts each group, by the members' hashes, into parts of about ``size``."""
+    """Add a ``stripe`` that cuts each group by hash into parts of about ``size``."""
     counted = with_totals(rows, by, F.ceil(F.count("*") / size).alias("stripe"))
     return counted.withColumn("stripe", F.pmod(F.xxhash64(*by, member), "stripe"))
 

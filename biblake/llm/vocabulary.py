@@ -96,4 +96,6 @@ def _load(path: str) -> Vocabulary:
         given = np.log(shares / shares.sum())
     scores = np.full(len(ids), given.min() - 10)
     scores[ordinary] = given
-    return Vocabulary([spellings.get(i, b"") for i in ids], scores, matched, byte_ids, model.unk_id())
+    return Vocabulary(
+        [spellings.get(i, b"") for i in ids], scores, matched, byte_ids, model.unk_id()
+    )

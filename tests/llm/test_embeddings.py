@@ -33,11 +33,14 @@ def search(spark, vectors, settings):
 
 def test_links_and_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_SIZE", 40)
-    vectors = clustered([(1, 0)] * 500 + [(2, 0.2)] * 40 + [(20, 0.15), (30, 0), (150, 0.05), (200, 0.17)])
+    vectors = clustered(
+        [(1, 0)] * 500 + [(2, 0.2)] * 40 + [(20, 0.15), (30, 0), (150, 0.05), (200, 0.17)]
+    )
     vectors = np.concatenate([vectors, vectors[:60], 3 * vectors[60:90]])
     found, linked = search(spark, vectors, Descent(leaf_size=128))
     assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
-    assert [row.component_id for row in found] == component_roots(len(found), *linked.nonzero()).tolist()
+    roots = component_roots(len(found), *linked.nonzero())
+    assert [row.component_id for row in found] == roots.tolist()
     assert all(row.kept == (row.vec_id == row.component_id) and row.recall > 0.99 for row in found)
 
 
@@ -67,4 +70,5 @@ def test_odd_rows(spark):
 
 def test_sample_has_one_row_per_vector(spark):
     report = queries.embedding_groups(spark, sample_dir("sf0.001"))
-    assert report.columns[:4] == ["vec_id", "n_links", "component_id", "kept"] and report.count() == 500
+    assert report.columns[:4] == ["vec_id", "n_links", "component_id", "kept"]
+    assert report.count() == 500

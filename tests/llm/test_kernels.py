@@ -30,7 +30,9 @@ def flattened(lists):
 @quick
 @given(st.lists(st.none() | st.text("aZ9é \n\x0b\0-_ ", max_size=12), min_size=1))
 def test_words_follow_their_patterns(texts):
-    for spelling, split in ((BETWEEN_SPACES, spaced_words), (ALPHANUMERIC_LOWERED, alphanumeric_words)):
+    for spelling, split in (
+        (BETWEEN_SPACES, spaced_words), (ALPHANUMERIC_LOWERED, alphanumeric_words)
+    ):
         words = Words(pa.array(texts, pa.string()), spelling)
         joined = words.excerpts(words.offsets[:-1], np.diff(words.offsets)).to_pylist()
         assert joined == [" ".join(split(text)).encode() for text in texts]
@@ -61,7 +63,9 @@ def test_suffix_array_yields_exactly_the_maximal_repeats(lists, min_length):
     suffixes, shared = suffix_array(text, np.flatnonzero(text))
     ordered = [tails[at] for at in suffixes]
     assert ordered == sorted(tails.values())
-    assert shared[1:].tolist() == [len(os.path.commonprefix(two)) for two in zip(ordered, ordered[1:])]
+    assert shared[1:].tolist() == [
+        len(os.path.commonprefix(two)) for two in zip(ordered, ordered[1:])
+    ]
 
     places = defaultdict(list)
     for at, tail in tails.items():

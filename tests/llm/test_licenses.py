@@ -22,7 +22,9 @@ def matches(spark, texts):
 
 def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     rng = random.Random(7)
-    parts = ["MIT", "License", "license.", "Apache", "general public", "General_Public", "mité", "the"]
+    parts = [
+        "MIT", "License", "license.", "Apache", "general public", "General_Public", "mité", "the"
+    ]
     texts = [" ".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(150)]
     texts += [None, "", "mit license " * 50, *(text for _, text in NOTICES)]
     corpora.documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -62,7 +64,9 @@ def test_the_closer_of_two_related_notices_wins(spark):
 def test_odd_rows(spark):
     long = corpora.prose(random.Random(3), 300_000)
     rows = [(None, "CC BY-NC 4.0"), (1, "BSD license"), (1, "BSD license"), (1, "x"), (2, None)]
-    docs = corpora.with_clashing_columns(corpora.table(spark, [*rows, (3, f"{long} MIT License")]), "words")
+    docs = corpora.with_clashing_columns(
+        corpora.table(spark, [*rows, (3, f"{long} MIT License")]), "words"
+    )
     found = scan_licenses(docs).sort("doc_id", "text").collect()
     labels = [[(match.label, match.start) for match in row.licenses] for row in found]
     assert labels == [[("cc-by-nc", 0)], [("bsd", 0)], [("bsd", 0)], [], [], [("mit", 300_000)]]

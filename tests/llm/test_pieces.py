@@ -22,7 +22,9 @@ from tests.folders import sample_dir
 from tests.llm import corpora
 
 quick = settings(max_examples=100, deadline=None, database=None)
-PUBLISHED = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+PUBLISHED = sentencepiece.SentencePieceProcessor(
+    os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+)
 
 
 def segmentations(text):
@@ -30,10 +32,14 @@ def segmentations(text):
     if not text:
         yield []
     for length in range(1, len(text) + 1):
-        piece = 0 if "▁" in text[:length] else PUBLISHED.piece_to_id(text[:length].replace(" ", "▁"))
+        piece = 0 if "▁" in text[:length] else PUBLISHED.piece_to_id(
+            text[:length].replace(" ", "▁")
+        )
         fallback = [PUBLISHED.piece_to_id(f"<0x{byte:02X}>") for byte in text[0].encode()]
         if piece or length == 1:
-            yield from (([piece] if piece else fallback) + rest for rest in segmentations(text[length:]))
+            yield from (
+                ([piece] if piece else fallback) + rest for rest in segmentations(text[length:])
+            )
 
 
 @quick
@@ -78,15 +84,18 @@ def test_any_text_round_trips(texts):
 
 def test_ids_mean_the_same_as_in_the_published_model():
     texts = ["Hello, world!", "  two spaces\r\n", "<s> naïve 語 🦩", ""]
-    assert PUBLISHED.decode(pieces.encode_texts(load_vocabulary(), pa.array(texts)).to_pylist()) == texts
+    ours = pieces.encode_texts(load_vocabulary(), pa.array(texts))
+    assert PUBLISHED.decode(ours.to_pylist()) == texts
     theirs = pa.array(PUBLISHED.encode(texts, add_bos=True, add_eos=True, num_threads=1))
     assert pieces.decode_ids(load_vocabulary(), theirs).cast(pa.string()).to_pylist() == texts
 
 
 def test_odd_rows(spark):
     long = corpora.prose(random.Random(3), 800_000)
-    texts = [None, "", " ", "same", "same", "▁", long, "a" * 20_000]
-    docs = corpora.with_clashing_columns(corpora.table(spark, [(None, t) for t in texts]), "token_ids")
+    texts = [None, "", " ", "same", "same", "▁", long, "a" * 20_000, "the" * 30_000]
+    docs = corpora.with_clashing_columns(
+        corpora.table(spark, [(None, t) for t in texts]), "token_ids"
+    )
     encoded = pieces.encode(docs, load_vocabulary())
     found = pieces.decode(encoded.drop("text"), load_vocabulary()).collect()
     assert [row.text for row in found] == texts and all(row.round_trips for row in found)
@@ -97,8 +106,11 @@ def test_odd_rows(spark):
 
 def test_damaged_ids_decode(spark):
     lone_byte = PUBLISHED.piece_to_id("<0xE2>")
-    rows = spark.createDataFrame([([lone_byte],), ([None, 10**6],), ([1, 2],)], "token_ids array<int>")
-    assert [row.text for row in pieces.decode(rows, load_vocabulary()).collect()] == ["�", " ⁇  ⁇ ", ""]
+    rows = spark.createDataFrame(
+        [([lone_byte],), ([None, 10**6],), ([1, 2],)], "token_ids array<int>"
+    )
+    decoded = pieces.decode(rows, load_vocabulary()).collect()
+    assert [row.text for row in decoded] == ["\ufffd", " ⁇  ⁇ ", ""]
 
 
 def test_every_sample_document_round_trips(spark):

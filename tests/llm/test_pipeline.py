@@ -23,11 +23,18 @@ def planted(spark, tmp_path_factory):
     texts = [*clean[:2], f"{clean[2]} {passage}", f"{passage}\n{clean[3]}", clean[4]]
     texts += [clean[1], f"{clean[0]} more", " ".join(passage.split()[:30]), None, "", "12 34"]
     texts += [f"{corpora.prose(rng, 50)} {item}"]
-    rows = [(n or None, text, "xx" if n else None, None, len(text or "")) for n, text in enumerate(texts)]
+    rows = [
+        (n or None, text, "xx" if n else None, None, len(text or ""))
+        for n, text in enumerate(texts)
+    ]
     folder = tmp_path_factory.mktemp("planted")
-    docs = corpora.with_clashing_columns(spark.createDataFrame(rows * 2, DOCUMENTS), "score", "removed")
+    docs = corpora.with_clashing_columns(
+        spark.createDataFrame(rows * 2, DOCUMENTS), "score", "removed"
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, item)], ["item_id", "text"]).write.parquet(str(folder / "benchmark.parquet"))
+    spark.createDataFrame([(1, item)], ["item_id", "text"]).write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return str(folder), {None: clean[0], 1: clean[1], 2: texts[2], 3: clean[3], 4: clean[4]}
 
 

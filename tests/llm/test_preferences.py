@@ -27,7 +27,11 @@ def test_pairs_equal_plain_formatting(spark, turns_per_part):
         return [(role, rng.choice(["yes", "nö 😀", ""])) for role in roles]
 
     def table(side):
-        rows = [(n, at * (side + 1), *one) for n, p in enumerate(pairs) for at, one in enumerate(p[side])]
+        rows = [
+            (n, at * (side + 1), *one)
+            for n, p in enumerate(pairs)
+            for at, one in enumerate(p[side])
+        ]
         return spark.createDataFrame(rng.sample(rows, len(rows)), TURNS)
 
     pairs = [(start + some_turns(1), start + some_turns(0)) for start in map(some_turns, [0] * 80)]
@@ -42,19 +46,23 @@ def test_pairs_equal_plain_formatting(spark, turns_per_part):
             rest = turns[len(shared) :]
             replies.append([f"{text}<|im_end|>" for role, text in rest if role == "assistant"])
             assert "".join(part[side] for part in parts) == rendered(rest)
-            assert [part[side][a:b] for part in parts for a, b in part[f"{side}_mask"]] == replies[-1]
+            masked = [part[side][a:b] for part in parts for a, b in part[f"{side}_mask"]]
+            assert masked == replies[-1]
         assert {part.usable for part in parts} == {all(replies)}
 
 
 def test_odd_rows(spark):
     long = "long " * 400_000
-    chosen = [(None, None, None, None), (None, 1, "b", "[x"), (None, 1, "a", "y"), (1, 0, "a", long)]
+    chosen = [
+        (None, None, None, None), (None, 1, "b", "[x"), (None, 1, "a", "y"), (1, 0, "a", long)
+    ]
     rejected = [(None, 5, None, ""), (None, 6, "a", "z"), (2, 0, "b", "alone")]
     tables = [
         corpora.with_clashing_columns(spark.createDataFrame(rows * 2, TURNS), "side", "position")
         for rows in (chosen, rejected)
     ]
-    found = format_preferences(*tables, ChatTemplate("[", ":", "]", "", "a")).sort("conv_id").collect()
+    template = ChatTemplate("[", ":", "]", "", "a")
+    found = format_preferences(*tables, template).sort("conv_id").collect()
     assert found == [
         (None, 0, "[unknown:]", "[a:y][b:[x]", "[a:z]", [(3, 5)], [(3, 5)], 1, True, True),
         (1, 0, "", f"[a:{long}]", "", [(3, len(long) + 4)], [], 0, False, False),

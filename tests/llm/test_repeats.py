@@ -40,7 +40,9 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark, monkeypatch, cro
     rng = random.Random(2)
     long, short = corpora.prose(rng, 300), corpora.prose(rng, 30)
     size, short_size = len(long.encode()), len(short.encode())
-    texts = [f"1{long}2", f"33{long}4{long}", long, f"{short}5", f"6{short}", corpora.prose(rng, 99)]
+    texts = [
+        f"1{long}2", f"33{long}4{long}", long, f"{short}5", f"6{short}", corpora.prose(rng, 99)
+    ]
     groups = defaultdict(list)
     for row in repeat_groups(corpora.documents(spark, texts)).orderBy("doc_id", "start").collect():
         groups[row.group_id, row.length, row.n_occurrences].append((row.doc_id, row.start))

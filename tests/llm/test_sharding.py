@@ -33,7 +33,9 @@ def test_largest_shard_is_as_small_as_possible(spark, monkeypatch, shards, hot_c
     rng.shuffle(texts)
     manifest = sharding.shard_manifest(corpora.documents(spark, texts), shards)
     found = manifest.sort("shard", "slot").collect()
-    assert [row.doc_id for row in found] == sorted(range(len(texts)), key=lambda n: texts.index(texts[n]))
+    assert [row.doc_id for row in found] == sorted(
+        range(len(texts)), key=lambda n: texts.index(texts[n])
+    )
 
     groups, loads, slots = Counter(), Counter(), Counter()
     for row in found:

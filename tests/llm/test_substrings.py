@@ -27,7 +27,7 @@ def test_removal_equals_brute_force(spark, monkeypatch, length, crowded):
     monkeypatch.setattr(stretches, "CROWDED_STRETCHES", crowded)
     monkeypatch.setattr(stretches, "SHARD_STRETCHES", 50)
     texts = corpora.repetitive_texts()
-    found = remove_seen_passages(corpora.documents(spark, texts), length).orderBy("doc_id").collect()
+    found = remove_seen_passages(corpora.documents(spark, texts), length).sort("doc_id").collect()
     kept = [(row.removed, corpora.spaced_words(row.text)) for row in found]
     assert kept == list(brute_force(texts, length))
     assert all(row.text == text for row, text in zip(found, texts) if not row.removed)
