@@ -39,7 +39,13 @@ def short_forms(given: Column | str) -> Column:
     """What ``given_names`` become when later ones are dropped, or all or all later ones cut."""
 
     def cut(kept: Column) -> Column:
-        return F.array(kept, *(F.regexp_replace(kept, rf"({start}\S)\S+", "$1") for start in ("", " ")))
-
-    beginnings = F.transform(F.split(given, " "), lambda _, n: F.call_function("substring_index", given, F.lit(" "), n + 1))
+        return F.array(
+            kept, *(F.regexp_replace(kept, rf"({start}\S)\S+", "$1") for start in ("", " "))
+        )
+
+    beginnings = F.transform(
+        F.split(given, " "),
+        lambda _,
+        n: F.call_function("substring_index", given, F.lit(" "), n + 1),
+    )
     return F.array_except(F.flatten(F.transform(beginnings, cut)), F.array(given))

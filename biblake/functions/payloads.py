@@ -63,7 +63,9 @@ def readable(records: DataFrame, shape: str) -> DataFrame:
     A generator drops the others: a filter would be pushed down and parse each payload again. An
     object that does not fit the shape, such as one beyond the size of a variant, fails the job.
     """
-    complaint = F.concat(F.lit("a readable payload cannot be parsed: "), F.left("payload", F.lit(200)))
+    complaint = F.concat(
+        F.lit("a readable payload cannot be parsed: "), F.left("payload", F.lit(200))
+    )
     unless_damaged = F.when(is_readable("payload"), F.raise_error(complaint))
     parsed = F.array_compact(F.array(F.coalesce(parse_object("payload", shape), unless_damaged)))
     return records.withColumn("body", F.explode(parsed))

@@ -10,8 +10,8 @@ from biblake.schemas import LIBRARY
 # Every day counts, but half as much as one that is this much more recent.
 HALF_LIFE_DAYS = 60
 
-# Added to the weighted squared spread of the days, which pulls a short history's slope towards zero:
-# it halves the slope of about three weeks, and hardly touches that of three months.
+# Added to the weighted squared spread of the days, which pulls a short history's slope towards
+# zero: it halves the slope of about three weeks, and hardly touches that of three months.
 SLOPE_DOUBT = 700
 
 # Imagined syncs on every weekday, which pull the pattern of a sparse history towards flat.

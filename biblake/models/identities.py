@@ -48,7 +48,9 @@ def creator_identities(items: DataFrame) -> DataFrame:
         distinct_names("creators").alias("creators"),
         F.array(comparable("title"), comparable("publication_title")).alias("sources"),
     )
-    works = materialize(with_totals(works, ["creators", "sources"], F.min("item_key").alias("byline")))
+    works = materialize(
+        with_totals(works, ["creators", "sources"], F.min("item_key").alias("byline"))
+    )
     bylines = works.where("item_key = byline")
     mentions = materialize(_mentions(bylines))
     clues = materialize(_clues(bylines, mentions))
@@ -62,7 +64,9 @@ def creator_identities(items: DataFrame) -> DataFrame:
         f"IF({_ABBREVIATED}, 'unresolved', IF(doubtful, 'context', 'rare_name')) AS decided_by",
     )
     people = _joined(people, clues, _middle_name_offers(people))
-    people = _joined(people, clues, _offers(people.where(f"NOT {_ABBREVIATED}")).where(_ABBREVIATED))
+    people = _joined(
+        people, clues, _offers(people.where(f"NOT {_ABBREVIATED}")).where(_ABBREVIATED)
+    )
     return _describe_people(skew_join(works.select("item_key", "byline"), people, "byline"))
 
 
@@ -98,20 +102,25 @@ def _doubtful_names(mentions: DataFrame) -> DataFrame:
         counted = skew_join(counted, others, part)
     namesakes = F.col("same_surname") / row_count(names) * F.col("same_first")
     common = counted.where((namesakes >= COMMON_FROM_NAMESAKES) | (F.col("middle_initials") > 1))
-    doubtful = forms.join(common, ["surname", "first"], "left_semi").unionByName(forms.where(_ABBREVIATED))
+    doubtful = forms.join(common, ["surname", "first"], "left_semi").unionByName(
+        forms.where(_ABBREVIATED)
+    )
     return doubtful.selectExpr(*_NAME, "true AS doubtful")
 
 
 def _shared_context(clues: DataFrame) -> DataFrame:
     """Edges from each mention to the first mention of the same name with the same clue."""
     edges = with_totals(clues, [*_NAME, "clue"], F.min("mention").alias("target"))
-    return materialize(edges.where("mention <> target").selectExpr("mention AS source", "target").distinct())
+    return materialize(
+        edges.where("mention <> target").selectExpr("mention AS source", "target").distinct()
+    )
 
 
 def _offers(people: DataFrame) -> DataFrame:
     """Each name as ``fuller``, with every ``given`` that is short for it."""
     names = people.selectExpr("surname", "given AS fuller").distinct()
-    return names.withColumn("given", F.explode(short_forms("fuller"))).withColumn("sure", F.lit(True))
+    given = F.explode(short_forms("fuller")).alias("given")
+    return names.select("*", given, F.lit(True).alias("sure"))
 
 
 def _middle_name_offers(people: DataFrame) -> DataFrame:
@@ -119,8 +128,12 @@ def _middle_name_offers(people: DataFrame) -> DataFrame:
 
     Initials might yet belong to a name in full, so a lack of rivals here is not ``sure`` for them.
     """
-    offers = _offers(people).where("substring_index(given, ' ', 1) = substring_index(fuller, ' ', 1)")
-    fullest = offers.join(offers.selectExpr("surname", "given AS fuller"), ["surname", "fuller"], "left_anti")
+    offers = _offers(people).where(
+        "substring_index(given, ' ', 1) = substring_index(fuller, ' ', 1)"
+    )
+    fullest = offers.join(
+        offers.selectExpr("surname", "given AS fuller"), ["surname", "fuller"], "left_anti"
+    )
     return fullest.withColumn("sure", ~F.expr(_ABBREVIATED))
 
 
@@ -128,7 +141,9 @@ def _joined(people: DataFrame, clues: DataFrame, offers: DataFrame) -> DataFrame
     """Let each person become the one with a ``fuller`` name who stands out by shared clues."""
     person = people.select("mention", "person", *_NAME)
     seen = person.join(clues.select("mention", "clue"), "mention")
-    known = materialize(seen.union(person.withColumn("clue", F.lit(_NO_CONTEXT))).drop("mention").distinct())
+    known = materialize(
+        seen.union(person.withColumn("clue", F.lit(_NO_CONTEXT))).drop("mention").distinct()
+    )
     candidate = F.struct("person", "fuller")
     sole = (
         skew_join(known.withColumnRenamed("given", "fuller"), offers, ["surname", "fuller"])

@@ -47,7 +47,8 @@ _EVIDENCE = {
     """,
     "creators": """
         CASE WHEN team = best.team THEN IF(size(team) > 1, 3, 2)
-             WHEN arrays_overlap(team, best.team) THEN least(size(array_intersect(team, best.team)), 2)
+             WHEN arrays_overlap(team, best.team)
+                  THEN least(size(array_intersect(team, best.team)), 2)
              WHEN levenshtein(lead, best.lead, 1) < 0 THEN -20 END
     """,
     "date": """
@@ -72,8 +73,8 @@ def link_unidentified(items: DataFrame) -> DataFrame:
 
     ``publication_key`` is that record, the work itself if it matches no better one, and
     ``identifiers`` are the record's. ``matched_key`` is the record that the work was found to
-    match, with the total ``evidence`` and the attributes that it ``matched_on``. A work that matches
-    differently identified records equally well is linked to none of them.
+    match, with the total ``evidence`` and the attributes that it ``matched_on``. A work that
+    matches differently identified records equally well is linked to none of them.
     """
     works = materialize(_described(items))
     records = materialize(_records(works))
@@ -152,7 +153,7 @@ def _records(works: DataFrame) -> DataFrame:
 
 
 def _matches(records: DataFrame) -> DataFrame:
-    """Each unidentified record with the higher ones, and itself, for which the evidence suffices."""
+    """Each unidentified record with itself and the higher ones, where the evidence suffices."""
     members = records.select("standing", F.explode("blocks").alias("block"))
     sizes = F.count("*").alias("size"), F.bool_or("standing.unidentified").alias("open")
     shared = materialize(with_totals(members, ["block"], *sizes).where("size > 1 AND open"))
@@ -165,7 +166,8 @@ def _matches(records: DataFrame) -> DataFrame:
     )
     alike = {f"{name}_alike": _ALIKE.format(name, _NUMBERING) for name in ("title", "main")}
     weights = {
-        f"{name}_weight": F.zeroifnull(F.expr(rule.format(**alike))) for name, rule in _EVIDENCE.items()
+        f"{name}_weight": F.zeroifnull(F.expr(rule.format(**alike)))
+        for name, rule in _EVIDENCE.items()
     }
     in_favour = ", ".join(f"IF({name}_weight > 0, '{name}', NULL)" for name in _EVIDENCE)
     compared = records.drop("blocks", "digest")

@@ -61,7 +61,9 @@ def _trait_charts(works: DataFrame) -> tuple[DataFrame, DataFrame]:
     shown = traits(words("title"), "creators", "automatic_tags", F.array("publication_title"))
     chart = F.explode(F.array_append(shown, _ANY_WORK)).alias("chart")
     uses = materialize(works.select(LIBRARY, "clean_doi", chart).distinct())
-    own = with_totals(uses.groupBy(LIBRARY, "chart").count(), [LIBRARY], F.max("count").alias("held"))
+    own = with_totals(
+        uses.groupBy(LIBRARY, "chart").count(), [LIBRARY], F.max("count").alias("held")
+    )
     listed = uses.groupBy("chart", "clean_doi").count()
     listed = with_totals(listed, ["chart"], F.sum("count").alias("total"))
     return (
@@ -73,9 +75,9 @@ def _trait_charts(works: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _kindred_charts(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The libraries' interests in one another, and each library's holdings by their holders.
 
-    The holders of a publication stand in a ring of random order, and each leads to the next. That is
-    one step per holding, and a rare publication is far likelier to connect two libraries than one
-    that everybody has. A single step between two libraries is put down to chance.
+    The holders of a publication stand in a ring of random order, and each leads to the next. That
+    is one step per holding, and a rare publication is far likelier to connect two libraries than
+    one that everybody has. A single step between two libraries is put down to chance.
     """
     ring = number_rows(holdings, ["clean_doi"], [F.xxhash64("clean_doi", LIBRARY)], "seat")
     following = ring.select(

@@ -65,7 +65,7 @@ def suggest_collections(works: DataFrame, collections: DataFrame) -> DataFrame:
 def _copy_counts(works: DataFrame) -> DataFrame:
     """Per work, its ``copies``: the most works that share its labels and one sign of its identity.
 
-    A work that was copied along with its tags is no new evidence for them, even if slightly altered.
+    A work that was copied along with its tags is no new evidence for them, even if altered a bit.
     """
     origin = F.to_json(F.struct("creators", "date", "publication_title"))
     signs = (comparable("title"), comparable("abstract_note"), origin)
@@ -78,7 +78,7 @@ def _copy_counts(works: DataFrame) -> DataFrame:
 def _likeliest_labels(works: DataFrame, scope: Sequence[str], count: int, doubt: int) -> DataFrame:
     """Score each label for a held-out work by the rules that its traits have for it.
 
-    The ``copies`` of a training work share one vote. Sums are decimal, and so the same in any order.
+    The ``copies`` of a training work share one vote. Sums are decimal, and thus repeatable.
     """
     trait = [*scope, "trait"]
     shown = materialize(works).withColumn("trait", F.explode(F.array_append("traits", _ANY_WORK)))
@@ -95,7 +95,11 @@ def _likeliest_labels(works: DataFrame, scope: Sequence[str], count: int, doubt:
     best = top_rows(rules, trait, [F.desc("confidence"), "label"], count, "rank").drop("rank")
     strength = f"sum(CAST(pow(confidence, {_NORM}) AS decimal(38, 28)))"
     scores = (
-        skew_join(shown.where("held_out"), rules.where(is_confident).union(best.where(~is_confident)), trait)
+        skew_join(
+            shown.where("held_out"),
+            rules.where(is_confident).union(best.where(~is_confident)),
+            trait,
+        )
         .groupBy("item_key", *scope, "label")
         .agg(F.expr(f"pow({strength}, 1 / {_NORM}) AS score"))
     )

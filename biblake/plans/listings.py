@@ -64,6 +64,6 @@ def deleted_items(listings: DataFrame) -> DataFrame:
 
 
 def items_to_take(listed: DataFrame, limit: int = 0) -> DataFrame:
-    """Each pull's changed item keys; with a ``limit``, the first by ``place``, with their ``turn``."""
+    """Each pull's changed item keys; with a ``limit``, the first by ``place``, by ``turn``."""
     changed = keys_of_kind(listed, "item", "item_key")
     return top_rows(changed, ["pull_id"], ["place"], limit, "turn") if limit else changed

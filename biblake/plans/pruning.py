@@ -47,7 +47,9 @@ def stage_pruned(draft: Draft, landed: Snapshot, fates: DataFrame) -> None:
         rows = landed.read(name)
         draft.overwrite(name, delete_keys(rows, leaving, ["pull_id"]))
         draft.declare(ARCHIVE_PREFIX + name, landed.tables[name].schema)
-        draft.patch(ARCHIVE_PREFIX + name, keep_keys(rows, archived, ["pull_id"]), fates[["pull_id"]])
+        draft.patch(
+            ARCHIVE_PREFIX + name, keep_keys(rows, archived, ["pull_id"]), fates[["pull_id"]]
+        )
 
     together(draft.spark, *(partial(stage, name) for name in ("api_pulls", *RECORD_SCHEMAS)))
 
@@ -62,6 +64,7 @@ def with_record_counts(fates: DataFrame, pruned: Snapshot) -> DataFrame:
         for name in RECORD_SCHEMAS
     )
     counts = records.distinct().groupBy("pull_id").agg(
-        F.expr("count_if(NOT archived) AS kept_records"), F.count_if("archived").alias("archived_records")
+        F.expr("count_if(NOT archived) AS kept_records"),
+        F.expr("count_if(archived) AS archived_records"),
     )
     return fates.join(counts, "pull_id", "left").fillna(0, counts.columns[1:])

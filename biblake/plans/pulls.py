@@ -85,7 +85,9 @@ def with_records(landed: Landed, rows: DataFrame, wanted: str = "true") -> tuple
     within that range before any shuffle. Both are gathered while the rows are written.
     """
     pull = F.when(F.expr(wanted), F.col("pull_id"))
-    summary = F.struct(F.min(pull), F.max(pull), F.array_join(F.collect_set(pull % _ID_CLASSES), ","))
+    summary = F.struct(
+        F.min(pull), F.max(pull), F.array_join(F.collect_set(pull % _ID_CLASSES), ",")
+    )
     rows, (lowest, highest, classes) = materialize_measuring(rows, summary)
     possible = f"pull_id BETWEEN {lowest} AND {highest} AND pull_id % {_ID_CLASSES} IN ({classes})"
     return rows, landed.where(F.expr(possible if classes else "false"))

@@ -83,7 +83,9 @@ def first_sync_all_fields(
 ) -> DataFrame:
     """Load a store with a column for every listed field, and profile these in items and views."""
     loaded = _sync_with_views(spark, data_dir, output, Settings(reset=True))
-    names = {"items": "stored_items", "item_rows": views.ITEM_VIEW, "bundled_rows": views.BUNDLED_VIEW}
+    names = {
+        "items": "stored_items", "item_rows": views.ITEM_VIEW, "bundled_rows": views.BUNDLED_VIEW
+    }
     tables = {label: loaded.read(name) for label, name in names.items()}
     return widen.field_profiles(tables, read_fields(loaded.read("api_fields")))
 
@@ -164,7 +166,9 @@ def refresh_bundled_rows(
     """Sync, and rebuild the bundled view only for the libraries that the sync affects."""
     before = open_state(spark, data_dir, output)
     names = {views.BUNDLED_VIEW, *(name for name in views.VIEWS if name in before)}
-    after = _publish_and_sync(before, read_landed(spark, data_dir), Settings(delimiter=delimiter), names)
+    after = _publish_and_sync(
+        before, read_landed(spark, data_dir), Settings(delimiter=delimiter), names
+    )
     return after.read(views.BUNDLED_VIEW)
 
 

@@ -80,7 +80,9 @@ def commit_with_views(
     def stage_item_views() -> None:
         old_places = draft.read(PLACEMENTS_TABLE) if refreshing else None
         places = draft.overwrite(PLACEMENTS_TABLE, views.placements(state.collections))
-        affected = materialize(affected_libraries(run, state, old_places, places)) if refreshing else None
+        affected = None
+        if refreshing:
+            affected = materialize(affected_libraries(run, state, old_places, places))
         placed = materialize(views.placed_works(state, places, settings.delimiter, affected))
         wanted = {name: build(placed) for name, build in _ITEM_VIEWS.items() if name in names}
         together(draft.spark, *(partial(stage, *view, affected) for view in wanted.items()))

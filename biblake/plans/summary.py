@@ -30,14 +30,25 @@ def with_row_counts(libraries: DataFrame, **tables: DataFrame) -> DataFrame:
 
 def closing_counts(snapshot: Snapshot) -> DataFrame:
     """The rows of each library in the written item table and views, and their totals as ``all``."""
-    views = {"item_view_rows": ITEM_VIEW, "bundled_view_rows": BUNDLED_VIEW, "activity_rows": ACTIVITY_VIEW}
+    views = {
+        "item_view_rows": ITEM_VIEW,
+        "bundled_view_rows": BUNDLED_VIEW,
+        "activity_rows": ACTIVITY_VIEW,
+    }
     ones = {name: [f"1 AS {column}"] for column, name in views.items()}
     ones["stored_items"] = ["1 AS total_items", "int(NOT deleted) AS non_deleted_items"]
     rows = union_all(
-        snapshot.read(name).selectExpr(LIBRARY, *ones.get(name, [])) for name in (*STATE_SCHEMAS, *VIEWS)
+        snapshot.read(name).selectExpr(LIBRARY, *ones.get(name, [])) for name in (
+            *STATE_SCHEMAS, *VIEWS
+        )
     )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("total_items", "non_deleted_items", *views)]
+    sums = [
+        F.zeroifnull(F.sum(name)).alias(name)
+        for name in ("total_items", "non_deleted_items", *views)
+    ]
     also_in_total = F.explode(F.array(LIBRARY, F.lit(ALL_LIBRARIES)))
     counts = rows.groupBy(LIBRARY).agg(*sums).withColumn(LIBRARY, also_in_total)
-    even_if_empty = snapshot.spark.range(1, numPartitions=1).select(F.lit(ALL_LIBRARIES).alias(LIBRARY))
+    even_if_empty = snapshot.spark.range(1, numPartitions=1).select(
+        F.lit(ALL_LIBRARIES).alias(LIBRARY)
+    )
     return union_all([counts, even_if_empty]).groupBy(LIBRARY).agg(*sums)

@@ -97,7 +97,9 @@ def placed_works(
 
 def item_rows(placed: DataFrame) -> DataFrame:
     """From materialized ``placed_works``, one row per work, collection, tag and automatic tag."""
-    is_large = F.expr(f"(bigint(array_size(tags)) * array_size(automatic_tags) > {ROWS_PER_WORK}) IS true")
+    is_large = F.expr(
+        f"(bigint(array_size(tags)) * array_size(automatic_tags) > {ROWS_PER_WORK}) IS true"
+    )
     small, large = (_unnest(placed.where(kind), "tags", "tag") for kind in (~is_large, is_large))
     tagged = small.union(spread(large, LIBRARY, "collection", "title", "tag"))
     return _unnest(tagged, "automatic_tags", "automatic_tag")

@@ -44,12 +44,14 @@ def field_profiles(tables: Mapping[str, DataFrame], listed: list[Field]) -> Data
     spark = next(iter(tables.values())).sparkSession
     # One weightless row of nulls per table gives an empty table its result rows too.
     blank = spark.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(None).cast("string"), len(listed)).alias("cells"), F.lit(0).alias("rows")
+        F.expr(f"array_repeat(string(NULL), {len(listed)}) AS cells"), F.lit(0).alias("rows")
     )
     values = union_all(
         table.select(cells.alias("cells"), F.lit(1).alias("rows"))
         .union(blank)
-        .select(F.lit(name).alias("table_name"), "rows", F.posexplode("cells").alias("place", "value"))
+        .select(
+            F.lit(name).alias("table_name"), "rows", F.posexplode("cells").alias("place", "value")
+        )
         for name, table in tables.items()
     )
 

@@ -104,7 +104,9 @@ def _stage_new_files(draft: Draft, landing_dir: str) -> dict[str, list[str]]:
     """Note the record files that are new or have grown as loaded, and return them by source."""
     listing = draft.spark.read.format("binaryFile")
     found = union_all(
-        listing.load(f"{landing_dir}/{source}").select(F.lit(source).alias("source"), "path", "length")
+        listing.load(f"{landing_dir}/{source}").select(
+            F.lit(source).alias("source"), "path", "length"
+        )
         for source in RECORD_SCHEMAS
     )
     draft.declare(FILES_TABLE, schema_of(found))

@@ -123,7 +123,8 @@ class Snapshot:
         reader = self.spark.read.schema(f"{table.schema}, {_REMOVED} boolean, {_POSITION} int")
         rows = reader.parquet(*folders).where(f"{_REMOVED} IS NOT true").alias("rows")
         retired = reader.parquet(*table.patches).where(f"{_REMOVED} IS NOT NULL")
-        retired = retired.groupBy(*table.patch_key).agg(F.max(_POSITION).alias("last")).alias("retired")
+        last = F.max(_POSITION).alias("last")
+        retired = retired.groupBy(*table.patch_key).agg(last).alias("retired")
         # As in ``skew_join``, the hash lets a key with very many rows be split.
         match = "rows.{0} = retired.{0} AND hash(rows.{0}) = hash(retired.{0})"
         matches = map(match.format, table.patch_key)

@@ -86,7 +86,9 @@ def read_state(spark: SparkSession, data_dir: str, all_fields: bool = False) ->
     """The synced state of ``data_dir``; ``all_fields`` also looks for undeclared item columns."""
     snapshot = open_tables(spark, data_dir)
     if all_fields and "stored_items" in snapshot:
-        snapshot.tables["stored_items"] = _with_found_columns(spark, snapshot.tables["stored_items"])
+        snapshot.tables["stored_items"] = _with_found_columns(
+            spark, snapshot.tables["stored_items"]
+        )
     return State(snapshot)
 
 

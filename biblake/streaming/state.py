@@ -123,7 +123,9 @@ class TagCounts(StreamJob):
             bucket_by=LIBRARY,
         )
         # A stored row has no version, so any fetched form of the item ranks above it.
-        stored = draft.append("item_tags", self._counted_tags(read_items(self.spark, self.data_dir)))
+        stored = draft.append(
+            "item_tags", self._counted_tags(read_items(self.spark, self.data_dir))
+        )
         draft.append(self.table, self._tally(stored.withColumn("works", F.lit(1))))
 
     def events(self) -> DataFrame:

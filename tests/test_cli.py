@@ -92,7 +92,9 @@ def test_a_very_long_note_arrives_whole(spark, tmp_path):
     data_dir, store = tables.write(tmp_path / "data"), Store(spark, str(tmp_path / "store"))
     ingest(spark, land_as_json(tables, tmp_path / "landing"), store)
 
-    inputs = {"normalize_items": store.root, "incremental_sync": store.root, "stream_item_merge": data_dir}
+    inputs = {
+        "normalize_items": store.root, "incremental_sync": store.root, "stream_item_merge": data_dir
+    }
     for name, source in inputs.items():
         notes = jobs()[name](spark, source).where("item_key = 'NOTE'")
         assert tuples(notes.selectExpr("length(abstract_note)")) == [(length,)]

@@ -28,7 +28,12 @@ def test_only_one_whole_object_is_readable(check):
     broken = ['{"a":1', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{}', '{"a":1}]}', '{"a":1,}']
     whole += ['{"a":' * 1200 + "1" + "}" * 1200, '{"a":' + "9" * 2000 + "}"]
     # Made-up attempts to close whatever the payload is wrapped in.
-    broken += ['{"title":"a"},null]} junk', '{"title":"b"},{}],"x":[1', '{},"":null}} x', '{}},"members":{"":{}']
+    broken += [
+        '{"title":"a"},null]} junk',
+        '{"title":"b"},{}],"x":[1',
+        '{},"":null}} x',
+        '{}},"members":{"":{}',
+    ]
     lax = ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}']
     no_objects = [None, "", "null", "1", '""', "[]", "[{}]", "<html>"]
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken + lax + no_objects, False)

@@ -55,7 +55,8 @@ def test_variants_link_and_lookalikes_do_not(spark, tmp_path):
 
 def test_a_typo_links_despite_a_sister_paper_and_ties_stay_open(spark, tmp_path):
     team = {"creators": ["Okafor, Ada", "Lindqvist, Bo"], "date": "2019", "publication_title": "S"}
-    short, long = "Introduction to the special issue", "A word from the editors on this special issue"
+    short = "Introduction to the special issue"
+    long = "A word from the editors on this special issue"
     tables = Scenario()
     tables.item(1, "ASISTER", **team, title="Wading birds of the northern coast", doi="10.1/a")
     tables.item(1, "ORIGINAL", **team, title="Tidal effects on the migration of emus", doi="10.1/b")

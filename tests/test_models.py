@@ -39,7 +39,9 @@ def test_tags_are_still_suggested_well_among_near_copies(spark, tmp_path):
     copies = items.withColumn("copy", F.explode(F.expr("sequence(10, 41)")))
     altered = {name: F.concat("copy", F.lit(" "), name) for name in ("item_key", "title", LIBRARY)}
     data_dir = Tables().write(tmp_path)
-    copies.withColumns(altered).drop("copy").write.parquet(f"{data_dir}/stored_items.parquet", "append")
+    copies.withColumns(altered).drop("copy").write.parquet(
+        f"{data_dir}/stored_items.parquet", "append"
+    )
     hits, baseline = measure(spark, data_dir, "suggest_tags")
     assert hits >= 1.1 * baseline > 0
 

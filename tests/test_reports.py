@@ -36,7 +36,9 @@ def test_versions_answer_as_of_questions_with_their_payloads(spark, tmp_path):
 
 def test_tag_rules_count_equal_baskets_once(spark, tmp_path):
     tables = Scenario()
-    for number, basket in enumerate(["abc", "cba", "abcd", "abce", "ab", "abf", "abg", "abh", "c", ""]):
+    for number, basket in enumerate(
+        ["abc", "cba", "abcd", "abce", "ab", "abf", "abg", "abh", "c", ""]
+    ):
         tables.item(1, f"K{number}", automatic_tags=[*basket, "", None])
     tables.item(1, "TRASHED", automatic_tags=list("abcx"), deleted=True)
     # Eight baskets: seven hold a and b, three of those c, and four c at all.
@@ -77,7 +79,9 @@ def history_dir(tmp_path):
     """One library's syncs: one split over two rows, then a gap, then an overlap."""
     tables = Scenario()
     tables.library(1, cursor=10)
-    syncs = [(0, 2, "A", ""), (0, 2, "AB", ""), (2, 4, "B", "ABX"), (6, 8, "A", ""), (7, 9, "", "B")]
+    syncs = [
+        (0, 2, "A", ""), (0, 2, "AB", ""), (2, 4, "B", "ABX"), (6, 8, "A", ""), (7, 9, "", "B")
+    ]
     for start, end, modified, deleted in syncs:
         lists = {"modified": [*modified, None], "deleted": {"items": list(deleted)}}
         tables.add("stored_history", prefix(1), version_from=start, version_to=end, **lists)
@@ -91,7 +95,9 @@ def test_growth_removes_before_it_adds(spark, history_dir):
 
 def test_a_key_deleted_and_modified_in_one_sync_is_revived(spark, history_dir):
     lives = queries.item_lifecycles(spark, history_dir).drop(LIBRARY, "first_synced", "last_synced")
-    assert tuples(lives) == [("A", 2, 1, 1, "modified"), ("B", 2, 2, 1, "deleted"), ("X", 0, 1, 0, "deleted")]
+    assert tuples(lives) == [
+        ("A", 2, 1, 1, "modified"), ("B", 2, 2, 1, "deleted"), ("X", 0, 1, 0, "deleted")
+    ]
 
 
 def test_chain_breaks(spark, history_dir):

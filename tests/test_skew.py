@@ -33,7 +33,9 @@ def hot_dir(tmp_path_factory):
 
 def split_keys(rows) -> set[str]:
     rows.collect()
-    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"skew=true\) \[(.*?)]", physical_plan(rows)))))
+    return set(
+        re.findall(r"(\w+)#", " ".join(re.findall(r"skew=true\) \[(.*?)]", physical_plan(rows))))
+    )
 
 
 @pytest.mark.parametrize(

@@ -80,7 +80,9 @@ def test_looking_near_a_batch_skips_older_files(spark, configure, column):
 
 
 @pytest.mark.parametrize("kind", [CollectionReplace, TagCounts, VersionGuard, EditSessions])
-def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, monkeypatch, configure, kind):
+def test_a_small_batch_reads_a_small_part_of_the_state(
+    spark, tmp_path, monkeypatch, configure, kind
+):
     job = kind(spark, land_pulls(tmp_path / "data", range(100), [0, 1]), str(tmp_path / "store"))
     job.catch_up()
     reads, read_near = [], Draft.read_near
@@ -95,12 +97,16 @@ def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, monkeypa
     for version in (2, 3):
         land_pulls(tmp_path / "data", [version], [version])
         job.catch_up()
-    assert reads and all(0 < rows_scanned(part) < rows_scanned(whole) / 8 for part, whole in reads[-3:])
+    assert reads and all(
+        0 < rows_scanned(part) < rows_scanned(whole) / 8 for part, whole in reads[-3:]
+    )
 
 
 def test_an_item_batch_is_compared_with_recent_events_only(spark, tmp_path, monkeypatch, configure):
     rivals, superseding = [], state.superseding
-    monkeypatch.setattr(state, "superseding", lambda *given: rivals.append(given[1]) or superseding(*given))
+    monkeypatch.setattr(
+        state, "superseding", lambda *given: rivals.append(given[1]) or superseding(*given)
+    )
     configure({"spark.sql.adaptive.enabled": "false"})
     for version, groups in [(0, range(100)), (1, range(100)), (3, [0]), (2, [0])]:
         data_dir = land_pulls(tmp_path / "data", groups, [version])

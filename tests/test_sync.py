@@ -221,7 +221,9 @@ def test_views_refreshed_twice_equal_a_full_rebuild(spark, messy_dir, store):
 
 def test_a_new_store_and_a_plain_folder_show_every_field(spark, tmp_path, store):
     tables = Scenario()
-    tables.add("api_fields", field_name="newField", base_field="newField", list_order=99, alias_rank=0)
+    tables.add(
+        "api_fields", field_name="newField", base_field="newField", list_order=99, alias_rank=0
+    )
     tables.library(1)
     tables.pull(1, 0, 1, {"WORK": book(shortTitle="short", newField="new")})
     queries.sync_and_publish(spark, tables.write(tmp_path / "data"), store.root)
@@ -288,7 +290,8 @@ def test_a_very_large_pull_gets_one_sorted_history_row(spark, messy_dir):
         f"{pull} AS pull_id", "'item' AS change_kind", "hex(id) AS object_key"
     )
     rows = changeset.history_rows(pulls.where(f"pull_id = {pull}"), listed)
-    assert tuples(rows.selectExpr("size(modified)", "modified = sort_array(modified)")) == [(2_100_000, True)]
+    shape = rows.selectExpr("size(modified)", "modified = sort_array(modified)")
+    assert tuples(shape) == [(2_100_000, True)]
 
 
 def test_corrupt_state_fails_the_constraint_check(spark, tmp_path):
