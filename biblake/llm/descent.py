@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from biblake.llm.kernels.arrays import component_roots, spanning_edges
 from biblake.llm.kernels.batches import numbers, whole_groups
 from biblake.llm.kernels.vectors import cosine_blocks, unit_rows
-from biblake.llm.tiles import with_stripes
-from biblake.operators.joins import skew_join
+from biblake.operators.changes import union_all
+from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import spread
 from biblake.operators.windows import top_rows
 from biblake.sources.scratch import materialize, materialize_measuring
@@ -34,6 +34,9 @@ _SEED_MISSES = 0.005
 # The lists have settled when a pass adds less than this share of links.
 _SETTLED = 0.01
 
+# Each tree shuffles every vector once, so a pass takes no more than this many.
+_TREES_PER_PASS = 10
+
 _CODE_BITS = 62
 _GROUP_ROWS_PER_TASK = 10_000
 _ROWS_AT_ONCE = 2048
@@ -54,7 +57,7 @@ class Descent:
     leaf_size: int = 256
     audit_queries: int = 2000
     min_recall: float = 0.95
-    max_passes: int = 10
+    max_passes: int = 30
 
 
 @dataclass(frozen=True)
@@ -76,29 +79,30 @@ def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
     depth = max(math.ceil(math.log2(max(count, 1) / settings.leaf_size)), 0)
     together = (1 - math.acos(settings.threshold) / math.pi) ** depth
     trees = math.ceil(math.log(_SEED_MISSES) / math.log1p(-together)) if together < 1 else 1
-    expected = materialize(_true_link_counts(points, settings))
+    expected = _true_link_counts(points, settings)
     is_link = F.col("cosine") >= settings.threshold
 
-    groups, lists, bridges, before = _leaves(points, range(trees), depth), None, None, -1
+    pending, lists, bridges, before = range(trees), None, [], -1
     for done in range(1, settings.max_passes + 1):
-        proposals = materialize(_compare(groups, points, lists, settings))
-        spanning = proposals.where("cosine IS NULL").select("node", "neighbour")
-        bridges = spanning if bridges is None else bridges.unionByName(spanning)
+        groups = [_leaves(points, pending[:_TREES_PER_PASS], depth)] if pending else []
+        if lists is not None:
+            groups.append(_neighbourhoods(lists, settings))
+        proposals = materialize(_compare(union_all(groups), points, lists, settings))
+        bridges.append(proposals.where("cosine IS NULL").select("node", "neighbour"))
         updated = _updated(lists, proposals.where("cosine IS NOT NULL"), settings)
         lists, links = materialize_measuring(updated, F.count_if(is_link))
-        groups = _neighbourhoods(lists, settings)
-        if links <= before * (1 + _SETTLED) or done == settings.max_passes:
+
+        pending = pending[_TREES_PER_PASS:]
+        settled, before = not pending and links <= before * (1 + _SETTLED), links
+        if settled or done == settings.max_passes:
             recall = _recall(lists.where(is_link), expected, settings)
             if recall >= settings.min_recall:
                 break
-            groups = groups.unionByName(
-                _leaves(points, range(done * trees, (done + 1) * trees), depth)
-            )
-        before = links
+            pending = range(done * trees, (done + 1) * trees)
     else:
         warnings.warn(f"recall is only {recall:.3f} after {done} passes", stacklevel=2)
     edges = lists.where(is_link).select("node", "neighbour", "cosine")
-    return NeighbourGraph(edges, bridges.toDF("source", "target"), recall)
+    return NeighbourGraph(edges, union_all(bridges).toDF("source", "target"), recall)
 
 
 def _leaves(points: DataFrame, trees: range, depth: int) -> DataFrame:
@@ -120,34 +124,38 @@ def _leaves(points: DataFrame, trees: range, depth: int) -> DataFrame:
         place, "node long, size long, tree long, rank long"
     )
     leaf = F.xxhash64("size", "tree", F.shiftright("rank", _CODE_BITS - depth))
-    return placed.select(leaf.alias("group"), "node", "rank")
+    return placed.select(leaf.alias("group"), "node", "rank", F.lit(True).alias("fresh"))
 
 
 def _neighbourhoods(lists: DataFrame, settings: Descent) -> DataFrame:
-    """Around each point with a fresh entry: itself, its nearest, and those it is nearest to."""
-    nearest = lists.where(F.col("rank") < settings.neighbours)
-    around = nearest.selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (pivot, other)", "fresh"
-    )
-    pivots = around.where("fresh").select("pivot").distinct()
-    members = skew_join(around, pivots, "pivot", "semi").select("pivot", "other")
-    members = members.unionByName(pivots.withColumn("other", F.col("pivot"))).distinct()
-    return members.selectExpr(
-        "xxhash64(pivot) AS group", "other AS node", "xxhash64(pivot, other) AS rank"
+    """The ``group`` around each point: itself, its nearest, and those that it is nearest to."""
+    roles = "stack(3, node, node, node, neighbour, neighbour, node) AS (pivot, member)"
+    return (
+        lists.where(F.col("rank") < settings.neighbours)
+        .selectExpr(roles, "fresh")
+        .groupBy(F.xxhash64("pivot").alias("group"), F.col("member").alias("node"))
+        .agg(F.bool_or("fresh").alias("fresh"))
+        .withColumn("rank", F.xxhash64("group", "node"))
     )
 
 
 def _compare(
     groups: DataFrame, points: DataFrame, lists: DataFrame | None, settings: Descent
 ) -> DataFrame:
-    """Proposed list entries from within each group; and bridges, as rows without a ``cosine``."""
+    """Proposals from each group that has a ``fresh`` member; bridges have no ``cosine``."""
     described = points.select("node", "vector", F.lit(-1.0).alias("floor"))
     if lists is not None:
         last = lists.where(F.col("rank") == settings.neighbours - 1).select("node", "cosine")
         floor = F.coalesce("cosine", "floor").alias("floor")
         described = described.join(last, "node", "left").select("node", "vector", floor)
-    striped = with_stripes(groups, ["group"], F.col("node"), _GROUP_ROWS_PER_TASK)
-    members = striped.select(F.xxhash64("group", "stripe").alias("group"), "node", "rank")
+    stripes = F.when(F.bool_or("fresh"), F.ceil(F.count("*") / _GROUP_ROWS_PER_TASK))
+    members = (
+        with_totals(groups, ["group"], stripes.alias("stripes"))
+        .where("stripes IS NOT NULL")
+        .selectExpr(
+            "xxhash64(group, pmod(xxhash64(group, node), stripes)) AS group", "node", "rank"
+        )
+    )
     members = skew_join(members, described, "node")
     ordered = spread(members, "group").sortWithinPartitions("group", "rank")
     return ordered.mapInArrow(
@@ -206,8 +214,8 @@ def _updated(lists: DataFrame | None, proposals: DataFrame, settings: Descent) -
     )
 
 
-def _true_link_counts(points: DataFrame, settings: Descent) -> DataFrame:
-    """For each audited ``node`` that has links, their number by brute force, as ``expected``."""
+def _true_link_counts(points: DataFrame, settings: Descent) -> dict[int, int]:
+    """For each audited node that has links, their number by brute force."""
     vectors = points.select("node", "vector")
     drawn = vectors.orderBy(F.xxhash64("vector")).limit(settings.audit_queries).toArrow()
 
@@ -225,11 +233,12 @@ def _true_link_counts(points: DataFrame, settings: Descent) -> DataFrame:
                 yield pa.record_batch({"node": node, "n": links}).filter(links > 0)
 
     counts = vectors.mapInArrow(count, "node long, n long")
-    return counts.groupBy("node").agg(F.sum("n").alias("expected"))
+    return dict(counts.groupBy("node").sum("n").collect())
 
 
-def _recall(links: DataFrame, expected: DataFrame, settings: Descent) -> float:
+def _recall(links: DataFrame, expected: dict[int, int], settings: Descent) -> float:
     """The share found of the audited points' links, as far as their lists can hold them."""
-    found = links.join(F.broadcast(expected), "node", "semi").count()
-    (wanted,) = expected.agg(F.sum(F.least("expected", F.lit(settings.max_neighbours)))).first()
-    return found / wanted if wanted else 1.0
+    if not expected:
+        return 1.0
+    found = links.where(f"node IN ({', '.join(map(str, expected))})").count()
+    return found / sum(min(count, settings.max_neighbours) for count in expected.values())

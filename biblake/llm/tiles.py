@@ -11,17 +11,14 @@ from biblake.operators.joins import skew_join, with_totals
 from biblake.sources.scratch import materialize
 
 
-def with_stripes(rows: DataFrame, by: Sequence[str], member: Column, size: int) -> DataFrame:
-    """Add a ``stripe`` that cuts each group by hash into parts of about ``size``."""
-    counted = with_totals(rows, by, F.ceil(F.count("*") / size).alias("stripe"))
-    return counted.withColumn("stripe", F.pmod(F.xxhash64(*by, member), "stripe"))
-
-
 def pack_tiles(rows: DataFrame, by: Sequence[str], member: Column, size: int) -> DataFrame:
-    """One row per group and stripe: a struct of these as ``name``, and the members as ``tile``."""
-    name = F.struct(*by, "stripe").alias("name")
-    striped = with_stripes(rows, by, member, size)
-    return materialize(striped.groupBy(name).agg(F.collect_list(member).alias("tile")))
+    """Cut each group by hash into stripes of about ``size`` members, and give each one row.
+
+    Its ``name`` is a struct of the group's columns and the ``stripe``, its ``tile`` the members.
+    """
+    counted = with_totals(rows, by, F.ceil(F.count("*") / size).alias("stripes"))
+    name = F.struct(*by, F.pmod(F.xxhash64(member), "stripes").alias("stripe")).alias("name")
+    return materialize(counted.groupBy(name).agg(F.collect_list(member).alias("tile")))
 
 
 def with_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
