@@ -12,13 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblake.llm.corpus import freeing_shuffles
 from biblake.operators.joins import skew_join
 from biblake.operators.windows import number_rows
-from biblake.sources.scratch import materialize
+from biblake.sources.scratch import materialize, materialize_step
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
 
+_ORDER = ["turn", "role", "digest"]
+_TURN = ["pair", "side", *_ORDER]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -53,26 +57,28 @@ def format_preferences(
     Further columns are ignored.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    identity = ["pair", "side", "turn", "role", "digest"]
-    outline = materialize(
-        number_rows(turns.select(*identity).distinct(), identity[:2], identity[2:], "position")
-    )
-    is_shared = F.col("position") < F.col("fork")
-    layout = (
-        skew_join(outline, _forks(outline, template), "pair")
-        .where(~is_shared | (F.col("side") == "chosen"))
-        .withColumn("section", F.when(is_shared, "prompt").otherwise(F.col("side")))
-        .withColumn("part", F.expr(f"(position - 1) DIV {turns_per_part}"))
+    with freeing_shuffles(chosen.sparkSession):
+        outline = materialize_step(chosen.sparkSession, _outline, turns, turns_per_part)
+        layout = materialize(_layout(outline, template, turns_per_part))
+        overflow = materialize(outline.where("part > 0").select(*_TURN, "part"))
+
+    # Few turns lie beyond the first part, so texts are mostly shuffled only to be gathered.
+    message = F.struct(*_ORDER, "text")
+    gathered = (
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side)
+        for side in SIDES
     )
-    message = F.struct("position", "section", "role", "text")
     parts = (
-        skew_join(turns, layout, identity)
-        .groupBy("pair", "part", "usable")
-        .agg(F.sort_array(F.collect_set(message)).alias("messages"))
+        skew_join(turns, overflow, _TURN, "left")
+        .groupBy("pair", F.zeroifnull("part").alias("part"))
+        .agg(F.struct(*gathered).alias("sides"))
+        .join(layout, ["pair", "part"])
     )
 
     def section(name: str) -> Column:
-        return F.filter("messages", lambda one: one["section"] == name)
+        if name == "prompt":
+            return F.slice("sides.chosen", 1, "shared")
+        return F.slice(f"sides.{name}", F.col("shared") + 1, turns_per_part)
 
     def has_marker(one: Column) -> Column:
         return one["text"].contains(template.opening) | one["text"].contains(template.closing)
@@ -84,7 +90,7 @@ def format_preferences(
         *(_mask(section(side), template).alias(f"{side}_mask") for side in SIDES),
         F.size(section("prompt")).alias("prompt_turns"),
         "usable",
-        F.exists("messages", has_marker).alias("has_markers"),
+        F.exists(F.concat("sides.chosen", "sides.rejected"), has_marker).alias("has_markers"),
     )
 
 
@@ -96,23 +102,33 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
         F.struct("turn").alias("turn"),
         F.ifnull("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.ifnull("text", F.lit("")).alias("text"),
-    ).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    ).withColumn("digest", F.xxhash64("text"))
+
+
+def _outline(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct turns without their texts, each with its ``position`` from 1 and ``part``."""
+    numbered = number_rows(turns.select(*_TURN).distinct(), ["pair", "side"], _ORDER, "position")
+    return numbered.withColumn("part", F.expr(f"(position - 1) DIV {turns_per_part}"))
 
 
-def _forks(outline: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair, the first position at which its sides differ, and whether it is ``usable``."""
-    trained = F.col("role") == template.trained_role
-    said = outline.groupBy("pair", "position", "role", "digest").agg(
+def _layout(outline: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """Per pair and part: how many of its turns are ``shared``, and if the pair is ``usable``."""
+
+    def last_reply(side: str) -> Column:
+        is_reply = F.col(side) & (F.col("role") == template.trained_role)
+        return F.max(F.when(is_reply, F.col("position")).otherwise(0))
+
+    said = outline.groupBy("pair", "part", "position", "role", "digest").agg(
         *(F.bool_or(F.col("side") == side).alias(side) for side in SIDES)
     )
-    differing = F.when(F.col("chosen") != F.col("rejected"), F.col("position"))
-    fork = F.coalesce(F.min(differing), F.max("position") + 1)
-    last_replies = (
-        F.max(F.when(trained & F.col(s), F.col("position")).otherwise(0)) for s in SIDES
-    )
-    return said.groupBy("pair").agg(
-        fork.alias("fork"), (F.least(*last_replies) >= fork).alias("usable")
+    fork = F.expr("coalesce(min(position) FILTER (WHERE chosen <> rejected), max(position) + 1)")
+    pairs = said.groupBy("pair").agg(
+        fork.alias("fork"),
+        (F.least(*map(last_reply, SIDES)) >= fork).alias("usable"),
+        F.expr("sequence(0L, max(part)) AS part"),
     )
+    shared = f"int(least(greatest(fork - 1 - part * {turns_per_part}, 0), {turns_per_part}))"
+    return pairs.withColumn("part", F.explode("part")).withColumn("shared", F.expr(shared))
 
 
 def _rendered(messages: Column, template: ChatTemplate) -> Column:
