@@ -6,6 +6,8 @@ given. Null, repeated and otherwise odd rows are treated as ``biblake.llm.corpus
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from biblake.llm.decontamination import drop_contaminated
 from biblake.llm.simhash import drop_near_duplicates
 from biblake.llm.substrings import remove_seen_passages
 from biblake.llm.vocabulary import load_vocabulary
+from biblake.session import get_session
 from biblake.sources.scratch import materialize_step
 
 # A language is accepted if it is at least as likely as all others together.
@@ -81,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside(docs: DataFrame, *columns: str) -> DataFrame:
     """The columns that an operator needs, and the whole row as ``doc``, safe from its results."""
     return docs.select(*columns, F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="a folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new Parquet folder")
+    options = parser.parse_args()
+    run(get_session(), options.input).write.parquet(options.output)
