@@ -71,7 +71,15 @@ def _candidates(subjects: DataFrame, threshold: float) -> DataFrame:
         .groupBy(LIBRARY, "subjects", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
-    shared = skew_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket")
+    # Close relatives share most of their bands; buckets with the same members are paired once.
+    different = (
+        buckets.groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(LIBRARY)).alias("members"))
+        .where("count > 1")
+        .groupBy("count", "members")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    shared = skew_join(buckets, different, "bucket")
     pairs = group_pairs(shared, ["bucket"], F.struct("subjects", LIBRARY), "count")
     comparable = pairs.where(F.col("first.subjects") >= threshold * F.col("second.subjects"))
     return comparable.selectExpr(
@@ -83,9 +91,9 @@ def _candidates(subjects: DataFrame, threshold: float) -> DataFrame:
 
 def _with_similarity(candidates: DataFrame, subjects: DataFrame) -> DataFrame:
     """Look each subject of the smaller library up in the larger."""
+    sought = skew_join(candidates, subjects.withColumnRenamed(LIBRARY, "first"), "first")
     return (
-        skew_join(candidates, subjects.withColumnRenamed(LIBRARY, "first"), "first")
-        .join(subjects.withColumnRenamed(LIBRARY, "second"), ["second", "subject"])
+        skew_join(sought, subjects.withColumnRenamed(LIBRARY, "second"), ["second", "subject"])
         .groupBy("first", "second", "sizes")
         .agg(F.expr("count(*) / (sizes - count(*)) AS similarity"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from biblake.operators.changes import union_all
 from biblake.operators.joins import skew_join
-from biblake.sources.scratch import materialize_measuring
+from biblake.sources.scratch import materialize, materialize_measuring
 
 
 def root_paths(nodes: DataFrame, label: str, separator: str) -> DataFrame:
@@ -117,9 +117,16 @@ def cycles(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return walks.select(*scope, "node", "in_cycle", "cycle")
 
 
-def inherit_flag(rows: DataFrame, key: str, parent: str, flag: str, levels: int) -> DataFrame:
-    """The unflagged rows at most ``levels`` below a flagged one, with their ``distance`` to it."""
+def inherit_flag(
+    rows: DataFrame, key: str, parent: str, flag: str, levels: int, among: DataFrame | None = None
+) -> DataFrame:
+    """The unflagged rows at most ``levels`` below a flagged one, with their ``distance`` to it.
+
+    ``among`` may name the keys whose flag is to be passed on; if few, the rows are not shuffled.
+    """
     flagged = rows.where(flag).selectExpr(f"{key} AS {parent}", "1 AS distance")
+    if among is not None:
+        flagged = materialize(flagged.join(among.toDF(parent).distinct(), parent, "left_semi"))
     children = rows.where(f"NOT {flag} AND {parent} IS NOT NULL")
     reached = skew_join(children, flagged, parent)
     for _ in range(levels - 1):

@@ -72,7 +72,8 @@ def decide(
             break
         edits = _settle(edits, keep_keys(steps, committed[-1], ["pull_id"]))
         outline = _edited(stored, edits)
-        edits = edits.unionByName(below_trash(outline).drop("distance"))
+        marked = below_trash(outline, edits if len(committed) > 1 else None)
+        edits = edits.unionByName(marked.drop("distance"))
         if later_pulls is None:
             break
         unused = later_pulls.join(union_all(committed).select("pull_id"), "pull_id", "left_anti")

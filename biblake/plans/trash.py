@@ -17,9 +17,14 @@ _CAUSE = """
 """
 
 
-def below_trash(items: DataFrame) -> DataFrame:
-    """The unmarked children and grandchildren of deleted rows, now marked, with their distance."""
-    reached = inherit_flag(items, "item_key", "parent_item", "deleted", TRASH_LEVELS)
+def below_trash(items: DataFrame, edits: DataFrame | None = None) -> DataFrame:
+    """The unmarked children and grandchildren of deleted rows, now marked, with their distance.
+
+    If the items were marked before, only the ``edits`` since then, those marks included, and their
+    parents can have anything left to pass on.
+    """
+    among = None if edits is None else edits.select(F.explode(F.array("item_key", "parent_item")))
+    reached = inherit_flag(items, "item_key", "parent_item", "deleted", TRASH_LEVELS, among)
     return reached.withColumn("deleted", F.lit(True))
 
 
