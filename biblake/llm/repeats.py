@@ -29,7 +29,7 @@ from biblake.llm.kernels.suffixes import maximal_repeats, suffix_array, terminat
 from biblake.llm.kernels.symbols import Bytes
 from biblake.llm.stretches import CUT_COLUMNS, Windows, cuts_per_document, search_shards
 from biblake.operators.joins import skew_join
-from biblake.sources.scratch import materialize
+from biblake.sources.scratch import materialize, materialize_step
 
 _OCCURRENCES_AT_ONCE = 1 << 19
 
@@ -42,8 +42,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     other bytes. These are binary, as a cut may fall inside a character, and empty for a null text.
     """
     with freeing_shuffles(docs.sparkSession):
-        cuts = search_shards(docs, _windows(min_length), partial(_cuts, min_length), CUT_COLUMNS)
-        spans = materialize(cuts_per_document(cuts.where("NOT later_only OR place > first")))
+        spans = materialize_step(docs.sparkSession, _repeated_spans, docs, min_length)
     removed = F.coalesce("spans", F.array())
     text = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
     return annotate(docs, spans, removed=removed, kept=_without(text, removed))
@@ -103,6 +102,11 @@ def _windows(min_length: int) -> Windows:
     return Windows(Bytes, min_length, gram=min(32, (min_length + 1) // 2))
 
 
+def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
+    cuts = search_shards(docs, _windows(min_length), partial(_cuts, min_length), CUT_COLUMNS)
+    return cuts_per_document(cuts.where("NOT later_only OR place > first"))
+
+
 def _occurrences(
     shard: pa.RecordBatch, text: np.ndarray, offsets: np.ndarray, min_length: int
 ) -> Iterator[_Occurrences]:
