@@ -3,6 +3,7 @@
 They take a table with an integer ``doc_id`` and a ``text``, and agree on odd input:
 
 - A null text is read as empty, and an empty table gives an empty result.
+- A text is read whole however long it is. Its task needs some tens of bytes per byte of it.
 - A document is an id together with a text. Rows that repeat both are one document, and all get its
   result. Different texts under one id are different documents, in the order of their hashes.
 - A null id is an id like any other, and comes before all numbers.

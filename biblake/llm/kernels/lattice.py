@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -14,7 +16,9 @@ from biblake.llm.kernels.batches import text_portions
 if TYPE_CHECKING:
     from biblake.llm.vocabulary import Vocabulary
 
-_LATTICE_BYTES = 1 << 17
+# Bytes in a lattice, unless one string is longer, and bytes whose edges are held at a time.
+_LATTICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 15
 
 
 def lattices(
@@ -28,77 +32,112 @@ def lattices(
 class Lattice:
     """Node i is the place after the i-th byte, and node 0 the start of every section.
 
-    A section ends wherever all paths meet. Edges are ordered by how far into its section each ends,
-    so that all sections advance together.
+    A section ends wherever all paths meet. Sections are independent, and advance side by side.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray):
-        starts, pieces = vocabulary.trie.matches(data, offsets)
-        characters = np.flatnonzero(vocabulary.is_character[pieces])
-        lacking = np.ones(len(data), bool)
-        lacking[ranges(starts[characters], vocabulary.lengths[pieces[characters]])] = False
-        starts = np.append(starts, np.flatnonzero(lacking))
-        pieces = np.append(pieces, vocabulary.byte_ids[data[lacking]])
-
-        ends = starts + vocabulary.lengths[pieces]
-        reach = np.zeros(len(data) + 1, int)
-        np.maximum.at(reach, starts + 1, ends)
-        bounds = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
-        self._offsets, self._exits = offsets, bounds[1:]
-        self._first_sections = np.searchsorted(bounds, offsets)
-
-        depth = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-        order = np.argsort(depth[ends - 1] * len(data) + ends)
-        self._piece, self._target = pieces[order], ends[order]
-        self._source = np.where(depth[starts] == 0, 0, starts)[order]
-        first_edges, _ = runs(self._target)
-        self._nodes = self._target[first_edges]
-        self._first_edges = np.append(first_edges, len(ends))
-        self._levels = [*runs(depth[self._nodes - 1])[0].tolist(), len(self._nodes)]
+        self._offsets = offsets
+        self._edges = partial(_Edges, vocabulary, data, offsets)
+        self._blocks = range(0, len(data), BLOCK_BYTES)
 
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         """Per string, and per column of ``scores``, the log of the sum over all segmentations."""
-        sections = self._forward(scores, np.logaddexp)[self._exits]
-        return np.add.reduceat(sections, self._first_sections[:-1])
+        forward, exits = self._summed(scores)
+        return np.add.reduceat(forward[exits], np.searchsorted(exits, self._offsets[:-1], "right"))
 
     def expected_counts(self, scores: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations of weighted strings."""
-        forward = self._forward(scores, np.logaddexp)
-        flow = np.exp(forward[self._source] + scores[self._piece] - forward[self._target])
-        passing = np.zeros(len(forward))
-        passing[self._exits] = np.repeat(weights, np.diff(self._first_sections))
-        for low, high in zip(self._levels[-2::-1], self._levels[::-1]):
-            edges = slice(self._first_edges[low], self._first_edges[high])
-            flow[edges] *= passing[self._target[edges]]
-            np.add.at(passing, self._source[edges], flow[edges])
-        return np.bincount(self._piece, flow, len(scores))
+        forward, exits = self._summed(scores)
+        passing, counts = np.zeros(len(forward)), np.zeros(len(scores))
+        passing[exits] = weights[np.searchsorted(self._offsets, exits) - 1]
+        for edges in map(self._edges, reversed(self._blocks)):
+            flow = np.exp(forward[edges.source] + scores[edges.piece] - forward[edges.target])
+            for level, _, _ in edges.levels(step=-1):
+                flow[level] *= passing[edges.target[level]]
+                np.add.at(passing, edges.source[level], flow[level])
+            counts += np.bincount(edges.piece, flow, len(scores))
+        return counts
 
     def best_segmentations(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Viterbi: the pieces of all best paths, and how many each string has.
 
         Among equally good ways to reach a place, the last piece with the smallest id wins.
         """
-        best = self._forward(scores, np.maximum)
-        tight = np.flatnonzero(best[self._source] + scores[self._piece] == best[self._target])
-        last_piece = np.full(len(best), len(scores))
-        np.minimum.at(last_piece, self._target[tight], self._piece[tight])
-        taken = tight[self._piece[tight] == last_piece[self._target[tight]]]
-        back = np.zeros(len(best), int)
-        back[self._target[taken]] = self._source[taken]
-
-        on_path, nodes = np.zeros(len(best), bool), self._exits
-        while len(nodes):
+        size = self._offsets[-1] + 1
+        best, on_path = np.zeros(size), np.zeros(size, bool)
+        last_piece, back = np.full(size, len(scores)), np.zeros(size, int)
+        for edges in map(self._edges, self._blocks):
+            edges.advance(best, scores, np.maximum)
+            tight = np.flatnonzero(best[edges.source] + scores[edges.piece] == best[edges.target])
+            np.minimum.at(last_piece, edges.target[tight], edges.piece[tight])
+            taken = tight[edges.piece[tight] == last_piece[edges.target[tight]]]
+            back[edges.target[taken]] = edges.source[taken]
+            on_path[edges.exits] = True
+
+        nodes = back[on_path]
+        while len(nodes := nodes[nodes > 0]):
             on_path[nodes] = True
             nodes = back[nodes]
-            nodes = nodes[nodes > 0]
         path = np.flatnonzero(on_path)
         return last_piece[path], np.diff(np.searchsorted(path, self._offsets, "right"))
 
-    def _forward(self, scores: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        values = np.zeros((self._offsets[-1] + 1, *scores.shape[1:]))
-        for low, high in zip(self._levels, self._levels[1:]):
+    def _summed(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forward algorithm: a value for every node, and the nodes at which sections end."""
+        forward, exits = np.zeros((self._offsets[-1] + 1, *scores.shape[1:])), []
+        for edges in map(self._edges, self._blocks):
+            edges.advance(forward, scores, np.logaddexp)
+            exits.append(edges.exits)
+        return forward, np.concatenate(exits)
+
+
+class _Edges:
+    """The edges that end in the block from ``at`` on, by how far into its section each ends."""
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, at: int):
+        # Wide enough to see all that spans either end of an edge, and a character cut in two.
+        margin = 2 * vocabulary.lengths.max() + 4
+        shift = max(at - margin, 0)
+        data = data[shift : at + BLOCK_BYTES + margin]
+        starts, pieces = _matches(vocabulary, data, (offsets - shift).clip(0, len(data)))
+        ends = starts + vocabulary.lengths[pieces]
+
+        reach = np.zeros(len(data) + 1, int)
+        np.maximum.at(reach, starts + 1, ends)
+        bounds = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
+        depth = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+        is_own = np.zeros(len(reach), bool)
+        is_own[at - shift + 1 :][:BLOCK_BYTES] = True
+
+        order = np.argsort(depth[ends - 1] * len(data) + ends)
+        order = order[is_own[ends[order]]]
+        self.source = np.where(depth[starts] == 0, 0, starts + shift)[order]
+        self.target, self.piece = ends[order] + shift, pieces[order]
+        self.exits = bounds[is_own[bounds]] + shift
+        first_edges, _ = runs(self.target)
+        self._nodes = self.target[first_edges]
+        self._first_edges = np.append(first_edges, len(order))
+        self._levels = [*runs(depth[self._nodes - shift - 1])[0].tolist(), len(self._nodes)]
+
+    def levels(self, step: int = 1) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per depth: its edges, the nodes that they lead to, and where those of each node begin."""
+        for low, high in list(pairwise(self._levels))[::step]:
             firsts = self._first_edges[low : high + 1]
-            edges = slice(firsts[0], firsts[-1])
-            paths = values.take(self._source[edges], 0) + scores.take(self._piece[edges], 0)
-            values[self._nodes[low:high]] = combine.reduceat(paths, firsts[:-1] - firsts[0])
-        return values
+            yield slice(firsts[0], firsts[-1]), self._nodes[low:high], firsts[:-1] - firsts[0]
+
+    def advance(self, values: np.ndarray, scores: np.ndarray, combine: np.ufunc) -> None:
+        """Give each node the combination of its sources' values, plus their edges' scores."""
+        for level, nodes, firsts in self.levels():
+            paths = values.take(self.source[level], 0) + scores.take(self.piece[level], 0)
+            values[nodes] = combine.reduceat(paths, firsts)
+
+
+def _matches(
+    vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and id of every piece, and of the byte pieces of each character that has none."""
+    starts, pieces = vocabulary.trie.matches(data, offsets)
+    characters = np.flatnonzero(vocabulary.is_character[pieces])
+    lacking = np.ones(len(data), bool)
+    lacking[ranges(starts[characters], vocabulary.lengths[pieces[characters]])] = False
+    starts = np.append(starts, np.flatnonzero(lacking))
+    return starts, np.append(pieces, vocabulary.byte_ids[data[lacking]])

@@ -25,7 +25,7 @@ from biblake.llm.vocabulary import UNIT_SHARING_BYTES, Vocabulary
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace ``token_ids``, and ``round_trips``: whether they decode to ``text`` again.
 
-    An empty text has no ids, and a null text null.
+    An empty text has no ids, a null text null, and a long one is never cut off.
     """
 
     def encode_and_check(texts: pa.Array) -> pa.Array:

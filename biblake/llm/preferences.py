@@ -54,7 +54,7 @@ def format_preferences(
     first, and tied ones are ordered by role and digest. A repeated row counts once, a null text is
     empty, a null role is ``unknown``, and a null id is an id like any other. A missing side is an
     empty conversation, equal sides have empty completions, and two empty tables give no rows.
-    Further columns are ignored.
+    Long texts are never cut off, and further columns are ignored.
     """
     turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
     with freeing_shuffles(chosen.sparkSession):

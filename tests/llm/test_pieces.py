@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from biblake.llm import pieces, queries
+from biblake.llm.kernels import lattice as lattice_module
 from biblake.llm.kernels.arrays import flat_bytes
 from biblake.llm.kernels.lattice import Lattice
 from biblake.llm.kernels.trie import DoubleArrayTrie
@@ -75,6 +76,22 @@ def test_lattice_agrees_with_listing_all_segmentations(text):
     assert np.allclose(lattice.expected_counts(scores, np.array([3])), counts)
 
 
+def test_results_do_not_depend_on_where_blocks_end(monkeypatch):
+    vocabulary = load_vocabulary()
+    strings = [" " * 400, "the" * 200, corpora.prose(random.Random(1), 100), "🦩é語" * 50, "a"]
+
+    def results():
+        lattice = Lattice(vocabulary, *flat_bytes(pa.array(strings)))
+        counts = lattice.expected_counts(vocabulary.scores, np.arange(len(strings)) + 1)
+        best = lattice.best_segmentations(vocabulary.scores)
+        return np.concatenate([lattice.log_likelihoods(vocabulary.scores), counts, *best])
+
+    in_one_block = results()
+    for size in (1, 7, 150):
+        monkeypatch.setattr(lattice_module, "BLOCK_BYTES", size)
+        assert np.allclose(results(), in_one_block, rtol=1e-9)
+
+
 @quick
 @given(st.lists(st.none() | st.text(), min_size=1))
 def test_any_text_round_trips(texts):
