@@ -58,7 +58,9 @@ def train(
     usable = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)
     )
-    sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    variety = F.approx_count_distinct(F.xxhash64("text"))
+    found = usable.groupBy("lang").agg(F.count("*"), variety).sort("lang").take(MAX_LANGUAGES + 1)
+    sizes = {name: rows for name, rows, _ in found}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     counts = np.zeros((len(vocabulary.scores), len(sizes)))
@@ -66,10 +68,7 @@ def train(
         return LanguageModel(vocabulary, [], np.empty(0), counts)
 
     with scratch_scope(labelled.sparkSession):
-        drawn = usable.withColumn("draw", F.xxhash64("text"))
-        draws = drawn.select("lang", "draw").distinct()
-        chosen = materialize(top_rows(draws, ["lang"], ["draw"], texts_per_language, "rank"))
-        sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
+        sample = _sample(usable, {name: texts for name, _, texts in found}, texts_per_language)
         units = materialize(_unit_counts(sample, list(sizes), vocabulary))
         for _ in range(passes):
             expect = partial(_expected_counts, vocabulary, _log_shares(counts + _SMOOTHING))
@@ -107,6 +106,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unpack(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
+def _sample(usable: DataFrame, distinct_texts: dict[str, int], count: int) -> DataFrame:
+    """Up to ``count`` texts per language, those with the smallest hashes.
+
+    About twice as many pass a threshold at the scan, so only these are ever shuffled and ranked.
+    """
+    shares = [2 * count / texts for texts in distinct_texts.values()]
+    threshold = F.map_from_arrays(F.lit(list(distinct_texts)), F.lit(shares))[F.col("lang")]
+    drawn = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    drawn = materialize(drawn.where(F.col("draw") < threshold).distinct())
+    chosen = top_rows(drawn.drop("text"), ["lang"], ["draw"], count, "rank")
+    return drawn.join(chosen, ["lang", "draw"], "semi")
+
+
 def _unit_counts(sample: DataFrame, languages: list[str], vocabulary: Vocabulary) -> DataFrame:
     """How often each ``unit`` occurs in each ``language``, which is given by its number."""
     language = F.array_position(F.lit(languages), F.col("lang")) - 1
