@@ -34,6 +34,9 @@ MAX_LANGUAGES = 300
 # Added to the expected count of every piece, so that none is impossible.
 _SMOOTHING = 0.1
 
+# The prior odds of a text in none of the learned languages, where all pieces are equally likely.
+_FOREIGN_ODDS = 1e-3
+
 _HAS_LETTER = r"\p{L}"
 
 
@@ -84,17 +87,19 @@ def train(
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add or replace ``lang_pred`` and ``score``, its posterior probability given the whole text.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model is
-    empty. Of tied languages the first by name wins. Rows are independent, and nothing is shuffled.
+    A text that fits no language better than random pieces do has a score near 0. One that is null
+    or has no letter gets ``und`` and 0, as does every text if the model is empty. Of tied languages
+    the first by name wins. Rows are independent, other columns pass through, nothing is shuffled,
+    and an empty table gives an empty result.
     """
 
     def posteriors(texts: pa.Array) -> pa.Array:
         # Each distinct unit holds one number per language, so many languages get smaller portions.
         portions = text_portions(texts, UNIT_SHARING_BYTES // (1 + len(model.languages) // 16))
         joint = np.concatenate([_log_likelihoods(model, texts[rows]) for rows in portions])
-        joint += model.log_priors
-        best = pa.array(model.languages).take(joint.argmax(axis=1))
-        score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        joint += np.append(model.log_priors, np.log(_FOREIGN_ODDS))
+        best = pa.array(model.languages).take(joint[:, :-1].argmax(axis=1))
+        score = np.exp(joint[:, :-1].max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         return pc.make_struct(best, score, field_names=["language", "score"])
 
     guess = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
@@ -134,11 +139,13 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """One row per text and one column per language. Each distinct unit is scored once."""
+    """A row per text; a column per language, then a foreign one. Equal units are scored once."""
     units, first_units = model.vocabulary.units(texts)
-    scored = np.empty((len(model.languages), len(units.dictionary)))
+    even = np.full(len(model.log_probabilities), -np.log(len(model.log_probabilities)))
+    scores = np.column_stack([model.log_probabilities, even])
+    scored = np.empty((scores.shape[1], len(units.dictionary)))
     for rows, lattice in lattices(model.vocabulary, units.dictionary, len(scored)):
-        scored[:, rows] = lattice.log_likelihoods(model.log_probabilities).T
+        scored[:, rows] = lattice.log_likelihoods(scores).T
     row, unit = owners(np.diff(first_units)), units.indices.to_numpy()
     totals = [np.bincount(row, values[unit], len(texts)) for values in scored]
     return np.array(totals, float).T

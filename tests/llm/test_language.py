@@ -33,6 +33,13 @@ def test_training_is_bounded_and_ignores_copies_and_order(spark):
     assert np.allclose(*(model.log_probabilities for model in models))
 
 
+def test_a_foreign_text_gets_no_confidence(spark):
+    model = language.train(read_table(spark, sample_dir("sf0.001"), "documents"), load_vocabulary())
+    texts = ["дети играют со своими друзьями", "子供たちは友達と遊んでいます"]
+    found = language.identify(corpora.documents(spark, texts), model).collect()
+    assert all(row.lang_pred in model.languages and row.score < 0.01 for row in found)
+
+
 def test_odd_rows(spark):
     rows = [(ENGLISH, "en"), (GERMAN, "de"), (GERMAN, "at"), (None, "fr"), ("1", "es"), ("x", None)]
     labelled = corpora.with_clashing_columns(spark.createDataFrame(rows, LABELLED), "draw")
