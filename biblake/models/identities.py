@@ -102,9 +102,8 @@ def _doubtful_names(mentions: DataFrame) -> DataFrame:
         counted = skew_join(counted, others, part)
     namesakes = F.col("same_surname") / row_count(names) * F.col("same_first")
     common = counted.where((namesakes >= COMMON_FROM_NAMESAKES) | (F.col("middle_initials") > 1))
-    doubtful = forms.join(common, ["surname", "first"], "left_semi").unionByName(
-        forms.where(_ABBREVIATED)
-    )
+    shared = forms.join(common, ["surname", "first"], "left_semi")
+    doubtful = shared.unionByName(forms.where(_ABBREVIATED))
     return doubtful.selectExpr(*_NAME, "true AS doubtful")
 
 

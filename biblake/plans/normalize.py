@@ -42,9 +42,8 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """
     repeated = materialize(records.groupBy("record_id").count().where("count > 1").drop("count"))
     copies = records.join(repeated, "record_id", "left_semi")
-    return records.join(repeated, "record_id", "left_anti").union(
-        copies.dropDuplicates(["record_id"])
-    )
+    single = records.join(repeated, "record_id", "left_anti")
+    return single.union(copies.dropDuplicates(["record_id"]))
 
 
 def normalize_items(

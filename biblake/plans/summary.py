@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.operators.changes import union_all
-from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW, VIEWS
+from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW
 from biblake.schemas import LIBRARY, STATE_SCHEMAS
 from biblake.sources.store import Snapshot
 
@@ -30,25 +30,19 @@ def with_row_counts(libraries: DataFrame, **tables: DataFrame) -> DataFrame:
 
 def closing_counts(snapshot: Snapshot) -> DataFrame:
     """The rows of each library in the written item table and views, and their totals as ``all``."""
-    views = {
-        "item_view_rows": ITEM_VIEW,
-        "bundled_view_rows": BUNDLED_VIEW,
-        "activity_rows": ACTIVITY_VIEW,
+    counted = {
+        "stored_items": {"total_items": F.lit(1), "non_deleted_items": F.expr("int(NOT deleted)")},
+        ITEM_VIEW: {"item_view_rows": F.lit(1)},
+        BUNDLED_VIEW: {"bundled_view_rows": F.lit(1)},
+        ACTIVITY_VIEW: {"activity_rows": F.lit(1)},
     }
-    ones = {name: [f"1 AS {column}"] for column, name in views.items()}
-    ones["stored_items"] = ["1 AS total_items", "int(NOT deleted) AS non_deleted_items"]
     rows = union_all(
-        snapshot.read(name).selectExpr(LIBRARY, *ones.get(name, [])) for name in (
-            *STATE_SCHEMAS, *VIEWS
-        )
+        snapshot.read(name).withColumns(columns).select(LIBRARY, *columns)
+        for name, columns in (dict.fromkeys(STATE_SCHEMAS, {}) | counted).items()
     )
-    sums = [
-        F.zeroifnull(F.sum(name)).alias(name)
-        for name in ("total_items", "non_deleted_items", *views)
-    ]
-    also_in_total = F.explode(F.array(LIBRARY, F.lit(ALL_LIBRARIES)))
-    counts = rows.groupBy(LIBRARY).agg(*sums).withColumn(LIBRARY, also_in_total)
-    even_if_empty = snapshot.spark.range(1, numPartitions=1).select(
-        F.lit(ALL_LIBRARIES).alias(LIBRARY)
-    )
-    return union_all([counts, even_if_empty]).groupBy(LIBRARY).agg(*sums)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]]
+    everything = F.lit(ALL_LIBRARIES).alias(LIBRARY)
+    counts = rows.groupBy(LIBRARY).agg(*sums)
+    also_in_total = counts.withColumn(LIBRARY, F.explode(F.array(LIBRARY, everything)))
+    even_if_empty = snapshot.spark.range(1, numPartitions=1).select(everything)
+    return union_all([also_in_total, even_if_empty]).groupBy(LIBRARY).agg(*sums)

@@ -141,11 +141,9 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
 def _backlog(pulls: DataFrame, libraries: DataFrame) -> DataFrame:
     """The pulls that accessible libraries may reach: from the cursor, or from a head below it."""
     cursors = libraries.where("current_name IS NOT NULL").select(LIBRARY, "cursor_version")
-    backward = pulls.withColumn("head", version_number("head_version")).where(
-        "head < since_version"
-    )
-    starts = cursors.join(
-        backward.groupBy(LIBRARY).agg(F.min("head").alias("lowest")), LIBRARY, "left"
-    )
+    head = version_number("head_version")
+    backward = pulls.where(head < F.col("since_version"))
+    lowest = backward.groupBy(LIBRARY).agg(F.min(head).alias("lowest"))
+    starts = cursors.join(lowest, LIBRARY, "left")
     reachable = "since_version >= least(zeroifnull(cursor_version), lowest)"
     return skew_join(pulls, starts, LIBRARY).where(reachable).select(*pulls.columns)
