@@ -165,25 +165,20 @@ def _compare(
 
 def _propose(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["group"], _ROWS_AT_ONCE):
-        nodes, floors, unit = numbers(batch, "node"), numbers(batch, "floor"), unit_rows(
-            batch["vector"]
-        )
+        nodes, floors, groups = (numbers(batch, name) for name in ("node", "floor", "group"))
+        unit = unit_rows(batch["vector"])
         found, linked = [], [np.empty((2, 0), int)]
-        for rows, others, cosines in cosine_blocks(
-            unit, numbers(batch, "group"), 2 * settings.leaf_size
-        ):
+        for rows, others, cosines in cosine_blocks(unit, groups, 2 * settings.leaf_size):
             row, column = np.nonzero(cosines >= settings.threshold)
             linked.append(np.stack([rows[row], others[row, column]]))
 
             nearest = np.argsort(-cosines, axis=1)[:, : settings.max_neighbours]
             best = np.take_along_axis(cosines, nearest, axis=1)
-            improves = (best > floors[rows, None]) & (
-                np.arange(best.shape[1]) < settings.neighbours
-            )
+            improves = best > floors[rows, None]
+            improves[:, settings.neighbours :] = False
             row, rank = np.nonzero(improves | (best >= settings.threshold))
-            found.append(
-                (nodes[rows[row]], nodes[others[row, nearest[row, rank]]], best[row, rank])
-            )
+            partners = others[row, nearest[row, rank]]
+            found.append((nodes[rows[row]], nodes[partners], best[row, rank]))
 
         roots = component_roots(len(nodes), *np.concatenate(linked, axis=1))
         source, target = spanning_edges(nodes[roots], nodes)
@@ -209,9 +204,8 @@ def _updated(lists: DataFrame | None, proposals: DataFrame, settings: Descent) -
     capacity = (settings.neighbours * F.pow(F.lit(2), doublings)).cast("int")
     ranked = F.sort_array(F.collect_list(F.struct("cosine", "neighbour", "fresh")), asc=False)
     kept = best.groupBy("node").agg(F.slice(ranked, 1, capacity).alias("entries"))
-    return kept.select("node", F.posexplode("entries").alias("rank", "entry")).select(
-        "node", "rank", "entry.*"
-    )
+    listed = kept.select("node", F.posexplode("entries").alias("rank", "entry"))
+    return listed.select("node", "rank", "entry.*")
 
 
 def _true_link_counts(points: DataFrame, settings: Descent) -> dict[int, int]:
@@ -237,8 +231,10 @@ def _true_link_counts(points: DataFrame, settings: Descent) -> dict[int, int]:
 
 
 def _recall(links: DataFrame, expected: dict[int, int], settings: Descent) -> float:
-    """The share found of the audited points' links, as far as their lists can hold them."""
+    """The mean share found of an audited point's links, as far as its list can hold them."""
     if not expected:
         return 1.0
-    found = links.where(f"node IN ({', '.join(map(str, expected))})").count()
-    return found / sum(min(count, settings.max_neighbours) for count in expected.values())
+    audited = links.where(f"node IN ({', '.join(map(str, expected))})")
+    found = audited.groupBy("node").count().collect()
+    shares = (count / min(expected[node], settings.max_neighbours) for node, count in found)
+    return math.fsum(shares) / len(expected)

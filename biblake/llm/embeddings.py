@@ -76,9 +76,8 @@ def _link_counts(points: DataFrame, graph: NeighbourGraph, settings: Descent) ->
     dense = materialize(points.join(saturated, "node", "semi").select("component").distinct())
     pairs = graph.links.select("node", "neighbour")
     both_ways = pairs.unionByName(pairs.toDF("neighbour", "node")).distinct()
-    sparse = skew_join(points, dense, "component", "anti").selectExpr(
-        "node AS neighbour", "copies AS links"
-    )
+    sparse = skew_join(points, dense, "component", "anti")
+    sparse = sparse.selectExpr("node AS neighbour", "copies AS links")
     counts = both_ways.join(sparse, "neighbour").select("node", "links")
     if not dense.isEmpty():
         members = skew_join(points, dense, "component", "semi")
@@ -126,7 +125,6 @@ def _counted_exactly(members: DataFrame, threshold: float) -> DataFrame:
     tiles = pack_tiles(members, ["component", "core"], F.struct(*member), TILE_SIZE)
     outer = tiles.where("NOT name.core").select("name.component", F.col("name").alias("left"))
     pairs = outer.join(tiles.select("name.component", F.col("name").alias("right")), "component")
-    compared = spread(with_tiles(pairs, tiles), "left", "right").mapInArrow(
-        count, "node long, links long"
-    )
+    work = spread(with_tiles(pairs, tiles), "left", "right")
+    compared = work.mapInArrow(count, "node long, links long")
     return cores.selectExpr("node", "total - copies AS links").unionByName(compared)

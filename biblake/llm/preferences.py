@@ -141,9 +141,8 @@ def _rendered(messages: Column, template: ChatTemplate) -> Column:
 
 def _mask(messages: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, one: Column) -> Column:
-        start = so_far["length"] + F.length(one["role"]) + len(
-            template.opening + template.separator
-        )
+        header = F.length(one["role"]) + len(template.opening + template.separator)
+        start = so_far["length"] + header
         end = start + F.length(one["text"]) + len(template.closing)
         longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
         spans = F.when(one["role"] == template.trained_role, longer).otherwise(so_far["spans"])

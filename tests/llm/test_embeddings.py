@@ -51,7 +51,8 @@ def test_descent_makes_up_for_poor_seeds_and_the_audit_tells_the_truth(spark, mo
         seeded, linked = search(spark, vectors, Descent(leaf_size=16, max_passes=1))
     refined, _ = search(spark, vectors, Descent(leaf_size=16))
     for found in (seeded, refined):
-        assert found[0].recall == pytest.approx(sum(row.n_links for row in found) / linked.sum())
+        shares = [row.n_links / links for row, links in zip(found, linked.sum(axis=1)) if links]
+        assert found[0].recall == pytest.approx(np.mean(shares))
     assert seeded[0].recall < 0.9 and refined[0].recall > 0.98
 
 

@@ -33,9 +33,8 @@ def segmentations(text):
     if not text:
         yield []
     for length in range(1, len(text) + 1):
-        piece = 0 if "▁" in text[:length] else PUBLISHED.piece_to_id(
-            text[:length].replace(" ", "▁")
-        )
+        head = text[:length]
+        piece = 0 if "▁" in head else PUBLISHED.piece_to_id(head.replace(" ", "▁"))
         fallback = [PUBLISHED.piece_to_id(f"<0x{byte:02X}>") for byte in text[0].encode()]
         if piece or length == 1:
             yield from (

@@ -32,9 +32,8 @@ def planted(spark, tmp_path_factory):
         spark.createDataFrame(rows * 2, DOCUMENTS), "score", "removed"
     )
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, item)], ["item_id", "text"]).write.parquet(
-        str(folder / "benchmark.parquet")
-    )
+    benchmark = spark.createDataFrame([(1, item)], ["item_id", "text"])
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder), {None: clean[0], 1: clean[1], 2: texts[2], 3: clean[3], 4: clean[4]}
 
 
