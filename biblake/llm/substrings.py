@@ -32,7 +32,7 @@ from biblake.llm.kernels.fm_index import FmIndex
 from biblake.llm.kernels.suffixes import terminated
 from biblake.llm.kernels.symbols import Words
 from biblake.llm.stretches import CUT_COLUMNS, Windows, cuts_per_document, search_shards
-from biblake.sources.scratch import materialize
+from biblake.sources.scratch import materialize_step
 
 
 def remove_seen_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -42,18 +42,23 @@ def remove_seen_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     goes with the white space after it; all else stays as it is, a null text included. Repeats
     within a text, or between rows with one id, are not cut.
     """
-    windows = Windows(Words, min_words, gram=max(min_words // 2, 1))
     with freeing_shuffles(docs.sparkSession):
-        cuts = search_shards(docs, windows, partial(_seen_intervals, min_words), CUT_COLUMNS)
-        applying = cuts.where("NOT later_only OR place.doc_key > first.doc_key")
-        spans = materialize(cuts_per_document(applying))
-    # Only texts that lose something are sent to Python.
+        spans = materialize_step(docs.sparkSession, _seen_spans, docs, min_words)
+    # Only texts that lose something are sent to Python. The mark keeps Spark from running the
+    # function a second time for a filter on its result.
     affected = F.when(F.col("spans").isNotNull(), F.col("doc.text").cast("binary"))
-    shortened = F.arrow_udf(_without_words, "binary")(affected, "spans").cast("string")
+    shorten = F.arrow_udf(_without_words, "binary").asNondeterministic()
+    shortened = shorten(affected, "spans").cast("string")
     text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(shortened)
     return annotate(docs, spans, text=text, removed=F.coalesce("spans", F.array()))
 
 
+def _seen_spans(docs: DataFrame, min_words: int) -> DataFrame:
+    windows = Windows(Words, min_words, gram=min_words // 2)
+    cuts = search_shards(docs, windows, partial(_seen_intervals, min_words), CUT_COLUMNS)
+    return cuts_per_document(cuts.where("NOT later_only OR place.doc_key > first.doc_key"))
+
+
 def _seen_intervals(min_words: int, shard: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
     """The intervals of each stretch whose matching statistics reach ``min_words``."""
     words = Words(shard["content"])
