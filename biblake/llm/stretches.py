@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblake.llm.corpus import KEY, document_key, merged_spans, text_bytes
-from biblake.llm.kernels.arrays import locate, owners, portions, ranges
+from biblake.llm.kernels.arrays import changes, locate, owners, portions, ranges
 from biblake.llm.kernels.batches import TEXT_BYTES, numbers, text_portions, whole_groups
 from biblake.llm.kernels.symbols import Bytes, Words
 from biblake.llm.kernels.winnowing import anchor_runs, anchors
@@ -90,21 +90,21 @@ def cuts_per_document(cuts: DataFrame) -> DataFrame:
 def _candidate_copies(docs: DataFrame, windows: Windows) -> DataFrame:
     """Every stretch whose anchor occurs more than once in the corpus."""
     texts = docs.select(*document_key(), text_bytes().alias("text"))
-    texts = texts.withColumn("holder", F.xxhash64(*KEY))
-    found = texts.drop(*KEY).mapInArrow(
-        partial(_list_anchors, windows), "anchor long, holder long, proven boolean"
+    found = texts.drop("doc_key").mapInArrow(
+        partial(_list_anchors, windows), "anchor long, text_key long, proven boolean"
     )
     # A batch sends at most two occurrences of an anchor to be counted. Any further ones are proven
-    # repeats already, and are scattered, so that no anchor is hot.
-    counter = "IF(proven, xxhash64(anchor, holder), anchor) AS counter"
+    # repeats already; they are sent once per text and scattered, so that no anchor is hot.
+    counter = "IF(proven, xxhash64(anchor, text_key), anchor) AS counter"
     repeated = (
-        found.selectExpr(counter, "holder", "IF(proven, anchor, NULL) AS proof")
+        found.selectExpr(counter, "text_key", "IF(proven, anchor, NULL) AS proof")
         .withColumn("count", F.count("*").over(Window.partitionBy("counter")))
         .where("count > 1 OR proof IS NOT NULL")
-        .groupBy("holder")
+        .groupBy("text_key")
         .agg(F.collect_set(F.coalesce("proof", "counter")).alias("anchors"))
     )
-    copies = texts.join(materialize(repeated), "holder").mapInArrow(
+    # The join also puts equal texts side by side, so their stretches merge before the next shuffle.
+    copies = skew_join(texts, materialize(repeated), "text_key").mapInArrow(
         partial(_cut_stretches, windows),
         "doc_key long, text_key long, start long, anchor long, content binary",
     )
@@ -164,12 +164,16 @@ def _list_anchors(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
             texts = windows.read(batch["text"][rows])
             starts, hashes = anchors(texts.symbols(), texts.offsets, windows.gram, windows.length)
             values.append(hashes)
-            holders.append(numbers(batch, "holder")[rows][locate(texts.offsets, starts)[0]])
+            holders.append(numbers(batch, "text_key")[rows][locate(texts.offsets, starts)[0]])
         values, holders = np.concatenate(values), np.concatenate(holders)
         order = np.argsort(values)
         proven = np.zeros(len(values), bool)
         proven[order[2:]] = values[order[2:]] == values[order[:-2]]
-        yield pa.record_batch({"anchor": values, "holder": holders, "proven": proven})
+        further = np.flatnonzero(proven)[np.lexsort((values[proven], holders[proven]))]
+        sent = ~proven
+        sent[further] = changes(values[further], holders[further])
+        found = pa.record_batch({"anchor": values, "text_key": holders, "proven": proven})
+        yield found.filter(sent)
 
 
 def _cut_stretches(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
