@@ -10,14 +10,12 @@ from biblake.llm.corpus import read_table, span_total
 from biblake.llm.decontamination import mark_contamination
 from biblake.llm.descent import Descent
 from biblake.llm.embeddings import near_duplicate_vectors
-from biblake.llm.kernels.symbols import ALPHANUMERIC_LOWERED, BETWEEN_SPACES
 from biblake.llm.license_texts import BASE_PHRASES
 from biblake.llm.repeats import remove_repeats
 from biblake.llm.sharding import shard_manifest
 from biblake.llm.simhash import near_duplicate_groups
 from biblake.llm.substrings import remove_seen_passages
 from biblake.llm.vocabulary import load_vocabulary
-from biblake.llm.words import word_count, words_sha256
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,12 +38,15 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def seen_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that go because an earlier document has 13 words around them."""
-    removed = span_total(F.col("removed"))
-    return remove_seen_passages(_texts(spark, sf_dir), min_words=13).select(
+    shortened = remove_seen_passages(_texts(spark, sf_dir), min_words=13)
+    spaced = F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
+    n_kept = F.expr("octet_length(spaced) - octet_length(replace(spaced, ' ')) + int(spaced <> '')")
+    n_removed = span_total(F.col("removed"))
+    return shortened.withColumn("spaced", spaced).select(
         "doc_id",
-        (word_count("text", BETWEEN_SPACES) + removed).alias("n_words"),
-        removed.alias("n_removed"),
-        words_sha256("text", BETWEEN_SPACES).alias("kept_sha256"),
+        (n_kept + n_removed).alias("n_words"),
+        n_removed.alias("n_removed"),
+        F.sha2("spaced", 256).alias("kept_sha256"),
     )
 
 
@@ -53,9 +54,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that lie in ten consecutive words of a benchmark item."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return mark_contamination(_texts(spark, sf_dir), benchmark, window=10).select(
+    return mark_contamination(_counted_texts(spark, sf_dir), benchmark, window=10).select(
         "doc_id",
-        word_count("text", ALPHANUMERIC_LOWERED).alias("n_words"),
+        "n_words",
         span_total(F.col("hits")).alias("n_hit"),
         _size("item_ids").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
@@ -65,8 +66,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, where the base phrases stand, and all licences that it names or quotes."""
-    n_words = F.size(licenses.words(F.col("text"))).cast("long")
-    scanned = licenses.scan_licenses(_texts(spark, sf_dir).withColumn("n_words", n_words))
+    scanned = licenses.scan_licenses(_counted_texts(spark, sf_dir))
     base = F.filter("licenses", lambda match: match["template"] < len(BASE_PHRASES))
 
     def labels(matches: str) -> Column:
@@ -117,5 +117,11 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _counted_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """With ``n_words``, the runs of ASCII letters, digits and non-ASCII characters."""
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+"))
+    return _texts(spark, sf_dir).withColumn("n_words", F.zeroifnull(n_words).cast("long"))
+
+
 def _size(column: str) -> Column:
     return F.size(column).cast("long")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 import string
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +70,18 @@ def table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
 
 
+def odd_folder(folder: Path) -> str:
+    """A data folder with the ``repetitive_texts`` as documents, and a few as the benchmark."""
+    texts = repetitive_texts()
+    pq.write_table(
+        pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet"
+    )
+    pq.write_table(
+        pa.table({"item_id": range(5, 25), "text": texts[:20]}), folder / "benchmark.parquet"
+    )
+    return str(folder)
+
+
 def with_clashing_columns(rows: DataFrame, *further: str) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in [*CLASHING, *further]))
 

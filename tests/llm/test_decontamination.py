@@ -70,7 +70,7 @@ def test_odd_rows(spark):
     assert mark_contamination(docs.limit(0), benchmark).collect() == []
 
 
-def test_report_matches_its_statement(spark):
-    data_dir = sample_dir("sf0.01")
-    report = queries.benchmark_overlap(spark, data_dir)
-    corpora.assert_matches_statement(report, "benchmark_overlap", data_dir)
+def test_report_matches_its_statement(spark, tmp_path):
+    for data_dir in (sample_dir("sf0.01"), corpora.odd_folder(tmp_path)):
+        report = queries.benchmark_overlap(spark, data_dir)
+        corpora.assert_matches_statement(report, "benchmark_overlap", data_dir)

@@ -50,7 +50,7 @@ def test_odd_rows(spark):
     assert remove_seen_passages(docs.limit(0)).collect() == []
 
 
-def test_report_matches_its_statement(spark):
-    data_dir = sample_dir("sf0.001")
-    report = queries.seen_passages(spark, data_dir)
-    corpora.assert_matches_statement(report, "seen_passages", data_dir)
+def test_report_matches_its_statement(spark, tmp_path):
+    for data_dir in (sample_dir("sf0.001"), corpora.odd_folder(tmp_path)):
+        report = queries.seen_passages(spark, data_dir)
+        corpora.assert_matches_statement(report, "seen_passages", data_dir)
