@@ -53,12 +53,16 @@ def repeat_groups(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     Columns: ``group_id``, ``n_occurrences``, ``length``, ``doc_id`` and ``start``. A shard finds
     the repeats that are maximal within its stretches; those that overlap and stand at the same
-    places are then joined, to any length. Only where a long repeat holds a passage that also occurs
-    elsewhere may it come as overlapping parts, each again with all its occurrences.
+    places are then joined, to any length. Only a long repeat that holds a more frequent one, as
+    periodic text does, may come as overlapping parts, each again with all its occurrences.
     """
     columns = "length long, doc_key long, text_key long, start long"
+    windows = _windows(min_length)
+    # A stretch of the greatest length may have been cut out of periodic text. Occurrences that span
+    # such a cut would be missing from their group, unless it is assembled from single windows.
+    maybe_cut = f"length(content) = {2 * windows.length - windows.gram}"
     with freeing_shuffles(docs.sparkSession):
-        found = search_shards(docs, _windows(min_length), partial(_members, min_length), columns)
+        found = search_shards(docs, windows, partial(_members, min_length), columns, maybe_cut)
         part = F.struct(*KEY, "start", "length").alias("part")
         at = F.col("place").withField("start", F.expr("place.start + offset")).alias("at")
         members = materialize(found.select(part, at).distinct())

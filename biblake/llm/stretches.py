@@ -57,7 +57,7 @@ class Windows:
 
 
 def search_shards(
-    docs: DataFrame, windows: Windows, search: ShardSearch, columns: str
+    docs: DataFrame, windows: Windows, search: ShardSearch, columns: str, split_if: str = "false"
 ) -> DataFrame:
     """Apply ``search`` to every shard, and hand its findings to each copy of their stretch.
 
@@ -65,13 +65,14 @@ def search_shards(
     stretch, with its ``content`` and the ``first`` and ``last`` place of its copies, in the order
     of ``first``. ``search`` yields arrays: the ``row`` of a stretch, an ``offset`` in it, and the
     declared ``columns``. The result has those, the ``place`` of a copy, and ``first``.
+
+    An anchor is also split into single windows if one of its stretches meets ``split_if``.
     """
     copies = materialize(_candidate_copies(docs, windows))
     place = F.col("place")
     distinct = materialize(_merge(copies, place, place))
-    crowded = materialize(
-        distinct.groupBy("anchor").count().where(F.col("count") > CROWDED_STRETCHES)
-    )
+    is_crowded = F.expr(f"count(*) > {CROWDED_STRETCHES} OR any({split_if}) AS crowded")
+    crowded = materialize(distinct.groupBy("anchor").agg(is_crowded).where("crowded"))
     found = _search(distinct.join(crowded, "anchor", "anti"), search, columns)
     if not crowded.isEmpty():
         parts = materialize(_single_windows(distinct.join(crowded, "anchor", "semi"), windows))

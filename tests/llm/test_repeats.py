@@ -52,6 +52,26 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark, monkeypatch, cro
     }
 
 
+def test_groups_are_complete_and_cover_every_repeated_window(spark):
+    texts = corpora.repetitive_texts()
+    data = [(text or "").encode() for text in texts]
+    groups, windows = defaultdict(set), defaultdict(set)
+    for row in repeat_groups(corpora.documents(spark, texts)).collect():
+        groups[row.group_id, row.length].add((row.doc_id, row.start))
+    for doc, text in enumerate(data):
+        for start in range(len(text) - 99):
+            windows[text[start : start + 100]].add((doc, start))
+
+    covered = set()
+    for (_, length), places in groups.items():
+        (repeat,) = {data[doc][start : start + length] for doc, start in places}
+        assert places == {
+            (d, at) for d, at in windows[repeat[:100]] if data[d].startswith(repeat, at)
+        }
+        covered |= {(doc, start + step) for doc, start in places for step in range(length - 99)}
+    assert covered == {place for places in windows.values() if len(places) > 1 for place in places}
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     text, other, long = (corpora.prose(rng, words) for words in (50, 50, 300_000))
@@ -63,7 +83,7 @@ def test_odd_rows(spark):
     assert remove_repeats(docs.limit(0)).count() == repeat_groups(docs.limit(0)).count() == 0
 
 
-def test_report_matches_its_statement(spark):
-    data_dir = sample_dir("sf0.001")
-    report = queries.repeated_bytes(spark, data_dir)
-    corpora.assert_matches_statement(report, "repeated_bytes", data_dir)
+def test_report_matches_its_statement(spark, tmp_path):
+    for data_dir in (sample_dir("sf0.001"), corpora.odd_folder(tmp_path)):
+        report = queries.repeated_bytes(spark, data_dir)
+        corpora.assert_matches_statement(report, "repeated_bytes", data_dir)
