@@ -20,7 +20,7 @@ from biblake.llm.tiles import pack_tiles, with_tiles
 from biblake.operators.graphs import with_component
 from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import spread
-from biblake.sources.scratch import materialize, materialize_measuring
+from biblake.sources.scratch import materialize, materialize_measuring, materialize_step
 
 TILE_SIZE = 1024
 
@@ -46,19 +46,10 @@ def near_duplicate_vectors(rows: DataFrame, settings: Descent = Descent()) -> Da
     )
     digest = F.struct(usable.alias("usable"), F.array(*hashes).alias("hashes")).alias("digest")
 
+    vectors = rows.where(usable).select(digest, F.col("embedding").alias("vector"), "vec_id")
     with freeing_shuffles(rows.sparkSession):
-        distinct = rows.where(usable).select(digest, F.col("embedding").alias("vector"), "vec_id")
-        distinct = distinct.groupBy("digest", "vector").agg(
-            F.min("vec_id").alias("first"), F.count("*").alias("copies")
-        )
-        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-        points, count = materialize_measuring(numbered, F.count("*"))
-        graph = descend(points, count, settings)
-        points = with_component(points, "node", materialize(graph.bridges.distinct()))
-        counts = _link_counts(points, graph, settings)
-
-    described = with_totals(points.drop("vector"), ["component"], F.min("first").alias("leader"))
-    described = described.join(counts, "node", "left")
+        described = materialize_step(rows.sparkSession, _described, vectors, settings)
+    (recall,) = described.select("recall").first() or (1.0,)
     joined = skew_join(rows.select(digest, F.struct("*").alias("doc")), described, "digest", "left")
     component = F.coalesce("leader", "doc.vec_id")
     return unpack(
@@ -66,7 +57,22 @@ def near_duplicate_vectors(rows: DataFrame, settings: Descent = Descent()) -> Da
         n_links=F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1),
         component_id=component,
         kept=component.eqNullSafe(F.col("doc.vec_id")),
-        recall=F.lit(graph.recall),
+        recall=F.lit(recall),
+    )
+
+
+def _described(vectors: DataFrame, settings: Descent) -> DataFrame:
+    """Per ``digest``: its ``copies``, its ``links`` to others, and its group's ``leader``."""
+    totals = F.min("vec_id").alias("first"), F.count("*").alias("copies")
+    distinct = vectors.groupBy("digest", "vector").agg(*totals)
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    points, count = materialize_measuring(numbered, F.count("*"))
+    graph = descend(points, count, settings)
+    points = with_component(points, "node", materialize(graph.bridges.distinct()))
+    return (
+        with_totals(points, ["component"], F.min("first").alias("leader"))
+        .join(_link_counts(points, graph, settings), "node", "left")
+        .select("digest", "copies", "links", "leader", F.lit(graph.recall).alias("recall"))
     )
 
 
