@@ -26,6 +26,9 @@ MAX_PATCHES = 30
 # The folders over which a bucketed table spreads each write.
 BUCKETS = 32
 
+# The first release whose patches carry their position.
+_OLDEST_READABLE = (1, 1)
+
 # In a patch: null on a plain row, false on a row that replaces its key, true on a removed key.
 _REMOVED = "_removed"
 # In a patch: the number of folders that the table had before it.
@@ -216,6 +219,8 @@ class Store:
         if number == 0:
             return Snapshot(self)
         manifest = json.loads(self.manifest(number).read_text())
+        if _release(manifest["version"]) < _OLDEST_READABLE:
+            raise StoreError(f"{self.root} has an outdated layout; sync into a new store")
         tables = {name: Table(**table) for name, table in manifest["tables"].items()}
         return Snapshot(self, number, tables, manifest["version"], manifest["notes"])
 

@@ -11,8 +11,8 @@ import pytest
 
 from biblake import __version__
 from biblake.sources import store as store_module
-from biblake.sources.scratch import materialize, scratch_scope, shared_folder
-from biblake.sources.store import MissingTableError, NewerStoreError, Store
+from biblake.sources.scratch import materialize, materialize_step, scratch_scope, shared_folder
+from biblake.sources.store import MissingTableError, NewerStoreError, Store, StoreError
 from tests.comparison import physical_plan, tuples
 
 
@@ -61,6 +61,14 @@ def test_a_store_stamped_by_a_newer_program_is_refused(store):
         store.begin()
 
 
+def test_an_outdated_layout_is_refused_and_not_misread(store):
+    draft = store.begin()
+    draft.version = "1.0.0"
+    draft.commit()
+    with pytest.raises(StoreError, match="outdated"):
+        store.snapshot()
+
+
 @pytest.mark.parametrize("bucket_by", [None, "key"])
 def test_patches_equal_edits_in_place_across_compactions(spark, store, monkeypatch, bucket_by):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
@@ -129,6 +137,18 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outer.count() == 3
 
 
+def test_a_step_keeps_its_result_but_not_its_tables(spark):
+    files = []
+
+    def step(count):
+        table = materialize(spark.range(count))
+        files.extend(Path(urlparse(file).path) for file in table.inputFiles())
+        return table
+
+    assert materialize_step(spark, step, 3).count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work/"})
