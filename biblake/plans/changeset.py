@@ -34,13 +34,11 @@ def pulled_keys(listings: DataFrame, pulls: DataFrame, placed: bool = False) ->
     return mentions.select(*key).distinct()
 
 
-def pulled_items(
-    records: DataFrame, pulls: DataFrame, taken: DataFrame, fields: Sequence[Field]
-) -> DataFrame:
-    """For each ``taken`` pull and item key, the row of its newest readable record, if any."""
+def pulled_items(records: DataFrame, pulls: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """For each of the pulls and item key, the row of its newest readable record."""
     key, order = ["pull_id", "item_key"], ["item_version", "record_id"]
     newest = latest(parse_items(records_of(records, pulls), fields), key, order)
-    return shape_items(newest.join(taken.select(*key), key), fields, keep=["pull_id"])
+    return shape_items(newest, fields, keep=["pull_id"])
 
 
 def pulled_collections(records: DataFrame, pulls: DataFrame, listed: DataFrame) -> DataFrame:

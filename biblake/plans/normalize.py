@@ -43,6 +43,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
     repeated = materialize(records.groupBy("record_id").count().where("count > 1").drop("count"))
     copies = records.join(repeated, "record_id", "left_semi")
     single = records.join(repeated, "record_id", "left_anti")
+    # A table of a few small files would leave most cores idle while its payloads are parsed.
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() * 2 < cores:
+        single = single.repartition(cores, "record_id")
     return single.union(copies.dropDuplicates(["record_id"]))
 
 

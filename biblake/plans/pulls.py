@@ -85,12 +85,14 @@ def with_records(landed: Landed, rows: DataFrame, wanted: str = "true") -> tuple
     within that range before any shuffle. Both are gathered while the rows are written.
     """
     pull = F.when(F.expr(wanted), F.col("pull_id"))
-    summary = F.struct(
-        F.min(pull), F.max(pull), F.array_join(F.collect_set(pull % _ID_CLASSES), ",")
-    )
+    remainders = F.array_join(F.collect_set(F.pmod(pull, _ID_CLASSES)), " ")
+    summary = F.struct(F.min(pull), F.max(pull), remainders)
     rows, (lowest, highest, classes) = materialize_measuring(rows, summary)
-    possible = f"pull_id BETWEEN {lowest} AND {highest} AND pull_id % {_ID_CLASSES} IN ({classes})"
-    return rows, landed.where(F.expr(possible if classes else "false"))
+    flags = bytearray(_ID_CLASSES)
+    for remainder in classes.split():
+        flags[int(remainder)] = 1
+    flag = F.substring(F.lit(flags), F.pmod("pull_id", _ID_CLASSES) + 1, 1)
+    return rows, landed.where(F.col("pull_id").between(lowest, highest) & (flag == F.lit(b"\1")))
 
 
 def checked(pulls: DataFrame, landed: Landed) -> DataFrame:

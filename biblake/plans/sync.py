@@ -47,7 +47,7 @@ class SyncRun:
         before: The state that it started from.
         listed: The keys that the considered pulls list.
         taken: The listed item keys that may be upserted; with a limit, they have a ``turn``.
-        fetched: The item rows of the taken keys, by ``pull_id``.
+        fetched: The item rows that the considered pulls bring, by ``pull_id``.
         decision: Which pulls were committed, and what that does to the items.
     """
 
@@ -127,14 +127,14 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
         widen = settings.widen or state.libraries.isEmpty()
         return fields_for(field_columns(state.items), read_fields(landed.fields), widen)
 
-    fields, listed = together(
+    fetched, listed = together(
         actions.sparkSession,
-        wanted_fields,
+        lambda: materialize(changeset.pulled_items(landed.items, considered, wanted_fields())),
         lambda: materialize(changeset.pulled_keys(landed.listings, considered, settings.limit > 0)),
     )
     taken = items_to_take(listed, settings.limit)
-    fetched = materialize(changeset.pulled_items(landed.items, considered, taken, fields))
-    decision = decide(state.items, actions, pull_steps(fetched, listed), later_pulls)
+    steps = pull_steps(fetched.join(taken, ["pull_id", "item_key"], "left_semi"), listed)
+    decision = decide(state.items, actions, steps, later_pulls)
     return SyncRun(landed, state, listed, taken, fetched, decision)
 
 
