@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,22 @@ def test_ids_mean_the_same_as_in_the_published_model():
     assert pieces.decode_ids(load_vocabulary(), theirs).cast(pa.string()).to_pylist() == texts
 
 
+def test_a_unigram_model_encodes_as_its_own_library_does(tmp_path):
+    # The published pieces, with made-up scores and the model type set to unigram.
+    rng, model, at = random.Random(2), bytearray(PUBLISHED.serialized_model_proto()), 0
+    for _ in range(PUBLISHED.get_piece_size()):
+        struct.pack_into("<f", model, at + 5 + model[at + 3], -rng.uniform(5, 15))
+        at += 2 + model[at + 1]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model + b"\x12\x02\x18\x01")
+
+    texts = [f"{corpora.prose(rng, 6)}  unbelievable\n🦩" for _ in range(100)]
+    theirs = sentencepiece.SentencePieceProcessor(str(path)).encode(texts, num_threads=1)
+    ours = pieces.encode_texts(load_vocabulary(str(path)), pa.array(texts)).to_pylist()
+    assert list(map(sorted, ours)) == list(map(sorted, theirs))
+    assert theirs != PUBLISHED.encode(texts, num_threads=1)
+
+
 def test_odd_rows(spark):
     long = corpora.prose(random.Random(3), 800_000)
     texts = [None, "", " ", "same", "same", "▁", long, "a" * 20_000, "the" * 30_000]
