@@ -82,7 +82,8 @@ def _hits(docs: DataFrame, wanted: DataFrame, grams: Sequence[int]) -> DataFrame
     positions = (
         wanted.select("*", each_word)
         .where("position + gram <= size(words)")
-        .select(own_hash.alias("hash"), "template", "edits", F.col("position").alias("offset"))
+        .withColumns({"hash": own_hash, "all_votes": F.expr("size(words) - gram + 1")})
+        .select("hash", "template", "edits", "all_votes", F.col("position").alias("offset"))
     )
     hashes = (
         docs.select(*document_key(), words(F.col("text")).alias("words"))
@@ -94,26 +95,43 @@ def _hits(docs: DataFrame, wanted: DataFrame, grams: Sequence[int]) -> DataFrame
         *KEY,
         "template",
         "edits",
+        "all_votes",
         F.expr("position - offset AS diagonal"),
         F.struct("position", context).alias("hit"),
     )
 
 
 def _bands(hits: DataFrame) -> DataFrame:
-    """The ``hits`` of each run of neighbouring diagonals, as far as edits reach from its best."""
+    """The ``hits`` of each run of neighbouring diagonals, as far as edits reach from its best.
+
+    A full diagonal is a verbatim copy, and is merged with no other. Any other band begins and ends
+    at the hits that imply the fewest edits, which leaves out fragments quoted beside a notice.
+    """
     pair = [*KEY, "template"]
-    diagonals = hits.groupBy(*pair, "edits", "diagonal").agg(F.collect_set("hit").alias("votes"))
+    diagonals = hits.groupBy(*pair, "edits", "all_votes", "diagonal").agg(
+        F.collect_set("hit").alias("votes"),
+        F.min("hit.position").alias("first"),
+        F.max("hit.position").alias("last"),
+    )
     along = Window.partitionBy(*pair).orderBy("diagonal")
-    opens = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("edits")
+    full = F.size("votes") == F.col("all_votes")
+    distant = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("edits")
     strength = F.struct(F.size("votes"), -F.col("diagonal"))
-    return (
-        diagonals.withColumn("opens", opens)
+    bands = (
+        diagonals.withColumn("opens", distant | full | F.lag(full).over(along))
         .withColumn("band", F.count_if("opens").over(along))
         .withColumn("best", F.max_by("diagonal", strength).over(Window.partitionBy(*pair, "band")))
-        .where("abs(diagonal - best) <= edits")
+        .withColumn("drift", F.expr("abs(diagonal - best)"))
+        .where("drift <= edits")
         .groupBy(*pair, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("hits"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("votes"))).alias("hits"),
+            F.expr("min_by(first, (first - diagonal + drift, first)) AS first"),
+            F.expr("max_by(last, (last - diagonal - drift, last)) AS last"),
+        )
     )
+    within = F.filter("hits", lambda hit: hit["position"].between(F.col("first"), F.col("last")))
+    return bands.select(*pair, within.alias("hits"))
 
 
 def _verified(bands: DataFrame, wanted: DataFrame) -> DataFrame:

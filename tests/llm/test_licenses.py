@@ -56,6 +56,24 @@ def test_edited_notices_are_merged_across_diagonals(spark):
     ]
 
 
+def test_fragments_beside_a_notice_do_not_hide_it(spark):
+    mit, size = NOTICE["mit"], len(NOTICE["mit"])
+    edited = [*mit[:12], "also", *mit[12:]]
+    texts = [[*mit[:5], *notice, *mit[-5:]] for notice in (mit, edited)]
+    assert matches(spark, [" ".join(words) for words in texts]) == [
+        [("mit", 5, 5 + size, 1.0)],
+        [("mit", 5, 6 + size, round(1 - 1 / size, 3))],
+    ]
+
+
+def test_each_copy_of_a_repetitive_notice_is_listed(spark):
+    # A made-up notice, whose refrain puts votes on the diagonals between its copies.
+    notice = " ".join(f"you may not {verb}" for verb in "sell rent lend copy alter hide".split())
+    docs = corpora.documents(spark, [f"{notice} {notice} {notice}"])
+    (row,) = scan_licenses(docs, [Template("strict", notice)]).collect()
+    assert [(match.start, match.score) for match in row.licenses] == [(0, 1), (24, 1), (48, 1)]
+
+
 def test_the_closer_of_two_related_notices_wins(spark):
     found = matches(spark, [" ".join(NOTICE[label]) for label in ("gpl", "lgpl")])
     assert [[match[0] for match in row] for row in found] == [["gpl"], ["lgpl"]]
