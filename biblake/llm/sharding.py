@@ -5,6 +5,9 @@ filling shards greedily. That check needs only the groups around its cuts, so th
 stay on Spark: the search treats the stretches that it has not seen as divisible, which can only
 lower the capacity, and then fetches the groups where its cuts fell. Once all cuts fall between
 groups, that lower bound has been attained.
+
+A group above the capacity gets a shard of its own. No cut could make that shard smaller, and this
+way one huge group does not raise the capacity of all the others and leave the last ones empty.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def shard_rows(
 
     Rows that agree in ``group`` stay together, at the place of their smallest ``order``. Null is a
     group like any other, ties are broken by the group, and a size that is null or below one counts
-    as one. If a few groups outweigh all others, or there are few, the last shards stay empty.
+    as one. If there are only a few groups per shard, the last shards may stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -117,7 +120,9 @@ def _fill(groups: Sequence[tuple[int, int]], capacity: int, shards: int) -> list
     for _ in range(shards):
         reach = ends[-1] + capacity
         start, end = groups[bisect_right(groups, (reach, math.inf)) - 1]
-        ends.append(start if reach < end else reach)
+        if reach < end:
+            reach = start if start > ends[-1] else end
+        ends.append(reach)
     return ends[1:]
 
 

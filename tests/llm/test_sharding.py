@@ -47,17 +47,26 @@ def test_largest_shard_is_as_small_as_possible(spark, monkeypatch, shards, hot_c
     assert max(loads.values()) == least_capacity(groups.values(), shards)
 
 
+@pytest.mark.parametrize("before", [0, 300, 700])
+def test_the_shards_beside_an_oversized_group_are_even(spark, before):
+    texts = [f"text {number:03}" for number in range(700)]
+    texts[before:before] = ["the same"] * 350
+    manifest = sharding.shard_manifest(corpora.documents(spark, texts), 8)
+    rows = dict(manifest.groupBy("shard").count().collect())
+    assert rows == dict.fromkeys(range(8), 100) | {before // 100: 350}
+
+
 def test_odd_rows(spark):
     rows = [(None, "é"), (1, None), (2, "ab"), (2, "ab"), (3, ""), (4, "x" * 3_000_000)]
     docs = corpora.with_clashing_columns(corpora.table(spark, rows), "size", "shard", "digest")
     found = sharding.shard_manifest(docs).sort("shard", "slot").collect()
     assert [(row.doc_id, row.size, row.shard, row.slot) for row in found] == [
         (None, 3, 0, 0),
-        (1, 1, 0, 1),
-        (3, 1, 0, 2),
-        (2, 3, 0, 3),
-        (2, 3, 0, 4),
-        (4, 3_000_001, 1, 0),
+        (1, 1, 1, 0),
+        (3, 1, 1, 1),
+        (2, 3, 2, 0),
+        (2, 3, 2, 1),
+        (4, 3_000_001, 3, 0),
     ]
     assert [row.text_crc32 for row in found[:2]] == [zlib.crc32("é".encode()), 0]
     assert sharding.shard_manifest(docs.limit(0)).collect() == []
