@@ -4,6 +4,9 @@ Every point keeps a short list of the nearest points seen so far. The lists are
 leaves of random-projection trees. Each pass then joins, around every point, its neighbours and
 reverse neighbours with one another, and keeps what improves a list. A list that is full of links is
 doubled. A brute-force audit decides whether to stop, or to go on with further trees.
+
+A point travels to each of its groups as one byte per component, which decides most pairs for
+certain. Those within the rounding error of the threshold meet again with their exact vectors.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblake.llm.kernels.arrays import component_roots, spanning_edges
 from biblake.llm.kernels.batches import numbers, whole_groups
-from biblake.llm.kernels.vectors import cosine_blocks, unit_rows
+from biblake.llm.kernels.vectors import cosine_blocks, rounding_angles, undecided, unit_rows
 from biblake.operators.changes import union_all
 from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import spread
@@ -37,6 +40,9 @@ _SETTLED = 0.01
 # Each tree shuffles every vector once, so a pass takes no more than this many.
 _TREES_PER_PASS = 10
 
+# The kinds of finding: an entry for a list, a bridge, or a node of a block with an undecided pair.
+_ENTRY, _BRIDGE, _DOUBT = range(3)
+
 _CODE_BITS = 62
 _GROUP_ROWS_PER_TASK = 10_000
 _ROWS_AT_ONCE = 2048
@@ -64,9 +70,9 @@ class Descent:
 class NeighbourGraph:
     """What a search found.
 
-    ``links`` has ``node``, ``neighbour`` and ``cosine`` for the list entries that reach the
-    threshold. ``bridges`` has ``source`` and ``target``, and connects whatever any pair seen at
-    the threshold connects, even one that no list had room for.
+    ``links`` has ``node`` and ``neighbour`` for the list entries that reach the threshold.
+    ``bridges`` has ``source`` and ``target``, and connects whatever any pair seen at the threshold
+    connects, even one that no list had room for.
     """
 
     links: DataFrame
@@ -87,9 +93,11 @@ def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
         groups = [_leaves(points, pending[:_TREES_PER_PASS], depth)] if pending else []
         if lists is not None:
             groups.append(_neighbourhoods(lists, settings))
-        proposals = materialize(_compare(union_all(groups), points, lists, settings))
-        bridges.append(proposals.where("cosine IS NULL").select("node", "neighbour"))
-        updated = _updated(lists, proposals.where("cosine IS NOT NULL"), settings)
+        # The trees of a pass fill a list together, so each needs to offer only its share.
+        offers = math.ceil(settings.neighbours / max(len(pending[:_TREES_PER_PASS]), 1))
+        found = _compare(union_all(groups), points, lists, settings, offers)
+        bridges.append(found.where(F.col("kind") == _BRIDGE).select("node", "neighbour"))
+        updated = _updated(lists, found.where(F.col("kind") == _ENTRY).drop("kind"), settings)
         lists, links = materialize_measuring(updated, F.count_if(is_link))
 
         pending = pending[_TREES_PER_PASS:]
@@ -101,7 +109,7 @@ def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
             pending = range(done * trees, (done + 1) * trees)
     else:
         warnings.warn(f"recall is only {recall:.3f} after {done} passes", stacklevel=2)
-    edges = lists.where(is_link).select("node", "neighbour", "cosine")
+    edges = lists.where(is_link).select("node", "neighbour")
     return NeighbourGraph(edges, union_all(bridges).toDF("source", "target"), recall)
 
 
@@ -133,21 +141,26 @@ def _neighbourhoods(lists: DataFrame, settings: Descent) -> DataFrame:
     return (
         lists.where(F.col("rank") < settings.neighbours)
         .selectExpr(roles, "fresh")
-        .groupBy(F.xxhash64("pivot").alias("group"), F.col("member").alias("node"))
+        .groupBy(F.col("pivot").alias("group"), F.col("member").alias("node"))
         .agg(F.bool_or("fresh").alias("fresh"))
-        .withColumn("rank", F.xxhash64("group", "node"))
+        .withColumn("rank", F.lit(0))
     )
 
 
 def _compare(
-    groups: DataFrame, points: DataFrame, lists: DataFrame | None, settings: Descent
+    groups: DataFrame, points: DataFrame, lists: DataFrame | None, settings: Descent, offers: int
 ) -> DataFrame:
-    """Proposals from each group that has a ``fresh`` member; bridges have no ``cosine``."""
-    described = points.select("node", "vector", F.lit(-1.0).alias("floor"))
+    """The findings, by ``kind``, of each group that has a ``fresh`` member.
+
+    A member is offered its links, and those of its ``offers`` nearest that improve its list. An
+    entry's ``cosine`` may be inexact, but is always on the right side of the threshold.
+    """
+    exact = points.selectExpr("node", "CAST(vector AS array<double>) AS vector", "-1D AS floor")
+    rounded = exact.withColumn("vector", _as_bytes(F.col("vector")))
     if lists is not None:
         last = lists.where(F.col("rank") == settings.neighbours - 1).select("node", "cosine")
         floor = F.coalesce("cosine", "floor").alias("floor")
-        described = described.join(last, "node", "left").select("node", "vector", floor)
+        rounded = rounded.join(last, "node", "left").select("node", "vector", floor)
     stripes = F.when(F.bool_or("fresh"), F.ceil(F.count("*") / _GROUP_ROWS_PER_TASK))
     members = (
         with_totals(groups, ["group"], stripes.alias("stripes"))
@@ -156,36 +169,64 @@ def _compare(
             "xxhash64(group, pmod(xxhash64(group, node), stripes)) AS group", "node", "rank"
         )
     )
-    members = skew_join(members, described, "node")
-    ordered = spread(members, "group").sortWithinPartitions("group", "rank")
-    return ordered.mapInArrow(
-        partial(_propose, settings), "node long, neighbour long, cosine double"
+    is_doubt = F.col("kind") == _DOUBT
+    found, doubts = materialize_measuring(
+        _findings(members, rounded, settings, offers), F.count_if(is_doubt)
+    )
+    if not doubts:
+        return found
+    again = found.where(is_doubt).selectExpr("neighbour AS group", "node", "0 AS rank")
+    return found.unionByName(materialize(_findings(again, exact, settings, offers)))
+
+
+def _as_bytes(vector: Column) -> Column:
+    """The vector scaled so that its components reach 127, and rounded."""
+    largest = F.array_repeat(F.greatest(F.array_max(vector), -F.array_min(vector)), F.size(vector))
+    return F.zip_with(vector, largest, lambda value, top: F.rint(value / top * 127).cast("byte"))
+
+
+def _findings(members: DataFrame, vectors: DataFrame, settings: Descent, offers: int) -> DataFrame:
+    grouped = spread(skew_join(members, vectors, "node"), "group")
+    return grouped.sortWithinPartitions("group", "rank", F.xxhash64("group", "node")).mapInArrow(
+        partial(_propose, settings, offers), "kind byte, node long, neighbour long, cosine double"
     )
 
 
-def _propose(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _propose(
+    settings: Descent, offers: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Findings of sorted groups. The ``neighbour`` of a doubt is a number for its block."""
     for batch in whole_groups(batches, ["group"], _ROWS_AT_ONCE):
         nodes, floors, groups = (numbers(batch, name) for name in ("node", "floor", "group"))
-        unit = unit_rows(batch["vector"])
+        unit, errors = unit_rows(batch["vector"]), rounding_angles(batch["vector"])
         found, linked = [], [np.empty((2, 0), int)]
         for rows, others, cosines in cosine_blocks(unit, groups, 2 * settings.leaf_size):
+            row, column = undecided(rows, others, cosines, errors, settings.threshold)
+            cosines[row, column] = -np.inf
+            row = np.unique(row)
+            found.append(_finding(_DOUBT, nodes[rows[row]], (groups ^ nodes)[others[row, 0]]))
+
             row, column = np.nonzero(cosines >= settings.threshold)
             linked.append(np.stack([rows[row], others[row, column]]))
 
             nearest = np.argsort(-cosines, axis=1)[:, : settings.max_neighbours]
             best = np.take_along_axis(cosines, nearest, axis=1)
             improves = best > floors[rows, None]
-            improves[:, settings.neighbours :] = False
+            improves[:, offers:] = False
             row, rank = np.nonzero(improves | (best >= settings.threshold))
             partners = others[row, nearest[row, rank]]
-            found.append((nodes[rows[row]], nodes[partners], best[row, rank]))
+            found.append(_finding(_ENTRY, nodes[rows[row]], nodes[partners], best[row, rank]))
 
         roots = component_roots(len(nodes), *np.concatenate(linked, axis=1))
-        source, target = spanning_edges(nodes[roots], nodes)
-        found.append((source, target, np.full(len(source), np.nan)))
-        node, neighbour, cosine = map(np.concatenate, zip(*found))
-        cosine = pa.array(cosine, mask=np.isnan(cosine))
-        yield pa.record_batch({"node": node, "neighbour": neighbour, "cosine": cosine})
+        yield pa.concat_batches([*found, _finding(_BRIDGE, *spanning_edges(nodes[roots], nodes))])
+
+
+def _finding(
+    kind: int, node: np.ndarray, neighbour: np.ndarray, cosine: np.ndarray | None = None
+) -> pa.RecordBatch:
+    cosine = pa.nulls(len(node), pa.float64()) if cosine is None else cosine
+    kinds = np.full(len(node), kind, np.int8)
+    return pa.record_batch({"kind": kinds, "node": node, "neighbour": neighbour, "cosine": cosine})
 
 
 def _updated(lists: DataFrame | None, proposals: DataFrame, settings: Descent) -> DataFrame:

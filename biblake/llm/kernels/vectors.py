@@ -20,6 +20,27 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def rounding_angles(vectors: pa.Array) -> np.ndarray:
+    """The most that each vector of bytes was turned by being rounded; 0 for other vectors."""
+    if vectors.type.value_type != pa.int8():
+        return np.zeros(len(vectors))
+    sizes = vectors.value_lengths().to_numpy()
+    squares = np.bincount(owners(sizes), vectors.flatten().to_numpy().astype(float) ** 2)
+    # No component moved by more than a half. The addend covers the error of the arithmetic.
+    return np.arcsin(np.minimum(0.5 * np.sqrt(sizes / squares), 1)) + 1e-6
+
+
+def undecided(
+    rows: np.ndarray, others: np.ndarray, cosines: np.ndarray, errors: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of ``cosine_blocks`` that turning rows by ``errors`` could carry over the line."""
+    angle = np.arccos(threshold)
+    row, column = np.nonzero(cosines >= np.cos(min(angle + 2 * errors.max(), np.pi)))
+    gap = np.abs(np.arccos(np.clip(cosines[row, column], -1, 1)) - angle)
+    unsure = gap < errors[rows[row]] + errors[others[row, column]]
+    return row[unsure], column[unsure]
+
+
 def cosine_blocks(
     unit: np.ndarray, groups: np.ndarray, block: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

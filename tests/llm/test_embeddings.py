@@ -56,6 +56,16 @@ def test_descent_makes_up_for_poor_seeds_and_the_audit_tells_the_truth(spark, mo
     assert seeded[0].recall < 0.9 and refined[0].recall > 0.98
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_exactly(spark):
+    rng, vectors = np.random.default_rng(4), []
+    for cosine in [0.95 + 1e-9, 0.95 - 1e-9] * 40:
+        along, across = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        vectors += [along, cosine * along + math.sqrt(1 - cosine**2) * across]
+    found, _ = search(spark, np.array(vectors), Descent())
+    assert [row.n_links for row in found] == [1, 1, 0, 0] * 40
+    assert [row.kept for row in found] == [True, False, True, True] * 40
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(None, [1.0, 1.0]), (1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300])]
