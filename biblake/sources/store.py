@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from biblake.operators.changes import union_all
 from biblake.sources.files import Location
 from biblake.sources.scratch import output_folder
 
-# A table is written anew once it has this many patches, or as many per bucket.
+# A table, or one bucket of it, is written anew once it has more than this many patches.
 MAX_PATCHES = 30
 
 # The folders over which a bucketed table spreads each write.
@@ -53,6 +54,7 @@ class Table:
 
     ``options`` go to the Parquet writer. With ``bucket_by``, each folder holds one hash bucket of
     that column, so that the rows for a few of its values can be read without the others.
+    ``merged`` counts the folders that have been written anew, so that positions keep rising.
     """
 
     schema: str
@@ -61,6 +63,15 @@ class Table:
     patch_key: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     bucket_by: str | None = None
+    merged: int = 0
+
+    def part(self, wanted: Callable[[str], bool]) -> Table:
+        """The table with only the folders and patches of the ``wanted`` buckets."""
+        folders, patches = (
+            [folder for folder in listed if wanted(_bucket_of(folder))]
+            for listed in (self.folders, self.patches)
+        )
+        return replace(self, folders=folders, patches=patches)
 
 
 @dataclass
@@ -95,17 +106,12 @@ class Snapshot:
         table = self.tables[name]
         if not table.bucket_by or self.is_unwritten(name):
             return self._rows(table)
-        buckets = keys.select(_bucket(table)).distinct().collect()
-        endings = tuple(f"/bucket={bucket}" for (bucket,) in buckets)
-        folders, patches = (
-            [folder for folder in part if folder.endswith(endings)]
-            for part in (table.folders, table.patches)
-        )
-        return self._rows(replace(table, folders=folders, patches=patches))
+        buckets = {str(bucket) for (bucket,) in keys.select(_bucket(table)).distinct().collect()}
+        return self._rows(table.part(lambda bucket: bucket in buckets))
 
     def is_unwritten(self, name: str) -> bool:
         """Whether a table was declared and has had no write since."""
-        return not self.tables[name].folders
+        return not (self.tables[name].folders or self.tables[name].merged)
 
     def next_draft(self) -> Draft:
         """Start the commit that follows this one, unless a newer program made this one."""
@@ -179,18 +185,27 @@ class Draft(Snapshot):
         return self._add(name, replace(table, schema=schema, patch_key=key), change)
 
     def _add(self, name: str, table: Table, change: DataFrame) -> DataFrame:
-        position = len(table.folders) + len(table.patches)
+        position = table.merged + len(table.folders) + len(table.patches)
         if position:
             written = self._write(name, table, change.withColumn(_POSITION, F.lit(position)))
             table = replace(table, patches=[*table.patches, *written])
         else:
             written = self._write(name, table, change)
             table = replace(table, folders=written)
-        if len(table.patches) > MAX_PATCHES * (BUCKETS if table.bucket_by else 1):
-            table = replace(table, folders=self._write(name, table, self._rows(table)), patches=())
-        self.tables[name] = table
+        self.tables[name] = self._compacted(name, table)
         return self._rows(Table(table.schema, written))
 
+    def _compacted(self, name: str, table: Table) -> Table:
+        """Write the buckets with too many patches anew, and leave the others as they are."""
+        patches = Counter(map(_bucket_of, table.patches))
+        worn = table.part(lambda bucket: patches[bucket] > MAX_PATCHES)
+        if not worn.patches:
+            return table
+        rest = table.part(lambda bucket: patches[bucket] <= MAX_PATCHES)
+        folders = [*rest.folders, *self._write(name, table, self._rows(worn))]
+        merged = table.merged + len(worn.folders) + len(worn.patches)
+        return replace(rest, folders=folders, merged=merged)
+
     def _write(self, name: str, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.store.root}/tables/{name}-{self.number}-{uuid.uuid4().hex}"
         if not table.bucket_by:
@@ -267,5 +282,11 @@ def _bucket(table: Table) -> Column:
     return F.pmod(F.xxhash64(table.bucket_by), F.lit(BUCKETS))
 
 
+def _bucket_of(folder: str) -> str:
+    """The bucket that a folder holds; empty in a table without buckets."""
+    name = folder.rpartition("/")[2]
+    return name.removeprefix("bucket=") if name.startswith("bucket=") else ""
+
+
 def _release(version: str) -> tuple[int, ...]:
     return tuple(int(part) for part in version.split("."))

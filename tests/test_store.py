@@ -111,6 +111,22 @@ def test_reading_costs_the_same_after_many_patches_and_options_survive(spark, st
     assert shapes == [(2, 1)] * 15 + [(1, 0)]
 
 
+def test_a_busy_bucket_is_compacted_without_the_others(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "BUCKETS", 4)
+    draft = store.begin()
+    draft.declare("t", "key int, value int", "key")
+    draft.append("t", numbered(spark, range(40), 0))
+    base = set(draft.tables["t"].folders)
+    for step, keys in enumerate([[7, 8], range(40), [7, 7]], 1):
+        draft.upsert("t", numbered(spark, keys, step), ["key"])
+    assert len(base & set(draft.commit().tables["t"].folders)) == 3
+
+    draft = store.begin()
+    draft.upsert("t", numbered(spark, range(40), 4), ["key"])
+    assert sorted(tuples(draft.read("t"))) == [(key, 4) for key in range(40)]
+
+
 def test_an_append_only_table_is_compacted(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 1)
     store.publish("t", spark.range(50_000).selectExpr("int(id) AS key", "0 AS value"))
