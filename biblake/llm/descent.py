@@ -7,6 +7,10 @@ doubled. A brute-force audit decides whether to stop, or to go on with further t
 
 A point travels to each of its groups as one byte per component, which decides most pairs for
 certain. Those within the rounding error of the threshold meet again with their exact vectors.
+
+A group too large for one block is also compared whole, tile by tile. Two tiles are skipped only if
+they are too far apart to link, or lie in one *dense* component: one in which a list of the largest
+size is full of links. Such a component has too many links to list, and the caller counts them.
 """
 
 from __future__ import annotations
@@ -24,8 +28,10 @@ from pyspark.sql import functions as F
 
 from biblake.llm.kernels.arrays import component_roots, spanning_edges
 from biblake.llm.kernels.batches import numbers, whole_groups
-from biblake.llm.kernels.vectors import cosine_blocks, rounding_angles, undecided, unit_rows
+from biblake.llm.kernels.vectors import cone, cosine_blocks, rounding_angles, undecided, unit_rows
+from biblake.llm.tiles import pack_tiles, with_tiles
 from biblake.operators.changes import union_all
+from biblake.operators.graphs import with_component
 from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import spread
 from biblake.operators.windows import top_rows
@@ -34,7 +40,7 @@ from biblake.sources.scratch import materialize, materialize_measuring
 # The trees are enough to part at most this share of the pairs that lie right at the threshold.
 _SEED_MISSES = 0.005
 
-# The lists have settled when a pass adds less than this share of links.
+# The lists have settled when a pass adds less than this share of links outside dense components.
 _SETTLED = 0.01
 
 # Each tree shuffles every vector once, so a pass takes no more than this many.
@@ -43,6 +49,10 @@ _TREES_PER_PASS = 10
 # The kinds of finding: an entry for a list, a bridge, or a node of a block with an undecided pair.
 _ENTRY, _BRIDGE, _DOUBT = range(3)
 
+# The part of a crowded group that lies in no dense component.
+_LOOSE = -1
+
+_FINDING = "kind byte, node long, neighbour long, cosine double"
 _CODE_BITS = 62
 _GROUP_ROWS_PER_TASK = 10_000
 _ROWS_AT_ONCE = 2048
@@ -71,46 +81,55 @@ class NeighbourGraph:
     """What a search found.
 
     ``links`` has ``node`` and ``neighbour`` for the list entries that reach the threshold.
-    ``bridges`` has ``source`` and ``target``, and connects whatever any pair seen at the threshold
-    connects, even one that no list had room for.
+    ``components`` has every ``node``, its ``component``, and whether that is ``dense``. Any pair
+    seen at the threshold is in one component, even if no list had room for it.
     """
 
     links: DataFrame
-    bridges: DataFrame
+    components: DataFrame
     recall: float
 
 
 def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
-    """Search ``count`` points, each with a unique ``node`` and a finite, non-zero ``vector``."""
+    """Search ``count`` points, each with a unique ``node`` >= 0 and a finite, non-zero ``vector``.
+
+    The points inside and outside dense components must each reach the recall by themselves.
+    """
     depth = max(math.ceil(math.log2(max(count, 1) / settings.leaf_size)), 0)
     together = (1 - math.acos(settings.threshold) / math.pi) ** depth
     trees = math.ceil(math.log(_SEED_MISSES) / math.log1p(-together)) if together < 1 else 1
-    expected = _true_link_counts(points, settings)
     is_link = F.col("cosine") >= settings.threshold
+    block = 2 * settings.leaf_size
 
-    pending, lists, bridges, before = range(trees), None, [], -1
+    components = points.selectExpr("node", "node AS component", "false AS dense")
+    pending, lists = range(trees), None
     for done in range(1, settings.max_passes + 1):
         groups = [_leaves(points, pending[:_TREES_PER_PASS], depth)] if pending else []
         if lists is not None:
             groups.append(_neighbourhoods(lists, settings))
+            lists = lists.withColumn("fresh", F.lit(False))
+        members, crowded = materialize_measuring(
+            _open_groups(union_all(groups), components), F.count_if(F.col("size") > block)
+        )
         # The trees of a pass fill a list together, so each needs to offer only its share.
         offers = math.ceil(settings.neighbours / max(len(pending[:_TREES_PER_PASS]), 1))
-        found = _compare(union_all(groups), points, lists, settings, offers)
-        bridges.append(found.where(F.col("kind") == _BRIDGE).select("node", "neighbour"))
-        updated = _updated(lists, found.where(F.col("kind") == _ENTRY).drop("kind"), settings)
-        lists, links = materialize_measuring(updated, F.count_if(is_link))
+        found = _compare(members, points, lists, settings, offers)
+        lists, components = _absorbed(found, lists, components, settings)
+        if crowded:
+            crowds = members.where(F.col("size") > block)
+            found = _compare_crowds(crowds, points, components, settings)
+            lists, components = _absorbed(found, lists, components, settings)
 
         pending = pending[_TREES_PER_PASS:]
-        settled, before = not pending and links <= before * (1 + _SETTLED), links
+        settled = done > 1 and not pending and _has_settled(lists.where(is_link), components)
         if settled or done == settings.max_passes:
-            recall = _recall(lists.where(is_link), expected, settings)
-            if recall >= settings.min_recall:
+            recall, lower = _recalls(points, lists.where(is_link), components, settings)
+            if lower >= settings.min_recall:
                 break
             pending = range(done * trees, (done + 1) * trees)
     else:
-        warnings.warn(f"recall is only {recall:.3f} after {done} passes", stacklevel=2)
-    edges = lists.where(is_link).select("node", "neighbour")
-    return NeighbourGraph(edges, union_all(bridges).toDF("source", "target"), recall)
+        warnings.warn(f"recall is only {lower:.3f} after {done} passes", stacklevel=2)
+    return NeighbourGraph(lists.where(is_link).select("node", "neighbour"), components, recall)
 
 
 def _leaves(points: DataFrame, trees: range, depth: int) -> DataFrame:
@@ -147,10 +166,23 @@ def _neighbourhoods(lists: DataFrame, settings: Descent) -> DataFrame:
     )
 
 
+def _part() -> Column:
+    return F.when(F.col("dense"), F.col("component")).otherwise(_LOOSE).alias("part")
+
+
+def _open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The members and ``size`` of groups that have a ``fresh`` one, and can still add a link."""
+    members = skew_join(groups, components.select("node", _part()), "node")
+    mixed = (F.min("part") < F.max("part")) | (F.min("part") == _LOOSE)
+    size = F.when(F.bool_or("fresh") & mixed, F.count("*")).alias("size")
+    sized = with_totals(members, ["group"], size).where("size IS NOT NULL")
+    return sized.select("group", "node", "rank", "size")
+
+
 def _compare(
     groups: DataFrame, points: DataFrame, lists: DataFrame | None, settings: Descent, offers: int
 ) -> DataFrame:
-    """The findings, by ``kind``, of each group that has a ``fresh`` member.
+    """The findings, by ``kind``, within each block of each group.
 
     A member is offered its links, and those of its ``offers`` nearest that improve its list. An
     entry's ``cosine`` may be inexact, but is always on the right side of the threshold.
@@ -161,14 +193,8 @@ def _compare(
         last = lists.where(F.col("rank") == settings.neighbours - 1).select("node", "cosine")
         floor = F.coalesce("cosine", "floor").alias("floor")
         rounded = rounded.join(last, "node", "left").select("node", "vector", floor)
-    stripes = F.when(F.bool_or("fresh"), F.ceil(F.count("*") / _GROUP_ROWS_PER_TASK))
-    members = (
-        with_totals(groups, ["group"], stripes.alias("stripes"))
-        .where("stripes IS NOT NULL")
-        .selectExpr(
-            "xxhash64(group, pmod(xxhash64(group, node), stripes)) AS group", "node", "rank"
-        )
-    )
+    stripe = F.pmod(F.xxhash64("group", "node"), F.ceil(F.col("size") / _GROUP_ROWS_PER_TASK))
+    members = groups.select(F.xxhash64("group", stripe).alias("group"), "node", "rank")
     is_doubt = F.col("kind") == _DOUBT
     found, doubts = materialize_measuring(
         _findings(members, rounded, settings, offers), F.count_if(is_doubt)
@@ -188,7 +214,7 @@ def _as_bytes(vector: Column) -> Column:
 def _findings(members: DataFrame, vectors: DataFrame, settings: Descent, offers: int) -> DataFrame:
     grouped = spread(skew_join(members, vectors, "node"), "group")
     return grouped.sortWithinPartitions("group", "rank", F.xxhash64("group", "node")).mapInArrow(
-        partial(_propose, settings, offers), "kind byte, node long, neighbour long, cosine double"
+        partial(_propose, settings, offers), _FINDING
     )
 
 
@@ -221,6 +247,67 @@ def _propose(
         yield pa.concat_batches([*found, _finding(_BRIDGE, *spanning_edges(nodes[roots], nodes))])
 
 
+def _compare_crowds(
+    groups: DataFrame, points: DataFrame, components: DataFrame, settings: Descent
+) -> DataFrame:
+    """The links and bridges among all members of each group, but for those in one dense part."""
+    vectors = points.join(components, "node").select("node", "vector", _part())
+    members = materialize(skew_join(groups.select("group", "node"), vectors, "node"))
+    member = F.struct("node", "vector")
+    tiles = pack_tiles(members, ["group", "part"], member, 2 * settings.leaf_size)
+    work = spread(with_tiles(_tile_pairs(tiles, settings.threshold), tiles), "left", "right")
+    return materialize(work.mapInArrow(partial(_link_tiles, settings), _FINDING))
+
+
+def _tile_pairs(tiles: DataFrame, threshold: float) -> DataFrame:
+    """The names, ``left`` <= ``right``, of the tiles of a group that may have a link to add."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centres, radii = zip(*(cone(tile.values.field("vector")) for tile in batch["tile"]))
+            yield pa.record_batch({"name": batch["name"], "centre": centres, "radius": radii})
+
+    name = tiles.schema["name"].dataType.simpleString()
+    schema = f"name {name}, centre array<double>, radius double"
+    cones = materialize(tiles.mapInArrow(bound, schema))
+    left = cones.selectExpr("name.group", "name AS left", "centre AS ours", "radius AS reach")
+    right = cones.selectExpr("name.group", "name.part", "name AS right", "centre", "radius")
+    # Going by parts first never pairs the many tiles of one dense component.
+    wanted = skew_join(left, right.select("group", "part").distinct(), "group").where(
+        (F.col("left.part") < F.col("part")) | (F.col("left.part") == _LOOSE)
+    )
+    cosine = F.expr("aggregate(zip_with(ours, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+    reach = F.col("reach") + F.col("radius") + math.acos(threshold)
+    return (
+        skew_join(wanted, right, ["group", "part"])
+        .where(F.col("left") <= F.col("right"))
+        .where((reach >= math.pi) | (cosine >= F.cos(reach)))
+    )
+
+
+def _link_tiles(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For pairs of tiles, bridges for all links, and as many of a node's as a list can hold."""
+    for batch in batches:
+        for tiles in zip(batch["left_tile"], batch["right_tile"]):
+            left, right = (tile.values.field("node").to_numpy() for tile in tiles)
+            ours, theirs = (unit_rows(tile.values.field("vector")) for tile in tiles)
+            cosines = ours @ theirs.T
+            cosines[left[:, None] == right] = -np.inf
+
+            nodes = np.append(left, right)
+            row, column = np.nonzero(cosines >= settings.threshold)
+            roots = component_roots(len(nodes), row, len(left) + column)
+            found = [_finding(_BRIDGE, *spanning_edges(nodes[roots], nodes))]
+            for own, other, matrix in ((left, right, cosines), (right, left, cosines.T)):
+                rows = np.flatnonzero(matrix.max(axis=1) >= settings.threshold)
+                nearest = np.argsort(-matrix[rows], axis=1)[:, : settings.max_neighbours]
+                best = matrix[rows[:, None], nearest]
+                row, rank = np.nonzero(best >= settings.threshold)
+                partners = other[nearest[row, rank]]
+                found.append(_finding(_ENTRY, own[rows[row]], partners, best[row, rank]))
+            yield pa.concat_batches(found)
+
+
 def _finding(
     kind: int, node: np.ndarray, neighbour: np.ndarray, cosine: np.ndarray | None = None
 ) -> pa.RecordBatch:
@@ -229,6 +316,31 @@ def _finding(
     return pa.record_batch({"kind": kinds, "node": node, "neighbour": neighbour, "cosine": cosine})
 
 
+def _absorbed(
+    found: DataFrame, lists: DataFrame | None, components: DataFrame, settings: Descent
+) -> tuple[DataFrame, DataFrame]:
+    """The lists with the entries that were found, and the components joined by the bridges."""
+    entries = found.where(F.col("kind") == _ENTRY).drop("kind")
+    if lists is not None and entries.isEmpty():
+        return lists, components
+    lists = materialize(_updated(lists, entries, settings))
+
+    edges = found.where(F.col("kind") == _BRIDGE)
+    for end, name in (("node", "source"), ("neighbour", "target")):
+        labels = components.selectExpr(f"node AS {end}", f"component AS {name}")
+        edges = skew_join(edges, labels, end)
+    edges = edges.where("source <> target").select("source", "target").distinct()
+    edges, joining = materialize_measuring(edges, F.count("*"))
+    labels = components.drop("dense")
+    if joining:
+        labels = with_component(labels, "component", edges)
+
+    last = lists.where(F.col("rank") == settings.max_neighbours - 1)
+    saturated = labels.join(last.where(F.col("cosine") >= settings.threshold), "node", "semi")
+    dense = saturated.selectExpr("component", "true AS dense").distinct()
+    return lists, materialize(skew_join(labels, dense, "component", "left").fillna(False, "dense"))
+
+
 def _updated(lists: DataFrame | None, proposals: DataFrame, settings: Descent) -> DataFrame:
     """Each node's best entries by ``rank``, in a list doubled until it holds more than links."""
     entries = proposals.withColumn("fresh", F.lit(True))
@@ -249,14 +361,21 @@ def _updated(lists: DataFrame | None, proposals: DataFrame, settings: Descent) -
     return listed.select("node", "rank", "entry.*")
 
 
-def _true_link_counts(points: DataFrame, settings: Descent) -> dict[int, int]:
-    """For each audited node that has links, their number by brute force."""
-    vectors = points.select("node", "vector")
+def _has_settled(links: DataFrame, components: DataFrame) -> bool:
+    """Whether few of the links outside dense components are ``fresh``."""
+    loose = links.join(components.where("dense"), "node", "anti")
+    added, total = loose.agg(F.count_if("fresh"), F.count("*")).first()
+    return added <= (total - added) * _SETTLED
+
+
+def _true_link_counts(points: DataFrame, settings: Descent) -> DataFrame:
+    """Per audited ``node`` with links, their number ``n``, and those ``inside`` its component."""
+    vectors = points.select("node", "vector", "component")
     drawn = vectors.orderBy(F.xxhash64("vector")).limit(settings.audit_queries).toArrow()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, query = (column.combine_chunks() for column in drawn.columns)
+            node, query, component = (column.combine_chunks() for column in drawn.columns)
             queries, sizes = unit_rows(query), query.value_lengths().to_numpy()
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 block = batch.slice(start, _ROWS_AT_ONCE)
@@ -265,17 +384,29 @@ def _true_link_counts(points: DataFrame, settings: Descent) -> dict[int, int]:
                 close &= sizes[:, None] == block["vector"].value_lengths().to_numpy()
                 close &= node.to_numpy()[:, None] != numbers(block, "node")
                 links = close.sum(axis=1)
-                yield pa.record_batch({"node": node, "n": links}).filter(links > 0)
+                close &= component.to_numpy()[:, None] == numbers(block, "component")
+                counts = {"node": node, "n": links, "inside": close.sum(axis=1)}
+                yield pa.record_batch(counts).filter(links > 0)
 
-    counts = vectors.mapInArrow(count, "node long, n long")
-    return dict(counts.groupBy("node").sum("n").collect())
+    counts = vectors.mapInArrow(count, "node long, n long, inside long")
+    return counts.groupBy("node").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside"))
 
 
-def _recall(links: DataFrame, expected: dict[int, int], settings: Descent) -> float:
-    """The mean share found of an audited point's links, as far as its list can hold them."""
-    if not expected:
-        return 1.0
-    audited = links.where(f"node IN ({', '.join(map(str, expected))})")
-    found = audited.groupBy("node").count().collect()
-    shares = (count / min(expected[node], settings.max_neighbours) for node, count in found)
-    return math.fsum(shares) / len(expected)
+def _recalls(
+    points: DataFrame, links: DataFrame, components: DataFrame, settings: Descent
+) -> tuple[float, float]:
+    """The mean share found of an audited point's links; and the lower of that in dense components
+    and that outside them. In a dense component, every link that stays within it counts as found.
+    """
+    audited = _true_link_counts(points.join(components, "node"), settings).join(components, "node")
+    listed = links.groupBy("node").agg(F.count("*").alias("listed"))
+    kinds = (
+        audited.join(listed, "node", "left")
+        .groupBy("dense")
+        .agg(F.expr("sum(IF(dense, inside, zeroifnull(listed)) / n)"), F.count("*"))
+        .collect()
+    )
+    if not kinds:
+        return 1.0, 1.0
+    _, shares, sizes = zip(*kinds)
+    return sum(shares) / sum(sizes), min(share / size for _, share, size in kinds)

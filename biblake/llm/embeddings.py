@@ -17,7 +17,6 @@ from biblake.llm.corpus import freeing_shuffles, unpack
 from biblake.llm.descent import Descent, NeighbourGraph, descend
 from biblake.llm.kernels.vectors import unit_rows
 from biblake.llm.tiles import pack_tiles, with_tiles
-from biblake.operators.graphs import with_component
 from biblake.operators.joins import skew_join, with_totals
 from biblake.operators.pairs import spread
 from biblake.sources.scratch import materialize, materialize_measuring, materialize_step
@@ -68,7 +67,7 @@ def _described(vectors: DataFrame, settings: Descent) -> DataFrame:
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     points, count = materialize_measuring(numbered, F.count("*"))
     graph = descend(points, count, settings)
-    points = with_component(points, "node", materialize(graph.bridges.distinct()))
+    points = points.join(graph.components, "node")
     return (
         with_totals(points, ["component"], F.min("first").alias("leader"))
         .join(_link_counts(points, graph, settings), "node", "left")
@@ -78,16 +77,12 @@ def _described(vectors: DataFrame, settings: Descent) -> DataFrame:
 
 def _link_counts(points: DataFrame, graph: NeighbourGraph, settings: Descent) -> DataFrame:
     """Per ``node`` its ``links``: the number of rows that the points linked with it stand for."""
-    saturated = graph.links.groupBy("node").count().where(F.col("count") >= settings.max_neighbours)
-    dense = materialize(points.join(saturated, "node", "semi").select("component").distinct())
     pairs = graph.links.select("node", "neighbour")
     both_ways = pairs.unionByName(pairs.toDF("neighbour", "node")).distinct()
-    sparse = skew_join(points, dense, "component", "anti")
-    sparse = sparse.selectExpr("node AS neighbour", "copies AS links")
+    sparse = points.where("NOT dense").selectExpr("node AS neighbour", "copies AS links")
     counts = both_ways.join(sparse, "neighbour").select("node", "links")
-    if not dense.isEmpty():
-        members = skew_join(points, dense, "component", "semi")
-        counts = counts.unionByName(_counted_exactly(members, settings.threshold))
+    if not graph.components.where("dense").isEmpty():
+        counts = counts.unionByName(_counted_exactly(points.where("dense"), settings.threshold))
     return counts.groupBy("node").agg(F.sum("links").alias("links"))
 
 

@@ -20,6 +20,16 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def cone(vectors: pa.Array) -> tuple[np.ndarray, float]:
+    """A direction amid the vectors, and an angle around it that holds them all."""
+    unit = unit_rows(vectors)
+    mean = unit.mean(axis=0)
+    length = np.linalg.norm(mean)
+    centre = mean / length if length > 1e-6 else unit[0]
+    # The addend covers the error of the arithmetic.
+    return centre, float(np.arccos(np.clip((unit @ centre).min(), -1, 1))) + 1e-6
+
+
 def rounding_angles(vectors: pa.Array) -> np.ndarray:
     """The most that each vector of bytes was turned by being rounded; 0 for other vectors."""
     if vectors.type.value_type != pa.int8():

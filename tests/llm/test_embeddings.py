@@ -56,6 +56,29 @@ def test_descent_makes_up_for_poor_seeds_and_the_audit_tells_the_truth(spark, mo
     assert seeded[0].recall < 0.9 and refined[0].recall > 0.98
 
 
+def test_a_single_link_into_a_crowded_leaf_is_found(spark, monkeypatch):
+    monkeypatch.setattr(descent, "_GROUP_ROWS_PER_TASK", 500)
+    across = np.random.default_rng(5).normal(size=(1500, 63))
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+
+    def turned(angle, directions):
+        return np.insert(math.sin(angle) * directions, 0, math.cos(angle), axis=1)
+
+    # Each vector of the rim is just within reach of one vector of the crowd.
+    crowd, rim = turned(0.002, across), turned(0.0019 + math.acos(0.95), across[:20])
+    found, linked = search(spark, np.concatenate([crowd, rim]), Descent(leaf_size=32))
+    assert sum(row.kept for row in found) == 1
+    assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
+
+
+def test_a_dense_group_does_not_hide_poor_recall_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(descent, "_SEED_MISSES", 0.9)
+    vectors = clustered([(1500, 0.001)] + [(2, 0.2)] * 60)
+    with pytest.warns(UserWarning, match="recall is only"):
+        found, _ = search(spark, vectors, Descent(leaf_size=32, max_passes=1))
+    assert found[0].recall > 0.95
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_exactly(spark):
     rng, vectors = np.random.default_rng(4), []
     for cosine in [0.95 + 1e-9, 0.95 - 1e-9] * 40:
