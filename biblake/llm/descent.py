@@ -106,7 +106,7 @@ def descend(points: DataFrame, count: int, settings: Descent) -> NeighbourGraph:
     for done in range(1, settings.max_passes + 1):
         groups = [_leaves(points, pending[:_TREES_PER_PASS], depth)] if pending else []
         if lists is not None:
-            groups.append(_neighbourhoods(lists, settings))
+            groups.append(_neighbourhoods(lists, components, settings))
             lists = lists.withColumn("fresh", F.lit(False))
         members, crowded = materialize_measuring(
             _open_groups(union_all(groups), components), F.count_if(F.col("size") > block)
@@ -154,11 +154,15 @@ def _leaves(points: DataFrame, trees: range, depth: int) -> DataFrame:
     return placed.select(leaf.alias("group"), "node", "rank", F.lit(True).alias("fresh"))
 
 
-def _neighbourhoods(lists: DataFrame, settings: Descent) -> DataFrame:
-    """The ``group`` around each point: itself, its nearest, and those that it is nearest to."""
+def _neighbourhoods(lists: DataFrame, components: DataFrame, settings: Descent) -> DataFrame:
+    """The ``group`` around each point: itself, its list, and those that have it in theirs.
+
+    In a dense component, whose links are counted exactly, a list takes part at its first length.
+    """
     roles = "stack(3, node, node, node, neighbour, neighbour, node) AS (pivot, member)"
     return (
-        lists.where(F.col("rank") < settings.neighbours)
+        lists.join(components, "node")
+        .where(~F.col("dense") | (F.col("rank") < settings.neighbours))
         .selectExpr(roles, "fresh")
         .groupBy(F.col("pivot").alias("group"), F.col("member").alias("node"))
         .agg(F.bool_or("fresh").alias("fresh"))

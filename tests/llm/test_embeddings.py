@@ -79,6 +79,19 @@ def test_a_dense_group_does_not_hide_poor_recall_elsewhere(spark, monkeypatch):
     assert found[0].recall > 0.95
 
 
+def test_enlarged_lists_lead_to_links_that_the_trees_missed(spark, monkeypatch):
+    # Three linked knots of eight. The outer two share no leaf, and each point's nearest six lie in
+    # its own knot.
+    knots = np.repeat([[1, -0.1, 0], [1, 0, 0], [1, 0.1, 0]], 8, axis=0)
+    vectors = knots + 0.001 * np.random.default_rng(6).normal(size=knots.shape)
+    leaves = ["explode(filter(array(-1L, 1L), side -> side * vector[1] > -0.05)) AS group", "node"]
+    monkeypatch.setattr(
+        descent, "_leaves", lambda rows, *_: rows.selectExpr(*leaves, "0 AS rank", "true AS fresh")
+    )
+    found, _ = search(spark, vectors, Descent(max_passes=2))
+    assert [row.n_links for row in found] == [23] * 24
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_exactly(spark):
     rng, vectors = np.random.default_rng(4), []
     for cosine in [0.95 + 1e-9, 0.95 - 1e-9] * 40:
