@@ -3,7 +3,7 @@
 Every word k-gram of a document is hashed and joined to the positions at which templates have it.
 A hit votes for its diagonal: its position in the document less that in the template. A verbatim
 notice fills one diagonal, and each inserted or dropped word moves the rest to a neighbouring one.
-Neighbouring diagonals are merged into a span, which is verified against the template's words.
+Neighbouring diagonals are merged into a band, in which the template is aligned with the document.
 """
 
 from __future__ import annotations
@@ -17,16 +17,13 @@ from pyspark.sql import functions as F
 from biblake.llm.corpus import KEY, annotate, document_key
 from biblake.llm.license_texts import TEMPLATES, Template
 
-# Words in a k-gram. A shorter template is a single k-gram of its own length.
+# Words in a k-gram; fewer if a template is shorter, or its allowed edits could break every k-gram.
 GRAM_WORDS = 3
 
 # Templates are broadcast, so their size is checked: characters in one, and in all together.
 MAX_TEMPLATE_LENGTH = 60_000
 MAX_TOTAL_LENGTH = 5_000_000
 
-# A hit carries the words from its start on, so that spans are verified without shuffling texts.
-_CONTEXT_WORDS = 3 * GRAM_WORDS
-
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -44,6 +41,7 @@ def scan_licenses(
     if not lengths or max(lengths) > MAX_TEMPLATE_LENGTH or sum(lengths) > MAX_TOTAL_LENGTH:
         raise ValueError("templates are missing, or too large to broadcast")
     listed = F.posexplode(F.lit([list(template) for template in templates]))
+    unedited_run = F.expr("int(greatest(size(words) DIV (edits + 1), 1))")
     wanted = (
         docs.sparkSession.range(1, numPartitions=1)
         .select(listed.alias("template", "given"))
@@ -51,8 +49,8 @@ def scan_licenses(
             "template", F.col("given")[0].alias("label"), words(F.col("given")[1]).alias("words")
         )
         .where("size(words) > 0")
-        .withColumn("gram", F.least(F.size("words"), F.lit(GRAM_WORDS)))
         .withColumn("edits", F.floor(F.size("words") * (1 - min_score) + 1e-9))
+        .withColumn("gram", F.least(unedited_run, F.lit(GRAM_WORDS)))
     )
     grams, longest = wanted.agg(F.collect_set("gram"), F.max(F.size("words"))).first()
     if not grams:
@@ -76,91 +74,108 @@ def _gram_hash(size: int) -> Column:
 
 
 def _hits(docs: DataFrame, wanted: DataFrame, grams: Sequence[int]) -> DataFrame:
-    """One row for each k-gram of a document and template position with the same hash."""
+    """One row for each k-gram of a document and template position with the same hash.
+
+    The first hit of each run carries a ``passage``: the document's words along the whole template,
+    and the allowed edits further on each side. So matches are verified without shuffling texts.
+    """
     each_word = F.posexplode_outer("words").alias("position", "word")
+    previous = F.get("words", F.col("position") - 1)
     own_hash = F.coalesce(*(F.when(F.col("gram") == size, _gram_hash(size)) for size in grams))
     positions = (
         wanted.select("*", each_word)
         .where("position + gram <= size(words)")
-        .withColumns({"hash": own_hash, "all_votes": F.expr("size(words) - gram + 1")})
-        .select("hash", "template", "edits", "all_votes", F.col("position").alias("offset"))
+        .withColumns({"hash": own_hash, "length": F.size("words"), "previous": previous})
+        .selectExpr("hash", "template", "edits", "gram", "length", "previous", "position AS offset")
     )
     hashes = (
         docs.select(*document_key(), words(F.col("text")).alias("words"))
         .select("*", each_word)
         .withColumn("hash", F.explode(F.array(*map(_gram_hash, grams))))
     )
-    context = F.slice("words", F.col("position") + 1, _CONTEXT_WORDS).alias("context")
-    return hashes.join(F.broadcast(positions), "hash").select(
-        *KEY,
-        "template",
-        "edits",
-        "all_votes",
-        F.expr("position - offset AS diagonal"),
-        F.struct("position", context).alias("hit"),
+    begin = F.expr("int(greatest(diagonal - edits, 0))")
+    passage = F.slice("words", begin + 1, F.expr("int(diagonal + length + edits)") - begin)
+    return (
+        hashes.join(F.broadcast(positions), "hash")
+        .withColumn("diagonal", F.expr("position - offset"))
+        .withColumn("passage", F.when(previous == F.col("previous"), None).otherwise(passage))
+        .select(*KEY, "template", "edits", "gram", "length", "diagonal", "position", "passage")
     )
 
 
 def _bands(hits: DataFrame) -> DataFrame:
-    """The ``hits`` of each run of neighbouring diagonals, as far as edits reach from its best.
+    """The best ``diagonal`` of each run of neighbouring ones, with its ``passage``.
 
-    A full diagonal is a verbatim copy, and is merged with no other. Any other band begins and ends
-    at the hits that imply the fewest edits, which leaves out fragments quoted beside a notice.
+    A ``full`` diagonal is a verbatim copy, and is merged with no other. An edit breaks at most k
+    k-grams, so a band that lacks more votes than its edits explain holds no match.
     """
     pair = [*KEY, "template"]
-    diagonals = hits.groupBy(*pair, "edits", "all_votes", "diagonal").agg(
-        F.collect_set("hit").alias("votes"),
-        F.min("hit.position").alias("first"),
-        F.max("hit.position").alias("last"),
+    diagonals = hits.groupBy(*pair, "edits", "gram", "length", "diagonal").agg(
+        F.size(F.collect_set("position")).alias("votes"),
+        F.first("passage", ignorenulls=True).alias("passage"),
     )
     along = Window.partitionBy(*pair).orderBy("diagonal")
-    full = F.size("votes") == F.col("all_votes")
     distant = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("edits")
-    strength = F.struct(F.size("votes"), -F.col("diagonal"))
-    bands = (
-        diagonals.withColumn("opens", distant | full | F.lag(full).over(along))
+    best = F.max_by(F.struct("diagonal", "passage", "full"), F.struct("votes", -F.col("diagonal")))
+    return (
+        diagonals.withColumn("full", F.expr("votes = length - gram + 1"))
+        .withColumn("opens", distant | F.col("full") | F.lag("full").over(along))
         .withColumn("band", F.count_if("opens").over(along))
-        .withColumn("best", F.max_by("diagonal", strength).over(Window.partitionBy(*pair, "band")))
-        .withColumn("drift", F.expr("abs(diagonal - best)"))
-        .where("drift <= edits")
-        .groupBy(*pair, "band")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list("votes"))).alias("hits"),
-            F.expr("min_by(first, (first - diagonal + drift, first)) AS first"),
-            F.expr("max_by(last, (last - diagonal - drift, last)) AS last"),
-        )
+        .groupBy(*pair, "edits", "gram", "length", "band")
+        .agg(F.sum("votes").alias("total"), best.alias("best"))
+        .where("total > length - gram * (edits + 1)")
+        .select(*pair, "best.*")
     )
-    within = F.filter("hits", lambda hit: hit["position"].between(F.col("first"), F.col("last")))
-    return bands.select(*pair, within.alias("hits"))
 
 
 def _verified(bands: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bands whose words are within the allowed edit distance of their template."""
-
-    def up_to_next_hit(hit: Column, index: Column) -> Column:
-        # Words beyond a hit's context belong to no template k-gram, and count as edits.
-        count = F.coalesce(F.get("hits", index + 1)["position"] - hit["position"], F.col("gram"))
-        return F.slice(F.concat(hit["context"], F.array_repeat(F.lit(""), count)), 1, count)
-
-    def one_character_per_word(sequence: Column) -> Column:
-        codes = F.transform(sequence, lambda word: F.hex(0x1000 + F.array_position("words", word)))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-    seen = F.flatten(F.transform("hits", up_to_next_hit))
-    distance = F.levenshtein(one_character_per_word(seen), one_character_per_word(F.col("words")))
+    """Each band's span that is closest to its template, if within the allowed edit distance."""
+    verbatim = F.expr("(0L AS distance, diagonal + size(words) AS end, diagonal AS start)")
+    span = F.when(F.col("full"), verbatim).otherwise(_closest_span())
     return (
         bands.join(F.broadcast(wanted), "template")
-        .withColumn("start", F.expr("hits[0].position"))
-        .withColumn("end", F.expr("element_at(hits, -1).position + gram"))
-        .where("end - start >= size(words) - edits")
-        .withColumn("distance", distance)
+        .select("*", F.inline(F.array(span)))
         .where("distance <= edits")
         .select(
             *KEY, "start", "end", "template", "label", F.expr("1 - distance / size(words) AS score")
         )
+        .distinct()
     )
 
 
+def _closest_span() -> Column:
+    """The least edit ``distance`` of any span of the ``passage``, with its ``end`` and ``start``.
+
+    The table of distances has one cell per diagonal within reach, and is swept by antidiagonals, so
+    that each step needs only the one before. A cell holds its edits times the band's width, plus
+    how early its span starts. Of equally close spans, the one to end first and start last wins.
+    """
+    length, width = F.size("words"), 2 * F.col("edits") + 1
+    origin = F.col("diagonal") - F.col("edits")
+
+    def swept(cells: Column, step: Column) -> Column:
+        def advanced(cell: Column, lane: Column) -> Column:
+            offset = F.shiftright(step - lane, 1)
+            seen = F.get("passage", (offset + lane + F.least(origin, F.lit(0))).cast("int"))
+            paired = F.when(seen == F.get("words", offset), cell).otherwise(cell + width)
+            skipped = F.least(F.get(cells, lane - 1), F.get(cells, lane + 1)) + width
+            due = ((step - lane) % 2 == 0) & offset.between(0, length - 1)
+            return F.when(due, F.least(paired, skipped)).otherwise(cell)
+
+        return F.transform(cells, advanced)
+
+    def span(cell: Column, lane: Column) -> Column:
+        return F.struct(
+            F.floor(cell / width).alias("distance"),
+            (origin + lane + length).cast("int").alias("end"),
+            (origin + width - 1 - cell % width).cast("int").alias("start"),
+        )
+
+    steps = F.sequence(F.lit(0), (2 * length + width - 3).cast("int"))
+    cells = F.aggregate(steps, F.sequence(width - 1, F.lit(0)), swept)
+    return F.array_min(F.transform(cells, span))
+
+
 def _unrivalled(spans: DataFrame, reach: int) -> DataFrame:
     """Drop matches that a better one explains, as the notices of related licences are alike."""
     near = Window.partitionBy(*KEY).orderBy("start").rangeBetween(-reach, reach)

@@ -56,6 +56,42 @@ def test_edited_notices_are_merged_across_diagonals(spark):
     ]
 
 
+def test_words_outside_the_hits_count(spark):
+    # A notice that was shortened for the test.
+    text = "This is free and unencumbered software released into public domain"
+    assert matches(spark, [text]) == [[("unlicense", 0, 10, 0.909)]]
+
+
+def edit_distances(template, words, anywhere):
+    """From the template to the words up to each place, from their beginning or from anywhere."""
+    row = [0 if anywhere else at for at in range(len(words) + 1)]
+    for wanted in template:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[at] + 1))
+    return row
+
+
+@pytest.mark.parametrize("notice", [NOTICE["mit"], NOTICE["unlicense"], NOTICE["bsd"][:5]])
+def test_scores_of_edited_notices_equal_a_full_alignment(spark, notice):
+    # Notices that are corrupted at random for the test.
+    rng, texts = random.Random(5), []
+    for _ in range(300):
+        words = list(notice)
+        for _ in range(rng.randint(1, len(notice) // 5 + 2)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["other"], ["extra", words[at]]])
+        texts.append(["intro"] * rng.randrange(4) + words + ["outro"] * rng.randrange(4))
+    docs = corpora.documents(spark, [" ".join(words) for words in texts])
+    found = scan_licenses(docs, [Template("notice", " ".join(notice))]).sort("doc_id").collect()
+    for words, row in zip(texts, found, strict=True):
+        least = min(edit_distances(notice, words, anywhere=True))
+        expected = [1 - least / len(notice)] if least <= len(notice) // 5 else []
+        assert [match.score for match in row.licenses] == pytest.approx(expected)
+        for match in row.licenses:
+            assert edit_distances(notice, words[match.start : match.end], False)[-1] == least
+
+
 def test_fragments_beside_a_notice_do_not_hide_it(spark):
     mit, size = NOTICE["mit"], len(NOTICE["mit"])
     edited = [*mit[:12], "also", *mit[12:]]
