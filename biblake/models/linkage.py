@@ -21,7 +21,6 @@ from biblake.reports.publications import identifier_list
 from biblake.schemas import LIBRARY
 from biblake.sources.scratch import materialize
 
-# Besides these, every two consecutive title words form a block with the first creator.
 BLOCKS = (
     ("long_title",),
     ("title", "year", "venue"),
@@ -32,6 +31,13 @@ BLOCKS = (
     ("venue", "year", "page"),
 )
 
+# Every two consecutive title words also form a block with each of these.
+SHINGLE_BLOCKS = (("lead",), ("year", "venue"), ("long_date",))
+
+# So do the first and the last word with this, as one typing error can spoil all pairs of a short
+# title. Without creators or pages, such a title has enough evidence only if these agree.
+END_WORD_BLOCK = ("long_date", "venue")
+
 # Two records are the same publication if their evidence adds up to this.
 MIN_EVIDENCE = 6
 
@@ -125,13 +131,18 @@ def _records(works: DataFrame) -> DataFrame:
     upwards, so they form trees, with at most one identified record at the top of each.
     """
 
-    def block_key(number: int, attributes: tuple[str, ...]) -> Column:
+    def block_key(number: int, attributes: tuple[str, ...], *terms: Column) -> Column:
         complete = " AND ".join(f"{name} IS NOT NULL" for name in attributes)
-        return F.when(F.expr(complete), F.xxhash64(F.lit(number), *attributes))
+        return F.when(F.expr(complete), F.xxhash64(F.lit(number), *attributes, *terms))
+
+    def term_keys(number: int, attributes: tuple[str, ...], terms: str) -> Column:
+        keys = F.transform(F.expr(terms), lambda term: block_key(number, attributes, term))
+        return F.when(F.isnotnull("title"), F.array_compact(keys)).otherwise(F.array())
 
-    shingles = F.expr("""
-        transform(slice(words, 2, size(words)), (word, n) -> xxhash64(lead, words[n], word))
-    """)
+    shingles = "transform(slice(words, 2, size(words)), (word, n) -> xxhash64(words[n], word))"
+    kinds = [(attributes, shingles) for attributes in SHINGLE_BLOCKS]
+    kinds.append((END_WORD_BLOCK, "array(words[0], element_at(words, -1))"))
+    by_terms = F.concat(*(term_keys(n, *kind) for n, kind in enumerate(kinds, len(BLOCKS))))
     return (
         works.groupBy(*works.drop("item_key", LIBRARY).columns)
         .agg(F.min("item_key").alias("record_key"))
@@ -143,12 +154,12 @@ def _records(works: DataFrame) -> DataFrame:
             "split(title, ' ') AS words",
             "size(words) AS title_words",
             "IF(title_words >= 4, title, NULL) AS long_title",
+            "IF(length(date) > 5 AND year IS NOT NULL, date, NULL) AS long_date",
         )
         .withColumn("blocks", F.array_compact(F.array(*(block_key(*b) for b in enumerate(BLOCKS)))))
         .withColumn("standing", F.expr("(unidentified, title IS NULL, -size(blocks), record_key)"))
-        .withColumn("shingles", F.when(F.isnotnull("lead"), shingles))
-        .withColumn("blocks", F.array_union("blocks", F.coalesce("shingles", F.array())))
-        .drop("surnames", "words", "shingles", "long_title")
+        .withColumn("blocks", F.array_union("blocks", by_terms))
+        .drop("surnames", "words", "long_title", "long_date")
     )
 
 

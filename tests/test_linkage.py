@@ -72,6 +72,25 @@ def test_a_typo_links_despite_a_sister_paper_and_ties_stay_open(spark, tmp_path)
     assert found == {"TYPO": "ORIGINAL", "SHORT": "SHORT", "LONG": "LONG"}
 
 
+def test_a_typo_links_without_creators(spark, tmp_path):
+    cases = {
+        "VENUE": ("Tidal effects on the migration of emus", "2019", "Shore Letters"),
+        "DATE": ("Lunar effects on wading birds", "2020-03-04", None),
+        "SHORT": ("Seasonal effects revisited", "2021-05-06", "Shore Letters"),
+    }
+    tables = Scenario()
+    for key, (title, date, venue) in cases.items():
+        shared = {"date": date, "publication_title": venue}
+        tables.item(1, f"{key}1", title=title, creators=["Abara"], doi=f"10.1/{key}", **shared)
+        tables.item(2, key, title=title.replace("effects", "efects"), **shared)
+    tables.item(2, "OTHER", title="Tidal effects", date="2019", publication_title="Shore Letters")
+
+    links = queries.link_unidentified_works(spark, tables.write(tmp_path))
+
+    found = dict(tuples(links, "item_key", "publication_key"))
+    assert found == {key: f"{key}1" for key in cases} | {"OTHER": "OTHER"}
+
+
 @pytest.mark.parametrize(
     ("read", "hidden", "recall"),
     [(read_items, HIDDEN, 0.95), (read_imported_works, "item_key % 4 = 0", 0.9)],
