@@ -2,7 +2,7 @@
 
 Every holding leads to *charts* of publications: one for each word of its title, its creators, its
 automatic tags and its venue; and, through its other holders, to those of kindred libraries. Going
-through charts keeps the work linear: neither libraries nor publications are ever all paired.
+through charts never pairs publications, and pairs libraries only where they share a holding.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from biblake.functions.text import words
 from biblake.models.features import traits
 from biblake.operators.joins import skew_join, with_totals
-from biblake.operators.pairs import count_up
+from biblake.operators.pairs import count_up, group_pairs
 from biblake.operators.windows import number_rows, top_rows
 from biblake.reports.publications import works_with_doi
 from biblake.schemas import LIBRARY
@@ -22,9 +22,6 @@ from biblake.sources.scratch import materialize
 # Imagined further entries of every chart and library, which keep tiny ones from looking unanimous.
 DOUBT = 10
 
-# Libraries are kindred if this share of the larger one's holdings leads from one to the other.
-MIN_KINSHIP = 0.01
-
 # The trait of all works; through it, every publication has a score for every library.
 _ANY_WORK = 0
 
@@ -75,24 +72,25 @@ def _trait_charts(works: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _kindred_charts(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The libraries' interests in one another, and each library's holdings by their holders.
 
-    The holders of a publication stand in a ring of random order, and each leads to the next. That
-    is one step per holding, and a rare publication is far likelier to connect two libraries than
-    one that everybody has. A single step between two libraries is put down to chance.
+    Every holding leads in equal parts to all other holders of its publication, so a rare
+    publication connects two libraries far more than one that everybody has.
     """
-    ring = number_rows(holdings, ["clean_doi"], [F.xxhash64("clean_doi", LIBRARY)], "seat")
-    following = ring.select(
-        "clean_doi",
-        F.expr("pmod(seat - 2, holders) + 1 AS seat"),
-        F.xxhash64(LIBRARY).alias("chart"),
-        F.col("held").alias("other_held"),
+    shared = holdings.where("holders > 1")
+    kinships = (
+        group_pairs(shared, ["clean_doi", "holders"], F.struct(LIBRARY, "held"), "holders")
+        .groupBy("first", "second")
+        .agg(
+            # Decimals add up to the same in any order, so ties between scores fall the same way.
+            F.expr("double(sum(CAST(1 / (holders - 1) AS decimal(19, 18)))) AS steps"),
+            F.count("*").alias("known"),
+        )
     )
-    interests = (
-        ring.where("holders > 1")
-        .join(following, ["clean_doi", "seat"])
-        .groupBy(LIBRARY, "chart", "held", "other_held")
-        .agg(F.expr(f"(count(*) - 1) / (greatest(held, other_held) + {DOUBT}) AS weight"))
-        .where(F.col("weight") >= MIN_KINSHIP)
-        .selectExpr(LIBRARY, "chart", "weight", "least(held, other_held) AS known")
+    both_ways = "stack(2, first, second, second, first) AS (own, other)"
+    interests = kinships.selectExpr(both_ways, "steps", "known").selectExpr(
+        f"own.{LIBRARY}",
+        f"xxhash64(other.{LIBRARY}) AS chart",
+        f"steps / (greatest(own.held, other.held) + {DOUBT}) AS weight",
+        "known",
     )
     share = F.expr("holders / (holders + 1) AS share")
     return interests, holdings.select(F.xxhash64(LIBRARY).alias("chart"), "clean_doi", share)

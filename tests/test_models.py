@@ -46,6 +46,19 @@ def test_tags_are_still_suggested_well_among_near_copies(spark, tmp_path):
     assert hits >= 1.1 * baseline > 0
 
 
+def test_every_other_holder_counts_for_kinship(spark, tmp_path):
+    tables = Scenario()
+    for library in range(120):
+        tables.item(library, f"K{library}A", doi="10.1/common")
+    # The works of a stranger thin out the chart of all works, so that kinship decides the score.
+    tables.item(0, "RARE", doi="10.1/rare")
+    for number in range(1500):
+        tables.item(500, f"F{number}A", doi=f"10.1/filler{number}")
+    found = queries.recommend_works(spark, tables.write(tmp_path)).where("recommendation_rank = 1")
+    scores = [score for (score,) in tuples(found.where("clean_doi = '10.1/rare'"), "score")]
+    assert scores == pytest.approx([1 / 119 / 12 / 2] * 119, rel=0.01)
+
+
 def test_topics_are_balanced_and_follow_venues(spark):
     topics, largest_share, lift = measure(spark, sample_dir("sf0.01"), "topic_groups")
     assert topics >= 10 and largest_share <= 0.5 and lift >= 2
