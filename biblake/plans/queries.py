@@ -182,7 +182,7 @@ def refresh_published_views(
         _publish_and_sync(before, read_landed(spark, data_dir), Settings(), views.VIEWS)
     published, labels = store.snapshot(), ("item_rows", "bundled_rows", "activity")
     rows = union_all(
-        published.read(name).withColumn("view_name", F.lit(label))
+        published.read(name, sifted=True).withColumn("view_name", F.lit(label))
         for name, label in zip(views.VIEWS, labels)
     )
     return rows.selectExpr(

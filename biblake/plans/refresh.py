@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from biblake.concurrency import together
 from biblake.functions.items import is_live_child, is_work
 from biblake.operators.changes import differences, keep_keys, union_all
+from biblake.operators.sieves import Sieve
 from biblake.plans import views
 from biblake.plans.settings import Settings
 from biblake.plans.sync import SyncRun
 from biblake.schemas import LIBRARY
-from biblake.sources.scratch import materialize
+from biblake.sources.scratch import COMPACT, materialize
 from biblake.sources.store import Draft, Snapshot
 from biblake.sources.tables import State
 
@@ -83,7 +84,8 @@ def commit_with_views(
         affected = None
         if refreshing:
             affected = materialize(affected_libraries(run, state, old_places, places))
-        placed = materialize(views.placed_works(state, places, settings.delimiter, affected))
+        placed = views.placed_works(state, places, settings.delimiter, affected)
+        placed = materialize(placed, **COMPACT)
         wanted = {name: build(placed) for name, build in _ITEM_VIEWS.items() if name in names}
         together(draft.spark, *(partial(stage, *view, affected) for view in wanted.items()))
 
@@ -113,8 +115,16 @@ def affected_libraries(
     renamed = differences(
         run.before.libraries, after.libraries.select(LIBRARY, "library_name"), [LIBRARY]
     )
-    touched = union_all([run.replaced_items(), run.decision.edits.where("NOT removed")])
-    annotated = touched.where(is_live_child("note")).selectExpr("parent_item AS item_key")
+    touched = materialize(
+        union_all([run.replaced_items(), run.decision.edits.where("NOT removed")])
+        .select(
+            F.when(is_work(), F.col(LIBRARY)).alias(LIBRARY),
+            F.when(is_live_child("note"), F.col("parent_item")).alias("item_key"),
+            is_work().alias("is_work"),
+        )
+        .distinct()
+    )
+    evident = materialize(renamed.select(LIBRARY).union(touched.where("is_work").select(LIBRARY)))
     moved = (
         old_places.withColumn("change", F.lit(-1))
         .unionByName(new_places.withColumn("change", F.lit(1)))
@@ -123,11 +133,12 @@ def affected_libraries(
         .where("change <> 0")
     )
     works = run.before.items.where(is_work())
+    undecided = materialize(works.select(LIBRARY).distinct().subtract(evident))
+    works = Sieve(undecided, [LIBRARY]).candidates(works)
     filed = works.select(LIBRARY, F.explode("collections").alias("collection_key"))
     causes = [
-        renamed,
-        touched.where(is_work()),
-        works.join(annotated, "item_key", "left_semi"),
+        evident,
+        works.join(touched, "item_key", "left_semi"),
         keep_keys(filed, moved, ["collection_key"]),
     ]
     return union_all(cause.select(LIBRARY) for cause in causes).distinct()

@@ -13,6 +13,7 @@ from biblake.functions.text import COMMA, delimiter_text
 from biblake.operators.changes import keep_keys
 from biblake.operators.joins import membership_join, skew_join
 from biblake.operators.pairs import spread
+from biblake.operators.sieves import Sieve
 from biblake.operators.trees import root_paths
 from biblake.schemas import LIBRARY
 from biblake.sources.store import MissingTableError, Snapshot
@@ -31,6 +32,8 @@ ROWS_PER_WORK = 4096
 # Columns of the item views that are always prepared for searching by value.
 LOOKUP_COLUMNS = ("tag", "automatic_tag", "collection")
 
+_SYNC = (LIBRARY, "synced", "version_from", "version_to")
+
 
 def collection_paths(collections: DataFrame) -> DataFrame:
     """The breadcrumb (``, Root, Child``) of each chain that leads from a root to a collection."""
@@ -71,10 +74,11 @@ def placed_works(
     multiplied rows are never shuffled. Names and places are found for bare keys, so that the wide
     rows are shuffled just once, by ``item_key``.
     """
-    works = state.items.where(is_work())
+    works, libraries = state.items.where(is_work()), state.libraries
     if only is not None:
-        works = keep_keys(works, only, [LIBRARY])
-    names = skew_join(works, state.libraries, LIBRARY).select("item_key", "library_name")
+        works = Sieve(only, [LIBRARY]).candidates(works)
+        libraries = keep_keys(libraries, only, [LIBRARY])
+    names = skew_join(works, libraries, LIBRARY).select("item_key", "library_name")
     placed = (
         membership_join(works, "item_key", "collections", places, "collection_key")
         .join(names, "item_key")
@@ -111,9 +115,9 @@ def bundled_rows(placed: DataFrame) -> DataFrame:
     return _unnest(bundled, "tags", "tag")
 
 
-def key_events(history: DataFrame) -> DataFrame:
+def key_events(history: DataFrame, *keep: str) -> DataFrame:
     """One row per mention of an ``item_key`` in the history, as ``modified`` or ``deleted``."""
-    sync = [LIBRARY, "synced", "version_from", "version_to"]
+    sync = [*_SYNC, *keep]
     lists = "stack(2, 'modified', modified, 'deleted', deleted.items) AS (action, keys)"
     return (
         history.selectExpr(*sync, lists)
@@ -123,9 +127,17 @@ def key_events(history: DataFrame) -> DataFrame:
 
 
 def activity(history: DataFrame, libraries: DataFrame) -> DataFrame:
-    """One row per key that a sync modified or deleted. The prefix comes last, as names repeat."""
+    """One row per key that a sync modified or deleted. The prefix comes last, as names repeat.
+
+    Repeats are merged and names are joined while a sync's keys are still lists.
+    """
     names = libraries.select(LIBRARY, "library_name")
-    return skew_join(key_events(history).distinct(), names, LIBRARY, "left").selectExpr(
+    merged = "array_distinct(flatten(collect_set({})))".format
+    syncs = history.groupBy(*_SYNC).agg(
+        F.expr(f"{merged('modified')} AS modified"),
+        F.expr(f"struct({merged('deleted.items')} AS items) AS deleted"),
+    )
+    return key_events(skew_join(syncs, names, LIBRARY, "left"), "library_name").selectExpr(
         "synced",
         "library_name AS library",
         "action",

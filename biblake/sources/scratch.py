@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from biblake.sources.files import TemporaryFolder
 
+# Parquet options for tables that are mostly text, or that are kept.
+COMPACT = {"compression": "zstd"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -55,9 +58,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and return them as read back from a scratch table."""
-    return _write(rows, _new_table(rows.sparkSession))
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, and read them back from a scratch table written with ``options``."""
+    return _write(rows, _new_table(rows.sparkSession), **options)
 
 
 def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments) -> DataFrame:
@@ -79,8 +82,8 @@ def _new_table(spark: SparkSession) -> str:
     return f"{folder}/{uuid.uuid4().hex}"
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from biblake import __version__
 from biblake.operators.changes import union_all
+from biblake.operators.sieves import sifted_filter
 from biblake.sources.files import Location
-from biblake.sources.scratch import output_folder
+from biblake.sources.scratch import COMPACT, output_folder
 
 # A table, or one bucket of it, is written anew once it has more than this many patches.
 MAX_PATCHES = 30
@@ -95,11 +96,15 @@ class Snapshot:
         """The session that reads and writes the store."""
         return self.store.spark
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. Columns that are newer than a folder are null in its rows."""
+    def read(self, name: str, sifted: bool = False) -> DataFrame:
+        """The rows of a table. Columns that are newer than a folder are null in its rows.
+
+        ``sifted`` suits reading all of a table with many rows to a patch key: a few small jobs
+        judge the keys first, so that hardly any rows are shuffled.
+        """
         if name not in self:
             raise MissingTableError(f"{self.store.root} has no table {name}")
-        return self._rows(self.tables[name])
+        return self._rows(self.tables[name], sifted)
 
     def read_near(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that share a bucket with one of ``keys``; all, if the table has no buckets."""
@@ -121,8 +126,8 @@ class Snapshot:
             )
         return Draft(self.store, self.number + 1, dict(self.tables))
 
-    def _rows(self, table: Table) -> DataFrame:
-        """At most two scans and one join, however many patches there are."""
+    def _rows(self, table: Table, sifted: bool = False) -> DataFrame:
+        """Unless ``sifted``, at most two scans and one join, however many patches there are."""
         folders = [*table.folders, *table.patches]
         if not folders:
             # The limit lets the optimizer see the emptiness and drop joins against it.
@@ -130,7 +135,7 @@ class Snapshot:
         if not (table.patches and table.patch_key):
             return self.spark.read.schema(table.schema).parquet(*folders)
         reader = self.spark.read.schema(f"{table.schema}, {_REMOVED} boolean, {_POSITION} int")
-        rows = reader.parquet(*folders).where(f"{_REMOVED} IS NOT true").alias("rows")
+        rows = reader.parquet(*folders).where(f"{_REMOVED} IS NOT true")
         retired = reader.parquet(*table.patches).where(f"{_REMOVED} IS NOT NULL")
         last = F.max(_POSITION).alias("last")
         retired = retired.groupBy(*table.patch_key).agg(last).alias("retired")
@@ -138,7 +143,13 @@ class Snapshot:
         match = "rows.{0} = retired.{0} AND hash(rows.{0}) = hash(retired.{0})"
         matches = map(match.format, table.patch_key)
         retired_later = " AND ".join([*matches, f"zeroifnull({_POSITION}) < retired.last"])
-        return rows.join(retired, F.expr(retired_later), "left_anti").drop(_REMOVED, _POSITION)
+
+        def current(part: DataFrame) -> DataFrame:
+            return part.alias("rows").join(retired, F.expr(retired_later), "left_anti")
+
+        key = [*table.patch_key, _POSITION]
+        kept = sifted_filter(rows, key, current) if sifted else current(rows)
+        return kept.drop(_REMOVED, _POSITION)
 
 
 class Draft(Snapshot):
@@ -208,11 +219,12 @@ class Draft(Snapshot):
 
     def _write(self, name: str, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.store.root}/tables/{name}-{self.number}-{uuid.uuid4().hex}"
+        options = {**COMPACT, **table.options}
         if not table.bucket_by:
-            rows.write.options(**table.options).parquet(folder)
+            rows.write.options(**options).parquet(folder)
             return [folder]
         bucketed = rows.withColumn("bucket", _bucket(table)).hint("rebalance", "bucket")
-        bucketed.write.options(**table.options).partitionBy("bucket").parquet(folder)
+        bucketed.write.options(**options).partitionBy("bucket").parquet(folder)
         children = Location(self.spark, folder).children()
         return [f"{folder}/{child}" for child in children if child.startswith("bucket=")]
 

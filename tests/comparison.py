@@ -61,6 +61,19 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Collect ``rows``, and sum a metric of their shuffles. Adaptive execution must be off."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+        children = node.children()
+        nodes.extend(children.apply(n) for n in range(children.size()))
+    return total
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple[str, list[float]]]:
     rows = (list(row.values()) for row in table.to_pylist())
     return sorted(

@@ -50,6 +50,12 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffling_joins(configure):
+    """Make Spark plan every join as for tables that are too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.fixture
 def tiny_skew_limits(configure):
     """Make Spark treat test rows like large tables, without forcing it to split hot keys."""
