@@ -169,7 +169,7 @@ def refresh_bundled_rows(
     after = _publish_and_sync(
         before, read_landed(spark, data_dir), Settings(delimiter=delimiter), names
     )
-    return after.read(views.BUNDLED_VIEW)
+    return after.read(views.BUNDLED_VIEW, sifted=True)
 
 
 def refresh_published_views(

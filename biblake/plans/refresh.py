@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from biblake.plans import views
 from biblake.plans.settings import Settings
 from biblake.plans.sync import SyncRun
 from biblake.schemas import LIBRARY
-from biblake.sources.scratch import COMPACT, materialize
+from biblake.sources.scratch import cached, materialize
 from biblake.sources.store import Draft, Snapshot
 from biblake.sources.tables import State
 
@@ -85,9 +86,10 @@ def commit_with_views(
         if refreshing:
             affected = materialize(affected_libraries(run, state, old_places, places))
         placed = views.placed_works(state, places, settings.delimiter, affected)
-        placed = materialize(placed, **COMPACT)
-        wanted = {name: build(placed) for name, build in _ITEM_VIEWS.items() if name in names}
-        together(draft.spark, *(partial(stage, *view, affected) for view in wanted.items()))
+        # The bundled view alone reads these rows just once.
+        with cached(placed) if views.ITEM_VIEW in names else nullcontext():
+            wanted = {name: build(placed) for name, build in _ITEM_VIEWS.items() if name in names}
+            together(draft.spark, *(partial(stage, *view, affected) for view in wanted.items()))
 
     def stage_activity() -> None:
         history, affected = state.history, None

@@ -58,6 +58,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once, and keep them on the executors until the block ends."""
+    try:
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once, and read them back from a scratch table written with ``options``."""
     return _write(rows, _new_table(rows.sparkSession), **options)

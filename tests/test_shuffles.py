@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from biblake.operators import sieves
+from biblake.plans import queries
 from biblake.sources.store import Store
 from tests.comparison import shuffled, tuples
+from tests.scenario import Scenario, book
 
 
 def test_a_crowded_sieve_still_filters_exactly(spark, monkeypatch):
@@ -29,3 +31,16 @@ def test_a_sifted_read_shuffles_neither_kept_nor_retired_rows(spark, tmp_path, s
 
     assert shuffled(view) < 50
     assert tuples(view) == tuples(draft.read("view"))
+
+
+def test_a_refreshed_view_is_read_in_place(spark, tmp_path, shuffling_joins):
+    tables = Scenario()
+    for group in (1, 2):
+        tables.library(group, cursor=1)
+        tables.item(group, f"WORK{group}", title="old", tags=[str(n) for n in range(500)])
+    tables.pull(1, 1, 2, {"WORK1": book("new")})
+
+    view = queries.refresh_bundled_rows(spark, tables.write(tmp_path))
+
+    assert shuffled(view) < 50
+    assert tuples(view, "title") == [("new",)] + [("old",)] * 500
