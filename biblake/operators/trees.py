@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from biblake.operators.changes import union_all
 from biblake.operators.joins import skew_join
+from biblake.operators.sieves import Sieve
 from biblake.sources.scratch import materialize, materialize_measuring
 
 
@@ -122,16 +123,21 @@ def inherit_flag(
 ) -> DataFrame:
     """The unflagged rows at most ``levels`` below a flagged one, with their ``distance`` to it.
 
-    ``among`` may name the keys whose flag is to be passed on; if few, the rows are not shuffled.
+    ``among`` may name the keys whose flag is to be passed on. Few unreached rows are shuffled.
     """
     flagged = rows.where(flag).selectExpr(f"{key} AS {parent}", "1 AS distance")
     if among is not None:
-        flagged = materialize(flagged.join(among.toDF(parent).distinct(), parent, "left_semi"))
+        flagged = flagged.join(among.toDF(parent).distinct(), parent, "left_semi")
     children = rows.where(f"NOT {flag} AND {parent} IS NOT NULL")
-    reached = skew_join(children, flagged, parent)
+
+    def below(parents: DataFrame) -> DataFrame:
+        return skew_join(Sieve(parents, [parent]).candidates(children), parents, parent)
+
+    flagged = materialize(flagged)
+    reached = below(flagged)
     for _ in range(levels - 1):
         passed_on = reached.selectExpr(f"{key} AS {parent}", "distance + 1 AS distance")
-        reached = skew_join(children, flagged.unionByName(passed_on), parent)
+        reached = below(materialize(flagged.unionByName(passed_on)))
     return reached
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.operators.changes import delete_keys, keep_keys, latest, replace_keys, union_all
+from biblake.operators.sieves import Sieve
 from biblake.plans.constraints import rollback_reasons
 from biblake.plans.listings import keys_of_kind
 from biblake.plans.pulls import next_actions
 from biblake.plans.trash import below_trash
 from biblake.schemas import LIBRARY
-from biblake.sources.scratch import materialize, materialize_measuring
+from biblake.sources.scratch import COMPACT, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ class Decision(NamedTuple):
 
 def pull_steps(fetched: DataFrame, listed: DataFrame) -> DataFrame:
     """The steps of pulls, from their fetched item rows and their listed keys."""
-    deletions = keys_of_kind(listed, "deleted_item", "item_key").selectExpr("*", "true AS removed")
+    deleted = keys_of_kind(listed, "deleted_item", "item_key")
+    deletions = deleted.selectExpr("item_key", LIBRARY, "pull_id", "true AS removed")
     return union_all([fetched.selectExpr(*_OUTLINE, "pull_id", "false AS removed"), deletions])
 
 
@@ -58,27 +60,35 @@ def decide(
 ) -> Decision:
     """Try the pulls of ``actions``, and then, pass by pass, any ``later_pulls`` that follow on.
 
-    No pull is committed twice, so this ends even if a chain of pulls leads in a circle.
+    No pull is committed twice, so this ends even if a chain of pulls leads in a circle. A later
+    pass shuffles only the rows of the libraries that it tries and of the keys that it changes.
     """
-    stored = outline = items.selectExpr(*_OUTLINE, "bigint(NULL) AS pull_id", "false AS removed")
-    purged = delete_keys(stored, actions.where("action <> 'purge'"), [LIBRARY])
-    edits = purged.withColumn("removed", F.lit(True))
-    committed = []
+    outline = items.selectExpr(*_OUTLINE, "bigint(NULL) AS pull_id", "false AS removed")
+    purged = delete_keys(outline, actions.where("action <> 'purge'"), [LIBRARY])
+    pending = purged.withColumn("removed", F.lit(True))
+    committed, generations = [], []
     while True:
-        outcomes, advancing = _try_pulls(actions, outline, steps)
+        tried_rows, tried_steps = outline, steps
+        if committed:
+            applying = actions.where("action = 'apply'")
+            tried_rows = Sieve(applying, [LIBRARY]).candidates(outline)
+            tried_steps = Sieve(applying, ["pull_id"]).candidates(steps)
+        outcomes, advancing = _try_pulls(actions, tried_rows, tried_steps)
         committed.append(outcomes.where("advances"))
         log.info("pass %d: %d libraries advance", len(committed), advancing)
         if not advancing:
             break
-        edits = _settle(edits, keep_keys(steps, committed[-1], ["pull_id"]))
-        outline = _edited(stored, edits)
-        marked = below_trash(outline, edits if len(committed) > 1 else None)
-        edits = edits.unionByName(marked.drop("distance"))
+        edits = _settle(pending, keep_keys(tried_steps, committed[-1], ["pull_id"]))
+        generations.append(edits)
+        touched = Sieve(edits, ["item_key"])
+        outline = touched.others(outline).unionByName(_edited(touched.candidates(outline), edits))
+        outline = materialize(outline, **COMPACT)
+        pending = below_trash(outline, edits if len(committed) > 1 else None).drop("distance")
         if later_pulls is None:
             break
         unused = later_pulls.join(union_all(committed).select("pull_id"), "pull_id", "left_anti")
-        actions = next_actions(outcomes, unused)
-    return Decision(outcomes, union_all(committed), _settle(edits))
+        actions = materialize(next_actions(outcomes, unused))
+    return Decision(outcomes, union_all(committed), _settle(*generations, pending))
 
 
 def _edited(outline: DataFrame, edits: DataFrame, *scope: str) -> DataFrame:
@@ -108,7 +118,7 @@ def _settle(*generations: DataFrame) -> DataFrame:
     """One edit per item key, from the last of the generations that touches it.
 
     Item keys are unique across libraries: within a generation all deletions come first, and the
-    newest pull wins. An edit that the trash has reached is there twice, and its marked form wins.
+    newest pull wins.
     """
     candidates = union_all(
         edits.withColumn("generation", F.lit(number)) for number, edits in enumerate(generations)

@@ -31,7 +31,7 @@ from biblake.plans.settings import Settings
 from biblake.plans.trash import marked_rows
 from biblake.schemas import LIBRARY
 from biblake.sources.fields import Field, fields_for, read_fields
-from biblake.sources.scratch import materialize
+from biblake.sources.scratch import COMPACT, materialize
 from biblake.sources.store import Draft
 from biblake.sources.tables import Landed, State, clear_state
 
@@ -134,7 +134,7 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
     )
     taken = items_to_take(listed, settings.limit)
     steps = pull_steps(fetched.join(taken, ["pull_id", "item_key"], "left_semi"), listed)
-    decision = decide(state.items, actions, steps, later_pulls)
+    decision = decide(state.items, actions, materialize(steps, **COMPACT), later_pulls)
     return SyncRun(landed, state, listed, taken, fetched, decision)
 
 

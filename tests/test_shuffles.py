@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from biblake.operators import sieves
 from biblake.plans import queries
+from biblake.plans.settings import Settings
+from biblake.plans.sync import decide_sync
 from biblake.sources.store import Store
+from biblake.sources.tables import read_landed, read_state
 from tests.comparison import shuffled, tuples
-from tests.scenario import Scenario, book
+from tests.scenario import Scenario, book, note
+
+
+@pytest.fixture
+def watch_writes(shuffling_joins, monkeypatch):
+    """Start a list that gets a metric of the shuffles behind each table that is written."""
+
+    def watch(*metric: str) -> list[int]:
+        amounts, write = [], DataFrameWriter.parquet
+
+        def watched_write(writer, path):
+            amounts.append(shuffled(writer._df, *metric))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+        return amounts
+
+    return watch
 
 
 def test_a_crowded_sieve_still_filters_exactly(spark, monkeypatch):
@@ -44,3 +67,21 @@ def test_a_refreshed_view_is_read_in_place(spark, tmp_path, shuffling_joins):
 
     assert shuffled(view) < 50
     assert tuples(view, "title") == [("new",)] + [("old",)] * 500
+
+
+def test_later_passes_leave_idle_libraries_alone(spark, tmp_path, watch_writes):
+    tables = Scenario()
+    tables.library(1, cursor=1)
+    tables.library(2, cursor=1)
+    for n in range(1000):
+        tables.item(2, f"W{n}")
+        tables.item(2, f"N{n}", "note", parent_item=f"W{n}")
+    tables.pull(1, 1, 2, {"WORK": book(), "NOTE": note("WORK")})
+    tables.pull(1, 2, 3, {"WORK": book(deleted=True)})
+    data_dir, moved = tables.write(tmp_path), watch_writes()
+    landed, state = read_landed(spark, data_dir), read_state(spark, data_dir)
+
+    edits = decide_sync(landed, state, Settings(catch_up=True)).decision.edits
+
+    assert tuples(edits, "item_key", "deleted") == [("NOTE", True), ("WORK", True)]
+    assert sum(moved) < 3 * 2000
