@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblake.operators.changes import union_all
-from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW
+from biblake.plans.views import ACTIVITY_VIEW, BUNDLED_VIEW, ITEM_VIEW, VIEWS
 from biblake.schemas import LIBRARY, STATE_SCHEMAS
 from biblake.sources.store import Snapshot
 
@@ -37,7 +37,7 @@ def closing_counts(snapshot: Snapshot) -> DataFrame:
         ACTIVITY_VIEW: {"activity_rows": F.lit(1)},
     }
     rows = union_all(
-        snapshot.read(name).withColumns(columns).select(LIBRARY, *columns)
+        snapshot.read(name, sifted=name in VIEWS).withColumns(columns).select(LIBRARY, *columns)
         for name, columns in (dict.fromkeys(STATE_SCHEMAS, {}) | counted).items()
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]]

@@ -1,7 +1,8 @@
 """Sync all libraries at once, committing or rolling back each as a whole.
 
 A library is a column here and not a loop, so a run costs the same few jobs for any number of them.
-Wide rows are touched only to parse the changed ones and to write them as a patch.
+Wide rows are touched only to parse the changed ones and to write them: as a patch if they are few,
+and otherwise together with the rest of the table.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from biblake.functions.items import field_columns
 from biblake.functions.text import version_number
 from biblake.operators.changes import latest, union_all
 from biblake.operators.joins import skew_join
+from biblake.operators.sieves import Sieve
 from biblake.plans import changeset
 from biblake.plans.edits import Decision, decide, pull_steps
 from biblake.plans.listings import items_to_take
@@ -37,6 +39,10 @@ from biblake.sources.tables import Landed, State, clear_state
 
 OUTCOMES_TABLE = "sync_outcomes"
 
+# A run that edits more than this share of the items writes the table anew. Against so large a
+# patch, every reader would have to shuffle the whole table.
+MAX_PATCH_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class SyncRun:
@@ -64,10 +70,22 @@ class SyncRun:
 
     def changed_items(self) -> DataFrame:
         """The rows that the run adds or puts in their place."""
-        kept = self.decision.edits.where("NOT removed").select("pull_id", "item_key", "deleted")
-        upserted = self.fetched.drop("deleted").join(kept, ["pull_id", "item_key"])
-        trashed = marked_rows(self.before.items, kept.where("pull_id IS NULL"))
-        return union_all([upserted, trashed]).select(*self.fetched.drop("pull_id").columns)
+        marked = self.decision.edits.where("NOT removed AND pull_id IS NULL")
+        upserted, trashed = self._upserted_items(), marked_rows(self.before.items, marked)
+        return union_all([upserted, trashed]).select(*upserted.columns)
+
+    def all_items(self) -> DataFrame:
+        """The whole item table after the run."""
+        items, edits = self.before.items, self.decision.edits
+        touched, upserted = Sieve(edits, ["item_key"]), self._upserted_items()
+        marks = edits.selectExpr("item_key", "NOT removed AND pull_id IS NULL AS _trashed")
+        staying = (
+            touched.candidates(items)
+            .join(marks, "item_key", "left")
+            .where("_trashed IS NOT false")
+            .withColumn("deleted", F.coalesce("_trashed", "deleted"))
+        )
+        return union_all([touched.others(items), staying, upserted]).select(*upserted.columns)
 
     def lost(self, table: DataFrame) -> DataFrame:
         """The libraries of ``table`` that no account may read any more."""
@@ -79,7 +97,11 @@ class SyncRun:
         outcomes, committed, edits = self.decision
 
         def stage_items() -> None:
-            draft.patch("stored_items", self.changed_items(), edits.select("item_key"))
+            if edits.count() > MAX_PATCH_SHARE * self.before.items.count():
+                options = draft.tables["stored_items"].options
+                draft.overwrite("stored_items", self.all_items(), **options)
+            else:
+                draft.patch("stored_items", self.changed_items(), edits.select("item_key"))
 
         def stage_collections() -> None:
             last_pulls = latest(committed, [LIBRARY], ["commits"])
@@ -99,6 +121,11 @@ class SyncRun:
 
         together(draft.spark, stage_items, stage_collections, stage_history, stage_libraries)
 
+    def _upserted_items(self) -> DataFrame:
+        kept = self.decision.edits.where("NOT removed").select("pull_id", "item_key", "deleted")
+        upserted = self.fetched.drop("deleted").join(kept, ["pull_id", "item_key"])
+        return upserted.select(*self.fetched.drop("pull_id").columns)
+
 
 def stage_sync(draft: Draft, landed: Landed, settings: Settings = Settings()) -> SyncRun:
     """Sync the state in ``draft``. Committing the draft makes all four tables current together."""

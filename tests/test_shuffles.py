@@ -85,3 +85,21 @@ def test_later_passes_leave_idle_libraries_alone(spark, tmp_path, watch_writes):
 
     assert tuples(edits, "item_key", "deleted") == [("NOTE", True), ("WORK", True)]
     assert sum(moved) < 3 * 2000
+
+
+@pytest.mark.parametrize(("untouched", "patches"), [(5, 0), (500, 1)])
+def test_only_a_small_change_is_left_as_a_patch(spark, tmp_path, untouched, patches):
+    tables, store = Scenario(), Store(spark, str(tmp_path / "store"))
+    tables.library(1, cursor=1)
+    keys = sorted(f"K{n}" for n in range(untouched))
+    for key in [*keys, "GONE", "WORK"]:
+        tables.item(1, key, title="old")
+    tables.item(1, "NOTE", "note", parent_item="WORK", title="old")
+    tables.pull(1, 1, 2, {"WORK": book("new", deleted=True)}, deleted=["GONE"])
+
+    items = queries.incremental_sync(spark, tables.write(tmp_path / "data"), store.root)
+
+    changed = [("NOTE", "old", True), ("WORK", "new", True)]
+    expected = [(key, "old", False) for key in keys] + changed
+    assert tuples(items, "item_key", "title", "deleted") == expected
+    assert len(store.snapshot().tables["stored_items"].patches) == patches
