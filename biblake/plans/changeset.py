@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblake.functions.aggregates import sorted_list
-from biblake.operators.changes import latest
+from biblake.operators.changes import keep_keys, latest
 from biblake.operators.joins import skew_join
+from biblake.operators.sieves import sifted_filter
 from biblake.plans.listings import DELETION_KINDS, keys_of_kind, listed_keys
-from biblake.plans.normalize import normalize_collections, parse_items, shape_items
+from biblake.plans.normalize import normalize_collections, normalize_items
 from biblake.schemas import LIBRARY
 from biblake.sources.fields import Field
 from biblake.sources.tables import Landed
 
+# What names an item within a pull, and what makes one of its records newer than another.
+PULLED_ITEM = ["pull_id", "item_key"]
+ITEM_ORDER = ["item_version", "record_id"]
+
 
 def records_of(records: DataFrame, pulls: DataFrame) -> DataFrame:
     """The records of the given pulls, each under its pull's library."""
@@ -35,10 +40,15 @@ def pulled_keys(listings: DataFrame, pulls: DataFrame, placed: bool = False) ->
 
 
 def pulled_items(records: DataFrame, pulls: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """For each of the pulls and item key, the row of its newest readable record."""
-    key, order = ["pull_id", "item_key"], ["item_version", "record_id"]
-    newest = latest(parse_items(records_of(records, pulls), fields), key, order)
-    return shape_items(newest, fields, keep=["pull_id"])
+    """The row of each readable record of the pulls, shaped where the record is read."""
+    wanted = sifted_filter(records, ["pull_id"], lambda rows: keep_keys(rows, pulls, ["pull_id"]))
+    return normalize_items(wanted, fields, keep=["pull_id", *ITEM_ORDER])
+
+
+def newest_items(fetched: DataFrame, keys: DataFrame) -> DataFrame:
+    """The newest of the ``pulled_items`` for each of ``keys``, whose columns override its own."""
+    overridden = keys.drop(*PULLED_ITEM).columns
+    return latest(fetched.drop(*overridden), PULLED_ITEM, ITEM_ORDER).join(keys, PULLED_ITEM)
 
 
 def pulled_collections(records: DataFrame, pulls: DataFrame, listed: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from biblake.operators.changes import latest, union_all
 from biblake.operators.joins import skew_join
 from biblake.operators.sieves import Sieve
 from biblake.plans import changeset
+from biblake.plans.changeset import ITEM_ORDER, PULLED_ITEM
 from biblake.plans.edits import Decision, decide, pull_steps
 from biblake.plans.listings import items_to_take
 from biblake.plans.pulls import (
@@ -53,7 +54,7 @@ class SyncRun:
         before: The state that it started from.
         listed: The keys that the considered pulls list.
         taken: The listed item keys that may be upserted; with a limit, they have a ``turn``.
-        fetched: The item rows that the considered pulls bring, by ``pull_id``.
+        fetched: The item row of each readable record of the considered pulls.
         decision: Which pulls were committed, and what that does to the items.
     """
 
@@ -122,9 +123,13 @@ class SyncRun:
         together(draft.spark, stage_items, stage_collections, stage_history, stage_libraries)
 
     def _upserted_items(self) -> DataFrame:
-        kept = self.decision.edits.where("NOT removed").select("pull_id", "item_key", "deleted")
-        upserted = self.fetched.drop("deleted").join(kept, ["pull_id", "item_key"])
-        return upserted.select(*self.fetched.drop("pull_id").columns)
+        """The fetched rows that stand. Only those with a rival or an amendment need a join."""
+        columns = [*PULLED_ITEM, LIBRARY, "deleted"]
+        kept = self.decision.edits.where("NOT removed AND pull_id IS NOT NULL").select(*columns)
+        rows = Sieve(kept, PULLED_ITEM).candidates(self.fetched)
+        disputed = Sieve(materialize(rows.select(*columns).exceptAll(kept)), PULLED_ITEM)
+        settled = changeset.newest_items(disputed.candidates(rows), disputed.candidates(kept))
+        return disputed.others(rows).unionByName(settled).drop("pull_id", *ITEM_ORDER)
 
 
 def stage_sync(draft: Draft, landed: Landed, settings: Settings = Settings()) -> SyncRun:
@@ -154,13 +159,17 @@ def decide_sync(landed: Landed, state: State, settings: Settings = Settings()) -
         widen = settings.widen or state.libraries.isEmpty()
         return fields_for(field_columns(state.items), read_fields(landed.fields), widen)
 
+    def fetch_items() -> DataFrame:
+        rows = changeset.pulled_items(landed.items, considered, wanted_fields())
+        return materialize(rows, **COMPACT)
+
     fetched, listed = together(
         actions.sparkSession,
-        lambda: materialize(changeset.pulled_items(landed.items, considered, wanted_fields())),
+        fetch_items,
         lambda: materialize(changeset.pulled_keys(landed.listings, considered, settings.limit > 0)),
     )
     taken = items_to_take(listed, settings.limit)
-    steps = pull_steps(fetched.join(taken, ["pull_id", "item_key"], "left_semi"), listed)
+    steps = pull_steps(changeset.newest_items(fetched, taken.select(*PULLED_ITEM, LIBRARY)), listed)
     decision = decide(state.items, actions, materialize(steps, **COMPACT), later_pulls)
     return SyncRun(landed, state, listed, taken, fetched, decision)
 

@@ -9,10 +9,11 @@ from biblake.operators import sieves
 from biblake.plans import queries
 from biblake.plans.settings import Settings
 from biblake.plans.sync import decide_sync
+from biblake.schemas import LIBRARY
 from biblake.sources.store import Store
 from biblake.sources.tables import read_landed, read_state
 from tests.comparison import shuffled, tuples
-from tests.scenario import Scenario, book, note
+from tests.scenario import Scenario, book, note, prefix
 
 
 @pytest.fixture
@@ -103,3 +104,20 @@ def test_only_a_small_change_is_left_as_a_patch(spark, tmp_path, untouched, patc
     expected = [(key, "old", False) for key in keys] + changed
     assert tuples(items, "item_key", "title", "deleted") == expected
     assert len(store.snapshot().tables["stored_items"].patches) == patches
+
+
+def test_fetched_texts_reach_the_store_unshuffled(spark, tmp_path, watch_writes):
+    tables, text = Scenario(), "x" * 20_000
+    tables.library(1, cursor=1)
+    tables.pull(1, 1, 2, {f"K{n}": book("first", abstractNote=text) for n in range(100)})
+    repeated, superseded, mislabelled = tables["api_items"][:3]
+    newer = {"record_id": 1000, "payload": '{"itemType": "book", "title": "second"}'}
+    tables["api_items"] += [repeated, superseded | newer]
+    mislabelled[LIBRARY] = prefix(2)
+    moved = watch_writes("dataSize")
+
+    items = queries.incremental_sync(spark, tables.write(tmp_path))
+
+    expected = [(f"K{n}", prefix(1), "second" if n == 1 else "first") for n in range(100)]
+    assert tuples(items, "item_key", LIBRARY, "title") == sorted(expected)
+    assert sum(moved) < 25 * len(text)
