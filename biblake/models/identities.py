@@ -18,9 +18,11 @@ from biblake.functions.items import is_work
 from biblake.functions.names import comparable, given_names, short_forms, surname
 from biblake.functions.text import distinct_names
 from biblake.models.features import traits
+from biblake.operators.changes import keep_keys
 from biblake.operators.graphs import with_component
 from biblake.operators.joins import row_count, skew_join, with_totals
 from biblake.operators.pairs import list_product
+from biblake.operators.sieves import Sieve
 from biblake.operators.windows import top_rows
 from biblake.sources.scratch import materialize
 
@@ -136,16 +138,30 @@ def _middle_name_offers(people: DataFrame) -> DataFrame:
     return fullest.withColumn("sure", ~F.expr(_ABBREVIATED))
 
 
+def _with_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each row with every ``clue`` of its mention in the mention's place."""
+    mentions = materialize(mentions)
+    nearby = Sieve(mentions, ["mention"]).candidates(clues.select("mention", "clue"))
+    bare = mentions.withColumn("clue", F.lit(_NO_CONTEXT))
+    return mentions.join(nearby, "mention").unionByName(bare).drop("mention")
+
+
 def _joined(people: DataFrame, clues: DataFrame, offers: DataFrame) -> DataFrame:
-    """Let each person become the one with a ``fuller`` name who stands out by shared clues."""
+    """Let each person become the one with a ``fuller`` name who stands out by shared clues.
+
+    Only short forms that somebody bears, and only the clues of those bearers, can bring a vote.
+    """
     person = people.select("mention", "person", *_NAME)
-    seen = person.join(clues.select("mention", "clue"), "mention")
-    known = materialize(
-        seen.union(person.withColumn("clue", F.lit(_NO_CONTEXT))).drop("mention").distinct()
-    )
+    offers = materialize(keep_keys(offers, person.select(*_NAME).distinct(), _NAME))
+    short = keep_keys(Sieve(offers, _NAME).candidates(person), offers, _NAME)
+    known = materialize(_with_clues(short, clues).distinct())
+    full_name = ["surname", "fuller"]
+    full = Sieve(offers, full_name).candidates(person.withColumnRenamed("given", "fuller"))
+    offered = _with_clues(skew_join(full, offers, full_name), clues)
     candidate = F.struct("person", "fuller")
     sole = (
-        skew_join(known.withColumnRenamed("given", "fuller"), offers, ["surname", "fuller"])
+        Sieve(known, [*_NAME, "clue"])
+        .candidates(offered)
         .where(f"sure OR clue <> {_NO_CONTEXT}")
         .groupBy(*_NAME, "clue")
         .agg(F.min(candidate).alias("candidate"), F.max(candidate).alias("last"))

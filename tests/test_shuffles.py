@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from biblake.models.queries import creator_identities
 from biblake.operators import sieves
 from biblake.plans import queries
 from biblake.plans.settings import Settings
@@ -121,3 +122,15 @@ def test_fetched_texts_reach_the_store_unshuffled(spark, tmp_path, watch_writes)
     expected = [(f"K{n}", prefix(1), "second" if n == 1 else "first") for n in range(100)]
     assert tuples(items, "item_key", LIBRARY, "title") == sorted(expected)
     assert sum(moved) < 25 * len(text)
+
+
+def test_clues_of_names_without_a_short_form_are_not_compared(spark, tmp_path, watch_writes):
+    tables, team = Scenario(), [f"Last{n}, First{n}" for n in range(200)]
+    tables.item(1, "TEAM", creators=team)
+    tables.item(1, "SHORT", creators=["Last0, F."])
+    moved = watch_writes()
+
+    people = creator_identities(spark, tables.write(tmp_path))
+
+    assert tuples(people, "person_name") == sorted((name,) for name in [*team, team[0]])
+    assert sum(moved) < 1.5 * len(team) ** 2
