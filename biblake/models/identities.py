@@ -58,7 +58,7 @@ def creator_identities(items: DataFrame) -> DataFrame:
     clues = materialize(_clues(bylines, mentions))
 
     doubtful = materialize(_doubtful_names(mentions))
-    edges = _shared_context(skew_join(clues, doubtful, _NAME, "left_semi"))
+    edges = _shared_context(clues, doubtful)
     circles = with_component(skew_join(mentions, doubtful, _NAME, "left"), "mention", edges)
     people = circles.selectExpr(
         *mentions.columns,
@@ -109,9 +109,13 @@ def _doubtful_names(mentions: DataFrame) -> DataFrame:
     return doubtful.selectExpr(*_NAME, "true AS doubtful")
 
 
-def _shared_context(clues: DataFrame) -> DataFrame:
-    """Edges from each mention to the first mention of the same name with the same clue."""
-    edges = with_totals(clues, [*_NAME, "clue"], F.min("mention").alias("target"))
+def _shared_context(clues: DataFrame, names: DataFrame) -> DataFrame:
+    """Edges from each mention of ``names`` to the first of the same name with the same clue."""
+    context = [*_NAME, "clue"]
+    groups = Sieve(names, _NAME).candidates(clues).groupBy(*context)
+    firsts = groups.agg(F.min("mention").alias("target"), F.count("*").alias("mentions"))
+    shared = materialize(keep_keys(firsts.where("mentions > 1").drop("mentions"), names, _NAME))
+    edges = skew_join(Sieve(shared, context).candidates(clues), shared, context)
     return materialize(
         edges.where("mention <> target").selectExpr("mention AS source", "target").distinct()
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from biblake.models.queries import creator_identities
+from biblake.models.queries import creator_identities, imported_creator_identities
 from biblake.operators import sieves
 from biblake.plans import queries
 from biblake.plans.settings import Settings
@@ -134,3 +134,15 @@ def test_clues_of_names_without_a_short_form_are_not_compared(spark, tmp_path, w
 
     assert tuples(people, "person_name") == sorted((name,) for name in [*team, team[0]])
     assert sum(moved) < 1.5 * len(team) ** 2
+
+
+def test_clues_that_no_namesake_shares_are_not_joined_back(spark, tmp_path, watch_writes):
+    tables, team = Scenario(), [f"Last{n}, F." for n in range(200)]
+    tables.add("imported_works", entry_id=1, creators=team)
+    tables.add("imported_works", entry_id=2, creators=team[:2])
+    moved = watch_writes()
+
+    people = imported_creator_identities(spark, tables.write(tmp_path))
+
+    assert tuples(people.where("entry_id = 2"), "person_id") == [("1#1",), ("1#2",)]
+    assert sum(moved) < 2.5 * len(team) ** 2
