@@ -67,7 +67,8 @@ class SyncRun:
 
     def replaced_items(self) -> DataFrame:
         """The stored rows that the run removes or replaces."""
-        return self.before.items.join(self.decision.edits, "item_key", "left_semi")
+        nearby = Sieve(self.decision.edits, ["item_key"]).candidates(self.before.items)
+        return nearby.join(self.decision.edits, "item_key", "left_semi")
 
     def changed_items(self) -> DataFrame:
         """The rows that the run adds or puts in their place."""

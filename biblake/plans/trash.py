@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblake.operators.sieves import Sieve
 from biblake.operators.trees import inherit_flag
 
 # A work can have attachments, and an attachment notes.
@@ -37,4 +38,5 @@ def with_trash_cause(items: DataFrame, marked: DataFrame) -> DataFrame:
 
 def marked_rows(items: DataFrame, marked: DataFrame) -> DataFrame:
     """The whole rows of the ``marked`` keys, with their flag set."""
-    return items.join(marked, "item_key", "left_semi").withColumn("deleted", F.lit(True))
+    nearby = Sieve(marked, ["item_key"]).candidates(items)
+    return nearby.join(marked, "item_key", "left_semi").withColumn("deleted", F.lit(True))

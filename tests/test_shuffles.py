@@ -10,6 +10,7 @@ from biblake.operators import sieves
 from biblake.plans import queries
 from biblake.plans.settings import Settings
 from biblake.plans.sync import decide_sync
+from biblake.plans.trash import marked_rows
 from biblake.schemas import LIBRARY
 from biblake.sources.store import Store
 from biblake.sources.tables import read_landed, read_state
@@ -146,3 +147,10 @@ def test_clues_that_no_namesake_shares_are_not_joined_back(spark, tmp_path, watc
 
     assert tuples(people.where("entry_id = 2"), "person_id") == [("1#1",), ("1#2",)]
     assert sum(moved) < 2.5 * len(team) ** 2
+
+
+def test_marking_a_few_rows_shuffles_few(spark, shuffling_joins):
+    items = spark.range(5000).selectExpr("string(id) AS item_key", "false AS deleted")
+    marked = marked_rows(items, spark.range(2).selectExpr("string(id) AS item_key"))
+    assert shuffled(marked) < 100
+    assert tuples(marked) == [("0", True), ("1", True)]
